@@ -1,19 +1,25 @@
 """Find the buildings that back several loans, by exact and by approximate matching."""
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.analytics.properties import latest_reports
 from loantape.functions.text import letters_and_digits, trigrams
+from loantape.operators.barrier import computed_once
 from loantape.operators.components import components
 from loantape.operators.pairs import member_pairs
 from loantape.operators.skew import splittable
+from loantape.session import task_count
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 # About how alike two unrelated properties look, through words such as "center" or "street".
 _BACKGROUND_SIMILARITY = 0.12
+_TEXTS_PER_TASK = 100_000
+# Several bands share a row while hashing, up to a width that Spark still compiles as a whole.
+_HASHES_PER_ROW = 60
 
 
 def shared_collateral_groups(properties: DataFrame) -> DataFrame:
@@ -71,7 +77,8 @@ def similar_properties(
         .withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", "state", "text"))))
     )
     described, count = materialize_and_measure(described, "property-texts", F.count("*"))
-    texts = described.groupBy("text_id").agg(
+    tasks = max(task_count(properties.sparkSession), count // _TEXTS_PER_TASK)
+    texts = described.repartition(tasks, "text_id").groupBy("text_id").agg(
         F.first("state").alias("state"),
         F.first("text").alias("text"),
         F.min(F.xxhash64("cik")).alias("least_trust"),
@@ -83,22 +90,29 @@ def similar_properties(
     return _property_pairs(near.union(equal), described)
 
 
+def _band_buckets(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """One row per text and band, with the `bucket` that the band's least hashes put it in."""
+    per_row = max(1, _HASHES_PER_ROW // hashes)
+    minima = [F.min(F.xxhash64(F.lit(seed), "salted")) for seed in range(per_row * hashes)]
+    buckets = [F.xxhash64(*band) for band in batched(minima, hashes)]
+    keep = texts.drop("state", "text").columns
+    return (
+        texts.withColumn("gram", F.explode(trigrams("text")))
+        .withColumn("salt", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
+        .withColumn("salted", F.xxhash64("salt", "state", "gram"))
+        .groupBy(*keep, "salt")
+        .agg(F.array(*buckets).alias("buckets"))
+        .select(*keep, F.explode("buckets").alias("bucket"))
+    )
+
+
 def _candidates(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
     """The distinct pairs of texts that agree on a whole band, unless one trust owns them all."""
-    owners = ["least_trust", "greatest_trust"]
-    minima = [F.min(F.xxhash64("gram", "band", F.lit(slot))) for slot in range(hashes)]
-    members = (
-        texts.select("text_id", *owners, "state", F.explode(trigrams("text")).alias("gram"))
-        .withColumn("gram", F.xxhash64("state", "gram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("text_id", *owners, "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
-    members = materialize(members, "minhash-buckets")
+    members = materialize(_band_buckets(texts, bands, hashes), "minhash-buckets")
+    is_mixed = F.min("least_trust") != F.max("greatest_trust")
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), (F.min(owners[0]) != F.max(owners[1])).alias("is_mixed"))
+        .agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
         .where((F.col("size") > 1) & F.col("is_mixed"))
     )
     crowded = members.join(splittable(buckets), "bucket")
@@ -110,16 +124,15 @@ def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     """The candidates that truly reach the threshold, with their `similarity`."""
     one = texts.select("text_id", "state", "text")
     other = one.toDF(*(f"other_{name}" for name in one.columns))
-    common = F.size(F.array_intersect("grams", "other_grams"))
-    similarity = common / (F.size("grams") + F.size("other_grams") - common)
-    return (
+    compared = (
         candidates.join(one, "text_id")
         .join(other, "other_text_id")
         .where(F.col("state") == F.col("other_state"))
         .withColumns({"grams": trigrams("text"), "other_grams": trigrams("other_text")})
-        .select("text_id", "other_text_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
     )
+    both, either = F.array_intersect("grams", "other_grams"), F.array_union("grams", "other_grams")
+    measured = computed_once(compared, candidates.columns, similarity=F.size(both) / F.size(either))
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def _property_pairs(text_pairs: DataFrame, described: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Expressions over index entries: identifiers, locations, order and deal type."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -42,6 +43,14 @@ def vehicle_keyword(name: Column | str, keywords: Sequence[str] = rules.VEHICLE_
     return F.coalesce(*hits, F.lit(None).cast("string"))
 
 
+def has_vehicle_keyword(
+    name: Column | str, keywords: Sequence[str] = rules.VEHICLE_KEYWORDS
+) -> Column:
+    """Whether there is a `vehicle_keyword`, found in a single pass over the name."""
+    pattern = "|".join(re.escape(word.upper()) for word in keywords)
+    return F.upper(name).rlike(pattern).eqNullSafe(True) if keywords else F.lit(False)
+
+
 def has_cmbs_marker(body: Column, markers: Sequence[str] = rules.CMBS_MARKERS) -> Column:
     """Whether a submission mentions a tag that only commercial mortgage deals use."""
     return reduce(or_, (body.contains(marker) for marker in markers))

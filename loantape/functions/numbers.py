@@ -31,6 +31,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that goes with the logarithm of some odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean over the rows that have both a value and a weight."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

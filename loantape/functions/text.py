@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLANKS = " \t\r"
+
 
 def stripped(text: Column) -> Column:
     """Remove outer spaces, tabs and carriage returns. Null if nothing is left."""
     # Fixed-width fields are mostly padding, which `trim` removes far faster than `btrim`.
-    return F.nullif(F.btrim(F.trim(text), F.lit(" \t\r")), F.lit(""))
+    bare = F.btrim(F.trim(text), F.lit(BLANKS))
+    # Unlike `nullif`, this evaluates the text only once when it is pushed into a filter or a join.
+    return F.get(F.array_remove(F.array(bare), ""), 0)
 
 
 def canonical_name(text: Column | str) -> Column:

@@ -14,7 +14,8 @@ _CLOSING = "</assetData>"
 # The field in which `parse_block` can report the names of all of an element's children.
 CHILD_NAMES = "child-names"
 
-_NOT_A_TAG = r"[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>"
+_NOT_A_TAG = r"<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>"
+_TAG_NAME = r"[^\s/<>!?]++"
 
 # A bare ampersand, or a value closed by another tag than the one that opened it.
 _COMMON_FAULTS = (
@@ -63,16 +64,21 @@ def _hide_other_tags(block: Column, tags: set[str]) -> Column:
     as `largestTenant`. A suffix on both the opening and the closing tag takes such elements out
     of its sight and leaves the block exactly as well formed as it was.
     """
-    next_other = rf"(?s)\G(?:</?+{_any_of(tags)}[\s/>]|{_NOT_A_TAG})*+</?+[^\s/<>!?]++"
+    next_other = _skipping(rf"</?+{_any_of(tags)}[\s/>]") + f"</?+{_TAG_NAME}"
     return F.regexp_replace(block, next_other, "$0.other")
 
 
 def _announce_tags(block: Column) -> Column:
     """Put a `CHILD_NAMES` element with its name before every element."""
-    next_opening = rf"(?s)\G((?:</|{_NOT_A_TAG})*+)<([^\s/<>!?]++)"
+    next_opening = f"({_skipping('</')})<({_TAG_NAME})"
     return F.regexp_replace(block, next_opening, f"$1<{CHILD_NAMES}>$2</{CHILD_NAMES}><$2")
 
 
+def _skipping(tag: str) -> str:
+    """A pattern that goes on from the last match, over text, CDATA, comments and such tags."""
+    return rf"(?s)\G[^<]*+(?:(?:{tag}|{_NOT_A_TAG})[^<]*)*+"
+
+
 def _any_of(names: set[str]) -> str:
     """A pattern for any of the names, grouped by first letter so that few are tried per tag."""
     groups = (

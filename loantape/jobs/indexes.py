@@ -32,7 +32,9 @@ def download_index_files(
 
 
 def _store(company_entries: DataFrame, store: IndexStore) -> None:
-    store.write(company_entries, {COMPANY_INDEX: F.lit(True), ASSET_INDEX: index.is_asset_entry()})
+    # The sort reads its input twice, and that input may be the very table that it replaces.
+    entries = materialize(company_entries.drop("accession"), "company-entries")
+    store.write(entries, {COMPANY_INDEX: F.lit(True), ASSET_INDEX: index.is_asset_entry()})
 
 
 def build_indexes(lines: DataFrame, store: IndexStore) -> None:
@@ -40,7 +42,7 @@ def build_indexes(lines: DataFrame, store: IndexStore) -> None:
 
     Raises `InvalidIndexFile`, before anything is written, if an index file is at fault.
     """
-    _store(index.company_entries(index.parse_entries_strictly(lines)), store)
+    _store(index.company_entries(index.parse_entries(lines, strict=True)), store)
 
 
 def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFrame:
@@ -52,7 +54,7 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
     """
     stored = store.read(COMPANY_INDEX)
     known = materialize(stored.select("cik").distinct(), "known-filers")
-    fresh = index.parse_entries_strictly(lines.where(index.file_quarter() == quarter))
+    fresh = index.parse_entries(lines.where(index.file_quarter() == quarter), strict=True)
     newcomers, count = materialize_and_measure(
         index.asset_filers(fresh).join(known, "cik", "left_anti"), "new-filers", F.count("*")
     )
@@ -65,6 +67,5 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
     added, total = materialize_and_measure(added, "added-entries", F.count("*"))
     log.info("%s adds %d entries and %d filers", quarter, total, count)
     if total:
-        # The merged index is copied aside first, since it replaces the table that it reads.
-        _store(materialize(stored.unionByName(added), "merged-index"), store)
+        _store(stored.unionByName(added), store)
     return added.withColumn("backfilled", index.file_quarter() != quarter)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loantape.analytics.monthly import loan_timeline, month_away
 from loantape.functions.numbers import clamp, positive
+from loantape.operators.barrier import computed_once
 from loantape.operators.skew import join_on_equal
 from loantape.session import together
 from loantape.sources.ordered import number_rows
@@ -42,6 +43,10 @@ def _surprise(distance: Column, yardstick: str) -> Column:
     return F.log1p(F.pow(distance / F.greatest(yardstick, F.lit(_FINEST_YARDSTICK)), 2))
 
 
+def _as_text(number: Column) -> Column:
+    return F.call_function("format_number", number, F.lit("0.######"))
+
+
 def _in_context(months: DataFrame) -> DataFrame:
     """Each open loan month with its neighbors' figures and the previous month's status."""
     timeline = loan_timeline()
@@ -87,25 +92,31 @@ def _figure_norms(figures: DataFrame) -> DataFrame:
 
 
 def _odd_figures(figures: DataFrame, norms: DataFrame) -> DataFrame:
+    """Score each figure by the check that finds it the more surprising."""
     value = F.col("value")
-    has_neighbors = F.isnotnull("before") & F.isnotnull("after")
-    between = F.when(has_neighbors, clamp(value, F.least("before", "after"), F.greatest("before", "after")))
-    checks = {
-        "spike": (between, "usual_change"),
-        "peers": (F.col("usual_level") * F.col("unit"), "usual_spread"),
-    }
-    findings = (
-        F.struct(
-            _surprise(_distance(value, expected), yardstick).alias("score"),
-            F.lit(check).alias("check"),
-            expected.cast("string").alias("expected"),
-        )
-        for check, (expected, yardstick) in checks.items()
+    between = clamp(value, F.least("before", "after"), F.greatest("before", "after"))
+    expectations = join_on_equal(figures, norms, ["property_type", "field"], "inner").withColumns(
+        {
+            "by_history": F.when(F.isnotnull("before") & F.isnotnull("after"), between),
+            "by_peers": F.col("usual_level") * F.col("unit"),
+        }
     )
-    return (
-        join_on_equal(figures, norms, ["property_type", "field"], "inner")
-        .withColumn("worst", F.greatest(*findings))
-        .select(*_REPORT, "field", value.cast("string").alias("reported"), "worst.*")
+    scored = computed_once(
+        expectations,
+        expectations.columns,
+        spike=_surprise(_distance(value, F.col("by_history")), "usual_change"),
+        peers=_surprise(_distance(value, F.col("by_peers")), "usual_spread"),
+    )
+    score = F.greatest("spike", "peers")
+    is_spike = score == F.col("spike")
+    expected = F.when(is_spike, F.col("by_history")).otherwise(F.col("by_peers"))
+    return scored.select(
+        *_REPORT,
+        "field",
+        _as_text(value).alias("reported"),
+        score.alias("score"),
+        F.when(is_spike, "spike").otherwise("peers").alias("check"),
+        _as_text(expected).alias("expected"),
     )
 
 

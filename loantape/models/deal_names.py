@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.functions.filings import has_cmbs_marker, index_order
-from loantape.functions.numbers import clamp
+from loantape.functions.numbers import logistic
 from loantape.functions.text import words
 from loantape.models.folds import fold_of
 from loantape.sources.archive import Archive
@@ -58,11 +58,12 @@ def classify_names(names: DataFrame, folds: int = 10) -> DataFrame:
         F.get("other", "fold") + _SMOOTHING * (1 - base_rate)
     )
     prior = F.log(cmbs / other)
+    filer = names.drop("fold").columns
+    # The words of a name tend to come together, so their evidence does not simply add up.
+    log_odds = F.first("prior") + F.sum("evidence") / F.sqrt(F.count("*"))
     return (
         uses.join(counts, "term")
-        .select(*names.drop("fold").columns, prior.alias("prior"), (F.log(odds) - prior).alias("evidence"))
-        .groupBy(*names.drop("fold").columns)
-        .agg(clamp(F.first("prior") + F.sum("evidence"), -30.0, 30.0).alias("log_odds"))
-        .withColumn("cmbs_probability", 1 / (1 + F.exp(-F.col("log_odds"))))
-        .drop("log_odds")
+        .select(*filer, prior.alias("prior"), (F.log(odds) - prior).alias("evidence"))
+        .groupBy(*filer)
+        .agg(logistic(log_odds).alias("cmbs_probability"))
     )

@@ -11,7 +11,7 @@ from loantape import rules
 from loantape.analytics.exposure import with_credit_ratios
 from loantape.analytics.monthly import in_default, loan_timeline, outstanding
 from loantape.functions.dates import month_number
-from loantape.functions.numbers import clamp
+from loantape.functions.numbers import clamp, logistic
 from loantape.models.features import occupancy_share, type_indicators
 from loantape.sources.scratch import materialize
 
@@ -87,4 +87,4 @@ def _learn_probability(training: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-5).fit(examples)
     terms = (F.get("inputs", slot) * float(weight) for slot, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return logistic(sum(terms, F.lit(model.intercept)))

@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.operators.cleaning import REPORTS, clean_loans
 from loantape.operators.skew import last_per_key, with_previous
+from loantape.sources.scratch import materialize
 
 COMPARED_FIELDS = (
     "ending_balance", "interest_rate", "maturity_date", "original_amount", "payment_status",
 )
 
 
+def _refiled(reports: DataFrame) -> DataFrame:
+    """Shed the periods reported only once, which are nearly all, by a hash of their key."""
+    period = F.xxhash64(*REPORTS.key)
+    periods = reports.groupBy(period.alias("period")).agg(
+        (F.min("report_id") != F.max("report_id")).alias("is_refiled")
+    )
+    refiled = materialize(periods.where("is_refiled"), "refiled-periods")
+    return reports.join(refiled, period == F.col("period"), "left_semi")
+
+
 def amendment_changes(reports: DataFrame) -> DataFrame:
     """One row per filing of a loan period that differs from the filing before it."""
-    versions = last_per_key(reports, [*REPORTS.key, "accession"], REPORTS.order)
+    versions = last_per_key(_refiled(reports), [*REPORTS.key, "accession"], REPORTS.order)
     # A day's reports are cut into ranges of 65,536 ids, in case one period is filed endlessly.
     block = F.struct("date_filed", F.shiftright("report_id", 16))
     compared = F.struct("accession", "date_filed", *COMPARED_FIELDS)

@@ -15,22 +15,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from loantape import rules
 from loantape.functions import values, xml
+from loantape.operators.barrier import computed_once
 from loantape.sources.dictionary import DataDictionary, Variable
 
 _REPEATABLE_TAGS = (*rules.CODE_LIST_TAGS, xml.CHILD_NAMES)
 _PART_SEPARATOR = f"[{re.escape(rules.PART_SEPARATORS)}]"
 
 
-def computed_once(rows: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
-    """Select `keep` and some costly columns that the optimizer must not duplicate.
-
-    Catalyst copies a column's expression into every filter on it, which would parse each filing
-    several times. It cannot do so through a generator, even one that yields a single row.
-    """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*keep, F.inline_outer(F.array(row)))
-
-
 def _tag_fields(tags: Iterable[str]) -> list[StructField]:
     """Every tag is read as text, so that `02` stays `02` and a bad number can be reported."""
     return [
@@ -67,21 +58,24 @@ def _asset_record(tags: Column, index: Column) -> Column:
 def parse_submissions(
     submissions: DataFrame, loan_tags: Sequence[str] = (), property_tags: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each `body` by `block_chars`, `xml_fault` and the array of its `assets`.
+    """Replace each `body` by `has_block`, `block_chars`, `xml_fault` and its array of `assets`.
 
-    `block_chars` is null without a block, and `xml_fault` is null unless the block is malformed.
-    Only the named tags are read, besides those that tell loans from other records.
+    `xml_fault` is null unless the block is malformed. Only the named tags are read, besides those
+    that tell loans from other records.
     """
     keep = [name for name in submissions.columns if name != "body"]
     heads = submissions.select(*keep, xml.text_before_block_end(F.col("body")).alias("head"))
     blocks = heads.select(*keep, xml.asset_block(F.col("head")).alias("block"))
-    document = xml.parse_block(F.col("block"), _asset_schema(loan_tags, property_tags))
-    parsed = blocks.select(*keep, F.length("block").alias("chars"), document.alias("document"))
+    parsed = blocks.select(
+        *keep,
+        F.length("block").cast("bigint").alias("block_chars"),
+        xml.parse_block(F.col("block"), _asset_schema(loan_tags, property_tags)).alias("document"),
+    )
     corrupt = F.col("document._corrupt_record")
     return computed_once(
         parsed,
-        keep,
-        block_chars=F.col("chars").cast("bigint"),
+        [*keep, "block_chars"],
+        has_block=F.isnotnull("document"),
         xml_fault=xml.likely_fault(corrupt),
         assets=F.when(corrupt.isNull(), F.transform("document.assetData.assets", _asset_record)),
     )
@@ -146,7 +140,7 @@ def _first_fault(dictionary: DataDictionary) -> Column:
 
     near = F.concat_ws(" near: ", F.lit("not well formed"), values.as_string(F.col("xml_fault")))
     return F.coalesce(
-        F.when(F.isnull("block_chars"), _fault("no_asset_block", "no whole assetData element"))
+        F.when(~F.col("has_block"), _fault("no_asset_block", "no whole assetData element"))
         .when(F.isnotnull("xml_fault"), _fault("malformed_xml", near))
         .when(F.isnull("assets"), _fault("no_assets", "assetData has no assets element")),
         in_first_asset("missing_asset_number", loan_lacks("asset_number", "no assetNumber")),
@@ -171,7 +165,7 @@ def validate_submissions(
         for sheet in ("loan", "property")
     )
     parsed = parse_submissions(submissions, loan_tags, property_tags)
-    keep = parsed.drop("xml_fault", "assets").columns
+    keep = parsed.drop("has_block", "xml_fault", "assets").columns
     judged = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
     return judged.select(*keep, "fault.*", F.when(F.isnull("fault"), F.col("assets")).alias("assets"))
 

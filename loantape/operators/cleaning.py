@@ -98,30 +98,29 @@ def supersession_summary(reports: DataFrame) -> DataFrame:
 
 def cleaning_audit(reports: DataFrame) -> DataFrame:
     """Per trust, how many rows each check removes, and how many loans lose all their rows."""
-    received = reports.groupBy("cik").agg(
-        F.count("*").alias("input_rows"), F.count_distinct("report_id").alias("reports")
+    periods = reports.groupBy(*REPORTS.key, "cik").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("report_id").alias("reports"),
+        F.max(F.struct(*REPORTS.order, finite(REPORTS.amount).alias("amount"))).alias("last"),
     )
-    checked = standing_reports(reports).withColumn("usual", has_usual_amount())
-    verdicts = checked.groupBy("cik").agg(
-        F.count("*").alias("standing"),
-        F.count(finite("original_amount")).alias("with_amount"),
-        F.count_if("usual").alias("kept"),
-    )
-    lost = (
-        reports.select("cik", "loan_id")
-        .distinct()
-        .join(checked.where("usual"), "loan_id", "left_anti")
-        .groupBy("cik")
-        .agg(F.count("*").alias("loans_lost"))
+    stands = F.col("last") == F.max("last").over(Window.partitionBy(*REPORTS.key))
+    loans = (
+        periods.repartition("loan_id")
+        .withColumn("stands", stands)
+        .withColumn(REPORTS.amount, F.when(F.col("stands"), F.col("last.amount")))
+        .withColumn("is_kept", has_usual_amount())
+        .withColumn("is_lost", ~F.bool_or("is_kept").over(Window.partitionBy("loan_id")))
+        .groupBy("loan_id", "cik", "is_lost")
+        .agg(
+            F.sum("rows").alias("input_rows"),
+            (F.sum("rows") - F.sum("reports")).alias("exact_repeats"),
+            (F.sum("reports") - F.count_if("stands")).alias("superseded"),
+            (F.count_if("stands") - F.count(REPORTS.amount)).alias("no_amount"),
+            (F.count(REPORTS.amount) - F.count_if("is_kept")).alias("inconsistent_amount"),
+            F.count_if("is_kept").alias("kept"),
+        )
     )
-    counts = received.join(verdicts, "cik", "left").join(lost, "cik", "left").fillna(0)
-    return counts.select(
-        "cik",
-        "input_rows",
-        (F.col("input_rows") - F.col("reports")).alias("exact_repeats"),
-        (F.col("reports") - F.col("standing")).alias("superseded"),
-        (F.col("standing") - F.col("with_amount")).alias("no_amount"),
-        (F.col("with_amount") - F.col("kept")).alias("inconsistent_amount"),
-        "kept",
-        "loans_lost",
+    counts = loans.drop("loan_id", "cik", "is_lost").columns
+    return loans.groupBy("cik").agg(
+        *(F.sum(name).alias(name) for name in counts), F.count_if("is_lost").alias("loans_lost")
     )

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape import rules
-from loantape.functions.filings import accession_of, has_cmbs_marker, index_order, vehicle_keyword
+from loantape.functions.filings import (
+    accession_of,
+    has_cmbs_marker,
+    has_vehicle_keyword,
+    index_order,
+    vehicle_keyword,
+)
 from loantape.operators.skew import splittable
 from loantape.sources.archive import Archive
 
@@ -21,7 +27,7 @@ def without_vehicle_names(
     entries: DataFrame, keywords: Sequence[str] = rules.VEHICLE_KEYWORDS
 ) -> DataFrame:
     """Drop the entries filed under a name that holds a vehicle keyword. Null names stay."""
-    return entries.where(vehicle_keyword("company_name", keywords).isNull())
+    return entries.where(~has_vehicle_keyword("company_name", keywords))
 
 
 def name_screen(entries: DataFrame, keywords: Sequence[str] = rules.VEHICLE_KEYWORDS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.functions.filings import accession_of, archive_url, index_order, padded_cik
 from loantape.functions.numbers import sum_where
-from loantape.functions.text import stripped
+from loantape.functions.text import BLANKS, stripped
 from loantape.functions.values import as_iso_date
 from loantape.sources.scratch import materialize
 
@@ -35,8 +35,12 @@ def file_quarter() -> Column:
 
 def is_asset_entry(forms: Sequence[str] = rules.ASSET_FORMS) -> Column:
     """Whether an entry is an asset report that names both its filer and its file. Never null."""
-    located = F.isnotnull("cik") & F.isnotnull("file_name")
-    return F.isnotnull("form_type") & F.col("form_type").isin(*forms) & located
+    is_asset_form = F.coalesce(F.col("form_type").isin(*forms), F.lit(False))
+    return is_asset_form & F.isnotnull("cik") & F.isnotnull("file_name")
+
+
+def _unindented_line() -> Column:
+    return F.ltrim("line_text", F.lit(BLANKS))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -46,8 +50,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
 
     def first_line(start: str) -> Column:
-        text = F.col("line_text")
-        return F.min(F.when(text.contains(start) & text.rlike(rf"(?U)^\s*{start}"), F.col("line_no")))
+        return F.min(F.when(_unindented_line().startswith(start), F.col("line_no")))
 
     header, rule = first_line(rules.INDEX_HEADER_START), first_line(rules.INDEX_RULE_START)
     headers = lines.groupBy("source_file").agg(
@@ -67,7 +70,7 @@ def _entry_texts(lines: DataFrame, headers: DataFrame) -> DataFrame:
         for name, start, width in zip(FIELDS, starts, widths)
     ]
     return (
-        lines.where(stripped(F.col("line_text")).isNotNull())
+        lines.where(_unindented_line() != "")
         .join(headers.where("is_valid"), "source_file")
         .where(F.col("line_no") > F.col("rule_line"))
         .select(*LINE_KEY, *fields)
@@ -78,7 +81,18 @@ def _has_bad_date() -> Column:
     return F.isnotnull("date_filed") & as_iso_date(F.col("date_filed")).isNull()
 
 
-def _typed(texts: DataFrame) -> DataFrame:
+def parse_entries(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The entries of all valid index files. Repeats stay, and an unreadable date is null.
+
+    With `strict`, an invalid file or an unreadable date raises `InvalidIndexFile` at once. The jobs
+    that store indexes ask for that, since a skipped quarter would make incomplete trusts look
+    complete and move prospectus dates.
+    """
+    lines = lines.where(is_index_file())
+    headers = file_headers(lines)
+    texts = _entry_texts(lines, headers)
+    if strict:
+        _refuse_faults(headers, texts)
     return texts.withColumns(
         {
             "cik": padded_cik(F.col("cik")),
@@ -88,30 +102,19 @@ def _typed(texts: DataFrame) -> DataFrame:
     )
 
 
-def parse_entries(lines: DataFrame) -> DataFrame:
-    """The entries of all valid index files. Repeats stay, and an unreadable date is null."""
-    lines = lines.where(is_index_file())
-    return _typed(_entry_texts(lines, file_headers(lines)))
-
-
-def parse_entries_strictly(lines: DataFrame) -> DataFrame:
-    """Parse and store the entries, and raise `InvalidIndexFile` if any index file is at fault.
-
-    Skipping a broken quarter would make incomplete trusts look complete and move prospectus
-    dates, so the jobs that store indexes stop instead.
-    """
-    lines = lines.where(is_index_file())
-    headers = file_headers(lines)
-    texts = _entry_texts(lines, headers).withColumn("bad_date", _has_bad_date())
-    entries = materialize(_typed(texts), "index-entries")
-    faults = (
-        headers.where(~F.col("is_valid"))
-        .select("source_file", F.lit("no header").alias("fault"))
-        .union(entries.where("bad_date").select("source_file", F.lit("unreadable date")).distinct())
+def _refuse_faults(headers: DataFrame, texts: DataFrame) -> None:
+    headless = headers.where(~F.col("is_valid")).select("source_file", F.lit("no header"))
+    misdated = (
+        texts.select("source_file", "date_filed")
+        .distinct()
+        .groupBy("source_file")
+        .agg(F.count_if(_has_bad_date()).alias("bad_dates"))
+        .where(F.col("bad_dates") > 0)
+        .select("source_file", F.lit("unreadable date"))
     )
-    if named := faults.orderBy("source_file").take(_FILES_NAMED_IN_ERROR):
-        raise InvalidIndexFile("; ".join(f"{row.source_file}: {row.fault}" for row in named))
-    return entries.drop("bad_date")
+    faults = headless.union(misdated).orderBy("source_file")
+    if named := faults.take(_FILES_NAMED_IN_ERROR):
+        raise InvalidIndexFile("; ".join(f"{file}: {fault}" for file, fault in named))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

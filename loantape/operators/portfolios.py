@@ -118,15 +118,20 @@ def portfolio_panel(filings: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     begin, end = _COLUMNS.period
+    loan = Window.partitionBy("loan_id")
+    lists_several = (F.size("properties") > 1) | (F.col("layout") != "nested")
     now = F.col("properties.property_id")
-    before = F.lag(now).over(Window.partitionBy("loan_id").orderBy(end, begin))
-    return _with_property_ids(cleaning.clean_loans(reports, _COLUMNS).drop("filing_order")).withColumns(
+    before = F.lag(now).over(loan.orderBy(end, begin))
+    panel = _with_property_ids(cleaning.clean_loans(reports, _COLUMNS)).withColumns(
         {
+            "is_portfolio": F.bool_or(lists_several).over(loan),
             "property_count": F.size("properties"),
             "properties_added": F.array_size(F.array_except(now, before)),
             "properties_released": F.array_size(F.array_except(before, now)),
         }
     )
+    # A loan that never lists a second property has merely had its count misreported.
+    return panel.where("is_portfolio").drop("is_portfolio", "filing_order")
 
 
 def portfolio_properties(panel: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Measure what extraction leaves behind: unreadable values, unknown tags and dropped loans."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +43,11 @@ def dictionary_conformance(submissions: DataFrame, dictionary: DataDictionary) -
         .groupBy("slot")
         .agg(*(F.count_if(F.col("state") == name).alias(f"{name}_count") for name in _STATES))
     )
-    variables = submissions.sparkSession.createDataFrame(
-        [(slot, sheet, v.name, v.data_type) for slot, (sheet, v) in enumerate(declared)],
-        "slot int, sheet string, variable_name string, data_type string",
-    )
+    rows = [
+        {"slot": slot, "sheet": sheet, "variable_name": v.name, "data_type": v.data_type}
+        for slot, (sheet, v) in enumerate(declared)
+    ]
+    variables = submissions.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
     return variables.join(counts, "slot", "left").drop("slot").fillna(0)
 
 

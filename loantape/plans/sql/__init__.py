@@ -10,6 +10,11 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def has_statement(name: str) -> bool:
+    """Whether the named result is stated in SQL."""
+    return (_FOLDER / f"{name}.sql").exists()
+
+
 def statement(name: str) -> str:
     """The whole statement that computes the named result."""
     return complete(f"SELECT * FROM {name}")
@@ -21,9 +26,8 @@ def complete(select: str) -> str:
 
     def gather(text: str) -> str:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            path = _FOLDER / f"{name}.sql"
-            if name not in parts and path.exists():
-                parts[name] = gather(path.read_text(encoding="utf-8"))
+            if name not in parts and has_statement(name):
+                parts[name] = gather((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
         return re.sub(r"\{\{(\w+)}}", lambda match: f"({statement(match[1])})", text)
 
     parts["result"] = gather(select)

@@ -1,7 +1,9 @@
-"""Sessions for the command line, and running independent actions side by side."""
+"""The session: its settings, and running independent actions side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,12 +16,41 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_settings_lock = RLock()
+
 
 def session_builder(name: str = "loantape") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources are left to the caller."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where the work is far greater than its bytes suggest.
+
+    Adaptive execution sizes tasks by bytes, and would give thousands of files to a single one.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(partitions), 4 * cores))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block, and leave the caller's session as it was."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 

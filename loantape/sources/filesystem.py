@@ -60,10 +60,16 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/loantape-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder. It is removed by `discard`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/loantape-{uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, with all that was put in it."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)

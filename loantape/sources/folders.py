@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape.session import task_count
 from loantape.sources import file_tasks, filesystem
 from loantape.sources.scratch import materialize, materialize_and_measure
 
@@ -19,7 +20,7 @@ class Folder:
         self.spark = spark
         self.root = root
         self._uri = filesystem.full_uri(spark, root)
-        self._slots = spark.sparkContext.defaultParallelism
+        self._tasks = task_count(spark)
 
     def has(self, path: str) -> bool:
         """Whether a file or subfolder exists."""
@@ -32,7 +33,7 @@ class Folder:
         )
         return (
             start.mapInArrow(partial(file_tasks.list_folders, self._uri, False), _LISTING)
-            .repartition(self._slots, "path")
+            .repartition(self._tasks, "path")
             .mapInArrow(partial(file_tasks.list_folders, self._uri, True), _LISTING)
             .where(~F.col("is_folder"))
             .select(F.col("path").alias("file_path"), "size_bytes")
@@ -47,7 +48,7 @@ class Folder:
         files, total = materialize_and_measure(files, "files-to-read", F.sum("size_bytes"))
         schema = f"{files.schema.toDDL()}, content binary"
         return (
-            files.repartition(max(self._slots, total // _BYTES_PER_TASK), "file_path")
+            files.repartition(max(self._tasks, total // _BYTES_PER_TASK), "file_path")
             .mapInArrow(partial(file_tasks.read_files, self._uri), schema)
             .select(*files.columns, F.col("content").cast("string").alias("body"))
         )

@@ -7,12 +7,14 @@ only if it is really small.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loantape.sources import filesystem
+from loantape.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.make_temporary_folder(spark, parent)
+    return TemporaryFolder(spark, parent).path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,12 +39,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now, once, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _stored(rows, f"{folder.path}/{label}")
+    finally:
+        folder.discard()
 
 
 def materialize_and_measure(rows: DataFrame, label: str, total: Column) -> tuple[DataFrame, int]:

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 from loantape.operators import assets
 from loantape.session import together
 from loantape.sources.dictionary import DataDictionary
+from loantape.sources.scratch import materialized
 from loantape.sources.texts import spread
 from loantape.streaming.runner import StreamHome
 from loantape.streaming.tables import AppendTable
@@ -42,19 +42,16 @@ class SubmissionIngest:
 
     def add_batch(self, submissions: DataFrame, batch_id: int) -> None:
         """Parse a batch once and write its share of each table."""
-        extracts = assets.extract_submissions(spread(submissions), self._dictionary)
-        extracts.persist(StorageLevel.MEMORY_AND_DISK)
-        shares = {
-            self.loans: assets.sheet_rows(extracts, "loan"),
-            self.properties: assets.sheet_rows(extracts, "property"),
-            self.quarantine: extracts.where(F.isnotnull("reason")),
-            self.receipts: extracts,
-        }
-        try:
+        parsed = assets.extract_submissions(spread(submissions), self._dictionary)
+        with materialized(parsed, "batch-extracts") as extracts:
+            shares = {
+                self.loans: assets.sheet_rows(extracts, "loan"),
+                self.properties: assets.sheet_rows(extracts, "property"),
+                self.quarantine: extracts.where(F.isnotnull("reason")),
+                self.receipts: extracts,
+            }
             writes = (partial(table.append, rows, batch_id) for table, rows in shares.items())
             together(submissions.sparkSession, *writes)
-        finally:
-            extracts.unpersist()
 
     def read(self) -> DataFrame:
         """Per submission taken in: its failure reason, its rows, and its total original amount."""

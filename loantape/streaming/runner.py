@@ -1,12 +1,13 @@
 """Start a stream with the settings that unbounded state calls for."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loantape.session import temporary_settings
+
 # Amendments can come years late, so no watermark is safe and state must not live on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,22 +18,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies its session's settings when it starts, so they are needed only that long."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class StreamHome:
     """The shared folder in which one streaming job keeps its tables and its checkpoint.
@@ -53,7 +38,8 @@ class StreamHome:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _settings(stream.sparkSession, settings):
+        # A stream copies the settings when it starts, so they are needed only that long.
+        with temporary_settings(stream.sparkSession, settings):
             return (
                 stream.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
