@@ -1,11 +1,14 @@
 """Helpers for comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from loantape.sources.tables import SCHEMAS
 
@@ -50,3 +53,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, row, wanted)), f"{row} is not {wanted}"
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a small result, sorted with nulls first."""
+    picked = rows.select(*columns or rows.columns)
+    return [tuple(row) for row in picked.orderBy(*range(1, len(picked.columns) + 1)).collect()]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query, and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
