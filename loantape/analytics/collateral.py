@@ -24,9 +24,8 @@ _HASHES_PER_ROW = 60
 
 def shared_collateral_groups(properties: DataFrame) -> DataFrame:
     """Group the properties that chains of equal addresses or names within a zip code connect."""
-    spellings = properties.select(
-        "property_id", "cik", F.substring("zip_code", 1, 5).alias("zip"), "street_address", "property_name"
-    )
+    zip5 = F.substring("zip_code", 1, 5).alias("zip")
+    spellings = properties.select("property_id", "cik", zip5, "street_address", "property_name")
     spellings = materialize(spellings.distinct(), "property-spellings")
     keys = (
         F.struct("zip", F.lit(field).alias("field"), letters_and_digits(field).alias("text"))
@@ -35,7 +34,9 @@ def shared_collateral_groups(properties: DataFrame) -> DataFrame:
     memberships = spellings.select("property_id", F.explode(F.array(*keys)).alias("key")).where(
         (F.col("key.zip") != "") & (F.col("key.text") != "")
     )
-    grouped = spellings.join(components(memberships, "property_id", "key"), "property_id", "left").select(
+    grouped = spellings.join(
+        components(memberships, "property_id", "key"), "property_id", "left"
+    ).select(
         "property_id", "cik", F.coalesce("root", "property_id").alias("group_id")
     )
     groups = grouped.groupBy("group_id").agg(
@@ -84,7 +85,9 @@ def similar_properties(
         F.min(F.xxhash64("cik")).alias("least_trust"),
         F.max(F.xxhash64("cik")).alias("greatest_trust"),
     )
-    near = _measured(_candidates(texts, *band_layout(count, threshold, miss_rate)), texts, threshold)
+    near = _measured(
+        _candidates(texts, *band_layout(count, threshold, miss_rate)), texts, threshold
+    )
     shared = texts.where(F.col("least_trust") != F.col("greatest_trust"))
     equal = shared.select("text_id", "text_id", F.lit(1.0))
     return _property_pairs(near.union(equal), described)
@@ -143,7 +146,9 @@ def _property_pairs(text_pairs: DataFrame, described: DataFrame) -> DataFrame:
     one = described.select("text_id", "cik", "property_id")
     other = one.toDF(*(f"other_{name}" for name in one.columns))
     is_equal = F.col("text_id") == F.col("other_text_id")
-    once = F.when(is_equal, F.col("cik") < F.col("other_cik")).otherwise(F.col("cik") != F.col("other_cik"))
+    once = F.when(is_equal, F.col("cik") < F.col("other_cik")).otherwise(
+        F.col("cik") != F.col("other_cik")
+    )
     return (
         text_pairs.join(one, "text_id")
         .join(other.drop("other_property_id").distinct(), "other_text_id")

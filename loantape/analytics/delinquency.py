@@ -23,7 +23,8 @@ def delinquency_rates(months: DataFrame) -> DataFrame:
         F.sum("ending_balance").alias("balance"),
         sum_where(F.col("is_delinquent"), "ending_balance").alias("late"),
     )
-    year = Window.partitionBy("property_type").orderBy(month_number("report_month")).rangeBetween(-11, 0)
+    by_month = Window.partitionBy("property_type").orderBy(month_number("report_month"))
+    year = by_month.rangeBetween(-11, 0)
     shares = {
         "delinquent_share": F.col("late") / F.col("balance"),
         "trailing_share": F.sum("late").over(year) / F.sum("balance").over(year),
@@ -43,7 +44,9 @@ def payment_state() -> Column:
 def roll_rates(months: DataFrame) -> DataFrame:
     """Count the moves between states in consecutive months, by the earlier row's property type."""
     states = months.withColumn("from_state", payment_state())
-    moves = states.select("property_type", "from_state", month_away("from_state", 1).alias("to_state"))
+    moves = states.select(
+        "property_type", "from_state", month_away("from_state", 1).alias("to_state")
+    )
     leaving = F.sum("moves").over(Window.partitionBy("property_type", "from_state"))
     return (
         moves.where(~F.col("from_state").isin("paid", "loss") & F.isnotnull("to_state"))
@@ -57,9 +60,13 @@ def _matrix_product(left: Column, right: Column) -> Column:
     """Multiply two square matrices, held as arrays of rows."""
 
     def row_product(row: Column) -> Column:
-        scaled = F.zip_with(row, right, lambda weight, other: F.transform(other, lambda x: weight * x))
+        scaled = F.zip_with(
+            row, right, lambda weight, other: F.transform(other, lambda x: weight * x)
+        )
         zeros = F.array_repeat(F.lit(0.0), len(STATES))
-        return F.aggregate(scaled, zeros, lambda total, part: F.zip_with(total, part, lambda a, b: a + b))
+        return F.aggregate(
+            scaled, zeros, lambda total, part: F.zip_with(total, part, lambda a, b: a + b)
+        )
 
     return F.transform(left, row_product)
 
@@ -96,7 +103,9 @@ def lifetime_loss_odds(rates: DataFrame) -> DataFrame:
     loss_ever = F.least(F.col("ever")[loss], F.lit(1.0))
     return (
         horizons.select(
-            "property_type", "origins", F.inline(F.arrays_zip(states.alias("from_state"), "year", "ever"))
+            "property_type", "origins", F.inline(
+                F.arrays_zip(states.alias("from_state"), "year", "ever")
+            )
         )
         .where(F.array_contains("origins", F.col("from_state")))
         .select(
@@ -110,7 +119,7 @@ def lifetime_loss_odds(rates: DataFrame) -> DataFrame:
 
 
 def delinquency_spells(months: DataFrame) -> DataFrame:
-    """Each unbroken run of delinquent months, and whether it was closed, cured or lost from view."""
+    """Each unbroken run of delinquent months, and whether it closed, cured or ended unseen."""
     # Month number less position among the delinquent rows stays the same throughout a run.
     spell = month_number("report_month") - F.row_number().over(loan_timeline())
     ending = (

@@ -57,7 +57,7 @@ def exposure_cube(months: DataFrame) -> DataFrame:
 
 
 def trust_concentration(months: DataFrame) -> DataFrame:
-    """Per trust and month: its largest loan, the ten largest loans' share, and the Herfindahl index.
+    """Per trust and month: the largest loan, the ten largest's share and the Herfindahl index.
 
     A trust's loans are ranked in shards, each of which passes on only its totals and its ten
     largest. That spreads a huge trust over many tasks, and takes a single pass over the panel.
@@ -90,10 +90,11 @@ def trust_concentration(months: DataFrame) -> DataFrame:
 
 def with_credit_ratios(months: DataFrame) -> DataFrame:
     """Add coverage, leverage and debt yield, from the latest property figures known each month."""
+    so_far = loan_timeline()
     known = months.withColumns(
         {
-            "known_noi": F.last("noi", ignorenulls=True).over(loan_timeline()),
-            "known_valuation": F.last(positive("valuation"), ignorenulls=True).over(loan_timeline()),
+            "known_noi": F.last("noi", ignorenulls=True).over(so_far),
+            "known_valuation": F.last(positive("valuation"), ignorenulls=True).over(so_far),
         }
     )
     return known.withColumns(

@@ -51,7 +51,9 @@ def vintage_default_curves(months: DataFrame) -> DataFrame:
     )
     surviving = 1 - F.col("new_defaults") / F.col("at_risk")
     survival = F.product(surviving).over(Window.partitionBy("vintage").orderBy("age_months"))
-    return ages.withColumn("survival", survival).withColumn("cumulative_default", 1 - F.col("survival"))
+    return ages.withColumn("survival", survival).withColumn(
+        "cumulative_default", 1 - F.col("survival")
+    )
 
 
 def prepayment_speeds(months: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def prepayment_speeds(months: DataFrame) -> DataFrame:
             F.sum("opening").alias("opening_balance"),
             sum_where(F.col("prepaid_principal") > 0, "prepaid_principal").alias("prepaid"),
         )
-        .withColumn("monthly_rate", F.least(F.col("prepaid") / F.col("opening_balance"), F.lit(1.0)))
+        .withColumn(
+            "monthly_rate", F.least(F.col("prepaid") / F.col("opening_balance"), F.lit(1.0))
+        )
         .withColumn("annual_rate", 1 - F.pow(1 - F.col("monthly_rate"), 12))
     )
 

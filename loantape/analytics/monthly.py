@@ -25,9 +25,8 @@ def loan_timeline() -> WindowSpec:
 
 def month_away(value: Column | str, months: int) -> Column:
     """The loan's value in the calendar month before (-1) or after (1); null without a row then."""
-    timeline = loan_timeline()
-    is_adjacent = F.lead("report_month", months).over(timeline) == F.add_months("report_month", months)
-    return F.when(is_adjacent, F.lead(value, months).over(timeline))
+    month, neighbor = (F.lead(c, months).over(loan_timeline()) for c in ("report_month", value))
+    return F.when(month == F.add_months("report_month", months), neighbor)
 
 
 def in_default() -> Column:
@@ -69,15 +68,15 @@ def with_properties(months: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(months: DataFrame) -> DataFrame:
-    """The runs of months missing inside each loan's history, and whether its trust was silent too."""
+    """Each run of months missing in a loan's history, and whether its trust was silent too."""
     resumed = F.lead("report_month").over(loan_timeline())
     gaps = (
         months.select("loan_id", "cik", "report_month", resumed.alias("resumed"))
         .withColumn("months_missing", month_number("resumed") - month_number("report_month") - 1)
         .where(F.col("months_missing") > 0)
     )
-    trust_resumed = F.lead("report_month").over(Window.partitionBy("cik").orderBy("report_month"))
-    trust_months = months.select("cik", "report_month").distinct().withColumn("heard", trust_resumed)
+    heard = F.lead("report_month").over(Window.partitionBy("cik").orderBy("report_month"))
+    trust_months = months.select("cik", "report_month").distinct().withColumn("heard", heard)
     return gaps.join(splittable(trust_months), ["cik", "report_month"]).select(
         "loan_id",
         F.add_months("report_month", 1).alias("gap_start"),

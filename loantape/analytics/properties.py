@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loantape.analytics.exposure import grain
 from loantape.functions.numbers import finite, positive
 from loantape.operators.medians import exact_median
-from loantape.operators.skew import join_on_equal, last_per_key
+from loantape.operators.skew import first_per_key, join_on_equal, last_per_key
 from loantape.sources.scratch import materialize
 
 
@@ -17,12 +17,11 @@ def latest_reports(properties: DataFrame) -> DataFrame:
 
 def first_reports(properties: DataFrame) -> DataFrame:
     """Each property's first filed row."""
-    place = F.row_number().over(Window.partitionBy("property_id").orderBy("date_filed", "report_id"))
-    return properties.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return first_per_key(properties, ["property_id"], ["date_filed", "report_id"])
 
 
 def noi_growth(properties: DataFrame) -> DataFrame:
-    """Each property's yearly net operating income, its growth, and the median growth of its peers."""
+    """Each property's yearly net operating income, its growth, and its peers' median growth."""
     reported = properties.where(F.isnotnull("financials_end") & finite("noi").isNotNull())
     statements = last_per_key(
         reported.withColumn("financial_year", F.year("financials_end")),
@@ -50,7 +49,9 @@ def distinct_buildings(properties: DataFrame, sketch_bits: int = 14) -> DataFram
     building = F.xxhash64(F.upper("street_address"), F.substring("zip_code", 1, 5))
     cells = (
         properties.dropna(subset=["street_address", "zip_code"])
-        .groupBy(F.upper("state_code").alias("state_code"), F.year("date_filed").alias("filed_year"))
+        .groupBy(
+            F.upper("state_code").alias("state_code"), F.year("date_filed").alias("filed_year")
+        )
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(building, sketch_bits).alias("sketch"))
     )
     return (
@@ -65,7 +66,7 @@ def distinct_buildings(properties: DataFrame, sketch_bits: int = 14) -> DataFram
 
 
 def frequent_tenants(properties: DataFrame, share: float = 0.005) -> DataFrame:
-    """The tenants that hold at least `share` of all tenancies as largest tenant, counted exactly."""
+    """The largest tenants that hold at least `share` of all such tenancies, counted exactly."""
     tenants = (
         properties.select("property_id", F.upper(F.trim("largest_tenant")).alias("tenant"))
         .where(F.col("tenant") != "")

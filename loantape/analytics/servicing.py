@@ -35,10 +35,11 @@ def servicer_tenures(months: DataFrame) -> DataFrame:
 def workout_code_usage(loans: DataFrame) -> DataFrame:
     """Per code and year, the reports, loans and trusts that carry it."""
     code = ["code_field", "code", "report_year"]
-    lists = (F.struct(F.lit(name).alias("code_field"), F.col(name).alias("codes")) for name in CODE_FIELDS)
+    lists = F.map_from_arrays(F.lit(list(CODE_FIELDS)), F.array(*CODE_FIELDS))
     # Counting per loan first needs no shuffle, and leaves far fewer rows to count distinctly.
     return (
-        loans.select("loan_id", "cik", F.year("period_end").alias("report_year"), F.inline(F.array(*lists)))
+        loans.withColumn("report_year", F.year("period_end"))
+        .select("loan_id", "cik", "report_year", F.explode(lists).alias("code_field", "codes"))
         .withColumn("code", F.explode(split_codes("codes")))
         .groupBy("loan_id", "cik", *code)
         .count()

@@ -25,7 +25,8 @@ def _cash_flows(months: DataFrame) -> DataFrame:
     settlement = F.lag("ending_balance").over(timeline) - _amount("realized_loss")
     principal = F.when(is_last, settlement).otherwise(_amount("prepaid_principal"))
     payment = F.when(F.col("is_delinquent"), 0.0).otherwise(_amount("scheduled_payment"))
-    months_held = month_number("report_month") - F.first(month_number("report_month")).over(timeline)
+    month = month_number("report_month")
+    months_held = month - F.first(month).over(timeline)
     return (
         months.where(F.isnotnull("ending_balance"))
         .select(

@@ -6,7 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loantape import rules
 from loantape.jobs import full_run
@@ -67,7 +67,7 @@ def _raw(spark: SparkSession, args: Namespace) -> RawStore:
 
 def _workspace(spark: SparkSession, args: Namespace) -> full_run.Workspace:
     dictionary = DataDictionary.read(spark, args.dictionary)
-    return full_run.Workspace.under(spark, args.out, dictionary, _packed(spark, args))
+    return full_run.Workspace.under(spark, args.out, dictionary, _packed(spark, args), args.waves)
 
 
 def _fetch_index(spark: SparkSession, args: Namespace) -> None:
@@ -97,13 +97,16 @@ def _panels(spark: SparkSession, args: Namespace) -> None:
     """Job 4: extract and clean the eligible filings into one folder per trust."""
     dictionary = DataDictionary.read(spark, args.dictionary)
     store = TrustStore(spark, args.out, panel_schemas(dictionary))
-    PanelJob(IndexStore(spark, args.indexes), _raw(spark, args), dictionary, store).build()
+    indexes = IndexStore(spark, args.indexes)
+    PanelJob(indexes, _raw(spark, args), dictionary, store, args.waves).build()
 
 
 def _combine(spark: SparkSession, args: Namespace) -> None:
     """Job 5: combine the trust folders into one loan, one property and one failure table."""
     extracted = args.with_dictionary
-    schemas = panel_schemas(DataDictionary.read(spark, extracted)) if extracted else report_schemas()
+    schemas = panel_schemas(
+        DataDictionary.read(spark, extracted)
+    ) if extracted else report_schemas()
     combine_trusts(TrustStore(spark, args.trusts, schemas), CombinedStore(spark, args.out, schemas))
 
 
@@ -187,6 +190,7 @@ _ARGUMENTS = {
     "--with-dictionary": {"help": "dictionary of the panels; omit it for the output of reclean"},
     "--start": {"type": date.fromisoformat, "default": rules.REPORTING_START, "help": "first day"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+    "--waves": {"type": int, "default": 1, "help": "commit the trusts in this many groups"},
     "--fresh": {"action": "store_true", "help": "start over even if the last run was stopped"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": 1000},
@@ -200,9 +204,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "index": (_index, ("index_files", "out")),
     "classify": (_classify, ("indexes", "out", *_ARCHIVE)),
     "download": (_download, ("indexes", "raw_root", *_ARCHIVE, *_PACKED)),
-    "panels": (_panels, ("indexes", "raw_root", "dictionary", "out", *_PACKED)),
+    "panels": (_panels, ("indexes", "raw_root", "dictionary", "out", *_PACKED, "--waves")),
     "combine": (_combine, ("trusts", "out", "--with-dictionary")),
-    "run": (_run, ("index_files", "dictionary", "out", *_ARCHIVE, *_PACKED, "--fresh")),
+    "run": (_run, ("index_files", "dictionary", "out", *_ARCHIVE, *_PACKED, "--waves", "--fresh")),
     "add-quarter": (
         _add_quarter,
         ("quarter", "index_files", "dictionary", "out", *_ARCHIVE, *_PACKED),
@@ -220,7 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, waves=1)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -233,7 +237,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.action(session_builder(f"loantape {args.command}").getOrCreate(), args)
-    except (InvalidIndexFile, IncompleteOutput) as error:
+    except (InvalidIndexFile, IncompleteOutput, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,24 +1,17 @@
 """Job 5: put the tables of all trusts together."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.session import together
 from loantape.sources.ordered import number_as_stored
 from loantape.sources.panel_store import CombinedStore, TrustStore
 
 
 def combine_trusts(trusts: TrustStore, combined: CombinedStore) -> None:
     """Write each table for all trusts, in order of cik and with each trust's rows as stored."""
-    trusts.seal.require()
-
-    def combine(name: str) -> None:
-        combined.write(name, trusts.read(name, in_order=True))
-
-    with combined.seal.writing():
-        together(trusts.spark, *(partial(combine, name) for name in trusts.schemas))
+    combined.write({name: trusts.read(name, in_order=True) for name in trusts.schemas})
 
 
 def row_positions(combined: CombinedStore) -> DataFrame:

@@ -9,10 +9,12 @@ from loantape.jobs.combine import combine_trusts
 from loantape.jobs.download import download_filings
 from loantape.jobs.indexes import append_quarter, build_indexes
 from loantape.jobs.journal import Journal
-from loantape.jobs.panels import PanelJob, used_filings
+from loantape.jobs.panels import PanelJob
+from loantape.jobs.refresh import refresh_panels
 from loantape.operators import panels
 from loantape.sources.archive import Archive
 from loantape.sources.dictionary import DataDictionary
+from loantape.sources.extract_store import fingerprint
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import IndexStore
 from loantape.sources.panel_store import CombinedStore, TrustStore, panel_schemas
@@ -29,6 +31,7 @@ class Workspace:
     trusts: TrustStore
     combined: CombinedStore
     runs_folder: str
+    waves: int = 1
 
     @classmethod
     def under(
@@ -37,48 +40,53 @@ class Workspace:
         root: str,
         dictionary: DataDictionary,
         packed: PackedFiles | None = None,
-        with_csv: bool = True,
+        waves: int = 1,
     ) -> "Workspace":
         """The standard layout: `indexes`, `raw`, `trusts`, `combined` and `runs` under one root."""
         schemas = panel_schemas(dictionary)
         return cls(
             dictionary,
-            IndexStore(spark, f"{root}/indexes", with_csv),
+            IndexStore(spark, f"{root}/indexes"),
             RawStore(Folder(spark, root), packed),
             TrustStore(spark, f"{root}/trusts", schemas),
             CombinedStore(spark, f"{root}/combined", schemas),
             f"{root}/runs",
+            waves,
         )
 
     @property
     def panel_job(self) -> PanelJob:
         """The job that fills the per-trust tables."""
-        return PanelJob(self.indexes, self.raw, self.dictionary, self.trusts)
+        return PanelJob(self.indexes, self.raw, self.dictionary, self.trusts, self.waves)
 
 
 def run_all(lines: DataFrame, archive: Archive, workspace: Workspace, resume: bool = True) -> None:
     """Go from index lines to the combined tables. Each job reads what the one before stored.
 
     Called again after a stop, the run skips the steps that it had finished, unless `resume` is
-    off. Called again after it has ended, it builds everything anew but fetches no file twice.
+    off or the dictionary has changed. Called again after it has ended, it builds everything anew
+    but fetches no file twice.
     """
-    journal = Journal.open(lines.sparkSession, workspace.runs_folder, resume)
-    indexes = workspace.indexes
+    indexes, panel_job = workspace.indexes, workspace.panel_job
+    settings = f"{fingerprint(*workspace.trusts.schemas.values())} {workspace.waves}"
+    journal = Journal.open(lines.sparkSession, workspace.runs_folder, settings, resume)
     journal.step("indexes", lambda: build_indexes(lines, indexes))
     journal.step("classification", lambda: build_cmbs_index(indexes, archive, indexes))
     journal.step("download", lambda: download_filings(indexes, archive, workspace.raw))
-    journal.step("panels", lambda: workspace.panel_job.build(journal.step))
+    journal.step("panels", lambda: panel_job.build(journal.step))
     journal.step("combination", lambda: combine_trusts(workspace.trusts, workspace.combined))
     journal.mark("finished")
 
 
-def add_quarter(lines: DataFrame, quarter: str, archive: Archive, workspace: Workspace) -> DataFrame:
+def add_quarter(
+    lines: DataFrame, quarter: str, archive: Archive, workspace: Workspace
+) -> DataFrame:
     """Bring a finished run up to date with one more quarter; returns the loan table's changes."""
     indexes = workspace.indexes
     append_quarter(lines, quarter, indexes)
     build_cmbs_index(indexes, archive, indexes)
     download_filings(indexes, archive, workspace.raw)
-    changes = workspace.panel_job.refresh()
+    changes = refresh_panels(workspace.panel_job)
     combine_trusts(workspace.trusts, workspace.combined)
     return changes
 
@@ -86,4 +94,4 @@ def add_quarter(lines: DataFrame, quarter: str, archive: Archive, workspace: Wor
 def run_summary(workspace: Workspace) -> DataFrame:
     """Per eligible trust, what the last run left in the combined tables."""
     loans, properties, failures = map(workspace.combined.read, ("loan", "prop", "failed"))
-    return panels.run_summary(used_filings(workspace.trusts), loans, properties, failures)
+    return panels.run_summary(workspace.panel_job.records.filings(), loans, properties, failures)

@@ -21,7 +21,9 @@ def download_index_files(
 ) -> DataFrame:
     """Fetch the index of each completed quarter that the folder lacks, and tell its `success`."""
     present = folder.listing().withColumnRenamed("file_path", "source_file")
-    missing = materialize(index.missing_quarters(present, start, as_of, archive.base_url), "quarters")
+    missing = materialize(
+        index.missing_quarters(present, start, as_of, archive.base_url), "quarters"
+    )
     requests = missing.select(
         F.col("file_name").alias("file_path"), index.quarter_location().alias("file_name")
     )

@@ -14,8 +14,8 @@ def store_cleaned_reports(
     loans: DataFrame, properties: DataFrame, failures: DataFrame, store: TrustStore
 ) -> None:
     """Apply the quality checks and replace the store's tables, ready to be combined."""
-    by_date = OrderedRows(failures, ("date_filed", "accession"))
-    tables = cleaned_tables(loans.drop("stored_at"), properties, by_date, REPORTS)
+    tables = cleaned_tables(loans.drop("stored_at"), properties, REPORTS)
+    tables["failed"] = OrderedRows(failures, ("date_filed", "accession"))
     writes = (partial(store.write, name, table.rows, table.order) for name, table in tables.items())
-    with store.seal.writing():
+    with store.writing():
         together(store.spark, *writes)

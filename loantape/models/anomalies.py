@@ -35,7 +35,9 @@ _FINEST_YARDSTICK = 0.01
 def _distance(value: Column, expected: Column) -> Column:
     """How many times the smaller of two figures they lie apart; 100 if one of them is 0."""
     sizes = F.abs(value), F.abs(expected)
-    return F.try_divide(F.abs(value - expected), F.greatest(F.least(*sizes), F.greatest(*sizes) / 100))
+    return F.try_divide(
+        F.abs(value - expected), F.greatest(F.least(*sizes), F.greatest(*sizes) / 100)
+    )
 
 
 def _surprise(distance: Column, yardstick: str) -> Column:
@@ -123,6 +125,7 @@ def _odd_figures(figures: DataFrame, norms: DataFrame) -> DataFrame:
 def _status_norms(context: DataFrame) -> DataFrame:
     """The surprise of each status after each other one, and the status that usually follows."""
     after_same = Window.partitionBy("status_before")
+    commonest = F.max(F.struct("count", "payment_status")).over(after_same)
     return (
         context.dropna(subset=["status_before", "payment_status"])
         .groupBy("status_before", "payment_status")
@@ -131,7 +134,7 @@ def _status_norms(context: DataFrame) -> DataFrame:
             "status_before",
             "payment_status",
             F.log(F.sum("count").over(after_same) / F.col("count")).alias("score"),
-            F.max(F.struct("count", "payment_status")).over(after_same)["payment_status"].alias("expected"),
+            commonest["payment_status"].alias("expected"),
         )
     )
 

@@ -35,13 +35,15 @@ _INPUTS = {
 
 
 def default_cases(months: DataFrame) -> DataFrame:
-    """The performing loan months, with `inputs` from their past and `defaulted` from their future."""
+    """The performing loan months, with `inputs` from the past and `defaulted` from the future."""
     so_far = loan_timeline()
     by_number = Window.partitionBy("loan_id").orderBy("month_no")
     defaults_ahead = F.count_if(in_default()).over(by_number.rangeBetween(1, HORIZON_MONTHS))
     last_late = F.max(F.when(F.col("is_delinquent"), F.col("month_no"))).over(so_far)
     first_income = F.first(F.when(F.col("noi") > 0, F.col("noi")), ignorenulls=True).over(so_far)
-    history = with_credit_ratios(months.withColumn("month_no", month_number("report_month"))).withColumns(
+    history = with_credit_ratios(
+        months.withColumn("month_no", month_number("report_month"))
+    ).withColumns(
         {
             "coverage_shortfall": 1.5 - F.col("debt_coverage"),
             "known_occupancy": F.last(occupancy_share(), ignorenulls=True).over(so_far),
@@ -60,7 +62,8 @@ def default_cases(months: DataFrame) -> DataFrame:
     return (
         outstanding(history)
         .where(F.col("payment_status").isin(*rules.PERFORMING_STATUSES))
-        .select("loan_id", "report_month", "defaulted", F.array(*inputs, *type_indicators()).alias("inputs"))
+        .withColumn("inputs", F.array(*inputs, *type_indicators()))
+        .select("loan_id", "report_month", "defaulted", "inputs")
     )
 
 
@@ -83,8 +86,11 @@ def _learn_probability(training: DataFrame) -> Column:
         # With one outcome or none there is nothing to tell apart, only a smoothed base rate.
         return F.lit((defaults + 1) / (total + 2))
     examples = training.select(
-        array_to_vector("inputs").alias("features"), F.col("defaulted").cast("double").alias("label")
+        array_to_vector("inputs").alias("features"),
+        F.col("defaulted").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-5).fit(examples)
-    terms = (F.get("inputs", slot) * float(weight) for slot, weight in enumerate(model.coefficients))
+    terms = (
+        F.get("inputs", slot) * float(weight) for slot, weight in enumerate(model.coefficients)
+    )
     return logistic(sum(terms, F.lit(model.intercept)))

@@ -38,9 +38,15 @@ def segment_properties(profiles: DataFrame, segments: int = 8, starts: int = 3)
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
-    scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(MEASURES, moments)]
+    scaled = [
+        (F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(MEASURES, moments)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = (KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts))
-    models = together(profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    attempts = (
+        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)
+    )
+    models = together(
+        profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts)
+    )
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

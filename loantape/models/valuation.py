@@ -22,7 +22,7 @@ _MIN_TRAINING_ROWS = 10
 
 
 def _described(properties: DataFrame) -> DataFrame:
-    """Add `features`: type, state, and how size, age, occupancy and margin differ from the usual."""
+    """Add `features`: type, state, and how unusual size, age, occupancy and margin are."""
     age = F.year("date_filed") - F.col("year_built").cast("double")
     deviations = {
         "size": clamp(F.log(positive("square_feet") / 100_000), -4.0, 4.0),
@@ -51,7 +51,9 @@ def predict_valuations(properties: DataFrame, folds: int = 3) -> DataFrame:
         fold_of("property_id", folds).alias("fold"),
     )
     cases = materialize(cases, "valuation-cases")
-    scored = together(cases.sparkSession, *(partial(_score_fold, cases, fold) for fold in range(folds)))
+    scored = together(
+        cases.sparkSession, *(partial(_score_fold, cases, fold) for fold in range(folds))
+    )
     predicted = F.col("noi") * F.exp(clamp(F.col("prediction"), *_MULTIPLES))
     return reduce(DataFrame.union, scored).select(
         "property_id", "valuation", predicted.alias("predicted_valuation")

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from loantape import rules
 from loantape.functions import values, xml
 from loantape.operators.barrier import computed_once
-from loantape.sources.dictionary import DataDictionary, Variable
+from loantape.sources.dictionary import SHEETS, DataDictionary, Variable
 
 _REPEATABLE_TAGS = (*rules.CODE_LIST_TAGS, xml.CHILD_NAMES)
 _PART_SEPARATOR = f"[{re.escape(rules.PART_SEPARATORS)}]"
@@ -116,7 +116,9 @@ def _unreadable_number(asset: Column, dictionary: DataDictionary) -> Column:
         parent = sheet_tags(asset["tags"], sheet)
         for variable in tag_variables(dictionary, sheet):
             if variable.is_numeric:
-                findings.append(F.when(variable.is_unreadable(_text(parent, variable)), variable.name))
+                findings.append(
+                    F.when(variable.is_unreadable(_text(parent, variable)), variable.name)
+                )
     return F.when(asset["is_kept"], F.coalesce(*findings, F.lit(None).cast("string")))
 
 
@@ -130,7 +132,9 @@ def _first_fault(dictionary: DataDictionary) -> Column:
     def in_first_asset(reason: str, finding) -> Column:
         located = F.transform(
             "assets",
-            lambda asset: F.concat(finding(asset), F.format_string(" in asset %d", asset["asset_pos"])),
+            lambda asset: F.concat(
+                finding(asset), F.format_string(" in asset %d", asset["asset_pos"])
+            ),
         )
         faults = F.transform(F.array_compact(located), lambda detail: _fault(reason, detail))
         return F.get(faults, 0)
@@ -162,16 +166,18 @@ def validate_submissions(
     """
     loan_tags, property_tags = (
         [v.name for v in tag_variables(dictionary, sheet) if v.is_numeric or sheet in sheets]
-        for sheet in ("loan", "property")
+        for sheet in SHEETS
     )
     parsed = parse_submissions(submissions, loan_tags, property_tags)
     keep = parsed.drop("has_block", "xml_fault", "assets").columns
     judged = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
-    return judged.select(*keep, "fault.*", F.when(F.isnull("fault"), F.col("assets")).alias("assets"))
+    return judged.select(
+        *keep, "fault.*", F.when(F.isnull("fault"), F.col("assets")).alias("assets")
+    )
 
 
 def extract_submissions(
-    submissions: DataFrame, dictionary: DataDictionary, sheets: Sequence[str] = ("loan", "property")
+    submissions: DataFrame, dictionary: DataDictionary, sheets: Sequence[str] = SHEETS
 ) -> DataFrame:
     """One row per submission with `reason`, `detail` and an array of typed rows for each sheet.
 
@@ -194,10 +200,10 @@ def extract_submissions(
     )
 
 
-def extract_schema(dictionary: DataDictionary) -> StructType:
+def extract_schema(dictionary: DataDictionary, sheets: Sequence[str] = SHEETS) -> StructType:
     """The schema of `extract_submissions` over rows of `accession` and `body`."""
     schema = StructType(_tag_fields(["accession", "reason", "detail"]))
-    for sheet in dictionary.sheets:
+    for sheet in sheets:
         row = StructType().add("asset_pos", IntegerType()).add("assetNumber", StringType())
         for variable in tag_variables(dictionary, sheet):
             row.add(variable.name, variable.spark_type)

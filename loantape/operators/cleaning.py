@@ -54,7 +54,9 @@ def clean_loans(
     reports: DataFrame, columns: ReportColumns = REPORTS, step: int = rules.AMOUNT_STEP
 ) -> DataFrame:
     """The standing reports whose original amount is consistent. Their values are not altered."""
-    checked = standing_reports(reports, columns).withColumn("_usual", has_usual_amount(columns, step))
+    checked = standing_reports(reports, columns).withColumn(
+        "_usual", has_usual_amount(columns, step)
+    )
     return checked.where("_usual").drop("_usual")
 
 

@@ -31,7 +31,9 @@ def without_depositors(rows: DataFrame, depositors: DataFrame) -> DataFrame:
     return rows.join(splittable(depositors), "cik", "left_anti")
 
 
-def download_completeness(entries: DataFrame, listing: DataFrame, depositors: DataFrame) -> DataFrame:
+def download_completeness(
+    entries: DataFrame, listing: DataFrame, depositors: DataFrame
+) -> DataFrame:
     """Per trust, how many of its entries have a file in its own folder. An empty file counts."""
     landed = listing.select("file_path", F.lit(True).alias("has_landed"))
     counts = (
@@ -49,7 +51,9 @@ def download_completeness(entries: DataFrame, listing: DataFrame, depositors: Da
     )
 
 
-def eligible_trusts(entries: DataFrame, completeness: DataFrame, prospectuses: DataFrame) -> DataFrame:
+def eligible_trusts(
+    entries: DataFrame, completeness: DataFrame, prospectuses: DataFrame
+) -> DataFrame:
     """The complete trusts that filed after their prospectus, under the name they last used."""
     last_dated = (
         entries.where(F.isnotnull("date_filed"))
@@ -78,9 +82,8 @@ def eligible_filings(entries: DataFrame, trusts: DataFrame) -> DataFrame:
 
 def excluded_deals(deals: DataFrame) -> DataFrame:
     """The filers left out because they are not known to be CMBS."""
-    return deals.where(is_excluded_deal()).select(
-        "cik", F.lit("not_cmbs").alias("reason"), "company_name", F.col("company_name").alias("label")
-    )
+    reason, label = F.lit("not_cmbs").alias("reason"), F.col("company_name").alias("label")
+    return deals.where(is_excluded_deal()).select("cik", reason, "company_name", label)
 
 
 def excluded_cmbs_filers(

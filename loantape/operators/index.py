@@ -127,7 +127,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         sum_where(_has_bad_date(), "count").alias("bad_dates"),
         F.sum(F.col("count") - 1).alias("repeated_entries"),
     )
-    files = headers.select("source_file", is_index_file().alias("is_index"), "line_count", "is_valid")
+    files = headers.select(
+        "source_file", is_index_file().alias("is_index"), "line_count", "is_valid"
+    )
     return files.join(counts, "source_file", "left").fillna(0)
 
 

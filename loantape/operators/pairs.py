@@ -21,7 +21,7 @@ def member_pairs(members: DataFrame, group: str, member: str, size: str) -> Data
         group, F.col(member).alias(other), every_tile.alias("_row"), own_tile.alias("_column")
     )
     return (
-        left.join(right.hint("shuffle_hash"), [group, "_row", "_column"])
+        left.join(right.hint("merge"), [group, "_row", "_column"])
         .where(F.col(member) < F.col(other))
         .drop("_row", "_column")
     )

@@ -1,5 +1,6 @@
 """Assemble the loan, property and failure tables from eligible filings and their extracts."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +57,9 @@ def filing_outcomes(filings: DataFrame, extracts: DataFrame) -> DataFrame:
     """Add to each filing the `reason` and `detail` of its failure; null if it was parsed."""
     verdicts = extracts.select("accession", "reason", "detail", F.lit(True).alias("was_read"))
     is_empty = F.col("size_bytes") == 0
-    no_text = F.when(is_empty, "the file is empty").when(F.isnull("was_read"), "the text is missing")
+    no_text = F.when(is_empty, "the file is empty").when(
+        F.isnull("was_read"), "the text is missing"
+    )
     outcome = {
         "reason": F.when(no_text.isNull(), F.col("reason")).otherwise("no_asset_block"),
         "detail": F.coalesce(no_text, "detail"),
@@ -65,32 +68,36 @@ def filing_outcomes(filings: DataFrame, extracts: DataFrame) -> DataFrame:
 
 
 def cleaned_tables(
-    loans: DataFrame, properties: DataFrame, failures: OrderedRows, columns: cleaning.ReportColumns
+    loans: DataFrame, properties: DataFrame | None, columns: cleaning.ReportColumns
 ) -> dict[str, OrderedRows]:
     """Clean loans and properties, and order both by loan, as first reported, and then by filing."""
     clean = cleaning.in_order_of_appearance(loans, cleaning.clean_loans(loans, columns), columns)
     clean = materialize(clean, "clean-loans")
     order = ("first_seen", *columns.order)
-    return {
-        "loan": OrderedRows(clean, order),
-        "prop": OrderedRows(cleaning.with_loan_order(properties, clean, columns), order),
-        "failed": failures,
-    }
+    tables = {"loan": OrderedRows(clean, order)}
+    if properties is not None:
+        tables["prop"] = OrderedRows(cleaning.with_loan_order(properties, clean, columns), order)
+    return tables
+
+
+def sheets_for(tables: Collection[str]) -> list[str]:
+    """The sheets that must be extracted for some output tables."""
+    return ["loan", "property"] if "prop" in tables else ["loan"] if "loan" in tables else []
 
 
 def panel_tables(filings: DataFrame, extracts: DataFrame) -> dict[str, OrderedRows]:
-    """The three output tables for a set of whole trusts.
+    """The output tables for a set of whole trusts, as far as the extracted sheets allow.
 
     Failed filings have no rows by the time cleaning starts, so a broken amendment displaces
     nothing.
     """
     failures = filing_outcomes(filings, extracts).where(F.isnotnull("reason"))
-    return cleaned_tables(
-        stamped_rows(filings, extracts, "loan"),
-        stamped_rows(filings, extracts, "property"),
-        OrderedRows(failures, ("entry_no",)),
-        PANEL,
+    loans, properties = (
+        stamped_rows(filings, extracts, sheet) if sheet in extracts.columns else None
+        for sheet in ("loan", "property")
     )
+    cleaned = {} if loans is None else cleaned_tables(loans, properties, PANEL)
+    return cleaned | {"failed": OrderedRows(failures, ("entry_no",))}
 
 
 def parse_summary(outcomes: DataFrame) -> DataFrame:
@@ -122,7 +129,9 @@ def run_summary(
     ):
         trusts = trusts.join(part.withColumnRenamed("CIK", "cik"), "cik", "left")
     counts = ["filings", "failed_filings", "loan_rows", "property_rows", "loans"]
-    return trusts.fillna(0, counts).select("cik", "trust_name", *counts, "last_period", "last_balance")
+    return trusts.fillna(0, counts).select(
+        "cik", "trust_name", *counts, "last_period", "last_balance"
+    )
 
 
 def period_summary(loans: DataFrame) -> DataFrame:

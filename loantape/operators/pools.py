@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantape.functions.filings import index_order
 from loantape.operators.assets import extract_submissions
 from loantape.operators.changes import row_changes
-from loantape.operators.skew import last_per_key
+from loantape.operators.skew import first_per_key, last_per_key
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialize, materialize_and_measure
 from loantape.sources.texts import attach_texts
@@ -19,14 +20,15 @@ def pool_changes(
 ) -> DataFrame:
     """Compare each trust's last sound filing up to its prospectus with the first one after it.
 
-    `entries` need their `entry_no`. One row per single-property loan that was removed, added or
-    resized.
+    One row per single-property loan that was removed, added or resized.
     """
     pools = _nearest_sound_filings(_candidates(entries, trusts), submissions, dictionary)
     compared = pools.groupBy("cik").count().where(F.col("count") == 2)
     loans = pools.join(compared, "cik", "left_semi").select(*_SIDE, F.inline("loan"))
     amounts = last_per_key(loans, [*_SIDE, "assetNumber"], ["asset_pos"]).select(
-        *_SIDE, F.col("assetNumber").alias("asset_number"), F.col("originalLoanAmount").alias("amount")
+        *_SIDE,
+        F.col("assetNumber").alias("asset_number"),
+        F.col("originalLoanAmount").alias("amount"),
     )
     preliminary, final = (
         amounts.where(F.col("is_final") == side).drop("is_final") for side in (False, True)
@@ -34,18 +36,26 @@ def pool_changes(
     return (
         row_changes(preliminary, final, ["cik", "asset_number"])
         .replace(_CHANGE_NAMES, subset="change_type")
-        .withColumns({"preliminary_amount": F.col("old.amount"), "final_amount": F.col("new.amount")})
+        .withColumns(
+            {"preliminary_amount": F.col("old.amount"), "final_amount": F.col("new.amount")}
+        )
         .drop("old", "new")
     )
 
 
 def _candidates(entries: DataFrame, trusts: DataFrame) -> DataFrame:
-    """The trusts' dated filings, with a `nearness` that grows towards the prospectus."""
+    """The trusts' dated filings, with the side of the prospectus on which each lies."""
     is_final = F.col("date_filed") > F.col("prospectus_date")
-    nearness = F.when(is_final, -F.col("entry_no")).otherwise(F.col("entry_no"))
     dated = entries.where(F.isnotnull("date_filed")).join(trusts, "cik")
-    sided = dated.select("cik", "accession", is_final.alias("is_final"), nearness.alias("nearness"))
-    return materialize(sided, "pool-candidates")
+    return dated.select(
+        "cik", "accession", is_final.alias("is_final"), index_order().alias("order")
+    )
+
+
+def _nearest(filings: DataFrame) -> DataFrame:
+    """Each trust's last preliminary and first final filing."""
+    order = F.when(F.col("is_final"), F.col("order")).asc(), F.desc("order")
+    return first_per_key(filings, _SIDE, order)
 
 
 def _nearest_sound_filings(
@@ -62,10 +72,10 @@ def _nearest_sound_filings(
         return filings.join(extract_submissions(texts, dictionary, ["loan"]), "accession", "left")
 
     failed = F.isnull("loan")
-    nearest = with_loans(last_per_key(candidates, _SIDE, ["nearness"]))
+    nearest = with_loans(materialize(_nearest(candidates), "nearest-entries"))
     nearest, failures = materialize_and_measure(nearest, "nearest-filings", F.count_if(failed))
     if not failures:
         return nearest
     others = with_loans(candidates.join(nearest.where(failed), _SIDE, "left_semi"))
     sound = nearest.unionByName(others).where(~failed)
-    return materialize(last_per_key(sound, _SIDE, ["nearness"]), "nearest-sound-filings")
+    return materialize(_nearest(sound), "nearest-sound-filings")

@@ -88,7 +88,9 @@ def _with_property_ids(loans: DataFrame) -> DataFrame:
 
     def identified(site: Column, index: Column) -> Column:
         key = F.get("site_keys", index)
-        earlier = F.size(F.filter(F.slice("site_keys", F.lit(1), index), lambda other: other == key))
+        earlier = F.size(
+            F.filter(F.slice("site_keys", F.lit(1), index), lambda other: other == key)
+        )
         repeat = F.when(earlier > 0, (earlier + 1).cast("string"))
         return site.withField("property_id", F.concat_ws(":", "loan_id", key, repeat))
 
@@ -147,6 +149,8 @@ def portfolio_properties(panel: DataFrame) -> DataFrame:
     return (
         panel.withColumn("total", total)
         .select(*loan, "total", "property_count", "endingBalanceAmount", F.inline("properties"))
-        .withColumns({"loan_share": share, "allocated_balance": share * F.col("endingBalanceAmount")})
+        .withColumns(
+            {"loan_share": share, "allocated_balance": share * F.col("endingBalanceAmount")}
+        )
         .drop("total", "property_count", "endingBalanceAmount")
     )

@@ -8,7 +8,7 @@ from loantape import rules
 from loantape.functions.dates import utc_date
 from loantape.functions.xml import CHILD_NAMES
 from loantape.operators import assets
-from loantape.sources.dictionary import DataDictionary, Variable
+from loantape.sources.dictionary import DataDictionary
 
 _STATES = ("absent", "empty", "unreadable", "readable")
 
@@ -26,20 +26,22 @@ def dictionary_conformance(submissions: DataFrame, dictionary: DataDictionary) -
         .select(*(assets.sheet_tags(F.col("tags"), sheet).alias(sheet) for sheet in names))
     )
 
-    def state(sheet: str, variable: Variable) -> Column:
-        text = F.col(sheet)[variable.name]
-        if variable.name in rules.CODE_LIST_TAGS:
-            text = F.try_element_at(text, F.lit(-1))
-        return (
-            F.when(text.isNull(), "absent")
-            .when(variable.is_empty(text), "empty")
-            .when(variable.typed(text).isNull(), "unreadable")
-            .otherwise("readable")
-        )
+    def last_text(sheet: str, name: str) -> Column:
+        tag = F.col(sheet)[name]
+        return F.try_element_at(tag, F.lit(-1)) if name in rules.CODE_LIST_TAGS else tag
+
+    text = F.col("text")
+    state = F.when(text.isNull(), "absent")
+    for data_type, variable in {v.data_type: v for _, v in declared}.items():
+        slots = [slot for slot, (_, v) in enumerate(declared) if v.data_type == data_type]
+        verdict = F.when(variable.is_empty(text), "empty")
+        verdict = verdict.when(variable.typed(text).isNull(), "unreadable").otherwise("readable")
+        state = state.when(F.col("slot").isin(slots), verdict)
 
-    states = F.array(*(state(sheet, variable) for sheet, variable in declared))
+    texts = F.array(*(last_text(sheet, variable.name) for sheet, variable in declared))
     counts = (
-        loans.select(F.posexplode(states).alias("slot", "state"))
+        loans.select(F.posexplode(texts).alias("slot", "text"))
+        .select("slot", state.alias("state"))
         .groupBy("slot")
         .agg(*(F.count_if(F.col("state") == name).alias(f"{name}_count") for name in _STATES))
     )
@@ -83,7 +85,7 @@ def undeclared_tags(submissions: DataFrame, dictionary: DataDictionary) -> DataF
 
 
 def single_property_coverage(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
-    """Per sender and year, how many loans the single-property rule keeps and why it drops others."""
+    """Per sender and year, the loans that the single-property rule keeps and drops."""
     records = assets.validate_submissions(submissions, dictionary).select(
         "sender_cik", F.year(utc_date("accepted_at")).alias("accepted_year"), F.inline("assets")
     )

@@ -16,14 +16,15 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key. Every task drops its own losers before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key. Every task drops its own losers before the shuffle."""
-    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order))
-    return (
-        rows.withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") == 1)
-        .drop("_age")
-    )
+    """The last row of each key, with nulls counting as earliest."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
 def with_previous(

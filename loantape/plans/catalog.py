@@ -26,7 +26,7 @@ def missing_quarters(
     start: date = rules.REPORTING_START,
     as_of: date = date(2026, 4, 8),
 ) -> DataFrame:
-    """The quarters completed before `as_of` whose index file has not landed, and where to get it."""
+    """The quarters completed before `as_of` that have no index file, and where to get it."""
     lines = Inputs(spark, data_dir).table("index_lines")
     return index.missing_quarters(lines, start, as_of, PLACEHOLDER_URL)
 

@@ -20,7 +20,7 @@ def amendment_supersession(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan rows that are no copies, are not superseded and have a consistent original amount."""
+    """The loan rows without copies, superseded reports and inconsistent original amounts."""
     return Inputs(spark, data_dir).clean_loans
 
 
@@ -42,12 +42,18 @@ def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates during which each report was the latest word on its period."""
     versions = amendments.version_history(read_table(spark, data_dir, "loan_reports"))
-    return versions.select("report_id", *_PERIOD, "version_no", "known_from", "known_until", *_VALUES)
+    return versions.select(
+        "report_id", *_PERIOD, "version_no", "known_from", "known_until", *_VALUES
+    )
 
 
-def loan_panel_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 12, 31)) -> DataFrame:
+def loan_panel_as_of(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 12, 31)
+) -> DataFrame:
     """The cleaned loan panel as it stood at the end of a past day, for tests without hindsight."""
-    return amendments.panel_as_of(read_table(spark, data_dir, "loan_reports").drop("stored_at"), day)
+    return amendments.panel_as_of(
+        read_table(spark, data_dir, "loan_reports").drop("stored_at"), day
+    )
 
 
 def failed_filing_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def dictionary_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def undeclared_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that filers use and extraction drops, because the dictionary lacks them."""
     inputs = Inputs(spark, data_dir)
-    return profiling.undeclared_tags(inputs.submissions("sender_cik", "accepted_at"), inputs.dictionary)
+    return profiling.undeclared_tags(
+        inputs.submissions("sender_cik", "accepted_at"), inputs.dictionary
+    )
 
 
 def single_property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,10 @@ def trust_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preliminary_pool_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans that were removed, added or resized between a trust's preliminary and final pool."""
+    """The loans removed, added or resized between a trust's preliminary and final pool."""
     inputs = Inputs(spark, data_dir)
     return pools.pool_changes(
-        inputs.numbered_cmbs_entries,
-        inputs.eligible_trusts,
-        inputs.table("submissions"),
-        inputs.dictionary,
+        inputs.cmbs_entries, inputs.eligible_trusts, inputs.table("submissions"), inputs.dictionary
     )
 
 

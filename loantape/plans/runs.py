@@ -11,42 +11,57 @@ from loantape.jobs.classification import build_cmbs_index
 from loantape.jobs.combine import combine_trusts, row_positions
 from loantape.jobs.download import download_filings
 from loantape.jobs.indexes import append_quarter, build_indexes
+from loantape.jobs.panels import PanelJob
 from loantape.jobs.recleaning import store_cleaned_reports
+from loantape.jobs.refresh import refresh_panels
 from loantape.operators import index
+from loantape.operators.panels import PANEL
 from loantape.plans.inputs import Inputs
 from loantape.plans.selection import ENTRY_COLUMNS
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import CMBS_INDEX, COMPANY_INDEX, IndexStore
-from loantape.sources.panel_store import CombinedStore, TrustStore, report_schemas
+from loantape.sources.panel_store import CombinedStore, TrustStore, panel_schemas, report_schemas
 from loantape.sources.raw_store import PackedFiles, RawStore
 from loantape.sources.scratch import scratch_path
 
+OutDir = str | None
 
-def _root(spark: SparkSession, out_dir: str | None) -> str:
+
+def _root(spark: SparkSession, out_dir: OutDir) -> str:
     return out_dir or scratch_path(spark, "run")
 
 
-def workspace(inputs: Inputs, out_dir: str | None = None, with_csv: bool = True) -> run.Workspace:
+def workspace(inputs: Inputs, out_dir: OutDir = None) -> run.Workspace:
     """A workspace in which the files listed in the input tables have already landed."""
     spark = inputs.spark
     packed = PackedFiles.from_tables(spark, inputs.data_dir)
-    return run.Workspace.under(spark, _root(spark, out_dir), inputs.dictionary, packed, with_csv)
+    return run.Workspace.under(spark, _root(spark, out_dir), inputs.dictionary, packed)
 
 
-def _index_and_classify(inputs: Inputs, lines: DataFrame, indexes: IndexStore) -> None:
+def _prepare(inputs: Inputs, lines: DataFrame, root: str) -> tuple[IndexStore, RawStore]:
+    """Run the first two jobs for the sake of a later one, which has no use for CSV copies."""
+    spark = inputs.spark
+    indexes = IndexStore(spark, f"{root}/indexes", with_csv=False)
     build_indexes(lines, indexes)
     build_cmbs_index(indexes, inputs.archive, indexes)
+    return indexes, RawStore(Folder(spark, root), PackedFiles.from_tables(spark, inputs.data_dir))
+
 
+def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: str) -> PanelJob:
+    """Build some per-trust tables from what has landed, without downloading more."""
+    root = _root(inputs.spark, out_dir)
+    store = TrustStore(inputs.spark, f"{root}/trusts", panel_schemas(inputs.dictionary, tables))
+    job = PanelJob(*_prepare(inputs, lines, root), inputs.dictionary, store)
+    job.build()
+    return job
 
-def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: str | None) -> run.Workspace:
-    """Build the per-trust tables from what has landed, without downloading more."""
-    space = workspace(inputs, out_dir, with_csv=False)
-    _index_and_classify(inputs, lines, space.indexes)
-    space.panel_job.build()
-    return space
 
+def _built_table(inputs: Inputs, out_dir: OutDir, table: str) -> DataFrame:
+    job = _build_panels(inputs, inputs.table("index_lines"), out_dir, table, "failed")
+    return job.store.read(table)
 
-def index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Store the asset and company indexes, and return the company index in its stored order."""
     store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
     build_indexes(Inputs(spark, data_dir).table("index_lines"), store)
@@ -54,66 +69,65 @@ def index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return entries.select(*ENTRY_COLUMNS, index.is_asset_entry().alias("in_asset_index"))
 
 
-def index_quarter_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the indexes without the newest quarter, add it, and return the entries that it brings."""
+def index_quarter_append(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Store the indexes without the newest quarter, add it, and return the entries it brings."""
     lines = Inputs(spark, data_dir).table("index_lines")
     quarter = index.newest_quarter(lines)
     store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
     build_indexes(lines.where(index.file_quarter() != quarter), store)
-    return append_quarter(lines, quarter, store).select(*index.LINE_KEY, *index.FIELDS, "backfilled")
+    added = append_quarter(lines, quarter, store)
+    return added.select(*index.LINE_KEY, *index.FIELDS, "backfilled")
 
 
-def cmbs_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cmbs_index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Classify the deals of the stored asset index, and return the CMBS index as written."""
-    inputs = Inputs(spark, data_dir)
-    store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
-    _index_and_classify(inputs, inputs.table("index_lines"), store)
-    return store.read(CMBS_INDEX, numbered=True).select(*ENTRY_COLUMNS, "accession")
+    inputs, folder = Inputs(spark, data_dir), f"{_root(spark, out_dir)}/indexes"
+    source, target = IndexStore(spark, folder, with_csv=False), IndexStore(spark, folder)
+    build_indexes(inputs.table("index_lines"), source)
+    build_cmbs_index(source, inputs.archive, target)
+    return target.read(CMBS_INDEX, numbered=True).select(*ENTRY_COLUMNS, "accession")
 
 
-def filing_download(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def filing_download(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Copy the CMBS filings that have not landed into the raw folder, and return each outcome."""
-    inputs, root = Inputs(spark, data_dir), _root(spark, out_dir)
-    store = IndexStore(spark, f"{root}/indexes", with_csv=False)
-    _index_and_classify(inputs, inputs.table("index_lines"), store)
-    raw = RawStore(Folder(spark, root), PackedFiles.from_tables(spark, data_dir))
-    manifest = download_filings(store, inputs.archive, raw)
+    inputs = Inputs(spark, data_dir)
+    indexes, raw = _prepare(inputs, inputs.table("index_lines"), _root(spark, out_dir))
+    manifest = download_filings(indexes, inputs.archive, raw)
     return manifest.select(*ENTRY_COLUMNS, "output_path", "file_url", "success")
 
 
-def loan_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract and clean the eligible filings, and return the loan table as written."""
-    inputs = Inputs(spark, data_dir)
-    return _build_panels(inputs, inputs.table("index_lines"), out_dir).trusts.read("loan")
+def loan_panel_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Extract and clean the eligible filings' loans, and return the loan table as written."""
+    return _built_table(Inputs(spark, data_dir), out_dir, "loan")
 
 
-def property_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract and clean the eligible filings, and return the property table as written."""
-    inputs = Inputs(spark, data_dir)
-    return _build_panels(inputs, inputs.table("index_lines"), out_dir).trusts.read("prop")
+def property_panel_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Extract the properties behind the cleaned loans, and return their table as written."""
+    return _built_table(Inputs(spark, data_dir), out_dir, "prop")
 
 
-def failed_filing_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract and clean the eligible filings, and return those that failed, with the reason."""
-    inputs = Inputs(spark, data_dir)
-    return _build_panels(inputs, inputs.table("index_lines"), out_dir).trusts.read("failed")
+def failed_filing_log(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Try to extract the eligible filings, and return those that failed, as written."""
+    return _built_table(Inputs(spark, data_dir), out_dir, "failed")
 
 
-def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the panels without the newest quarter, merge it in, and return the loans' changes."""
+def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Store the loan panel without the newest quarter, merge that in, and return the changes."""
     inputs = Inputs(spark, data_dir)
     lines = inputs.table("index_lines")
     quarter = index.newest_quarter(lines)
-    space = _build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir)
-    append_quarter(lines, quarter, space.indexes)
-    build_cmbs_index(space.indexes, inputs.archive, space.indexes)
-    changes = space.panel_job.refresh()
-    return changes.select(*changes.columns[:4], "old.accessionNumber", "new.accessionNumber").toDF(
+    job = _build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir, "loan")
+    append_quarter(lines, quarter, job.indexes)
+    build_cmbs_index(job.indexes, inputs.archive, job.indexes)
+    changes = refresh_panels(job).select(
+        *PANEL.key, "change_type", "old.accessionNumber", "new.accessionNumber"
+    )
+    return changes.toDF(
         "loan_id", "period_begin", "period_end", "change_type", "old_accession", "new_accession"
     )
 
 
-def panel_combine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def panel_combine(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Clean the stored reports into trust folders, combine those, and list the rows as written."""
     inputs, root, schemas = Inputs(spark, data_dir), _root(spark, out_dir), report_schemas()
     trusts = TrustStore(spark, f"{root}/trusts", schemas)
@@ -126,7 +140,7 @@ def panel_combine(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Run all five jobs, and return what the combined tables hold for each eligible trust."""
     inputs = Inputs(spark, data_dir)
     space = workspace(inputs, out_dir)

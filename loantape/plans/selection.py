@@ -74,8 +74,12 @@ def eligible_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def excluded_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filers dropped as not CMBS, as depositors or for an incomplete download."""
     inputs = Inputs(spark, data_dir)
-    cmbs = eligibility.excluded_cmbs_filers(inputs.cmbs_entries, inputs.depositors, inputs.completeness)
-    return eligibility.with_reason_totals(eligibility.excluded_deals(inputs.deals).unionByName(cmbs))
+    cmbs = eligibility.excluded_cmbs_filers(
+        inputs.cmbs_entries, inputs.depositors, inputs.completeness
+    )
+    return eligibility.with_reason_totals(
+        eligibility.excluded_deals(inputs.deals).unionByName(cmbs)
+    )
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

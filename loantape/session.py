@@ -8,12 +8,15 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins on a filer or a filing count on adaptive execution to split a dominant key.
 SETTINGS = {
+    # Joins on a filer or a filing count on adaptive execution to split a dominant key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A run compiles several hundred stages, and builds thousands of generated column expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = RLock()

@@ -24,7 +24,9 @@ class Archive(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The requests that can be served, each with its `body`."""
 
-    def inspect(self, requests: DataFrame, name: str, test: Callable[[Column], Column]) -> DataFrame:
+    def inspect(
+        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
+    ) -> DataFrame:
         """All requests, with `test(body)` as a new column that is null if nothing is served."""
 
 
@@ -38,7 +40,9 @@ class TableArchive:
     def fetch(self, requests: DataFrame) -> DataFrame:
         return attach_texts(requests, self.submissions, "accession")
 
-    def inspect(self, requests: DataFrame, name: str, test: Callable[[Column], Column]) -> DataFrame:
+    def inspect(
+        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
+    ) -> DataFrame:
         # Testing every body during the scan is cheaper than moving the wanted ones anywhere.
         findings = self.submissions.select("accession", test(F.col("body")).alias(name))
         return requests.join(findings, "accession", "left")
@@ -70,7 +74,9 @@ class WebArchive:
             .select(*requests.columns, F.col("content").cast("string").alias("body"))
         )
 
-    def inspect(self, requests: DataFrame, name: str, test: Callable[[Column], Column]) -> DataFrame:
+    def inspect(
+        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
+    ) -> DataFrame:
         served = self.fetch(requests.select("file_name").distinct())
         findings = served.select("file_name", test(F.col("body")).alias(name))
         # Stored at once, so that no later action sends the requests again.

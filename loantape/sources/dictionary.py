@@ -9,6 +9,8 @@ from loantape import rules
 from loantape.functions import values
 from loantape.sources.tables import SCHEMAS
 
+SHEETS = ("loan", "property")
+
 # The dictionary becomes a schema, so a table of more rows than this is taken for a mistake.
 MAX_VARIABLES = 10_000
 
@@ -74,7 +76,7 @@ class DataDictionary:
         rows = table.take(MAX_VARIABLES + 1)
         if len(rows) > MAX_VARIABLES:
             raise ValueError(f"A data dictionary may declare at most {MAX_VARIABLES} variables.")
-        sheets = {"loan": {}, "property": {}}
+        sheets = {sheet: {} for sheet in SHEETS}
         for row in sorted(rows, key=lambda row: (row.row_no, row.variable_name)):
             if row.sheet in sheets:
                 sheets[row.sheet][row.variable_name] = Variable(row.variable_name, row.data_type)
@@ -85,7 +87,9 @@ class DataDictionary:
         """Load a Parquet table or, if the path ends in `.csv`, a CSV file with a header."""
         reader = spark.read.schema(SCHEMAS["data_dictionary"])
         if path.endswith(".csv"):
-            return cls.from_table(reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST"))
+            return cls.from_table(
+                reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+            )
         return cls.from_table(reader.parquet(path))
 
     def tags(self, sheet: str) -> list[Variable]:

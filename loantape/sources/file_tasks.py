@@ -86,7 +86,9 @@ def write_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         landed = [
             path
             for path, content in zip(paths, batch.column("content"))
-            if _stays_inside(path) and _write_once(filesystem, f"{root}/{path}", content.as_buffer())
+            if _stays_inside(path) and _write_once(
+                filesystem, f"{root}/{path}", content.as_buffer()
+            )
         ]
         yield pa.record_batch({"file_path": pa.array(landed, pa.string())})
 

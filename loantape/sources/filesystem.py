@@ -38,18 +38,18 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
-def write_marker(spark: SparkSession, path: str, word: str = "") -> None:
-    """Write a file that holds a single word."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a file that holds a few words at most."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location)
     try:
-        stream.write(word.encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The word in a marker file, or None if there is no such file."""
+    """The text of a marker file, or None if there is no such file."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return None

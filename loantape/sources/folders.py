@@ -59,5 +59,7 @@ class Folder:
         Existing files are never replaced, and a file that cannot be written leaves no trace.
         """
         contents = files.select("file_path", F.col("body").cast("binary").alias("content"))
-        written = contents.mapInArrow(partial(file_tasks.write_files, self._uri), "file_path string")
+        written = contents.mapInArrow(
+            partial(file_tasks.write_files, self._uri), "file_path string"
+        )
         return materialize(written, "files-written")

@@ -15,8 +15,10 @@ def read_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     empty file, which Spark's text source would skip, is given one blank line, so that a quarter
     that was cut to nothing is reported as invalid and does not go missing unnoticed.
     """
+    # Spark reports the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(folder, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        name.alias("source_file"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_run"),
         F.monotonically_increasing_id().alias("_position"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.functions.filings import accession_of, index_order
 from loantape.session import together
+from loantape.sources import filesystem
 from loantape.sources.ordered import number_as_stored
 from loantape.sources.outputs import Seal, write_csv, write_parquet
 
@@ -36,25 +37,27 @@ class IndexStore:
     def write(self, entries: DataFrame, subsets: Mapping[str, Column]) -> None:
         """Sort entries once by filer and index order, and store each named subset of them."""
         ordered = entries.select(*_HEADERS).orderBy("cik", index_order())
+        tables = {name: ordered.where(keep) for name, keep in subsets.items()}
         ordered.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            writes = (partial(self._write, name, ordered.where(keep)) for name, keep in subsets.items())
-            together(self.spark, *writes)
+            together(self.spark, *(partial(self._write, *table) for table in tables.items()))
         finally:
             ordered.unpersist()
 
     def _write(self, name: str, entries: DataFrame) -> None:
         rows = entries.withColumnsRenamed(_HEADERS)
-        writes = [partial(write_parquet, rows, f"{self.folder}/{name}.parquet")]
-        if self.with_csv:
+        parquet, csv = f"{name}.parquet", f"{name}.csv"
+        writes = {parquet: partial(write_parquet, rows, f"{self.folder}/{parquet}")}
+        # A CSV copy from an earlier run must not be left behind, out of date.
+        if self.with_csv or filesystem.exists(self.spark, f"{self.folder}/{csv}"):
             published = rows.select(*_PUBLISHED.values())
-            writes.append(partial(write_csv, published, f"{self.folder}/{name}.csv"))
-        with Seal(self.spark, self.folder, name).writing():
-            together(self.spark, *writes)
+            writes[csv] = partial(write_csv, published, f"{self.folder}/{csv}")
+        with Seal(self.spark, self.folder, name).writing(writes):
+            together(self.spark, *writes.values())
 
     def read(self, name: str, numbered: bool = False) -> DataFrame:
         """The entries of an index. `numbered` adds `entry_no`, their stored place per filer."""
-        Seal(self.spark, self.folder, name).require()
+        Seal(self.spark, self.folder, name).require(f"{name}.parquet")
         rows = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{name}.parquet")
         if numbered:
             rows = number_as_stored(rows, [_HEADERS["cik"]], "entry_no")

@@ -1,7 +1,8 @@
 """Writing a job's output tables, and telling finished output from the remains of a stop."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,26 +26,40 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+@dataclass(frozen=True)
 class Seal:
     """A marker that vouches for a group of tables which only make sense together.
 
     Spark commits each table on its own, so a stop can leave one new, one old and one half
-    written. The seal is broken before the first write and set again after the last.
+    written. The marker is emptied before the first write, and lists the tables after the last.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self._spark = spark
-        self._path = f"{folder}/_{name}.state"
-        self._subject = f"{name} output in {folder}"
+    spark: SparkSession
+    folder: str
+    name: str
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/_{self.name}.seal"
 
     @contextmanager
-    def writing(self) -> Iterator[None]:
-        """Keep readers out until the block has ended without an error."""
-        filesystem.write_marker(self._spark, self._path, "writing")
+    def writing(self, tables: Collection[str]) -> Iterator[None]:
+        """Keep readers away from some tables of the folder until the block ends without an error.
+
+        Only earlier output is ever replaced: without a marker, the tables must not exist yet.
+        """
+        if not filesystem.exists(self.spark, self._path):
+            for path in (f"{self.folder}/{table}" for table in tables):
+                if filesystem.exists(self.spark, path):
+                    raise FileExistsError(f"{path} exists and is not the output of an earlier run.")
+        filesystem.write_marker(self.spark, self._path)
         yield
-        filesystem.write_marker(self._spark, self._path, "complete")
+        filesystem.write_marker(self.spark, self._path, " ".join(tables))
 
-    def require(self) -> None:
-        """Raise `IncompleteOutput` unless the last write ran to its end."""
-        if filesystem.read_marker(self._spark, self._path) != "complete":
-            raise IncompleteOutput(f"The {self._subject} is missing or half written; rerun its job.")
+    def require(self, *tables: str) -> None:
+        """Raise `IncompleteOutput` unless the last write included the tables and ran to its end."""
+        complete = (filesystem.read_marker(self.spark, self._path) or "").split()
+        if missing := [table for table in tables if table not in complete]:
+            raise IncompleteOutput(
+                f"Missing or half written in {self.folder}: {', '.join(missing)}"
+            )

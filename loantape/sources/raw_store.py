@@ -10,12 +10,13 @@ from loantape import rules
 from loantape.sources.folders import Folder
 from loantape.sources.outputs import write_parquet
 from loantape.sources.scratch import materialize
-from loantape.sources.tables import read_table
+from loantape.sources.tables import empty_table, read_table
 from loantape.sources.texts import attach_texts
 
 # The path of a filer's copy of a filing. Any other file in the folder is a stray.
 FILING_PATH = rf"^raw/(\d{{{rules.CIK_WIDTH}}})/([^/]+)\.txt\z"
 
+_LISTING_SCHEMA = "file_path string, size_bytes bigint, is_packed boolean"
 _PACK_TABLE = "packed_filings.parquet"
 _PACK_SCHEMA = "cik string, accession string, file_path string, size_bytes bigint, text string"
 
@@ -69,9 +70,10 @@ class RawStore:
 
     def listing(self) -> DataFrame:
         """What has landed by now: `file_path`, `size_bytes` and `is_packed`, one row per path."""
-        listing = self.folder.spark.sql("SELECT '' file_path, 0L size_bytes, true is_packed LIMIT 0")
+        listing = empty_table(self.folder.spark, _LISTING_SCHEMA)
         if self.packed:
-            listing = listing.union(self.packed.listing.select("file_path", "size_bytes", F.lit(True)))
+            packed = self.packed.listing.select("file_path", "size_bytes", F.lit(True))
+            listing = listing.union(packed)
         if self.folder.has("raw"):
             loose = self.folder.listing("raw").join(listing, "file_path", "left_anti")
             listing = listing.union(materialize(loose, "loose-files").select("*", F.lit(False)))
@@ -88,7 +90,7 @@ class RawStore:
             .agg(F.max(F.struct("is_packed", "file_path", "size_bytes")).alias("copy"))
             .select("accession", "copy.*")
         )
-        parts = [self.folder.spark.sql("SELECT '' accession, '' body LIMIT 0")]
+        parts = [empty_table(self.folder.spark, "accession string, body string")]
         if self.packed:
             wanted = copies.where("is_packed").select(*sorted({"accession", self.packed.key}))
             parts.append(attach_texts(wanted, self.packed.texts, self.packed.key))

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Nothing is inferred from the files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _REPORT_KEYS = """
     report_id bigint, cik string, trust_name string, prospectus_date date, form_type string,
@@ -45,6 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer drops from any union or join."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).drop("id").to(declared).limit(0)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that arrive in a folder as a stream of the named table's rows."""
     return (

@@ -9,7 +9,7 @@ from loantape.sources.scratch import materialize_and_measure
 MAX_BROADCAST_KEYS = 1_000_000
 
 # A longer list is first summed up in a bitmap of at most this many 64-bit words.
-_BITMAP_WORDS = 2**23
+_BITMAP_WORDS = 2**22
 
 
 def spread(texts: DataFrame, scan: DataFrame | None = None, key: str = "accession") -> DataFrame:
@@ -35,7 +35,9 @@ def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
     if count <= MAX_BROADCAST_KEYS:
         joined = served.join(F.broadcast(wanted), key)
     else:
-        joined = _probably_wanted(served, wanted, key).join(wanted.hint("shuffle_hash"), key)
+        # With more keys than bits, the bitmap would let nearly everything through.
+        likely = _probably_wanted(served, wanted, key) if count <= 64 * _BITMAP_WORDS else served
+        joined = likely.join(wanted.hint("shuffle_hash"), key)
     return spread(joined, texts, key)
 
 

@@ -37,7 +37,9 @@ class DefaultAlerts:
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
         in_default = F.col("payment_status").eqNullSafe(rules.DEFAULT_STATUS)
-        report = F.struct(*REPORTS.order, "accession", "ending_balance", (~in_default).alias(DELETED))
+        report = F.struct(
+            *REPORTS.order, "accession", "ending_balance", (~in_default).alias(DELETED)
+        )
         periods = (
             reports.where(F.isnotnull("period_end"))
             .groupBy(*REPORTS.key)

@@ -20,15 +20,16 @@ class IntakeCounts:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._counts = KeyedTable(home.spark, f"{home.folder}/counts", _SCHEMA, ["cik", "stored_day"])
+        self._counts = KeyedTable(
+            home.spark, f"{home.folder}/counts", _SCHEMA, ["cik", "stored_day"]
+        )
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
         lag = F.datediff("stored_day", "date_filed")
         counts = (
-            reports.select(
-                "report_id", "cik", "form_type", "date_filed", utc_date("stored_at").alias("stored_day")
-            )
+            reports.withColumn("stored_day", utc_date("stored_at"))
+            .select("report_id", "cik", "form_type", "date_filed", "stored_day")
             .dropDuplicates(["report_id"])
             .groupBy("cik", "stored_day")
             .agg(

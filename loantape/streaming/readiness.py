@@ -21,7 +21,9 @@ class TrustReadiness:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._expected = AppendTable(home.spark, f"{home.folder}/expected", StructType.fromDDL(_EXPECTED))
+        self._expected = AppendTable(
+            home.spark, f"{home.folder}/expected", StructType.fromDDL(_EXPECTED)
+        )
         self._status = KeyedTable(home.spark, f"{home.folder}/status", _STATUS, ["cik"])
 
     def expect(self, entries: DataFrame) -> None:

@@ -32,7 +32,9 @@ class StreamHome:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
         """Hand each batch's new and changed rows to `on_batch`, which must tolerate a replay."""
         settings = dict(_STATE_ON_DISK)
         if self.state_partitions:

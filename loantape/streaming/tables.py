@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from loantape.operators.skew import last_per_key
 from loantape.sources import filesystem
+from loantape.sources.tables import empty_table
 
 DELETED = "is_deleted"
 
@@ -50,7 +51,7 @@ class AppendTable:
         """The rows of the given batches, or of all that are stored."""
         paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
-            return self._spark.range(0).drop("id").to(self._schema)
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _path(self, batch_id: int | str) -> str:
@@ -66,7 +67,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], snapshot_every: int = 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        snapshot_every: int = 10,
     ):
         stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, batch_id bigint")
         self._changes = AppendTable(spark, f"{folder}/changes", stored)

@@ -10,6 +10,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from loantape.analytics.servicing import CODE_FIELDS
 from tests import builders as build
 
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -40.0, 250.0, 350.0, 1049.0, 1051.0)
@@ -69,7 +70,9 @@ def _random_asset(random: Random, month: int) -> str:
         _mostly(random, 1000, [None, *_ODD_TEXTS["float"]], 0.3),
         _mostly(random, month, [1, 13]),
         _random_tags(random, "loan") + "".join(list(sites)[: _mostly(random, 1, [0, 2])]),
-        NumberProperties=_mostly(random, _mostly(random, None, [1, 1, 0, 2], 0.5), ["", "1.0"], 0.01),
+        NumberProperties=_mostly(
+            random, _mostly(random, None, [1, 1, 0, 2], 0.5), ["", "1.0"], 0.01
+        ),
         NumberPropertiesSecuritization=_mostly(random, None, [1, 3, " +01"]),
     )
     return _mostly(random, text, ["<assets/>", f"<group>{text}</group>"], 0.04)
@@ -97,14 +100,23 @@ def _filing_tables(random: Random) -> dict[str, list]:
             instant = datetime(2021, 12, 31, 20, tzinfo=UTC) + timedelta(hours=random.randrange(12))
             if random.random() > 0.02:
                 submissions.append((accession, str(trust % 3), instant, text))
-            partners = _mostly(random, [100 + trust % 7], [[], [200, 100 + trust % 7], [trust + 1]], 0.04)
+            partners = _mostly(
+                random, [100 + trust % 7], [[], [200, 100 + trust % 7], [trust + 1]], 0.04
+            )
             for cik in [trust, *partners]:
-                name = _mostly(random, f'Trust "{cik}", Ünï', ["", "Hartford Trust", "𝒳" * 62, "New\t"])
-                form = _mostly(random, "ABS-EE", ["ABS-EE/A", "ABS-EE/A", "abs-ee", "10-D", ""], 0.3)
+                name = _mostly(
+                    random, f'Trust "{cik}", Ünï', ["", "Hartford Trust", "𝒳" * 62, "New\t"]
+                )
+                form = _mostly(
+                    random, "ABS-EE", ["ABS-EE/A", "ABS-EE/A", "abs-ee", "10-D", ""], 0.3
+                )
                 day = _mostly(random, f"2021-{month:02}-15", [""], 0.03)
-                line = build.entry(_mostly(random, cik, ["", f"{cik:012}"], 0.01), accession, day, form, name)
+                line = build.entry(
+                    _mostly(random, cik, ["", f"{cik:012}"], 0.01), accession, day, form, name
+                )
                 lines = list(files.values())[_mostly(random, (month - 1) // 3, [3])]
-                lines += [_mostly(random, line, [line + "\r", line[:102], " \t"])] * _mostly(random, 1, [2])
+                line = _mostly(random, line, [line + "\r", line[:102], " \t"])
+                lines += [line] * _mostly(random, 1, [2])
                 if random.random() > 0.03:
                     path = f"raw/{cik:010}/{accession}.{_mostly(random, 'txt', ['TXT'], 0.01)}"
                     landed[path] = (path, _mostly(random, len(text or "x"), [0], 0.04), instant)
@@ -145,9 +157,11 @@ def _random_report(random: Random, report_id: int) -> dict:
         prepaid_principal=number(0.0),
         ending_balance=number(1000.0 - month * (loan % 4)),
         realized_loss=number(0.0),
-        payment_status=random.choice(["0", "0", "0", "B", "1", "2", "X", None] + ["3"] * (loan % 3)),
+        payment_status=random.choice(
+            ["0", "0", "0", "B", "1", "2", "X", None] + ["3"] * (loan % 3)
+        ),
         servicer_name=_mostly(random, "Oak Bank", [" oak  bank ", "Ash", " ", None], 0.4),
-        **{f"{kind}_codes": codes() for kind in ("repurchase", "liquidation", "workout", "modification")},
+        **{field: codes() for field in CODE_FIELDS},
         property_name=_mostly(random, f"Tower {loan // 2}", ["--", None, f"TÖWER-{loan // 3}"]),
         street_address=_mostly(random, f"{(loan + 1) // 2} Elm St.", ["", None]),
         zip_code=_mostly(random, f"0100{loan // 20}", [None, "", f"0100{loan // 20}-77"]),
@@ -167,9 +181,8 @@ def _random_report(random: Random, report_id: int) -> dict:
 
 def _report_tables(random: Random) -> dict[str, list]:
     reports = [_random_report(random, number) for number in random.sample(range(10**6), 3000)]
-    failures = [
-        {"file_name": "f", "reason_failed": 'bad "x"\n', **row} for row in random.choices(reports, k=60)
-    ]
+    failure = {"file_name": "f", "reason_failed": 'bad "x"\n'}
+    failures = [row | failure for row in random.choices(reports, k=60)]
     return {
         "loan_reports": reports[40:] + random.choices(reports[40:], k=200),
         "property_reports": reports[:-80] + random.choices(reports[:-80], k=200),

@@ -49,7 +49,9 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns in the same order, and the same rows in any order."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, row, wanted)), f"{row} is not {wanted}"

@@ -73,6 +73,8 @@ def test_queries_streams_and_recleaning_work_on_input_tables(spark, run, tmp_pat
         "combine @trusts @out",
     ):
         assert run(command) == 0
-    cleaned, combined = (spark.read.parquet(f"{tmp_path}/out/{n}.parquet") for n in ("clean_loans", "loan"))
+    cleaned, combined = (
+        spark.read.parquet(f"{tmp_path}/out/{n}.parquet") for n in ("clean_loans", "loan")
+    )
     live = LivePanel(StreamHome(spark, f"{tmp_path}/live")).read().drop("stored_at")
     assert tuples(cleaned) == tuples(combined) == tuples(live) != []

@@ -34,7 +34,9 @@ def area_under_curve(labels, scores):
 
 
 def altered(rows, condition, **values):
-    return rows.withColumns({n: F.when(condition, v).otherwise(F.col(n)) for n, v in values.items()})
+    return rows.withColumns(
+        {n: F.when(condition, v).otherwise(F.col(n)) for n, v in values.items()}
+    )
 
 
 def test_default_risk_ranks_and_is_calibrated_on_a_later_year(spark, large):
@@ -74,7 +76,8 @@ def test_a_name_is_scored_without_its_own_label_or_case(spark):
         names = frame(spark, "cik string, company_name string, is_cmbs boolean", rows)
         return deal_names.classify_names(names).where("cik = 'me'").first().cmbs_probability
 
-    assert 0.7 < score("Rare Mortgage 1-C", True) == pytest.approx(score("RARE MORTGAGE 1-c", False))
+    probability = score("Rare Mortgage 1-C", True)
+    assert 0.7 < probability == pytest.approx(score("RARE MORTGAGE 1-c", False))
 
 
 def test_valuations_are_close_to_held_out_appraisals(spark, large):
@@ -115,11 +118,12 @@ def test_planted_errors_are_found_and_lasting_changes_are_not(months):
     counts = steady.join(usual, "loan_id", "left_anti").groupBy("loan_id").count()
     in_loan = F.col("loan_id") == counts.where("count = 12").agg(F.min("loan_id")).first()[0]
     month = F.col("report_month")
+    summer = month.between(date(2022, 6, 1), date(2022, 7, 1))
     planted = months
     for when, values in (
         (month == date(2022, 2, 1), {"ending_balance": F.col("ending_balance") * 1.5}),
         (month == date(2022, 4, 1), {"payment_status": "?"}),
-        (month.between(date(2022, 6, 1), date(2022, 7, 1)), {"occupancy": F.col("occupancy") * 100}),
+        (summer, {"occupancy": F.col("occupancy") * 100}),
         (month >= date(2022, 10, 1), {"valuation": F.col("valuation") * 0.7}),
     ):
         planted = altered(planted, in_loan & when, **values)

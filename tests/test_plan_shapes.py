@@ -73,7 +73,9 @@ def test_per_loan_analyses_reuse_the_two_shuffles_of_cleaning(spark, tables, que
 
 
 def test_unused_columns_are_not_read(spark, tables):
-    scans = re.findall(r"FileScan parquet \[(.*?)]", final_plan(performance.delinquency_rates(spark, tables)))
+    scans = re.findall(
+        r"FileScan parquet \[(.*?)]", final_plan(performance.delinquency_rates(spark, tables))
+    )
     assert sorted(len(columns.split(",")) for columns in scans) == [2, 8]
 
 

@@ -31,7 +31,9 @@ def results(request, spark, folders):
     def run(name, inputs):
         return QUERIES[name](spark, str(folders[inputs])).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = (
+        item.callspec.params for item in request.session.items if item.module is request.module
+    )
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -54,7 +54,9 @@ def test_the_calendar_ends_with_the_last_completed_quarter(spark):
     start = date(2016, 11, 23)
     quarters = tuples(index.quarter_calendar(spark, start, date(2026, 4, 8)))
     assert len(quarters) == 38
-    assert (quarters[0], quarters[-1]) == ((2016, 4, date(2016, 10, 1)), (2026, 1, date(2026, 1, 1)))
+    assert (quarters[0], quarters[-1]) == (
+        (2016, 4, date(2016, 10, 1)), (2026, 1, date(2026, 1, 1))
+    )
     for as_of in (date(2016, 12, 31), date(2015, 1, 1)):
         assert index.quarter_calendar(spark, start, as_of).isEmpty()
 
@@ -79,7 +81,9 @@ def test_packing_skips_strays_and_the_pack_serves_as_a_raw_store(spark, tmp_path
 
     write_files(tmp_path, {"raw/0000000002/a.txt": text, "raw/0000000002/c.txt": "later"})
     store = RawStore(folder, PackedFiles.from_pack(spark, str(tmp_path / "pack")))
-    files = store.listing().withColumn("accession", F.regexp_extract("file_path", r"\d\d/(.)\.txt", 1))
+    files = store.listing().withColumn(
+        "accession", F.regexp_extract("file_path", r"\d\d/(.)\.txt", 1)
+    )
     assert files.count() == 7
     assert tuples(store.texts(files.where("accession != ''"))) == [("a", text), ("c", "later")]
 
@@ -99,7 +103,8 @@ def test_missing_index_files_are_fetched_from_the_archive(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "index"))
     outcomes = download_index_files(archive, folder, date(2021, 10, 1), start=date(2021, 1, 1))
     assert tuples(outcomes, "quarter_no", "success") == [(2, True), (3, False)]
-    assert [path.read_text() for path in sorted(tmp_path.glob("index/*"))] == ["present", "served 2"]
+    contents = [path.read_text() for path in sorted(tmp_path.glob("index/*"))]
+    assert contents == ["present", "served 2"]
 
 
 def test_requests_are_paced_and_only_transient_errors_are_retried(monkeypatch):
@@ -115,7 +120,9 @@ def test_requests_are_paced_and_only_transient_errors_are_retried(monkeypatch):
     monkeypatch.setattr(file_tasks, "time", SimpleNamespace(sleep=pauses.append))
     requests = [pa.record_batch({"file_name": ["busy", "gone"]})]
     (served,) = file_tasks.fetch_files("https://archive.example", "tests", 1, 3, requests)
-    assert (served["content"].to_pylist(), pauses, agents) == ([b"text", None], [1, 4, 16, 1], {"tests"})
+    assert (served["content"].to_pylist(), pauses, agents) == (
+        [b"text", None], [1, 4, 16, 1], {"tests"}
+    )
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_short_lived_ones_leave_it(spark):

@@ -51,7 +51,9 @@ def crash(deliver, monkeypatch):
         raise OSError("crashed")
 
     def run(job, **tables):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="crashed"
+        ):
             patch.setattr(AppendTable, "append", append_and_fail)
             deliver(job, **tables)
 
@@ -116,7 +118,9 @@ def test_a_lone_side_is_replaced_when_its_partner_arrives(home, deliver):
     job, (a, b, c) = RecordPairing(home), (report(loan, noi=7.0) for loan in "abc")
     columns = ("loan_id", "match_status", "ending_balance", "noi")
     deliver(job, loan_reports=[a], property_reports=[b])
-    assert tuples(job.read(), *columns) == [("a", "loan_only", 1000, None), ("b", "property_only", None, 7)]
+    assert tuples(job.read(), *columns) == [
+        ("a", "loan_only", 1000, None), ("b", "property_only", None, 7)
+    ]
     deliver(job, loan_reports=[a, b, c], property_reports=[c, c])
     assert tuples(job.read(), *columns) == [
         ("a", "loan_only", 1000, None),
@@ -138,9 +142,10 @@ def test_a_trust_is_ready_when_its_last_file_lands(spark, home, deliver):
 
 def test_ingest_quarantines_whole_and_doubles_nothing_after_a_crash(home, deliver, crash):
     job = SubmissionIngest(home, dictionary())
-    bad = body(asset(), asset("2", "abc"))
-    crash(job, submissions=[{"accession": "a", "body": body(asset(), asset())}, {"accession": "b"}])
-    deliver(job, submissions=[{"accession": "c", "body": bad}, {"accession": "d", "body": body("<assets/>")}])
+    texts = [body(asset(), asset()), None, body(asset(), asset("2", "abc")), body("<assets/>")]
+    rows = [{"accession": accession, "body": text} for accession, text in zip("abcd", texts)]
+    crash(job, submissions=rows[:2])
+    deliver(job, submissions=rows[2:])
     assert tuples(job.read()) == [
         ("a", None, 2, 2, 2000),
         ("b", "no_asset_block", 0, 0, None),
