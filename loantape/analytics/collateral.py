@@ -11,8 +11,8 @@ from loantape.functions.text import letters_and_digits, trigrams
 from loantape.operators.barrier import computed_once
 from loantape.operators.components import components
 from loantape.operators.pairs import member_pairs
-from loantape.operators.skew import splittable
-from loantape.session import task_count
+from loantape.operators.skew import join_hot_keys
+from loantape.session import core_count
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 # About how alike two unrelated properties look, through words such as "center" or "street".
@@ -43,9 +43,7 @@ def shared_collateral_groups(properties: DataFrame) -> DataFrame:
         F.count_distinct("property_id").alias("group_size"),
         F.count_distinct("cik").alias("group_trusts"),
     )
-    return grouped.drop("cik").distinct().join(splittable(groups), "group_id").select(
-        "property_id", *groups.columns
-    )
+    return join_hot_keys(grouped.drop("cik").distinct(), groups, "group_id")
 
 
 def band_layout(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -78,7 +76,7 @@ def similar_properties(
         .withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", "state", "text"))))
     )
     described, count = materialize_and_measure(described, "property-texts", F.count("*"))
-    tasks = max(task_count(properties.sparkSession), count // _TEXTS_PER_TASK)
+    tasks = max(core_count(properties.sparkSession), count // _TEXTS_PER_TASK)
     texts = described.repartition(tasks, "text_id").groupBy("text_id").agg(
         F.first("state").alias("state"),
         F.first("text").alias("text"),
@@ -118,7 +116,7 @@ def _candidates(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
         .agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
         .where((F.col("size") > 1) & F.col("is_mixed"))
     )
-    crowded = members.join(splittable(buckets), "bucket")
+    crowded = join_hot_keys(members, buckets, "bucket")
     pairs = member_pairs(crowded, "bucket", "text_id", "size")
     return pairs.select("text_id", "other_text_id").distinct()
 

@@ -7,7 +7,7 @@ from loantape.analytics.monthly import in_default, loan_timeline, month_away
 from loantape.functions.dates import month_number
 from loantape.functions.numbers import positive, sum_where
 from loantape.operators.medians import exact_median
-from loantape.operators.skew import join_on_equal
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 
@@ -114,4 +114,4 @@ def loss_severity(months: DataFrame) -> DataFrame:
         (F.sum("realized_loss") / F.sum("exposure")).alias("severity"),
     )
     medians = exact_median(liquidations, group, "ratio", "median_severity")
-    return join_on_equal(totals, medians, group, "inner")
+    return join_hot_keys(totals, medians, group)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.functions.dates import month_number
 from loantape.functions.numbers import finite, positive, weighted_mean
-from loantape.operators.skew import last_per_key, splittable
+from loantape.operators.skew import join_hot_keys, last_per_key
 
 _AMOUNTS = (
     "original_amount", "interest_rate", "scheduled_payment", "prepaid_principal", "ending_balance",
@@ -77,7 +77,7 @@ def reporting_gaps(months: DataFrame) -> DataFrame:
     )
     heard = F.lead("report_month").over(Window.partitionBy("cik").orderBy("report_month"))
     trust_months = months.select("cik", "report_month").distinct().withColumn("heard", heard)
-    return gaps.join(splittable(trust_months), ["cik", "report_month"]).select(
+    return join_hot_keys(gaps, trust_months, ["cik", "report_month"]).select(
         "loan_id",
         F.add_months("report_month", 1).alias("gap_start"),
         F.add_months("resumed", -1).alias("gap_end"),

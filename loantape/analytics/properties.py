@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loantape.analytics.exposure import grain
 from loantape.functions.numbers import finite, positive
 from loantape.operators.medians import exact_median
-from loantape.operators.skew import first_per_key, join_on_equal, last_per_key
+from loantape.operators.skew import first_per_key, join_hot_keys, last_per_key
 from loantape.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def noi_growth(properties: DataFrame) -> DataFrame:
     growth = materialize(growth, "noi-growth")
     peers = ["property_type", "financial_year"]
     medians = materialize(exact_median(growth, peers, "noi_ratio", "peer_ratio"), "peer-medians")
-    return join_on_equal(growth, medians, peers, "left")
+    return join_hot_keys(growth, medians, peers, "left")
 
 
 def distinct_buildings(properties: DataFrame, sketch_bits: int = 14) -> DataFrame:

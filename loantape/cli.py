@@ -132,9 +132,7 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
 
 def _reclean(spark: SparkSession, args: Namespace) -> None:
     """Clean the stored reports of earlier extractions into one folder per trust."""
-    names = ("loan_reports", "property_reports", "failed_reports")
-    reports = (read_table(spark, args.data_dir, name) for name in names)
-    store_cleaned_reports(*reports, TrustStore(spark, args.out, report_schemas()))
+    store_cleaned_reports(args.data_dir, TrustStore(spark, args.out, report_schemas()))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

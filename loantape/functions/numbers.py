@@ -31,6 +31,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word with only the bit set that the number's last six bits point at."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability that goes with the logarithm of some odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -40,27 +40,30 @@ def likely_fault(block: Column) -> Column:
     return F.regexp_extract(block, _COMMON_FAULTS, 0)
 
 
-def parse_block(block: Column, asset: StructType) -> Column:
+def parse_block(block: Column, asset: StructType, case_sensitive: bool) -> Column:
     """Parse a block into `struct<assetData: struct<assets: array<asset>>, _corrupt_record>`.
 
     An absent tag reads as null and an empty one as an empty string. `_corrupt_record` is set
     if the block is not well formed, and the assets read up to the fault mean nothing then.
     A struct that has a `CHILD_NAMES` array receives there the name of each of its children,
-    whether or not the schema knows it.
+    whether or not the schema knows it. Tags always match in exact case; `case_sensitive` tells
+    whether the session that runs the query sees to that by itself.
     """
     content = StructType().add("assetData", StructType().add("assets", ArrayType(asset)))
     tags = set(_field_names(content))
     if CHILD_NAMES in tags:
         block = _announce_tags(block)
+    if not case_sensitive:
+        block = _hide_other_tags(block, tags)
     # The parser stops at the end of the root, so an outer root makes it check the whole block.
-    document = F.concat(F.lit("<block>"), _hide_other_tags(block, tags), F.lit("</block>"))
+    document = F.concat(F.lit("<block>"), block, F.lit("</block>"))
     return F.from_xml(document, content.add("_corrupt_record", StringType()))
 
 
 def _hide_other_tags(block: Column, tags: set[str]) -> Column:
     """Rename every element whose name is not exactly one of `tags`.
 
-    `from_xml` ignores case when it matches elements to fields, so it would read `LargestTenant`
+    By default `from_xml` matches elements to fields in any case, and would read `LargestTenant`
     as `largestTenant`. A suffix on both the opening and the closing tag takes such elements out
     of its sight and leaves the block exactly as well formed as it was.
     """

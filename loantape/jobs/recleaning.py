@@ -2,20 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loantape.operators.cleaning import REPORTS
-from loantape.operators.panels import OrderedRows, cleaned_tables
+from loantape.operators.panels import cleaned_tables
 from loantape.session import together
 from loantape.sources.panel_store import TrustStore
+from loantape.sources.tables import read_table
 
 
-def store_cleaned_reports(
-    loans: DataFrame, properties: DataFrame, failures: DataFrame, store: TrustStore
-) -> None:
-    """Apply the quality checks and replace the store's tables, ready to be combined."""
-    tables = cleaned_tables(loans.drop("stored_at"), properties, REPORTS)
-    tables["failed"] = OrderedRows(failures, ("date_filed", "accession"))
-    writes = (partial(store.write, name, table.rows, table.order) for name, table in tables.items())
+def store_cleaned_reports(data_dir: str, store: TrustStore) -> None:
+    """Apply the quality checks to a folder's report tables, and replace the store's tables."""
+    spark = store.spark
+    # Exact repeats stay in these two tables. Their place in the input lets a sort split them up.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    properties, failures = (
+        read_table(spark, data_dir, name).withColumn("place", place)
+        for name in ("property_reports", "failed_reports")
+    )
+    loans = read_table(spark, data_dir, "loan_reports").drop("stored_at")
+    clean = cleaned_tables(loans, properties, REPORTS)
     with store.writing():
-        together(store.spark, *writes)
+        together(
+            spark,
+            partial(store.write, "loan", clean["loan"].rows, clean["loan"].order),
+            partial(store.write, "prop", clean["prop"].rows, [*clean["prop"].order, "place"]),
+            partial(store.write, "failed", failures, ["date_filed", "accession", "place"]),
+        )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loantape.analytics.monthly import loan_timeline, month_away
 from loantape.functions.numbers import clamp, positive
 from loantape.operators.barrier import computed_once
-from loantape.operators.skew import join_on_equal
+from loantape.operators.skew import join_hot_keys
 from loantape.session import together
 from loantape.sources.ordered import number_rows
 from loantape.sources.scratch import materialize
@@ -97,7 +97,7 @@ def _odd_figures(figures: DataFrame, norms: DataFrame) -> DataFrame:
     """Score each figure by the check that finds it the more surprising."""
     value = F.col("value")
     between = clamp(value, F.least("before", "after"), F.greatest("before", "after"))
-    expectations = join_on_equal(figures, norms, ["property_type", "field"], "inner").withColumns(
+    expectations = join_hot_keys(figures, norms, ["property_type", "field"]).withColumns(
         {
             "by_history": F.when(F.isnotnull("before") & F.isnotnull("after"), between),
             "by_peers": F.col("usual_level") * F.col("unit"),

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from loantape import rules
 from loantape.functions import values, xml
 from loantape.operators.barrier import computed_once
+from loantape.session import is_case_sensitive
 from loantape.sources.dictionary import SHEETS, DataDictionary, Variable
 
 _REPEATABLE_TAGS = (*rules.CODE_LIST_TAGS, xml.CHILD_NAMES)
@@ -66,10 +67,12 @@ def parse_submissions(
     keep = [name for name in submissions.columns if name != "body"]
     heads = submissions.select(*keep, xml.text_before_block_end(F.col("body")).alias("head"))
     blocks = heads.select(*keep, xml.asset_block(F.col("head")).alias("block"))
+    schema = _asset_schema(loan_tags, property_tags)
+    case_sensitive = is_case_sensitive(submissions.sparkSession)
     parsed = blocks.select(
         *keep,
         F.length("block").cast("bigint").alias("block_chars"),
-        xml.parse_block(F.col("block"), _asset_schema(loan_tags, property_tags)).alias("document"),
+        xml.parse_block(F.col("block"), schema, case_sensitive).alias("document"),
     )
     corrupt = F.col("document._corrupt_record")
     return computed_once(

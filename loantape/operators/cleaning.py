@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.functions.numbers import amount_bucket, finite
-from loantape.operators.skew import last_per_key
+from loantape.operators.skew import join_hot_keys, last_per_key
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,7 @@ def aligned_properties(
     properties: DataFrame, loans: DataFrame, columns: ReportColumns = REPORTS
 ) -> DataFrame:
     """The property rows that come from the same loan and filing as one of the loan rows."""
-    key = F.struct(columns.loan, columns.filing)
-    return properties.join(loans.select(key.alias("_kept")), key == F.col("_kept"), "left_semi")
+    return join_hot_keys(properties, loans, [columns.loan, columns.filing], "left_semi")
 
 
 def in_order_of_appearance(
@@ -81,7 +80,7 @@ def with_loan_order(
 ) -> DataFrame:
     """`aligned_properties`, with the `first_seen` of their loans."""
     key = [columns.loan, columns.filing]
-    return properties.join(loans.select(*key, "first_seen").distinct(), key)
+    return join_hot_keys(properties, loans.select(*key, "first_seen").distinct(), key)
 
 
 def supersession_summary(reports: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loantape.operators.components import components
 from loantape.operators.pairs import member_pairs
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def joint_filings(entries: DataFrame) -> DataFrame:
     """The distinct `accession` and `cik` of filings with several filers, and how many."""
     filers = entries.select("accession", "cik").distinct()
     sizes = filers.groupBy("accession").agg(F.count("cik").alias("filers"))
-    return filers.join(splittable(sizes.where(F.col("filers") > 1)), "accession")
+    return join_hot_keys(filers, sizes.where(F.col("filers") > 1), "accession")
 
 
 def filing_circles(entries: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def filing_circles(entries: DataFrame) -> DataFrame:
         .groupBy("filers", "half_0", "half_1")
         .agg(F.min("accession").alias("accession"), F.count("*").alias("filings"))
     )
-    members = filers.join(circles, "accession").withColumnRenamed("accession", "circle")
+    members = join_hot_keys(filers, circles, "accession").withColumnRenamed("accession", "circle")
     return materialize(members.select("circle", "cik", "filers", "filings"), "filing-circles")
 
 
@@ -67,7 +67,7 @@ def partner_counts(circles: DataFrame) -> DataFrame:
     )
     others = circles.select("circle", F.col("cik").alias("other_cik"))
     met_elsewhere = (
-        circles.join(splittable(homes), "cik")
+        join_hot_keys(circles, homes, "cik")
         .where(F.col("circle") != F.col("home"))
         .join(others, "circle")
         .where(F.col("cik") != F.col("other_cik"))
@@ -93,6 +93,4 @@ def filer_families(entries: DataFrame, circles: DataFrame) -> DataFrame:
         .groupBy("family_id")
         .agg(F.count("*").alias("family_size"), F.count("is_depositor").alias("family_depositors"))
     )
-    return filers.join(splittable(families), "family_id").select(
-        "cik", "family_id", "family_size", "family_depositors"
-    )
+    return join_hot_keys(filers, families, "family_id")

@@ -8,7 +8,7 @@ never grows, and no task holds a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 
@@ -20,7 +20,7 @@ def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """
     hubs = memberships.groupBy(key).agg(F.min(node).alias("low"))
     edges = (
-        memberships.join(splittable(hubs), key)
+        join_hot_keys(memberships, hubs, key)
         .select(F.col(node).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
@@ -34,7 +34,7 @@ def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own least neighbor."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return edges.join(splittable(parents), "low", "left").select(
+    return join_hot_keys(edges, parents, "low", "left").select(
         "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
     )
 
@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     is_extra = F.col("low") != F.col("parent")
     return (
-        edges.join(splittable(parents), "high")
+        join_hot_keys(edges, parents, "high")
         .select(
             F.when(is_extra, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("parent").alias("low"),

@@ -17,7 +17,7 @@ from loantape.functions.filings import (
     index_order,
     vehicle_keyword,
 )
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.archive import Archive
 
 _DEAL_FIELDS = ("form_type", "company_name", "date_filed", "file_name")
@@ -40,7 +40,7 @@ def name_screen(entries: DataFrame, keywords: Sequence[str] = rules.VEHICLE_KEYW
     )
     passing = F.sum(F.when(~F.col("is_auto"), F.col("entries")))
     filers = names.groupBy("cik").agg(passing.isNull().alias("filer_dropped"))
-    return names.join(splittable(filers), "cik")
+    return join_hot_keys(names, filers, "cik")
 
 
 def newest_filings(entries: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def is_excluded_deal() -> Column:
 
 def cmbs_entries(entries: DataFrame, deals: DataFrame) -> DataFrame:
     """The entries of the filers that were classified as CMBS."""
-    return entries.join(deals.where("is_cmbs"), "cik", "left_semi")
+    return join_hot_keys(entries, deals.where("is_cmbs"), "cik", "left_semi")
 
 
 def classification_summary(deals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loantape.functions.filings import index_order, raw_path
 from loantape.operators.deals import is_excluded_deal
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 
@@ -23,12 +23,12 @@ def filer_names(entries: DataFrame) -> DataFrame:
 
 def of_filers(rows: DataFrame, filers: DataFrame) -> DataFrame:
     """Keep only the rows of the given filers."""
-    return rows.join(splittable(filers.select("cik")), "cik", "left_semi")
+    return join_hot_keys(rows, filers, "cik", "left_semi")
 
 
 def without_depositors(rows: DataFrame, depositors: DataFrame) -> DataFrame:
     """Drop all rows of the depositors."""
-    return rows.join(splittable(depositors), "cik", "left_anti")
+    return join_hot_keys(rows, depositors, "cik", "left_anti")
 
 
 def download_completeness(
@@ -73,11 +73,8 @@ def eligible_trusts(
 
 def eligible_filings(entries: DataFrame, trusts: DataFrame) -> DataFrame:
     """The eligible trusts' entries that were filed strictly after the prospectus."""
-    return (
-        entries.withColumn("file_path", raw_path())
-        .join(trusts, "cik")
-        .where(F.col("date_filed") > F.col("prospectus_date"))
-    )
+    filings = join_hot_keys(entries.withColumn("file_path", raw_path()), trusts, "cik")
+    return filings.where(F.col("date_filed") > F.col("prospectus_date"))
 
 
 def excluded_deals(deals: DataFrame) -> DataFrame:

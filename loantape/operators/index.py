@@ -11,6 +11,7 @@ from loantape.functions.filings import accession_of, archive_url, index_order, p
 from loantape.functions.numbers import sum_where
 from loantape.functions.text import BLANKS, stripped
 from loantape.functions.values import as_iso_date
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 FIELDS = [name for name, _, _ in rules.INDEX_FIELDS]
@@ -69,9 +70,9 @@ def _entry_texts(lines: DataFrame, headers: DataFrame) -> DataFrame:
         stripped(F.substr("line_text", F.lit(start + 1), width)).alias(name)
         for name, start, width in zip(FIELDS, starts, widths)
     ]
+    filled = lines.where(_unindented_line() != "")
     return (
-        lines.where(_unindented_line() != "")
-        .join(headers.where("is_valid"), "source_file")
+        join_hot_keys(filled, headers.where("is_valid"), "source_file")
         .where(F.col("line_no") > F.col("rule_line"))
         .select(*LINE_KEY, *fields)
     )
@@ -140,7 +141,8 @@ def asset_filers(entries: DataFrame) -> DataFrame:
 
 def company_entries(entries: DataFrame) -> DataFrame:
     """The entries, of any form and date, of everyone who files asset reports."""
-    return entries.join(materialize(asset_filers(entries), "asset-filers"), "cik", "left_semi")
+    filers = materialize(asset_filers(entries), "asset-filers")
+    return join_hot_keys(entries, filers, "cik", "left_semi")
 
 
 def prospectus_dates(entries: DataFrame, form: str = rules.PROSPECTUS_FORM) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantape.functions.numbers import clamp
-from loantape.operators.skew import join_on_equal
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 _SKETCH_ACCURACY = 10_000
@@ -24,7 +24,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
     bracket = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     brackets = values.groupBy(*group).agg(bracket[0].alias("low"), bracket[1].alias("high"))
     counts = (
-        join_on_equal(values, materialize(brackets, "median-brackets"), group, "inner")
+        join_hot_keys(values, materialize(brackets, "median-brackets"), group)
         .groupBy(*group, clamp(F.col("value"), F.col("low"), F.col("high")).alias("value"))
         .count()
     )

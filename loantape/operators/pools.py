@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loantape.functions.filings import index_order
 from loantape.operators.assets import extract_submissions
 from loantape.operators.changes import row_changes
-from loantape.operators.skew import first_per_key, last_per_key
+from loantape.operators.skew import first_per_key, join_hot_keys, last_per_key
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialize, materialize_and_measure
 from loantape.sources.texts import attach_texts
@@ -46,10 +46,9 @@ def pool_changes(
 def _candidates(entries: DataFrame, trusts: DataFrame) -> DataFrame:
     """The trusts' dated filings, with the side of the prospectus on which each lies."""
     is_final = F.col("date_filed") > F.col("prospectus_date")
-    dated = entries.where(F.isnotnull("date_filed")).join(trusts, "cik")
-    return dated.select(
-        "cik", "accession", is_final.alias("is_final"), index_order().alias("order")
-    )
+    dated = join_hot_keys(entries.where(F.isnotnull("date_filed")), trusts, "cik")
+    sided = dated.withColumns({"is_final": is_final, "order": index_order()})
+    return materialize(sided.select(*_SIDE, "order", "accession"), "pool-candidates")
 
 
 def _nearest(filings: DataFrame) -> DataFrame:
@@ -72,10 +71,10 @@ def _nearest_sound_filings(
         return filings.join(extract_submissions(texts, dictionary, ["loan"]), "accession", "left")
 
     failed = F.isnull("loan")
-    nearest = with_loans(materialize(_nearest(candidates), "nearest-entries"))
+    nearest = with_loans(_nearest(candidates))
     nearest, failures = materialize_and_measure(nearest, "nearest-filings", F.count_if(failed))
     if not failures:
         return nearest
-    others = with_loans(candidates.join(nearest.where(failed), _SIDE, "left_semi"))
+    others = with_loans(join_hot_keys(candidates, nearest.where(failed), _SIDE, "left_semi"))
     sound = nearest.unionByName(others).where(~failed)
     return materialize(_nearest(sound), "nearest-sound-filings")

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for being joined back to the rows of its keys.
+def join_hot_keys(
+    rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have very many, to a table of their keys. Null matches null.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a
-    shuffle, and an aggregate that is already partitioned by the key does not. Rebalancing this
-    small side restores that, and reveals its true size in case it can be broadcast.
+    Unless `per_key` is small enough to broadcast, adaptive execution splits the hot key over many
+    tasks. It does so only if no step before or after the join shares the join's partitioning, as an
+    aggregation by the same key would. Joining on a struct of the key rules that out.
     """
-    return per_key.hint("rebalance")
+    names = [key] if isinstance(key, str) else key
+    keyed = per_key.withColumn("_key", F.struct(*names)).drop(*names)
+    return rows.join(keyed, F.struct(*names) == F.col("_key"), how).drop("_key")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -46,10 +50,3 @@ def with_previous(
         .withColumn("previous", F.coalesce("_before", F.lag(wrapped).over(across_blocks))["value"])
         .drop("_before", "_inner_block")
     )
-
-
-def join_on_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on columns of the same name, in which null matches null."""
-    renamed = {name: f"_right_{name}" for name in key}
-    matches = [F.equal_null(name, other) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -72,7 +72,7 @@ class Inputs:
     @cached_property
     def cmbs_entries(self) -> DataFrame:
         """The CMBS index."""
-        return deals.cmbs_entries(self.screened_entries, self.deals)
+        return materialize(deals.cmbs_entries(self.screened_entries, self.deals), "cmbs-entries")
 
     @cached_property
     def numbered_cmbs_entries(self) -> DataFrame:

@@ -129,11 +129,10 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None
 
 def panel_combine(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Clean the stored reports into trust folders, combine those, and list the rows as written."""
-    inputs, root, schemas = Inputs(spark, data_dir), _root(spark, out_dir), report_schemas()
+    root, schemas = _root(spark, out_dir), report_schemas()
     trusts = TrustStore(spark, f"{root}/trusts", schemas)
     combined = CombinedStore(spark, f"{root}/combined", schemas)
-    reports = map(inputs.table, ("loan_reports", "property_reports", "failed_reports"))
-    store_cleaned_reports(*reports, trusts)
+    store_cleaned_reports(data_dir, trusts)
     combine_trusts(trusts, combined)
     return row_positions(combined).select(
         "table_name", "cik", "row_no", "date_filed", "accession", "loan_id", "report_id"

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Saves a pass over every submission, which otherwise has to hide tags in the wrong case.
+    "spark.sql.caseSensitive": "true",
     # A run compiles several hundred stages, and builds thousands of generated column expressions.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,14 +29,22 @@ def session_builder(name: str = "loantape") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where the work is far greater than its bytes suggest.
+def core_count(spark: SparkSession) -> int:
+    """The fewest tasks to ask for where the work is far greater than its bytes suggest.
 
     Adaptive execution sizes tasks by bytes, and would give thousands of files to a single one.
     """
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(int(partitions), 4 * cores))
+    return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_case_sensitive(spark: SparkSession) -> bool:
+    """Whether the session tells names apart by case, as XML does."""
+    return spark.conf.get("spark.sql.caseSensitive").lower() == "true"
 
 
 @contextmanager

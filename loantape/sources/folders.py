@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantape.session import task_count
+from loantape.session import core_count
 from loantape.sources import file_tasks, filesystem
 from loantape.sources.scratch import materialize, materialize_and_measure
 
@@ -20,7 +20,7 @@ class Folder:
         self.spark = spark
         self.root = root
         self._uri = filesystem.full_uri(spark, root)
-        self._tasks = task_count(spark)
+        self._tasks = core_count(spark)
 
     def has(self, path: str) -> bool:
         """Whether a file or subfolder exists."""

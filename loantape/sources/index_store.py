@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.functions.filings import accession_of, index_order
-from loantape.session import together
+from loantape.session import temporary_settings, together
 from loantape.sources import filesystem
 from loantape.sources.ordered import number_as_stored
 from loantape.sources.outputs import Seal, write_csv, write_parquet
@@ -25,6 +25,9 @@ _HEADERS = _PUBLISHED | {"source_file": "Source File", "line_no": "Line No"}
 _TYPES = {"date_filed": "date", "line_no": "bigint"}
 _SCHEMA = ", ".join(f"`{header}` {_TYPES.get(name, 'string')}" for name, header in _HEADERS.items())
 
+# A cached sort otherwise keeps all shuffle partitions, and writes a file for each.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @dataclass(frozen=True)
 class IndexStore:
@@ -38,7 +41,8 @@ class IndexStore:
         """Sort entries once by filer and index order, and store each named subset of them."""
         ordered = entries.select(*_HEADERS).orderBy("cik", index_order())
         tables = {name: ordered.where(keep) for name, keep in subsets.items()}
-        ordered.persist(StorageLevel.MEMORY_AND_DISK)
+        with temporary_settings(self.spark, _COALESCE_CACHED):
+            ordered.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             together(self.spark, *(partial(self._write, *table) for table in tables.items()))
         finally:

@@ -1,8 +1,10 @@
 """Pick submissions out of a table of texts while moving as little text as possible."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantape.functions.numbers import single_bit
+from loantape.session import core_count
 from loantape.sources.scratch import materialize_and_measure
 
 # Up to this many short key rows are broadcast, which is some 200 MB at the most.
@@ -18,9 +20,9 @@ def spread(texts: DataFrame, scan: DataFrame | None = None, key: str = "accessio
     Filings compress some fortyfold, so a few small files can hide minutes of parsing. A table
     with enough splits is left where it is.
     """
-    slots = texts.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(texts.sparkSession)
     splits = (texts if scan is None else scan).rdd.getNumPartitions()
-    return texts if splits >= slots else texts.repartition(slots, key)
+    return texts if splits >= cores else texts.repartition(cores, key)
 
 
 def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
@@ -43,12 +45,8 @@ def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
 
 def _probably_wanted(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """A Bloom filter with one hash: keeps every wanted text, and a few others."""
-
-    def hashed(seed: int, size: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(size))
-
-    word = hashed(0, _BITMAP_WORDS).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed(1, 64).cast("int"))
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS).alias("_word"), single_bit(hashed)
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     return (
         texts.select("*", word)

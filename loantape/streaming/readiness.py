@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loantape.functions.filings import raw_path
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.streaming.runner import StreamHome
 from loantape.streaming.tables import OPENING_BATCH, AppendTable, KeyedTable
 
@@ -32,7 +32,7 @@ class TrustReadiness:
             return
         paths = entries.select("cik", raw_path().alias("file_path")).distinct()
         trusts = paths.groupBy("cik").agg(F.count("*").alias("expected_files"))
-        self._expected.append(paths.join(splittable(trusts), "cik"), OPENING_BATCH)
+        self._expected.append(join_hot_keys(paths, trusts, "cik"), OPENING_BATCH)
         nothing_yet = {"landed_count": F.lit(0), "landed_bytes": F.lit(0)}
         waiting = self._expected.read().drop("file_path").distinct().withColumns(nothing_yet)
         self._status.merge(waiting, OPENING_BATCH)

@@ -19,6 +19,8 @@ DELETED = "is_deleted"
 # The batch under which a table's opening rows are stored, ahead of the stream's batch 0.
 OPENING_BATCH = -1
 
+_MAX_PUSHED_KEYS = 200
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -94,7 +96,7 @@ class KeyedTable:
         self._changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
             if not self._snapshots.has_batch(batch_id):
-                self._snapshots.append(self._latest(), batch_id)
+                self._snapshots.append(self._latest().orderBy(*self._key), batch_id)
         return self._changes.read([batch_id]).drop("batch_id")
 
     def read(self) -> DataFrame:
@@ -112,5 +114,14 @@ class KeyedTable:
         if snapshot:
             rows = rows.union(self._snapshots.read(snapshot))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = _narrowed(rows, matching).join(matching, matching.columns, "left_semi")
         return last_per_key(rows, self._key, ["batch_id"])
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    """Hand a short list of wanted keys to the scan, which then skips most of a sorted snapshot."""
+    leading = matching.columns[0]
+    wanted = matching.select(leading).take(_MAX_PUSHED_KEYS + 1)
+    if len(wanted) > _MAX_PUSHED_KEYS:
+        return rows
+    return rows.where(F.col(leading).isin(sorted({row[0] for row in wanted} - {None})))

@@ -8,8 +8,6 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
-
 from loantape.analytics.servicing import CODE_FIELDS
 from tests import builders as build
 
@@ -194,5 +192,4 @@ def write_tables(folder: Path, seed: int) -> None:
     """Write all input tables to a folder."""
     random = Random(seed)
     for name, rows in (_filing_tables(random) | _report_tables(random)).items():
-        table = build.arrow_table(name, random.sample(rows, len(rows)))
-        pq.write_table(table, folder / f"{name}.parquet")
+        build.write_tables(folder, **{name: random.sample(rows, len(rows))})

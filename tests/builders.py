@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from loantape import rules
@@ -77,6 +78,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> None:
+    """Write rows as the named input tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+
+
 def write_files(root: Path, files: Mapping[str, str]) -> None:
     """Write texts to relative paths, byte for byte."""
     for name, text in files.items():

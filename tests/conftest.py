@@ -2,19 +2,20 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from loantape.session import session_builder
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone is not UTC, so that any reliance on it shows."""
+    """A local session with Spark's own defaults, in a time zone that is not UTC."""
     session = (
-        session_builder("loantape tests")
-        .master("local[*]")
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

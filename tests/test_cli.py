@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loantape.cli import main
+from loantape.session import SETTINGS
 from loantape.streaming.panel import LivePanel
 from loantape.streaming.runner import StreamHome
 from tests import builders as build
@@ -22,7 +23,10 @@ def run(spark, tmp_path):
     build.write_files(tmp_path, files)
     dictionary = build.arrow_table("data_dictionary", build.dictionary_rows())
     pq.write_table(dictionary, tmp_path / "dictionary")
-    return lambda command: main(command.replace("@", f"{tmp_path}/").split())
+    earlier = {name: spark.conf.get(name) for name in SETTINGS if spark.conf.isModifiable(name)}
+    yield lambda command: main(command.replace("@", f"{tmp_path}/").split())
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
 FAST = "--user-agent tests --requests-per-second 1000"

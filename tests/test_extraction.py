@@ -6,12 +6,19 @@ from xml.etree import ElementTree
 import pytest
 
 from loantape.operators import assets, profiling
+from loantape.session import temporary_settings
 from loantape.sources.dictionary import DataDictionary
 from tests import awkward
 from tests.builders import asset, body, dictionary, frame, site, tags
 from tests.support import tuples
 
 
+@pytest.fixture(params=["false", "true"])
+def either_case_setting(request, spark):
+    with temporary_settings(spark, {"spark.sql.caseSensitive": request.param}):
+        yield
+
+
 def submissions(spark, texts):
     return frame(spark, "accession string, body string", texts.items())
 
@@ -21,7 +28,7 @@ def extract(spark, text, sheet="loan", declared=None):
     return assets.sheet_rows(extracts, sheet)
 
 
-def test_each_fault_gets_its_reason_and_discards_the_whole_filing(spark):
+def test_each_fault_gets_its_reason_and_discards_the_whole_filing(spark, either_case_setting):
     good = asset("9")
     cases = {
         "null": (None, "no_asset_block"),
@@ -71,7 +78,7 @@ def test_codes_are_joined_in_document_order(spark):
     assert [row.modificationCode for row in loans.collect()] == ["2,1", "98", None, None]
 
 
-def test_tags_match_in_exact_case_and_cdata_is_left_alone(spark):
+def test_tags_match_in_exact_case_and_cdata_is_left_alone(spark, either_case_setting):
     inner = site("<![CDATA[<PropertyName> & <b>]]>", largestTenant="Real", LargestTenant="Decoy")
     row = extract(spark, body(asset(inner=inner, ORIGINALLOANAMOUNT="bad")), "property").first()
     assert (row.propertyName, row.largestTenant) == ("<PropertyName> & <b>", "Real")
@@ -125,7 +132,7 @@ def read_with_element_tree(text):
         yield position, last(element, "servicerName"), tenants or None
 
 
-def test_parsing_agrees_with_another_xml_parser(spark):
+def test_parsing_agrees_with_another_xml_parser(spark, either_case_setting):
     random = Random(5)
     texts = {f"{number:04}": awkward.random_body(random) for number in range(1500)}
     records = assets.asset_records(submissions(spark, texts), ["servicerName"], ["largestTenant"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loantape.operators import assets
-from loantape.operators.skew import splittable
+from loantape.operators.skew import join_hot_keys
 from loantape.plans import catalog, cleaning, extraction, performance
 from loantape.session import temporary_settings
 from loantape.sources.scratch import materialize
@@ -82,6 +82,7 @@ def test_unused_columns_are_not_read(spark, tables):
 def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
@@ -89,4 +90,5 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
     with temporary_settings(spark, as_if_large):
-        assert "skew=true" in final_plan(rows.join(splittable(rows.groupBy("key").count()), "key"))
+        joined = join_hot_keys(rows, rows.groupBy("key").count(), "key")
+        assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))

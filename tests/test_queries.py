@@ -2,7 +2,6 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 
 from loantape.plans.registry import named_queries
@@ -18,9 +17,8 @@ INPUTS = ("sample", "awkward", "empty")
 @pytest.fixture(scope="module")
 def folders(data_root, awkward_dir, tmp_path_factory):
     empty = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        rows = build.dictionary_rows() if name == "data_dictionary" else []
-        pq.write_table(build.arrow_table(name, rows), empty / f"{name}.parquet")
+    no_rows = dict.fromkeys(SCHEMAS, ()) | {"data_dictionary": build.dictionary_rows()}
+    build.write_tables(empty, **no_rows)
     return {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty}
 
 

@@ -73,6 +73,8 @@ def test_a_keyed_table_merges_snapshots_and_ignores_half_written_batches(spark,
     assert merge(1, (None, 5, False), (1, 1, True)) == [(None, 5)]
     assert merge(2, (2, 2, False)) == [(None, 5), (2, 2)]
     assert merge(3, (1, 3, False), (2, 2, True)) == [(None, 5), (1, 3)]
+    assert tuples(table.lookup(frame(spark, "key int", [(2,), (7,), (None,)]))) == [(2, 2, True)]
+    assert table.lookup(spark.range(1000).toDF("key")).count() == 2
     folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
     assert folders == {"snapshots/batch_2", "changes/batch_3"}
 
