@@ -1,25 +1,14 @@
-"""Find the buildings that back several loans, by exact and by approximate matching."""
-
-import math
-from itertools import batched
+"""Find the buildings that back several loans, so that each can be counted once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.analytics.properties import latest_reports
-from loantape.functions.text import letters_and_digits, trigrams
-from loantape.operators.barrier import computed_once
+from loantape.analytics.monthly import outstanding
+from loantape.functions.numbers import positive
+from loantape.functions.text import letters_and_digits
 from loantape.operators.components import components
-from loantape.operators.pairs import member_pairs
 from loantape.operators.skew import join_hot_keys
-from loantape.session import core_count
-from loantape.sources.scratch import materialize, materialize_and_measure
-
-# About how alike two unrelated properties look, through words such as "center" or "street".
-_BACKGROUND_SIMILARITY = 0.12
-_TEXTS_PER_TASK = 100_000
-# Several bands share a row while hashing, up to a width that Spark still compiles as a whole.
-_HASHES_PER_ROW = 60
+from loantape.sources.scratch import materialize
 
 
 def shared_collateral_groups(properties: DataFrame) -> DataFrame:
@@ -34,9 +23,8 @@ def shared_collateral_groups(properties: DataFrame) -> DataFrame:
     memberships = spellings.select("property_id", F.explode(F.array(*keys)).alias("key")).where(
         (F.col("key.zip") != "") & (F.col("key.text") != "")
     )
-    grouped = spellings.join(
-        components(memberships, "property_id", "key"), "property_id", "left"
-    ).select(
+    roots = components(memberships, "property_id", "key")
+    grouped = join_hot_keys(spellings, roots, "property_id", "left").select(
         "property_id", "cik", F.coalesce("root", "property_id").alias("group_id")
     )
     groups = grouped.groupBy("group_id").agg(
@@ -46,115 +34,25 @@ def shared_collateral_groups(properties: DataFrame) -> DataFrame:
     return join_hot_keys(grouped.drop("cik").distinct(), groups, "group_id")
 
 
-def band_layout(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Choose the MinHash bands, and the hashes in each, for a number of texts.
+def building_leverage(months: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per month, the debt on each building that backs several outstanding loans.
 
-    Bands grow longer with the data, which keeps the chance matches per text about level. There
-    are then enough of them to miss a pair right at the threshold with at most `miss_rate`.
+    A large loan is often split among trusts, and each piece then looks modest against the whole
+    building's value. The value used is the highest that any piece reports that month.
     """
-    hashes = max(4, math.ceil(math.log(max(texts, 1)) / -math.log(_BACKGROUND_SIMILARITY)))
-    return math.ceil(-math.log(miss_rate) / threshold**hashes), hashes
-
-
-def similar_properties(
-    properties: DataFrame, threshold: float = 0.6, miss_rate: float = 0.01
-) -> DataFrame:
-    """Pairs of properties of different trusts in one state whose name and address nearly agree.
-
-    Similarity is the Jaccard index of their trigrams. Equal texts are handled as one until the
-    end, and always found. Other candidates come from MinHash bands and are then measured exactly.
-    """
-    described = (
-        latest_reports(properties)
-        .select(
-            "property_id",
-            "cik",
-            F.upper("state_code").alias("state"),
-            letters_and_digits(F.concat("property_name", "street_address")).alias("text"),
-        )
-        .where(F.isnotnull("state") & (F.length("text") >= 3))
-        .withColumn("text_id", F.unhex(F.md5(F.concat_ws(":", "state", "text"))))
-    )
-    described, count = materialize_and_measure(described, "property-texts", F.count("*"))
-    tasks = max(core_count(properties.sparkSession), count // _TEXTS_PER_TASK)
-    texts = described.repartition(tasks, "text_id").groupBy("text_id").agg(
-        F.first("state").alias("state"),
-        F.first("text").alias("text"),
-        F.min(F.xxhash64("cik")).alias("least_trust"),
-        F.max(F.xxhash64("cik")).alias("greatest_trust"),
-    )
-    near = _measured(
-        _candidates(texts, *band_layout(count, threshold, miss_rate)), texts, threshold
-    )
-    shared = texts.where(F.col("least_trust") != F.col("greatest_trust"))
-    equal = shared.select("text_id", "text_id", F.lit(1.0))
-    return _property_pairs(near.union(equal), described)
-
-
-def _band_buckets(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One row per text and band, with the `bucket` that the band's least hashes put it in."""
-    per_row = max(1, _HASHES_PER_ROW // hashes)
-    minima = [F.min(F.xxhash64(F.lit(seed), "salted")) for seed in range(per_row * hashes)]
-    buckets = [F.xxhash64(*band) for band in batched(minima, hashes)]
-    keep = texts.drop("state", "text").columns
-    return (
-        texts.withColumn("gram", F.explode(trigrams("text")))
-        .withColumn("salt", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / per_row)))))
-        .withColumn("salted", F.xxhash64("salt", "state", "gram"))
-        .groupBy(*keep, "salt")
-        .agg(F.array(*buckets).alias("buckets"))
-        .select(*keep, F.explode("buckets").alias("bucket"))
-    )
-
-
-def _candidates(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """The distinct pairs of texts that agree on a whole band, unless one trust owns them all."""
-    members = materialize(_band_buckets(texts, bands, hashes), "minhash-buckets")
-    is_mixed = F.min("least_trust") != F.max("greatest_trust")
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
-        .where((F.col("size") > 1) & F.col("is_mixed"))
-    )
-    crowded = join_hot_keys(members, buckets, "bucket")
-    pairs = member_pairs(crowded, "bucket", "text_id", "size")
-    return pairs.select("text_id", "other_text_id").distinct()
-
-
-def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that truly reach the threshold, with their `similarity`."""
-    one = texts.select("text_id", "state", "text")
-    other = one.toDF(*(f"other_{name}" for name in one.columns))
-    compared = (
-        candidates.join(one, "text_id")
-        .join(other, "other_text_id")
-        .where(F.col("state") == F.col("other_state"))
-        .withColumns({"grams": trigrams("text"), "other_grams": trigrams("other_text")})
-    )
-    both, either = F.array_intersect("grams", "other_grams"), F.array_union("grams", "other_grams")
-    measured = computed_once(compared, candidates.columns, similarity=F.size(both) / F.size(either))
-    return measured.where(F.col("similarity") >= threshold)
-
-
-def _property_pairs(text_pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """Turn pairs of texts into pairs of properties.
-
-    Trusts are matched before their properties, so copies within one trust are never paired.
-    """
-    one = described.select("text_id", "cik", "property_id")
-    other = one.toDF(*(f"other_{name}" for name in one.columns))
-    is_equal = F.col("text_id") == F.col("other_text_id")
-    once = F.when(is_equal, F.col("cik") < F.col("other_cik")).otherwise(
-        F.col("cik") != F.col("other_cik")
-    )
+    shared = groups.where(F.col("group_size") > 1).withColumnRenamed("property_id", "loan_id")
+    balance, valuation = F.col("ending_balance"), F.max(positive("valuation"))
     return (
-        text_pairs.join(one, "text_id")
-        .join(other.drop("other_property_id").distinct(), "other_text_id")
-        .where(once)
-        .join(other, ["other_text_id", "other_cik"])
-        .select(
-            F.least("property_id", "other_property_id").alias("property_id"),
-            F.greatest("property_id", "other_property_id").alias("other_property_id"),
-            "similarity",
+        outstanding(months)
+        .join(shared, "loan_id")
+        .groupBy("group_id", "report_month")
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_distinct("cik").alias("trusts"),
+            F.sum(balance).alias("balance"),
+            valuation.alias("valuation"),
+            (F.max(balance) / valuation).alias("largest_loan_to_value"),
+            (F.sum(balance) / valuation).alias("combined_loan_to_value"),
         )
+        .where(F.col("loans") > 1)
     )

@@ -1,5 +1,7 @@
 """How often loans fall behind, how they move between payment states, and where that leads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,17 +60,12 @@ def roll_rates(months: DataFrame) -> DataFrame:
 
 def _matrix_product(left: Column, right: Column) -> Column:
     """Multiply two square matrices, held as arrays of rows."""
+    places = F.sequence(F.lit(0), F.size(left) - 1)
 
-    def row_product(row: Column) -> Column:
-        scaled = F.zip_with(
-            row, right, lambda weight, other: F.transform(other, lambda x: weight * x)
-        )
-        zeros = F.array_repeat(F.lit(0.0), len(STATES))
-        return F.aggregate(
-            scaled, zeros, lambda total, part: F.zip_with(total, part, lambda a, b: a + b)
-        )
+    def entry(row: Column, column: Column) -> Column:
+        return F.aggregate(places, F.lit(0.0), lambda total, k: total + row[k] * right[k][column])
 
-    return F.transform(left, row_product)
+    return F.transform(left, lambda row: F.transform(places, lambda column: entry(row, column)))
 
 
 def lifetime_loss_odds(rates: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def lifetime_loss_odds(rates: DataFrame) -> DataFrame:
         stays = (origin == target) & ~F.array_contains("origins", origin)
         return F.coalesce(F.try_element_at("shares", F.array(origin, target)), stays.cast("double"))
 
-    def repeated(times: int, step) -> Column:
+    def repeated(times: int, step: Callable[[Column], Column]) -> Column:
         return F.aggregate(F.array_repeat(F.lit(0), times), "month", lambda so_far, _: step(so_far))
 
     month = F.transform(states, lambda origin: F.transform(states, lambda to: chance(origin, to)))
@@ -101,12 +98,9 @@ def lifetime_loss_odds(rates: DataFrame) -> DataFrame:
     loss, paid = STATES.index("loss"), STATES.index("paid")
     # The bounds only trim floating-point error from the last digit.
     loss_ever = F.least(F.col("ever")[loss], F.lit(1.0))
+    matrix_rows = F.arrays_zip(states.alias("from_state"), "year", "ever")
     return (
-        horizons.select(
-            "property_type", "origins", F.inline(
-                F.arrays_zip(states.alias("from_state"), "year", "ever")
-            )
-        )
+        horizons.select("property_type", "origins", F.inline(matrix_rows))
         .where(F.array_contains("origins", F.col("from_state")))
         .select(
             "property_type",

@@ -88,6 +88,38 @@ def trust_concentration(months: DataFrame) -> DataFrame:
     )
 
 
+def balance_rollforward(months: DataFrame) -> DataFrame:
+    """Explain each trust's monthly change in balance, over the loans that report one that month.
+
+    A loan opens at its last reported balance, or counts as `entered` if it has none. What
+    prepayments and losses do not explain is `repaid` if the balance fell, and `unexplained_growth`
+    if it rose, which points to a reporting error or capitalized interest.
+    """
+    balance = F.col("ending_balance")
+    opening = F.lag(balance).over(loan_timeline())
+    prepaid, lost = (
+        F.when(F.isnotnull("opening"), F.coalesce(name, F.lit(0.0)))
+        for name in ("prepaid_principal", "realized_loss")
+    )
+    rest = F.col("opening") - prepaid - lost - balance
+    movements = {
+        "opening_balance": F.col("opening"),
+        "entered": F.when(F.isnull("opening"), balance),
+        "repaid": F.when(rest > 0, rest),
+        "prepaid": prepaid,
+        "written_off": lost,
+        "unexplained_growth": F.when(rest < 0, -rest),
+        "closing_balance": balance,
+    }
+    totals = (F.sum(F.coalesce(part, F.lit(0.0))).alias(name) for name, part in movements.items())
+    return (
+        months.where(balance.isNotNull())
+        .withColumn("opening", opening)
+        .groupBy("cik", "report_month")
+        .agg(F.count("*").alias("loans"), *totals)
+    )
+
+
 def with_credit_ratios(months: DataFrame) -> DataFrame:
     """Add coverage, leverage and debt yield, from the latest property figures known each month."""
     so_far = loan_timeline()

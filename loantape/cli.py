@@ -97,8 +97,8 @@ def _panels(spark: SparkSession, args: Namespace) -> None:
     """Job 4: extract and clean the eligible filings into one folder per trust."""
     dictionary = DataDictionary.read(spark, args.dictionary)
     store = TrustStore(spark, args.out, panel_schemas(dictionary))
-    indexes = IndexStore(spark, args.indexes)
-    PanelJob(indexes, _raw(spark, args), dictionary, store, args.waves).build()
+    indexes, raw = IndexStore(spark, args.indexes), _raw(spark, args)
+    PanelJob(indexes, raw, dictionary, store, args.waves).build(keep_extracts=args.keep_extracts)
 
 
 def _combine(spark: SparkSession, args: Namespace) -> None:
@@ -189,6 +189,7 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "default": rules.REPORTING_START, "help": "first day"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--waves": {"type": int, "default": 1, "help": "commit the trusts in this many groups"},
+    "--keep-extracts": {"action": "store_true", "help": "parse only filings not parsed before"},
     "--fresh": {"action": "store_true", "help": "start over even if the last run was stopped"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": 1000},
@@ -202,7 +203,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "index": (_index, ("index_files", "out")),
     "classify": (_classify, ("indexes", "out", *_ARCHIVE)),
     "download": (_download, ("indexes", "raw_root", *_ARCHIVE, *_PACKED)),
-    "panels": (_panels, ("indexes", "raw_root", "dictionary", "out", *_PACKED, "--waves")),
+    "panels": (
+        _panels,
+        ("indexes", "raw_root", "dictionary", "out", *_PACKED, "--waves", "--keep-extracts"),
+    ),
     "combine": (_combine, ("trusts", "out", "--with-dictionary")),
     "run": (_run, ("index_files", "dictionary", "out", *_ARCHIVE, *_PACKED, "--waves", "--fresh")),
     "add-quarter": (

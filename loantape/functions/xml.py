@@ -54,21 +54,23 @@ def parse_block(block: Column, asset: StructType, case_sensitive: bool) -> Colum
     if CHILD_NAMES in tags:
         block = _announce_tags(block)
     if not case_sensitive:
-        block = _hide_other_tags(block, tags)
+        block = _hide_miscased_tags(block, tags)
     # The parser stops at the end of the root, so an outer root makes it check the whole block.
     document = F.concat(F.lit("<block>"), block, F.lit("</block>"))
     return F.from_xml(document, content.add("_corrupt_record", StringType()))
 
 
-def _hide_other_tags(block: Column, tags: set[str]) -> Column:
-    """Rename every element whose name is not exactly one of `tags`.
+def _hide_miscased_tags(block: Column, tags: set[str]) -> Column:
+    """Keep elements whose name is one of `tags` only in another case from being read as that tag.
 
-    By default `from_xml` matches elements to fields in any case, and would read `LargestTenant`
-    as `largestTenant`. A suffix on both the opening and the closing tag takes such elements out
-    of its sight and leaves the block exactly as well formed as it was.
+    By default `from_xml` would take `LargestTenant` for `largestTenant`. In the few blocks that
+    have such an element, all tags that are not listed exactly get a suffix. That takes them out of
+    the parser's sight and leaves the block as well formed as it was.
     """
-    next_other = _skipping(rf"</?+{_any_of(tags)}[\s/>]") + f"</?+{_TAG_NAME}"
-    return F.regexp_replace(block, next_other, "$0.other")
+    listed = rf"{_any_of(tags)}[\s/>]"
+    next_unlisted = _skipping(f"</?+{listed}") + f"</?+{_TAG_NAME}"
+    renamed = F.regexp_replace(block, next_unlisted, "$0.other")
+    return F.when(block.rlike(f"<(?!/|{listed})(?iu:{listed})"), renamed).otherwise(block)
 
 
 def _announce_tags(block: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.operators import index
+from loantape.operators.skew import join_hot_keys
 from loantape.sources.archive import WebArchive
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import ASSET_INDEX, COMPANY_INDEX, IndexStore
@@ -21,9 +22,8 @@ def download_index_files(
 ) -> DataFrame:
     """Fetch the index of each completed quarter that the folder lacks, and tell its `success`."""
     present = folder.listing().withColumnRenamed("file_path", "source_file")
-    missing = materialize(
-        index.missing_quarters(present, start, as_of, archive.base_url), "quarters"
-    )
+    missing = index.missing_quarters(present, start, as_of, archive.base_url)
+    missing = materialize(missing, "missing-quarters")
     requests = missing.select(
         F.col("file_name").alias("file_path"), index.quarter_location().alias("file_name")
     )
@@ -60,12 +60,12 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
     newcomers, count = materialize_and_measure(
         index.asset_filers(fresh).join(known, "cik", "left_anti"), "new-filers", F.count("*")
     )
-    added = fresh.join(known.union(newcomers), "cik", "left_semi").join(
+    added = join_hot_keys(fresh, known.union(newcomers), "cik", "left_semi").join(
         stored.where(F.col("source_file").startswith(quarter)), index.LINE_KEY, "left_anti"
     )
     if count:
         earlier = index.parse_entries(lines.where(index.file_quarter() != quarter))
-        added = added.unionByName(earlier.join(newcomers, "cik", "left_semi"))
+        added = added.unionByName(join_hot_keys(earlier, newcomers, "cik", "left_semi"))
     added, total = materialize_and_measure(added, "added-entries", F.count("*"))
     log.info("%s adds %d entries and %d filers", quarter, total, count)
     if total:

@@ -41,9 +41,8 @@ def default_cases(months: DataFrame) -> DataFrame:
     defaults_ahead = F.count_if(in_default()).over(by_number.rangeBetween(1, HORIZON_MONTHS))
     last_late = F.max(F.when(F.col("is_delinquent"), F.col("month_no"))).over(so_far)
     first_income = F.first(F.when(F.col("noi") > 0, F.col("noi")), ignorenulls=True).over(so_far)
-    history = with_credit_ratios(
-        months.withColumn("month_no", month_number("report_month"))
-    ).withColumns(
+    numbered = months.withColumn("month_no", month_number("report_month"))
+    history = with_credit_ratios(numbered).withColumns(
         {
             "coverage_shortfall": 1.5 - F.col("debt_coverage"),
             "known_occupancy": F.last(occupancy_share(), ignorenulls=True).over(so_far),
@@ -90,7 +89,6 @@ def _learn_probability(training: DataFrame) -> Column:
         F.col("defaulted").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-5).fit(examples)
-    terms = (
-        F.get("inputs", slot) * float(weight) for slot, weight in enumerate(model.coefficients)
-    )
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("inputs", slot) * weight for slot, weight in enumerate(weights))
     return logistic(sum(terms, F.lit(model.intercept)))

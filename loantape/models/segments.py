@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,10 @@ def segment_properties(profiles: DataFrame, segments: int = 8, starts: int = 3)
         (F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(MEASURES, moments)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = (
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)
-    )
-    models = together(
-        profiles.sparkSession, *(partial(attempt.fit, points) for attempt in attempts)
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+
+    models = together(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -5,8 +5,8 @@ deciding that within the row needs no shuffle.
 """
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -112,16 +112,23 @@ def typed_tags(parent: Column, variables: Sequence[Variable]) -> list[Column]:
     return [v.typed(_text(parent, v)).alias(v.name) for v in variables]
 
 
-def _unreadable_number(asset: Column, dictionary: DataDictionary) -> Column:
+def _missing_number(asset: Column) -> Column:
+    return F.when(asset["is_loan"] & asset["asset_number"].isNull(), "no assetNumber")
+
+
+def _unreadable_count(asset: Column) -> Column:
+    return F.when(asset["is_loan"] & asset["property_count"].isNull(), "unreadable property count")
+
+
+def _unreadable_number(dictionary: DataDictionary, asset: Column) -> Column:
     """Name the first numeric tag of a kept loan or its property that holds no number."""
-    findings = []
-    for sheet in dictionary.sheets:
-        parent = sheet_tags(asset["tags"], sheet)
-        for variable in tag_variables(dictionary, sheet):
-            if variable.is_numeric:
-                findings.append(
-                    F.when(variable.is_unreadable(_text(parent, variable)), variable.name)
-                )
+    parents = {sheet: sheet_tags(asset["tags"], sheet) for sheet in SHEETS}
+    findings = [
+        F.when(variable.is_unreadable(_text(parent, variable)), f"unreadable {variable.name}")
+        for sheet, parent in parents.items()
+        for variable in tag_variables(dictionary, sheet)
+        if variable.is_numeric
+    ]
     return F.when(asset["is_kept"], F.coalesce(*findings, F.lit(None).cast("string")))
 
 
@@ -129,33 +136,26 @@ def _fault(reason: str, detail: Column | str) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(detail).alias("detail"))
 
 
-def _first_fault(dictionary: DataDictionary) -> Column:
-    """The `reason` and `detail` of a parsed submission's gravest fault, or null."""
+def _asset_fault(reason: str, finding: Callable[[Column], Column]) -> Column:
+    """The fault of the first asset about which `finding` has something to say, or null."""
 
-    def in_first_asset(reason: str, finding) -> Column:
-        located = F.transform(
-            "assets",
-            lambda asset: F.concat(
-                finding(asset), F.format_string(" in asset %d", asset["asset_pos"])
-            ),
-        )
-        faults = F.transform(F.array_compact(located), lambda detail: _fault(reason, detail))
-        return F.get(faults, 0)
+    def located(asset: Column) -> Column:
+        return F.concat(finding(asset), F.lit(" in asset "), asset["asset_pos"].cast("string"))
 
-    def loan_lacks(field: str, finding: str):
-        return lambda asset: F.when(asset["is_loan"] & asset[field].isNull(), finding)
+    details = F.array_compact(F.transform("assets", located))
+    return F.get(F.transform(details, lambda detail: _fault(reason, detail)), 0)
 
+
+def _first_fault(dictionary: DataDictionary) -> Column:
+    """The `reason` and `detail` of a parsed submission's gravest fault, or null."""
     near = F.concat_ws(" near: ", F.lit("not well formed"), values.as_string(F.col("xml_fault")))
     return F.coalesce(
-        F.when(~F.col("has_block"), _fault("no_asset_block", "no whole assetData element"))
-        .when(F.isnotnull("xml_fault"), _fault("malformed_xml", near))
-        .when(F.isnull("assets"), _fault("no_assets", "assetData has no assets element")),
-        in_first_asset("missing_asset_number", loan_lacks("asset_number", "no assetNumber")),
-        in_first_asset("bad_property_count", loan_lacks("property_count", "unreadable count")),
-        in_first_asset(
-            "bad_numeric",
-            lambda asset: F.concat(F.lit("unreadable "), _unreadable_number(asset, dictionary)),
-        ),
+        F.when(~F.col("has_block"), _fault("no_asset_block", "no whole assetData element")),
+        F.when(F.isnotnull("xml_fault"), _fault("malformed_xml", near)),
+        F.when(F.isnull("assets"), _fault("no_assets", "assetData has no assets element")),
+        _asset_fault("missing_asset_number", _missing_number),
+        _asset_fault("bad_property_count", _unreadable_count),
+        _asset_fault("bad_numeric", partial(_unreadable_number, dictionary)),
     )
 
 
@@ -174,9 +174,8 @@ def validate_submissions(
     parsed = parse_submissions(submissions, loan_tags, property_tags)
     keep = parsed.drop("has_block", "xml_fault", "assets").columns
     judged = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
-    return judged.select(
-        *keep, "fault.*", F.when(F.isnull("fault"), F.col("assets")).alias("assets")
-    )
+    sound_assets = F.when(F.isnull("fault"), F.col("assets"))
+    return judged.select(*keep, "fault.*", sound_assets.alias("assets"))
 
 
 def extract_submissions(
@@ -198,9 +197,8 @@ def extract_submissions(
         )
 
     validated = validate_submissions(submissions, dictionary, sheets)
-    return validated.withColumns({sheet: typed_rows(sheet) for sheet in sheets}).drop(
-        "block_chars", "assets"
-    )
+    typed = validated.withColumns({sheet: typed_rows(sheet) for sheet in sheets})
+    return typed.drop("block_chars", "assets")
 
 
 def extract_schema(dictionary: DataDictionary, sheets: Sequence[str] = SHEETS) -> StructType:

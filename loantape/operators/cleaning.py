@@ -54,9 +54,8 @@ def clean_loans(
     reports: DataFrame, columns: ReportColumns = REPORTS, step: int = rules.AMOUNT_STEP
 ) -> DataFrame:
     """The standing reports whose original amount is consistent. Their values are not altered."""
-    checked = standing_reports(reports, columns).withColumn(
-        "_usual", has_usual_amount(columns, step)
-    )
+    standing = standing_reports(reports, columns)
+    checked = standing.withColumn("_usual", has_usual_amount(columns, step))
     return checked.where("_usual").drop("_usual")
 
 
@@ -99,6 +98,7 @@ def supersession_summary(reports: DataFrame) -> DataFrame:
 
 def cleaning_audit(reports: DataFrame) -> DataFrame:
     """Per trust, how many rows each check removes, and how many loans lose all their rows."""
+    # Every row counts under its own trust, even if another trust reports the same loan.
     periods = reports.groupBy(*REPORTS.key, "cik").agg(
         F.count("*").alias("rows"),
         F.count_distinct("report_id").alias("reports"),

@@ -79,6 +79,22 @@ def partner_counts(circles: DataFrame) -> DataFrame:
     return homes.join(met_elsewhere, "cik", "left").select("cik", num_edges.alias("num_edges"))
 
 
+def doubtful_depositors(circles: DataFrame) -> DataFrame:
+    """The filers taken for depositors that never file without a better connected partner.
+
+    A trust that changes its depositor, or files with a sponsor too, has two partners and is dropped
+    with all its loans. A true depositor is the best connected member of its circles.
+    """
+    members = join_hot_keys(circles, materialize(partner_counts(circles), "partner-counts"), "cik")
+    hubs = members.groupBy("circle").agg(F.max("num_edges").alias("hub_edges"))
+    return (
+        join_hot_keys(members.where(F.col("num_edges") > 1), hubs, "circle")
+        .groupBy("cik", "num_edges")
+        .agg(F.min("hub_edges").alias("hub_edges"), F.sum("filings").alias("joint_filings"))
+        .where(F.col("num_edges") < F.col("hub_edges"))
+    )
+
+
 def filer_families(entries: DataFrame, circles: DataFrame) -> DataFrame:
     """Group the filers that chains of joint filings connect. The least cik names the family."""
     flagged = depositors(circles).withColumn("is_depositor", F.lit(True))

@@ -56,10 +56,8 @@ def stamped_rows(filings: DataFrame, extracts: DataFrame, sheet: str) -> DataFra
 def filing_outcomes(filings: DataFrame, extracts: DataFrame) -> DataFrame:
     """Add to each filing the `reason` and `detail` of its failure; null if it was parsed."""
     verdicts = extracts.select("accession", "reason", "detail", F.lit(True).alias("was_read"))
-    is_empty = F.col("size_bytes") == 0
-    no_text = F.when(is_empty, "the file is empty").when(
-        F.isnull("was_read"), "the text is missing"
-    )
+    is_empty, is_missing = F.col("size_bytes") == 0, F.isnull("was_read")
+    no_text = F.when(is_empty, "the file is empty").when(is_missing, "the text is missing")
     outcome = {
         "reason": F.when(no_text.isNull(), F.col("reason")).otherwise("no_asset_block"),
         "detail": F.coalesce(no_text, "detail"),

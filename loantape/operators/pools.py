@@ -36,9 +36,8 @@ def pool_changes(
     return (
         row_changes(preliminary, final, ["cik", "asset_number"])
         .replace(_CHANGE_NAMES, subset="change_type")
-        .withColumns(
-            {"preliminary_amount": F.col("old.amount"), "final_amount": F.col("new.amount")}
-        )
+        .withColumn("preliminary_amount", F.col("old.amount"))
+        .withColumn("final_amount", F.col("new.amount"))
         .drop("old", "new")
     )
 

@@ -22,42 +22,43 @@ from loantape.functions.text import letters_and_digits
 from loantape.functions.values import as_string
 from loantape.operators import assets, cleaning
 from loantape.operators.panels import PANEL, loan_id
-from loantape.sources.dictionary import DataDictionary
+from loantape.sources.dictionary import SHEETS, DataDictionary
 
 _LOAN_NUMBER = f"^([^{re.escape(rules.PART_SEPARATORS)}]*)"
 _COLUMNS = replace(PANEL, loan="loan_id", filing="accession", order=("filing_order",))
 
 
+def _listed_assets(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
+    """The last listing of each asset, with its `loan_number`, typed `terms` and `sites`."""
+    tags = F.col("tags")
+    loan_tags, property_tags = (assets.tag_variables(dictionary, sheet) for sheet in SHEETS)
+    terms = F.struct(*assets.typed_tags(tags, loan_tags))
+    sites = F.transform(tags["property"], lambda p: F.struct(*assets.typed_tags(p, property_tags)))
+    by_number = Window.partitionBy("accession", "loan_number").orderBy("asset_number", "asset_pos")
+    listed_again = F.equal_null("asset_number", F.lead("asset_number").over(by_number))
+    # Of a single-property loan only the number matters here, so its values are not shuffled.
+    is_single = F.col("is_kept")
+    return (
+        assets.validate_submissions(submissions, dictionary, SHEETS)
+        .select("accession", F.inline("assets"))
+        .withColumn("loan_number", F.regexp_extract("asset_number", _LOAN_NUMBER, 1))
+        .where(F.col("loan_number") != "")
+        .withColumns({"terms": F.when(~is_single, terms), "sites": F.when(~is_single, sites)})
+        .withColumn("listed_again", listed_again)
+        .where(~F.col("listed_again") | is_single)
+    )
+
+
 def portfolio_records(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
     """One row per sound submission and multi-property loan, with its `properties`.
 
-    A group holds the assets of one loan in one filing, so it is never larger than that filing.
+    A loan that the single-property panel keeps is left to it, so that none is counted in both. A
+    group holds the assets of one loan in one filing, and is never larger than that filing.
     """
-    validated = assets.validate_submissions(submissions, dictionary, ["loan", "property"])
-    tags = F.col("tags")
-    loan_tags, property_tags = (assets.tag_variables(dictionary, s) for s in ("loan", "property"))
-    records = validated.select("accession", F.inline("assets")).withColumns(
-        {
-            "loan_number": F.regexp_extract("asset_number", _LOAN_NUMBER, 1),
-            "terms": F.struct(*assets.typed_tags(tags, loan_tags)),
-            "sites": F.transform(
-                tags["property"], lambda site: F.struct(*assets.typed_tags(site, property_tags))
-            ),
-        }
-    )
-    # Single-property loans stay in their own panel, so that no loan is counted in both.
-    loan = Window.partitionBy("accession", "loan_number")
-    last_listing = F.lead("asset_number").over(loan.orderBy("asset_number", "asset_pos"))
-    distinct = (
-        records.where(F.col("loan_number") != "")
-        .withColumns({name: F.when(~F.col("is_kept"), F.col(name)) for name in ("terms", "sites")})
-        .withColumn("listed_again", F.equal_null(last_listing, "asset_number"))
-        .where(~F.col("listed_again") | F.col("is_kept"))
-    )
     is_part = F.col("asset_number") != F.col("loan_number")
     parent_first = F.when(F.col("is_loan"), F.struct(is_part, "asset_pos"))
     part_sites = F.sort_array(F.collect_list(F.when(is_part, F.struct("asset_pos", "sites"))))
-    folded = distinct.groupBy("accession", "loan_number").agg(
+    folded = _listed_assets(submissions, dictionary).groupBy("accession", "loan_number").agg(
         F.bool_or("is_kept").alias("is_single"),
         F.min_by("terms", parent_first).alias("terms"),
         F.max(F.when(~is_part, F.col("property_count"))).alias("parent_count"),
@@ -88,16 +89,16 @@ def _with_property_ids(loans: DataFrame) -> DataFrame:
 
     def identified(site: Column, index: Column) -> Column:
         key = F.get("site_keys", index)
-        earlier = F.size(
-            F.filter(F.slice("site_keys", F.lit(1), index), lambda other: other == key)
-        )
-        repeat = F.when(earlier > 0, (earlier + 1).cast("string"))
+        so_far = F.slice("site_keys", F.lit(1), index + 1)
+        turn = F.size(F.filter(so_far, lambda other: other == key))
+        repeat = F.when(F.col("has_repeats") & (turn > 1), turn.cast("string"))
         return site.withField("property_id", F.concat_ws(":", "loan_id", key, repeat))
 
     return (
         loans.withColumn("site_keys", F.transform("properties", _site_key))
+        .withColumn("has_repeats", F.array_distinct("site_keys") != F.col("site_keys"))
         .withColumn("properties", F.transform("properties", identified))
-        .drop("site_keys")
+        .drop("site_keys", "has_repeats")
     )
 
 
@@ -149,8 +150,7 @@ def portfolio_properties(panel: DataFrame) -> DataFrame:
     return (
         panel.withColumn("total", total)
         .select(*loan, "total", "property_count", "endingBalanceAmount", F.inline("properties"))
-        .withColumns(
-            {"loan_share": share, "allocated_balance": share * F.col("endingBalanceAmount")}
-        )
+        .withColumn("loan_share", share)
+        .withColumn("allocated_balance", F.col("loan_share") * F.col("endingBalanceAmount"))
         .drop("total", "property_count", "endingBalanceAmount")
     )

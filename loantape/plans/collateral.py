@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantape.analytics import collateral, properties
+from loantape.analytics import collateral, properties, similarity
 from loantape.plans.inputs import Inputs
 from loantape.sources.tables import read_table
 
@@ -27,6 +27,12 @@ def shared_collateral_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return collateral.shared_collateral_groups(read_table(spark, data_dir, "property_reports"))
 
 
+def building_leverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined monthly debt and loan-to-value of each building that backs several loans."""
+    months = Inputs(spark, data_dir).property_months
+    return collateral.building_leverage(months, shared_collateral_groups(spark, data_dir))
+
+
 def similar_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of properties in different trusts whose name and address nearly agree."""
-    return collateral.similar_properties(read_table(spark, data_dir, "property_reports"))
+    return similarity.similar_properties(read_table(spark, data_dir, "property_reports"))

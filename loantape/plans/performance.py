@@ -96,6 +96,11 @@ def trust_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.trust_concentration(Inputs(spark, data_dir).loan_months)
 
 
+def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trust's way from opening to closing balance per month, with what is left unexplained."""
+    return exposure.balance_rollforward(Inputs(spark, data_dir).loan_months)
+
+
 def loan_credit_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outstanding loan's monthly debt service coverage, loan-to-value and debt yield."""
     months = exposure.with_credit_ratios(Inputs(spark, data_dir).property_months)

@@ -53,6 +53,13 @@ def depositor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def doubtful_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filers dropped as depositors that look like trusts, and the filings lost with them."""
+    inputs = Inputs(spark, data_dir)
+    names = eligibility.filer_names(inputs.cmbs_entries)
+    return names.join(cofiling.doubtful_depositors(inputs.circles), "cik")
+
+
 def filer_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of trusts, depositors and sponsors that joint filings connect."""
     inputs = Inputs(spark, data_dir)

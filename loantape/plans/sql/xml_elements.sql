@@ -35,8 +35,8 @@ SELECT accession, place, depth, tag,
            regexp_extract_all(if(step = 1, text, ''), '&[^;]*;|[^&]+'),
            lambda piece: CASE
                WHEN piece LIKE '&#%' THEN chr(('0' || piece[3:-2])::INTEGER)
-               WHEN piece LIKE '&%'
-                   THEN MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''}[piece]
+               WHEN piece LIKE '&%' THEN MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>',
+                                              '&quot;': '"', '&apos;': ''''}[piece]
                ELSE replace(piece, E'\r\n', E'\n') END), ''), E' \t\r\n'), '') AS value
 FROM checked
 WHERE step >= 0 AND accession NOT IN (SELECT accession FROM checked WHERE NOT is_sound)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Saves a pass over every submission, which otherwise has to hide tags in the wrong case.
     "spark.sql.caseSensitive": "true",
+    # A batch of Spark's usual 4,096 rows could hold gigabytes of submissions.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A run compiles several hundred stages, and builds thousands of generated column expressions.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

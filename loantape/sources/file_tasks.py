@@ -8,7 +8,7 @@ decides which task handles which paths.
 import re
 import sys
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -54,7 +54,9 @@ def list_folders(root_uri: str, recursive: bool, batches: Batches) -> Iterator[p
     yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
-def _with_content(batches: Batches, key: str, load) -> Iterator[pa.RecordBatch]:
+def _with_content(
+    batches: Batches, key: str, load: Callable[[str], bytes | None]
+) -> Iterator[pa.RecordBatch]:
     """Append `load(key)` to each row as `content`, holding only a few megabytes at a time."""
     for batch in batches:
         contents, size = [], 0
@@ -82,24 +84,17 @@ def write_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write each `content` to its `file_path`, and return the paths that exist afterwards."""
     filesystem, root = _open(root_uri)
     for batch in batches:
-        paths = batch.column("file_path").to_pylist()
-        landed = [
-            path
-            for path, content in zip(paths, batch.column("content"))
-            if _stays_inside(path) and _write_once(
-                filesystem, f"{root}/{path}", content.as_buffer()
-            )
-        ]
+        files = zip(batch.column("file_path").to_pylist(), batch.column("content"))
+        landed = [path for path, content in files if _write_once(filesystem, root, path, content)]
         yield pa.record_batch({"file_path": pa.array(landed, pa.string())})
 
 
-def _stays_inside(path: str) -> bool:
-    """Paths come from index lines, which must not be able to point outside the folder."""
-    return not {"", ".", ".."} & set(path.split("/"))
-
-
-def _write_once(filesystem: FileSystem, target: str, content: pa.Buffer) -> bool:
+def _write_once(filesystem: FileSystem, root: str, path: str, content: pa.Scalar) -> bool:
     """Make a file appear whole or not at all. A retried task leaves existing files alone."""
+    # Paths come from index lines, which must not be able to point outside the folder.
+    if {"", ".", ".."} & set(path.split("/")):
+        return False
+    target = f"{root}/{path}"
     found = filesystem.get_file_info(target).type
     if found != FileType.NotFound:
         return found == FileType.File
@@ -108,7 +103,7 @@ def _write_once(filesystem: FileSystem, target: str, content: pa.Buffer) -> bool
     try:
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            stream.write(content.as_buffer())
         filesystem.move(draft, target)
     except OSError:
         with suppress(OSError):

@@ -1,6 +1,7 @@
 """The stored indexes: asset reports, all filings of their filers, and CMBS asset reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,15 +41,19 @@ class IndexStore:
     def write(self, entries: DataFrame, subsets: Mapping[str, Column]) -> None:
         """Sort entries once by filer and index order, and store each named subset of them."""
         ordered = entries.select(*_HEADERS).orderBy("cik", index_order())
-        tables = {name: ordered.where(keep) for name, keep in subsets.items()}
         with temporary_settings(self.spark, _COALESCE_CACHED):
             ordered.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            together(self.spark, *(partial(self._write, *table) for table in tables.items()))
-        finally:
-            ordered.unpersist()
+        with ExitStack() as stack:
+            stack.callback(ordered.unpersist)
+            writes = []
+            for name, keep in subsets.items():
+                tables = self._writes(name, ordered.where(keep))
+                stack.enter_context(Seal(self.spark, self.folder, name).writing(tables))
+                writes += tables.values()
+            together(self.spark, *writes)
 
-    def _write(self, name: str, entries: DataFrame) -> None:
+    def _writes(self, name: str, entries: DataFrame) -> dict[str, Callable[[], object]]:
+        """The write of an index in each of its formats, by table name."""
         rows = entries.withColumnsRenamed(_HEADERS)
         parquet, csv = f"{name}.parquet", f"{name}.csv"
         writes = {parquet: partial(write_parquet, rows, f"{self.folder}/{parquet}")}
@@ -56,8 +61,7 @@ class IndexStore:
         if self.with_csv or filesystem.exists(self.spark, f"{self.folder}/{csv}"):
             published = rows.select(*_PUBLISHED.values())
             writes[csv] = partial(write_csv, published, f"{self.folder}/{csv}")
-        with Seal(self.spark, self.folder, name).writing(writes):
-            together(self.spark, *writes.values())
+        return writes
 
     def read(self, name: str, numbered: bool = False) -> DataFrame:
         """The entries of an index. `numbered` adds `entry_no`, their stored place per filer."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape import rules
+from loantape.sources import filesystem
 from loantape.sources.folders import Folder
-from loantape.sources.outputs import write_parquet
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import empty_table, read_table
 from loantape.sources.texts import attach_texts
@@ -21,11 +21,15 @@ _PACK_TABLE = "packed_filings.parquet"
 _PACK_SCHEMA = "cik string, accession string, file_path string, size_bytes bigint, text string"
 
 
-def scan_filings(folder: Folder) -> DataFrame:
-    """One row per raw filing that is not empty, with its whole `text` and the keys in its path."""
-    files = folder.listing("raw").where(
-        F.col("file_path").rlike(FILING_PATH) & (F.col("size_bytes") > 0)
-    )
+def scan_filings(folder: Folder, known: DataFrame | None = None) -> DataFrame:
+    """One row per raw filing that is not empty, with its whole `text` and the keys in its path.
+
+    Files whose `file_path` is among the `known` ones are not opened.
+    """
+    is_filing = F.col("file_path").rlike(FILING_PATH) & (F.col("size_bytes") > 0)
+    files = folder.listing("raw").where(is_filing)
+    if known is not None:
+        files = files.join(known, "file_path", "left_anti")
     return folder.read(files).select(
         F.regexp_extract("file_path", FILING_PATH, 1).alias("cik"),
         F.regexp_extract("file_path", FILING_PATH, 2).alias("accession"),
@@ -35,9 +39,19 @@ def scan_filings(folder: Folder) -> DataFrame:
     )
 
 
-def pack_filings(folder: Folder, out_dir: str) -> DataFrame:
-    """Copy the raw filings into one table, which is far cheaper to scan than its small files."""
-    return write_parquet(scan_filings(folder), f"{out_dir}/{_PACK_TABLE}")
+def _read_pack(spark: SparkSession, pack_dir: str) -> DataFrame:
+    return spark.read.schema(_PACK_SCHEMA).parquet(f"{pack_dir}/{_PACK_TABLE}")
+
+
+def pack_filings(folder: Folder, pack_dir: str) -> DataFrame:
+    """Copy the raw filings into one table, which is far cheaper to scan than its small files.
+
+    A later run adds the new files and keeps the rest, even if their loose copies are gone by then.
+    """
+    spark, table = folder.spark, f"{pack_dir}/{_PACK_TABLE}"
+    packed = _read_pack(spark, pack_dir) if filesystem.exists(spark, table) else None
+    scan_filings(folder, packed).write.mode("append").parquet(table, compression="zstd")
+    return _read_pack(spark, pack_dir)
 
 
 @dataclass(frozen=True)
@@ -57,7 +71,7 @@ class PackedFiles:
     @classmethod
     def from_pack(cls, spark: SparkSession, pack_dir: str) -> "PackedFiles":
         """The table that `pack_filings` wrote to a folder."""
-        pack = spark.read.schema(_PACK_SCHEMA).parquet(f"{pack_dir}/{_PACK_TABLE}")
+        pack = _read_pack(spark, pack_dir)
         return cls(pack, pack.withColumnRenamed("text", "body"), "file_path")
 
 

@@ -63,7 +63,7 @@ class AppendTable:
 class KeyedTable:
     """A table in which each batch inserts, updates and deletes rows by key.
 
-    A batch writes only its changes, so its cost does not grow with the table. Readers take each
+    A batch writes only its changes, and never rewrites what is stored. Readers take each
     key's latest row. Every `snapshot_every` batches the changes are folded into a snapshot, after
     which the older folders are no longer read and may be expired.
     """
@@ -94,9 +94,9 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            if not self._snapshots.has_batch(batch_id):
-                self._snapshots.append(self._latest().orderBy(*self._key), batch_id)
+        is_due = batch_id > 0 and batch_id % self._snapshot_every == 0
+        if is_due and not self._snapshots.has_batch(batch_id):
+            self._snapshots.append(self._latest().orderBy(*self._key), batch_id)
         return self._changes.read([batch_id]).drop("batch_id")
 
     def read(self) -> DataFrame:

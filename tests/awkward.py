@@ -83,38 +83,42 @@ def random_body(random: Random, month: int = 1) -> str:
     return text + _mostly(random, "<propertyName>", [""], 0.1)
 
 
+def _random_line(random: Random, cik: int, accession: str, month: int) -> str:
+    name = _mostly(random, f'Trust "{cik}", Ünï', ["", "Hartford Trust", "𝒳" * 62, "New\t"])
+    form = _mostly(random, "ABS-EE", ["ABS-EE/A", "ABS-EE/A", "abs-ee", "10-D", ""], 0.3)
+    day = _mostly(random, f"2021-{month:02}-15", [""], 0.03)
+    line = build.entry(_mostly(random, cik, ["", f"{cik:012}"], 0.01), accession, day, form, name)
+    return _mostly(random, line, [line + "\r", line[:102], " \t"])
+
+
+def _random_prospectus(random: Random, trust: int) -> str:
+    day = _mostly(random, f"2021-0{random.randint(1, 4)}-15", [""])
+    form, accession = _mostly(random, "424B2", ["424b2"], 0.05), _mostly(random, "p", [""])
+    return build.entry(trust, accession, day, form)
+
+
+def _random_filers(random: Random, trust: int, month: int) -> list[int]:
+    """A trust and its partners. Every tenth trust changes its depositor in July."""
+    depositor = 100 + (trust + (trust % 10 == 0 and month > 6)) % 7
+    return [trust, *_mostly(random, [depositor], [[], [200, depositor], [trust + 1]], 0.04)]
+
+
 def _filing_tables(random: Random) -> dict[str, list]:
     files = {f"2021Q{quarter}_form.idx": [] for quarter in (1, 2, 4)} | {"2021Q4_v002_form.idx": []}
     submissions, landed = [], {}
     for trust in range(1, 31):
         first_month = random.choice([1, 1, 1, 10])
         for _ in range(_mostly(random, 1, [0, 2], 0.3)):
-            day = _mostly(random, f"2021-0{random.randint(1, 4)}-15", [""])
-            form, accession = _mostly(random, "424B2", ["424b2"], 0.05), _mostly(random, "p", [""])
-            files["2021Q1_form.idx"].append(build.entry(trust, accession, day, form))
+            files["2021Q1_form.idx"].append(_random_prospectus(random, trust))
         for number in range(random.randrange(3, 14)):
             month, accession = random.randint(first_month, 12), f"{trust}-{number}"
             text = _mostly(random, random_body(random, month), [None, ""], 0.03)
             instant = datetime(2021, 12, 31, 20, tzinfo=UTC) + timedelta(hours=random.randrange(12))
             if random.random() > 0.02:
                 submissions.append((accession, str(trust % 3), instant, text))
-            partners = _mostly(
-                random, [100 + trust % 7], [[], [200, 100 + trust % 7], [trust + 1]], 0.04
-            )
-            for cik in [trust, *partners]:
-                name = _mostly(
-                    random, f'Trust "{cik}", Ünï', ["", "Hartford Trust", "𝒳" * 62, "New\t"]
-                )
-                form = _mostly(
-                    random, "ABS-EE", ["ABS-EE/A", "ABS-EE/A", "abs-ee", "10-D", ""], 0.3
-                )
-                day = _mostly(random, f"2021-{month:02}-15", [""], 0.03)
-                line = build.entry(
-                    _mostly(random, cik, ["", f"{cik:012}"], 0.01), accession, day, form, name
-                )
+            for cik in _random_filers(random, trust, month):
                 lines = list(files.values())[_mostly(random, (month - 1) // 3, [3])]
-                line = _mostly(random, line, [line + "\r", line[:102], " \t"])
-                lines += [line] * _mostly(random, 1, [2])
+                lines += [_random_line(random, cik, accession, month)] * _mostly(random, 1, [2])
                 if random.random() > 0.03:
                     path = f"raw/{cik:010}/{accession}.{_mostly(random, 'txt', ['TXT'], 0.01)}"
                     landed[path] = (path, _mostly(random, len(text or "x"), [0], 0.04), instant)

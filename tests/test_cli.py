@@ -46,6 +46,7 @@ def test_each_job_runs_alone(spark, run, tmp_path):
         f"download @indexes @landed {WEB}",
         "pack @landed @pack",
         "panels @indexes @elsewhere @dictionary @trusts --pack @pack",
+        "panels @indexes @landed @dictionary @trusts --keep-extracts --waves 2",
         "combine @trusts @out --with-dictionary @dictionary",
     ):
         assert run(command) == 0

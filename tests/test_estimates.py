@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from loantape.analytics import collateral, delinquency, monthly, yields
+from loantape.analytics import delinquency, monthly, similarity, yields
 from loantape.plans.collateral import approx_distinct_buildings, similar_properties
 from loantape.plans.performance import approx_leverage_quantiles
 from loantape.plans.sql import statement
@@ -53,13 +53,13 @@ def test_copies_within_one_trust_are_not_paired(spark):
     described = {"property_name": "Elm Plaza", "street_address": "1 Elm St", "state_code": "ny"}
     reports = [report(f"p{number}", **described) for number in range(30_000)]
     properties = frame(spark, "property_reports", [*reports, report("a", cik="other", **described)])
-    pairs = collateral.similar_properties(properties).groupBy("property_id", "similarity").count()
+    pairs = similarity.similar_properties(properties).groupBy("property_id", "similarity").count()
     assert tuples(pairs) == [("a", 1.0, 30_000)]
 
 
 @pytest.mark.parametrize("texts", [0, 10**4, 10**9])
 def test_bands_keep_the_promised_miss_rate_at_any_size(texts):
-    bands, hashes = collateral.band_layout(texts, 0.6, 0.01)
+    bands, hashes = similarity.band_layout(texts, 0.6, 0.01)
     assert (1 - 0.6**hashes) ** bands <= 0.01
 
 

@@ -88,6 +88,13 @@ def test_packing_skips_strays_and_the_pack_serves_as_a_raw_store(spark, tmp_path
     assert tuples(store.texts(files.where("accession != ''"))) == [("a", text), ("c", "later")]
 
 
+def test_packing_again_adds_new_files_and_keeps_those_that_are_gone(spark, tmp_path):
+    for root, names in (("first", "ab"), ("second", "bc")):
+        write_files(tmp_path / root, {f"raw/0000000001/{name}.txt": name for name in names})
+        pack = pack_filings(Folder(spark, str(tmp_path / root)), str(tmp_path / "pack"))
+    assert tuples(pack, "text") == [("a",), ("b",), ("c",)]
+
+
 def test_a_long_list_of_wanted_texts_is_joined_without_broadcasting_it(spark, monkeypatch):
     monkeypatch.setattr(texts, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(3000).selectExpr("string(id) accession", "if(id = 0, null, 'x') body")
