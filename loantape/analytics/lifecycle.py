@@ -51,9 +51,7 @@ def vintage_default_curves(months: DataFrame) -> DataFrame:
     )
     surviving = 1 - F.col("new_defaults") / F.col("at_risk")
     survival = F.product(surviving).over(Window.partitionBy("vintage").orderBy("age_months"))
-    return ages.withColumn("survival", survival).withColumn(
-        "cumulative_default", 1 - F.col("survival")
-    )
+    return ages.withColumns({"survival": survival, "cumulative_default": 1 - survival})
 
 
 def prepayment_speeds(months: DataFrame) -> DataFrame:

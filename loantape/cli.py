@@ -18,6 +18,7 @@ from loantape.jobs.panels import PanelJob
 from loantape.jobs.recleaning import store_cleaned_reports
 from loantape.operators.downloads import fetch_summary
 from loantape.operators.index import InvalidIndexFile
+from loantape.plans import runs
 from loantape.plans.inputs import Inputs
 from loantape.plans.registry import named_queries
 from loantape.session import session_builder
@@ -103,11 +104,8 @@ def _panels(spark: SparkSession, args: Namespace) -> None:
 
 def _combine(spark: SparkSession, args: Namespace) -> None:
     """Job 5: combine the trust folders into one loan, one property and one failure table."""
-    extracted = args.with_dictionary
-    schemas = panel_schemas(
-        DataDictionary.read(spark, extracted)
-    ) if extracted else report_schemas()
-    combine_trusts(TrustStore(spark, args.trusts, schemas), CombinedStore(spark, args.out, schemas))
+    trusts = TrustStore.open(spark, args.trusts)
+    combine_trusts(trusts, CombinedStore(spark, args.out, trusts.schemas))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -137,8 +135,10 @@ def _reclean(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on the input tables, and write its result as <out>/<name>.parquet."""
-    result = named_queries()[args.query](spark, args.data_dir)
-    write_parquet(result, f"{args.out}/{args.query}.parquet")
+    query = named_queries()[args.query]
+    # A query that runs whole jobs keeps their tables too.
+    folders = [args.data_dir, args.out] if query.__module__ == runs.__name__ else [args.data_dir]
+    write_parquet(query(spark, *folders), f"{args.out}/{args.query}.parquet")
 
 
 def _readiness(home: StreamHome, inputs: Inputs) -> TrustReadiness:
@@ -185,7 +185,6 @@ _ARGUMENTS = {
     "--tables": {"help": "folder whose submissions table stands in for the web archive"},
     "--pack": {"help": "output of the pack command, whose files count as landed"},
     "--landed-tables": {"help": "folder whose landed_files and submissions count as landed"},
-    "--with-dictionary": {"help": "dictionary of the panels; omit it for the output of reclean"},
     "--start": {"type": date.fromisoformat, "default": rules.REPORTING_START, "help": "first day"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--waves": {"type": int, "default": 1, "help": "commit the trusts in this many groups"},
@@ -207,7 +206,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
         _panels,
         ("indexes", "raw_root", "dictionary", "out", *_PACKED, "--waves", "--keep-extracts"),
     ),
-    "combine": (_combine, ("trusts", "out", "--with-dictionary")),
+    "combine": (_combine, ("trusts", "out")),
     "run": (_run, ("index_files", "dictionary", "out", *_ARCHIVE, *_PACKED, "--waves", "--fresh")),
     "add-quarter": (
         _add_quarter,

@@ -38,9 +38,8 @@ def as_float(text: Column) -> Column:
 
 def as_boolean(text: Column) -> Column:
     """One of the accepted spellings of true or false."""
-    return F.when(text.isin(*rules.TRUE_SPELLINGS), True).when(
-        text.isin(*rules.FALSE_SPELLINGS), False
-    )
+    is_true, is_false = text.isin(*rules.TRUE_SPELLINGS), text.isin(*rules.FALSE_SPELLINGS)
+    return F.when(is_true, True).when(is_false, False)
 
 
 def as_date(text: Column) -> Column:

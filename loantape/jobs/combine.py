@@ -16,10 +16,10 @@ def combine_trusts(trusts: TrustStore, combined: CombinedStore) -> None:
 
 def row_positions(combined: CombinedStore) -> DataFrame:
     """Every combined row with its `table_name` and `row_no`, its stored place within its trust."""
-    tables = (
-        number_as_stored(combined.read(name), [combined.trust_column(name)], "row_no").withColumn(
-            "table_name", F.lit(name)
-        )
-        for name in combined.schemas
-    )
+
+    def numbered(name: str) -> DataFrame:
+        rows = number_as_stored(combined.read(name), [combined.trust_column(name)], "row_no")
+        return rows.withColumn("table_name", F.lit(name))
+
+    tables = map(numbered, combined.schemas)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -16,6 +16,5 @@ def type_indicators() -> list[Column]:
 def occupancy_share() -> Column:
     """Occupancy from 0 to 1, also where it was reported in percent; null if it is neither."""
     occupancy = F.col("occupancy")
-    return F.when(occupancy.between(0, 1), occupancy).when(
-        occupancy.between(1, 100), occupancy / 100
-    )
+    is_share, is_percent = occupancy.between(0, 1), occupancy.between(1, 100)
+    return F.when(is_share, occupancy).when(is_percent, occupancy / 100)

@@ -114,8 +114,10 @@ def run_summary(
 ) -> DataFrame:
     """Per eligible trust, its rows in each output table and the balance of its last period."""
     trusts = filings.groupBy("cik", "trust_name").agg(F.count("*").alias("filings"))
-    periods = loans.groupBy("CIK", F.col("reportingPeriodEndDate").alias("last_period")).agg(
-        F.sum("endingBalanceAmount").alias("last_balance")
+    periods = (
+        loans.groupBy("CIK", F.col("reportingPeriodEndDate").alias("last_period"))
+        .agg(F.sum("endingBalanceAmount").alias("last_balance"))
+        .where(F.isnotnull("last_period"))
     )
     for part in (
         failures.groupBy("cik").agg(F.count("*").alias("failed_filings")),

@@ -39,7 +39,7 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a file that holds a few words at most."""
+    """Write a short text file, in place of its earlier version."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location)
     try:

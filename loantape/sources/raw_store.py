@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape import rules
-from loantape.sources import filesystem
+from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
+from loantape.sources.outputs import IncompleteOutput
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import empty_table, read_table
 from loantape.sources.texts import attach_texts
@@ -17,7 +18,6 @@ from loantape.sources.texts import attach_texts
 FILING_PATH = rf"^raw/(\d{{{rules.CIK_WIDTH}}})/([^/]+)\.txt\z"
 
 _LISTING_SCHEMA = "file_path string, size_bytes bigint, is_packed boolean"
-_PACK_TABLE = "packed_filings.parquet"
 _PACK_SCHEMA = "cik string, accession string, file_path string, size_bytes bigint, text string"
 
 
@@ -39,8 +39,8 @@ def scan_filings(folder: Folder, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _read_pack(spark: SparkSession, pack_dir: str) -> DataFrame:
-    return spark.read.schema(_PACK_SCHEMA).parquet(f"{pack_dir}/{_PACK_TABLE}")
+def _pack(spark: SparkSession, pack_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{pack_dir}/packed_filings", _PACK_SCHEMA)
 
 
 def pack_filings(folder: Folder, pack_dir: str) -> DataFrame:
@@ -48,10 +48,9 @@ def pack_filings(folder: Folder, pack_dir: str) -> DataFrame:
 
     A later run adds the new files and keeps the rest, even if their loose copies are gone by then.
     """
-    spark, table = folder.spark, f"{pack_dir}/{_PACK_TABLE}"
-    packed = _read_pack(spark, pack_dir) if filesystem.exists(spark, table) else None
-    scan_filings(folder, packed).write.mode("append").parquet(table, compression="zstd")
-    return _read_pack(spark, pack_dir)
+    pack = _pack(folder.spark, pack_dir)
+    pack.append(scan_filings(folder, pack.read()))
+    return pack.read()
 
 
 @dataclass(frozen=True)
@@ -71,8 +70,11 @@ class PackedFiles:
     @classmethod
     def from_pack(cls, spark: SparkSession, pack_dir: str) -> "PackedFiles":
         """The table that `pack_filings` wrote to a folder."""
-        pack = _read_pack(spark, pack_dir)
-        return cls(pack, pack.withColumnRenamed("text", "body"), "file_path")
+        pack = _pack(spark, pack_dir)
+        if not pack.batches():
+            raise IncompleteOutput(f"There are no packed filings in {pack_dir}.")
+        files = pack.read()
+        return cls(files, files.withColumnRenamed("text", "body"), "file_path")
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from loantape.operators import assets
 from loantape.session import together
+from loantape.sources.batches import AppendTable
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialized
 from loantape.sources.texts import spread
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import AppendTable
 
 
 class SubmissionIngest:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from loantape.functions.filings import raw_path
 from loantape.operators.skew import join_hot_keys
+from loantape.sources.batches import AppendTable
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import OPENING_BATCH, AppendTable, KeyedTable
+from loantape.streaming.tables import OPENING_BATCH, KeyedTable
 
 _EXPECTED = "file_path string, cik string, expected_files bigint"
 _STATUS = """
@@ -21,9 +21,7 @@ class TrustReadiness:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._expected = AppendTable(
-            home.spark, f"{home.folder}/expected", StructType.fromDDL(_EXPECTED)
-        )
+        self._expected = AppendTable(home.spark, f"{home.folder}/expected", _EXPECTED)
         self._status = KeyedTable(home.spark, f"{home.folder}/status", _STATUS, ["cik"])
 
     def expect(self, entries: DataFrame) -> None:

@@ -1,18 +1,12 @@
-"""Parquet tables that take each micro-batch exactly once.
-
-Every batch gets a folder of its own, which counts only once Spark has marked it `_SUCCESS`. A
-replayed batch finds its folder and changes nothing; one that was cut off is written again.
-"""
+"""A Parquet table that a stream updates by key. A replayed batch changes nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loantape.operators.skew import last_per_key
-from loantape.sources import filesystem
-from loantape.sources.tables import empty_table
+from loantape.sources.batches import AppendTable
 
 DELETED = "is_deleted"
 
@@ -22,44 +16,6 @@ OPENING_BATCH = -1
 _MAX_PUSHED_KEYS = 200
 
 
-class AppendTable:
-    """A table to which each batch adds rows."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-
-    def batches(self) -> list[int]:
-        """The batches that are stored in full, in order."""
-        markers = filesystem.matches(self._spark, f"{self._path('*')}/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch_")) for marker in markers)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch is stored in full."""
-        return filesystem.exists(self._spark, f"{self._path(batch_id)}/_SUCCESS")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless they are stored already."""
-        writer = rows.to(self._schema).write.mode("overwrite")
-        if self.has_batch(batch_id):
-            # The rows are still computed, because a stateful stream saves its state as they pass.
-            writer.format("noop").save()
-        else:
-            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.parquet(self._path(batch_id))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all that are stored."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _path(self, batch_id: int | str) -> str:
-        return f"{self._folder}/batch_{batch_id}"
-
-
 class KeyedTable:
     """A table in which each batch inserts, updates and deletes rows by key.
 
@@ -76,7 +32,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = 10,
     ):
-        stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, batch_id bigint")
+        stored = f"{schema}, {DELETED} boolean, batch_id bigint"
         self._changes = AppendTable(spark, f"{folder}/changes", stored)
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", stored)
         self._key = key

@@ -47,7 +47,7 @@ def test_each_job_runs_alone(spark, run, tmp_path):
         "pack @landed @pack",
         "panels @indexes @elsewhere @dictionary @trusts --pack @pack",
         "panels @indexes @landed @dictionary @trusts --keep-extracts --waves 2",
-        "combine @trusts @out --with-dictionary @dictionary",
+        "combine @trusts @out",
     ):
         assert run(command) == 0
     assert loan_numbers(spark, tmp_path / "out") == [("0000000001-7",)]
@@ -67,6 +67,12 @@ def test_faults_in_the_input_end_with_a_message_and_status_1(run, tmp_path, capl
     assert "2021Q1_form.idx: no header" in caplog.text and "half written" in caplog.text
 
 
+def test_a_query_that_runs_a_job_keeps_its_tables(run, tmp_path, data_root):
+    assert run(f"query index_build {data_root / 'sf0.001'} @out") == 0
+    written = ("index_build.parquet", "indexes/asset_index.csv", "indexes/company_index.parquet")
+    assert all((tmp_path / "out" / table / "_SUCCESS").exists() for table in written)
+
+
 def test_queries_streams_and_recleaning_work_on_input_tables(spark, run, tmp_path, data_root):
     tables = data_root / "sf0.001"
     (tmp_path / "inbox/loan_reports").mkdir(parents=True)

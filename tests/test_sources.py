@@ -16,6 +16,7 @@ from loantape.operators import index
 from loantape.session import temporary_settings
 from loantape.sources import file_tasks, scratch, texts
 from loantape.sources.archive import WebArchive
+from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
 from loantape.sources.index_files import read_index_lines
 from loantape.sources.index_store import IndexStore
@@ -95,6 +96,15 @@ def test_packing_again_adds_new_files_and_keeps_those_that_are_gone(spark, tmp_p
     assert tuples(pack, "text") == [("a",), ("b",), ("c",)]
 
 
+def test_the_task_files_of_a_killed_append_are_not_committed_later(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1))
+    spark.range(1, 2).write.parquet(str(tmp_path / "batch_1/_temporary/0/task_0_m_000000"))
+    assert tuples(table.read()) == [(0,)]
+    table.append(spark.range(1, 3))
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_long_list_of_wanted_texts_is_joined_without_broadcasting_it(spark, monkeypatch):
     monkeypatch.setattr(texts, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(3000).selectExpr("string(id) accession", "if(id = 0, null, 'x') body")

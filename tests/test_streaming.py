@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loantape.operators.cleaning import clean_loans
+from loantape.sources.batches import AppendTable
 from loantape.sources.tables import stream_table
 from loantape.streaming.alerts import DefaultAlerts
 from loantape.streaming.ingest import SubmissionIngest
@@ -16,7 +17,7 @@ from loantape.streaming.pairing import RecordPairing
 from loantape.streaming.panel import LivePanel
 from loantape.streaming.readiness import TrustReadiness
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import AppendTable, KeyedTable
+from loantape.streaming.tables import KeyedTable
 from tests.builders import arrow_table, asset, body, dictionary, frame, report, write_files
 from tests.support import tuples
 
@@ -51,11 +52,10 @@ def crash(deliver, monkeypatch):
         raise OSError("crashed")
 
     def run(job, **tables):
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="crashed"
-        ):
+        with monkeypatch.context() as patch:
             patch.setattr(AppendTable, "append", append_and_fail)
-            deliver(job, **tables)
+            with pytest.raises(StreamingQueryException, match="crashed"):
+                deliver(job, **tables)
 
     return run
 
