@@ -95,18 +95,17 @@ def doubtful_depositors(circles: DataFrame) -> DataFrame:
     )
 
 
-def filer_families(entries: DataFrame, circles: DataFrame) -> DataFrame:
+def filer_families(filers: DataFrame, circles: DataFrame) -> DataFrame:
     """Group the filers that chains of joint filings connect. The least cik names the family."""
     flagged = depositors(circles).withColumn("is_depositor", F.lit(True))
-    filers = (
-        entries.select("cik")
-        .distinct()
+    members = (
+        filers.select("cik")
         .join(components(circles, "cik", "circle"), "cik", "left")
         .select("cik", F.coalesce("root", "cik").alias("family_id"))
     )
     families = (
-        filers.join(flagged, "cik", "left")
+        members.join(flagged, "cik", "left")
         .groupBy("family_id")
         .agg(F.count("*").alias("family_size"), F.count("is_depositor").alias("family_depositors"))
     )
-    return join_hot_keys(filers, families, "family_id")
+    return join_hot_keys(members, families, "family_id")

@@ -51,7 +51,7 @@ class Inputs:
     @cached_property
     def deal_entries(self) -> DataFrame:
         """The asset reports and final prospectuses, which are a small part of the index."""
-        relevant = index.is_asset_entry() | (F.col("form_type") == rules.PROSPECTUS_FORM)
+        relevant = F.col("form_type").isin(*rules.ASSET_FORMS, rules.PROSPECTUS_FORM)
         return materialize(self.entries.where(relevant), "deal-entries")
 
     @cached_property

@@ -14,15 +14,15 @@ MAX_BROADCAST_KEYS = 1_000_000
 _BITMAP_WORDS = 2**22
 
 
-def spread(texts: DataFrame, scan: DataFrame | None = None, key: str = "accession") -> DataFrame:
+def spread(texts: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal texts out to all cores if their scan has too few splits to occupy them.
 
     Filings compress some fortyfold, so a few small files can hide minutes of parsing. A table
-    with enough splits is left where it is.
+    with enough splits is left where it is. `scan` is the table under `texts`, if they differ.
     """
     cores = core_count(texts.sparkSession)
     splits = (texts if scan is None else scan).rdd.getNumPartitions()
-    return texts if splits >= cores else texts.repartition(cores, key)
+    return texts if splits >= cores else texts.repartition(cores, *texts.drop("body").columns)
 
 
 def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
@@ -40,7 +40,7 @@ def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
         # With more keys than bits, the bitmap would let nearly everything through.
         likely = _probably_wanted(served, wanted, key) if count <= 64 * _BITMAP_WORDS else served
         joined = likely.join(wanted.hint("shuffle_hash"), key)
-    return spread(joined, texts, key)
+    return spread(joined, texts)
 
 
 def _probably_wanted(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

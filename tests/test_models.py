@@ -39,6 +39,20 @@ def altered(rows, condition, **values):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "low", "high"),
+    [
+        (predictions.default_risk_model, 0, 1),
+        (predictions.deal_name_classifier, 0, 1),
+        (predictions.valuation_model, 1, 10**6),
+        (predictions.property_segments, 0, 7),
+    ],
+)
+def test_nulls_and_wild_numbers_still_get_a_prediction(spark, awkward_dir, query, low, high):
+    predicted = [row[-1] for row in query(spark, str(awkward_dir)).collect()]
+    assert predicted and all(low <= value <= high for value in predicted)
+
+
 def test_default_risk_ranks_and_is_calibrated_on_a_later_year(spark, large):
     cases = predictions.default_risk_model(spark, large).toPandas()
     assert cases.default_probability.between(0, 1).all()

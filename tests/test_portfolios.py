@@ -3,8 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from loantape.operators import portfolios
+from loantape.operators.panels import PANEL
+from loantape.plans.extraction import multi_property_panel
+from loantape.sources.scratch import materialize
 from tests.builders import asset, body, dictionary, frame, site
 from tests.support import tuples
 
@@ -72,3 +76,13 @@ def test_the_balance_is_shared_out_by_valuation_or_else_evenly(spark):
     )
     shares = tuples(portfolios.portfolio_properties(panel(spark, text)), "allocated_balance")
     assert [balance for (balance,) in shares] == pytest.approx([20, 40, 40, 60])
+
+
+def test_each_sample_loan_is_there_once_per_period_with_all_its_balance(spark, data_root):
+    loans = materialize(multi_property_panel(spark, str(data_root / "sf0.01")), "loans")
+    key = ["loan_id", *PANEL.period]
+    totals = portfolios.portfolio_properties(loans).groupBy(*key).agg(
+        F.count_distinct("property_id"), F.round(F.sum("allocated_balance"), 2)
+    )
+    assert tuples(totals) == tuples(loans, *key, "property_count", "endingBalanceAmount")
+    assert loans.select("layout").distinct().count() == 3

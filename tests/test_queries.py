@@ -32,7 +32,7 @@ def results(request, spark, folders):
     cases = (
         item.callspec.params for item in request.session.items if item.module is request.module
     )
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
