@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape import rules
@@ -37,8 +37,8 @@ _INPUTS = {
 def default_cases(months: DataFrame) -> DataFrame:
     """The performing loan months, with `inputs` from the past and `defaulted` from the future."""
     so_far = loan_timeline()
-    by_number = Window.partitionBy("loan_id").orderBy("month_no")
-    defaults_ahead = F.count_if(in_default()).over(by_number.rangeBetween(1, HORIZON_MONTHS))
+    ahead = so_far.rowsBetween(1, HORIZON_MONTHS)
+    next_default = F.min(F.when(in_default(), F.col("month_no"))).over(ahead)
     last_late = F.max(F.when(F.col("is_delinquent"), F.col("month_no"))).over(so_far)
     first_income = F.first(F.when(F.col("noi") > 0, F.col("noi")), ignorenulls=True).over(so_far)
     numbered = months.withColumn("month_no", month_number("report_month"))
@@ -51,7 +51,7 @@ def default_cases(months: DataFrame) -> DataFrame:
             "ever_late": last_late.isNotNull(),
             "in_grace_period": F.col("payment_status") == "B",
             "is_modified": F.col("modification_codes") != "",
-            "defaulted": defaults_ahead > 0,
+            "defaulted": (next_default - F.col("month_no") <= HORIZON_MONTHS).eqNullSafe(True),
         }
     )
     inputs = [

@@ -15,6 +15,7 @@ from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
 FIELDS = [name for name, _, _ in rules.INDEX_FIELDS]
+FIELD_STARTS = tuple(start for _, _, start in rules.INDEX_FIELDS)
 LINE_KEY = ["source_file", "line_no"]
 
 _FILES_NAMED_IN_ERROR = 20
@@ -62,9 +63,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(headers, "index-headers")
 
 
-def _entry_texts(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _entry_texts(
+    lines: DataFrame, headers: DataFrame, starts: Sequence[int] = FIELD_STARTS
+) -> DataFrame:
     """The five fields, still as text, of each line below the header of a valid file."""
-    starts = [start for _, _, start in rules.INDEX_FIELDS]
     widths = [F.lit(end - start) for start, end in zip(starts, starts[1:])] + [None]
     fields = [
         stripped(F.substr("line_text", F.lit(start + 1), width)).alias(name)
@@ -82,16 +84,18 @@ def _has_bad_date() -> Column:
     return F.isnotnull("date_filed") & as_iso_date(F.col("date_filed")).isNull()
 
 
-def parse_entries(lines: DataFrame, strict: bool = False) -> DataFrame:
+def parse_entries(
+    lines: DataFrame, strict: bool = False, starts: Sequence[int] = FIELD_STARTS
+) -> DataFrame:
     """The entries of all valid index files. Repeats stay, and an unreadable date is null.
 
     With `strict`, an invalid file or an unreadable date raises `InvalidIndexFile` at once. The jobs
     that store indexes ask for that, since a skipped quarter would make incomplete trusts look
-    complete and move prospectus dates.
+    complete and move prospectus dates. `starts` are the zero-based offsets of the five fields.
     """
     lines = lines.where(is_index_file())
     headers = file_headers(lines)
-    texts = _entry_texts(lines, headers)
+    texts = _entry_texts(lines, headers, starts)
     if strict:
         _refuse_faults(headers, texts)
     return texts.withColumns(

@@ -5,19 +5,21 @@ whole folder listing in one process. These few `mapInArrow` functions fill those
 decides which task handles which paths.
 """
 
+import os
 import re
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from http.client import HTTPException
+from itertools import batched
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
 # The functions travel with their tasks, so executors do not need this package installed.
@@ -35,23 +37,35 @@ def _open(root_uri: str) -> tuple[FileSystem, str]:
     return filesystem, root.rstrip("/")
 
 
+def _contents(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+    """The full path of everything in a folder, whether it is a folder too, and its size."""
+    if not isinstance(filesystem, LocalFileSystem):
+        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
+        yield from ((i.path, not i.is_file, i.size) for i in filesystem.get_file_info(selector))
+    elif os.path.isdir(folder):
+        # A mounted folder can be streamed, where pyarrow would hold all of it in memory.
+        with os.scandir(folder) as children:
+            for child in children:
+                is_file = child.is_file()
+                yield child.path, not is_file, child.stat().st_size if is_file else None
+                if recursive and not is_file:
+                    yield from _contents(filesystem, child.path, recursive)
+
+
 def list_folders(root_uri: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each folder in a listing by its contents, and pass files through."""
     filesystem, root = _open(root_uri)
-    rows = []
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+
+    def expanded(entry: dict) -> Iterator[dict]:
         if not entry["is_folder"]:
-            rows.append(entry)
-            continue
+            yield entry
+            return
         folder = f"{root}/{entry['path']}".rstrip("/")
-        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-        for info in filesystem.get_file_info(selector):
-            path = info.path[len(root) + 1 :]
-            rows.append({"path": path, "is_folder": not info.is_file, "size_bytes": info.size})
-            if len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, _LISTING)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, _LISTING)
+        for path, is_folder, size in _contents(filesystem, folder, recursive):
+            yield {"path": path[len(root) + 1 :], "is_folder": is_folder, "size_bytes": size}
+
+    rows = (row for batch in batches for entry in batch.to_pylist() for row in expanded(entry))
+    return (pa.RecordBatch.from_pylist(some, _LISTING) for some in batched(rows, _BATCH_ROWS))
 
 
 def _with_content(

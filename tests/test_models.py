@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from loantape.models import anomalies, deal_names, default_risk, segments, valuation
 from loantape.plans import predictions
 from loantape.plans.inputs import Inputs
+from loantape.plans.sql import statement
 from loantape.sources.scratch import materialize
 from tests.builders import frame, report
-from tests.support import tuples
+from tests.support import assert_same_rows, connect, tuples
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,21 @@ def test_nulls_and_wild_numbers_still_get_a_prediction(spark, awkward_dir, query
     assert predicted and all(low <= value <= high for value in predicted)
 
 
+@pytest.mark.parametrize(
+    ("query", "cases"),
+    [
+        (predictions.default_risk_model, "default_risk_cases"),
+        (predictions.deal_name_classifier, "labeled_deal_names"),
+        (predictions.valuation_model, "first_valuations"),
+        (predictions.property_segments, "property_profiles"),
+    ],
+)
+def test_the_cases_and_labels_agree_with_sql(spark, awkward_dir, query, cases):
+    result = query(spark, str(awkward_dir))
+    expected = connect(awkward_dir).sql(statement(cases)).to_arrow_table()
+    assert_same_rows(result.drop(result.columns[-1]).toArrow(), expected)
+
+
 def test_default_risk_ranks_and_is_calibrated_on_a_later_year(spark, large):
     cases = predictions.default_risk_model(spark, large).toPandas()
     assert cases.default_probability.between(0, 1).all()

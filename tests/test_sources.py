@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from loantape.jobs.indexes import build_indexes, download_index_files
@@ -62,6 +63,24 @@ def test_the_calendar_ends_with_the_last_completed_quarter(spark):
         assert index.quarter_calendar(spark, start, as_of).isEmpty()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_listing_has_nested_and_empty_files_on_any_storage(tmp_path, monkeypatch, is_mounted):
+    write_files(tmp_path, {"bucket/raw/a/deep/x.txt": "xx", "bucket/raw/empty.txt": ""})
+    if not is_mounted:
+        remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+        monkeypatch.setattr(file_tasks, "_open", lambda uri: (remote, "bucket"))
+    start = [pa.record_batch({"path": ["raw", "absent"], "is_folder": [True, True]})]
+    (batch,) = file_tasks.list_folders((tmp_path / "bucket").as_uri(), True, start)
+    files = {row["path"]: row["size_bytes"] for row in batch.to_pylist() if not row["is_folder"]}
+    assert files == {"raw/a/deep/x.txt": 2, "raw/empty.txt": 0}
+
+
+def test_index_fields_can_start_at_other_offsets(spark):
+    rows = index_rows({"form.idx": [*HEADER, "10-K Elm 7 2021-01-02 a/b.txt"]})
+    entries = index.parse_entries(frame(spark, "index_lines", rows), starts=(0, 5, 9, 11, 22))
+    assert entries.first()[2:] == ("10-K", "Elm", "0000000007", date(2021, 1, 2), "a/b.txt", "b")
+
+
 def test_files_are_written_once_whole_and_only_inside_the_folder(spark, tmp_path):
     root = tmp_path / "with space"
     write_files(root, {"raw/old.txt": "kept"})
