@@ -17,11 +17,9 @@ CHILD_NAMES = "child-names"
 _NOT_A_TAG = r"<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>"
 _TAG_NAME = r"[^\s/<>!?]++"
 
-# A bare ampersand, or a value closed by another tag than the one that opened it.
-_COMMON_FAULTS = (
-    r"[^<>&]{0,40}+&(?!(?:amp|lt|gt|quot|apos|#\w+);)[^<>]{0,40}"
-    r"|<(\w+)>[^<]{0,80}+</(?!\1>)\w*>"
-)
+_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#\w+);)[^<]{0,40}"
+# A value that holds a bare ampersand, or is closed by another tag than the one that opened it.
+_COMMON_FAULTS = rf"<(\w++)>[^<&]*+(?:{_BARE_AMPERSAND}|</(?!\1>)\w*>)"
 
 
 def text_before_block_end(body: Column) -> Column:

@@ -24,7 +24,7 @@ def build_cmbs_index(
 ) -> dict[str, int]:
     """Store the CMBS index, with the deals left out as `excluded_deals.parquet` beside it.
 
-    Returns the numbers of deals that were judged, available, CMBS and excluded.
+    Returns the numbers of deals that were classified, available, CMBS and excluded.
     """
     screened = deals.without_vehicle_names(source.read(ASSET_INDEX), keywords)
     verdicts = materialize(deals.classify_deals(screened, archive), "deals")

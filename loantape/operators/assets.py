@@ -173,9 +173,9 @@ def validate_submissions(
     )
     parsed = parse_submissions(submissions, loan_tags, property_tags)
     keep = parsed.drop("has_block", "xml_fault", "assets").columns
-    judged = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
+    checked = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
     sound_assets = F.when(F.isnull("fault"), F.col("assets"))
-    return judged.select(*keep, "fault.*", sound_assets.alias("assets"))
+    return checked.select(*keep, "fault.*", sound_assets.alias("assets"))
 
 
 def extract_submissions(

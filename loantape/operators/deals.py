@@ -1,6 +1,6 @@
 """Tell commercial mortgage (CMBS) deals from other asset-backed deals.
 
-Names are screened first, because that costs nothing. Each filer that is left is then judged by the
+Names are screened first, because that costs nothing. Each filer that is left is classified by the
 text of one filing, its newest.
 """
 
@@ -56,8 +56,8 @@ def classify_deals(
 ) -> DataFrame:
     """One row per filer. `is_cmbs` is null if the archive cannot serve its newest filing."""
     newest = newest_filings(entries).withColumn("accession", accession_of("file_name"))
-    judged = archive.inspect(newest, "is_cmbs", lambda body: has_cmbs_marker(body, markers))
-    return judged.select("cik", *_DEAL_FIELDS, F.isnotnull("is_cmbs").alias("available"), "is_cmbs")
+    deals = archive.inspect(newest, "is_cmbs", lambda body: has_cmbs_marker(body, markers))
+    return deals.select("cik", *_DEAL_FIELDS, F.isnotnull("is_cmbs").alias("available"), "is_cmbs")
 
 
 def is_excluded_deal() -> Column:

@@ -14,7 +14,7 @@ def default_risk_model(spark: SparkSession, data_dir: str, year: int = 2024) ->
 
 
 def deal_name_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each filer of asset reports is a CMBS filer, judged by its name alone."""
+    """The chance that each filer of asset reports is a CMBS filer, going by its name alone."""
     inputs = Inputs(spark, data_dir)
     names = deal_names.labeled_names(inputs.entries.where(is_asset_entry()), inputs.archive)
     return deal_names.classify_names(names)

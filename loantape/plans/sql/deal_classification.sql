@@ -1,4 +1,4 @@
--- Each screened filer, judged by the text of its newest asset report.
+-- Each screened filer, classified by the text of its newest asset report.
 WITH newest AS (
     SELECT cik, arg_max(COLUMNS('form_type|company_name|date_filed|file_name|accession'), place)
     FROM asset_entries

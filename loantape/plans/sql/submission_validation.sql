@@ -1,5 +1,5 @@
 -- The first reason, if any, for which each submission cannot be extracted.
-WITH judged AS (
+WITH checked AS (
     SELECT accession, length(block) AS block_chars,
            CASE WHEN block IS NULL THEN 'no_asset_block'
                 WHEN accession NOT IN (SELECT accession FROM xml_elements) THEN 'malformed_xml'
@@ -15,4 +15,4 @@ WITH judged AS (
                     THEN 'bad_numeric' END AS reason
     FROM submissions LEFT JOIN xml_blocks USING (accession)
 )
-SELECT accession, block_chars, reason IS NULL AS is_valid, reason FROM judged
+SELECT accession, block_chars, reason IS NULL AS is_valid, reason FROM checked

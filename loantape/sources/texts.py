@@ -30,7 +30,7 @@ def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
 
     The short side is counted, and broadcast if it is small enough, so that no text is shuffled.
     Otherwise a bitmap of bounded size discards most unwanted texts before a shuffle join. The
-    hints also stop Spark from broadcasting the texts, whose size it judges by compressed bytes.
+    hints also stop Spark from broadcasting the texts, whose size it takes from compressed bytes.
     """
     wanted, count = materialize_and_measure(wanted, "wanted-texts", F.count("*"))
     served = texts.select(key, "body").where(F.col("body").isNotNull())
