@@ -17,6 +17,7 @@ from loantape.sources.dictionary import DataDictionary
 from loantape.sources.extract_store import fingerprint
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import IndexStore
+from loantape.sources.outputs import HalfWrittenOutput
 from loantape.sources.panel_store import CombinedStore, TrustStore, panel_schemas
 from loantape.sources.raw_store import PackedFiles, RawStore
 
@@ -81,12 +82,23 @@ def run_all(lines: DataFrame, archive: Archive, workspace: Workspace, resume: bo
 def add_quarter(
     lines: DataFrame, quarter: str, archive: Archive, workspace: Workspace
 ) -> DataFrame:
-    """Bring a finished run up to date with one more quarter; returns the loan table's changes."""
-    indexes = workspace.indexes
-    append_quarter(lines, quarter, indexes)
+    """Bring a finished run up to date with one more quarter; returns the loan table's changes.
+
+    Tables that a stopped update left half written are built again, without fetching or parsing
+    any filing twice. The changes are then in the `loan_changes` table of the stopped update.
+    """
+    indexes, panel_job = workspace.indexes, workspace.panel_job
+    try:
+        append_quarter(lines, quarter, indexes)
+    except HalfWrittenOutput:
+        build_indexes(lines, indexes)
     build_cmbs_index(indexes, archive, indexes)
     download_filings(indexes, archive, workspace.raw)
-    changes = refresh_panels(workspace.panel_job)
+    try:
+        changes = refresh_panels(panel_job)
+    except HalfWrittenOutput:
+        panel_job.build(keep_extracts=True)
+        changes = refresh_panels(panel_job)
     combine_trusts(workspace.trusts, workspace.combined)
     return changes
 

@@ -13,6 +13,10 @@ class IncompleteOutput(RuntimeError):
     """A job was asked to read output that was never written, or not to its end."""
 
 
+class HalfWrittenOutput(IncompleteOutput):
+    """The output was begun, but its job has not ended well."""
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of its earlier version, and return it as written."""
     rows.write.mode("overwrite").parquet(path)
@@ -58,8 +62,7 @@ class Seal:
 
     def require(self, *tables: str) -> None:
         """Raise `IncompleteOutput` unless the last write included the tables and ran to its end."""
-        complete = (filesystem.read_marker(self.spark, self._path) or "").split()
-        if missing := [table for table in tables if table not in complete]:
-            raise IncompleteOutput(
-                f"Missing or half written in {self.folder}: {', '.join(missing)}"
-            )
+        marker = filesystem.read_marker(self.spark, self._path)
+        if missing := [table for table in tables if table not in (marker or "").split()]:
+            error = HalfWrittenOutput if marker == "" else IncompleteOutput
+            raise error(f"Missing or half written in {self.folder}: {', '.join(missing)}")
