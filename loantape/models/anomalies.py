@@ -9,8 +9,8 @@ errors do not distort it. Three checks are made:
   errors that persist, such as occupancy given in percent.
 - `status`: the payment status is one that hardly ever follows the previous month's.
 
-Scores are surprises on one logarithmic scale: about one ordinary report in e^score would look as
-odd.
+Scores are surprises on one logarithmic scale: the reported value is about e^score times less likely
+than the expected one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,11 +33,10 @@ _FINEST_YARDSTICK = 0.01
 
 
 def _distance(value: Column, expected: Column) -> Column:
-    """How many times the smaller of two figures they lie apart; 100 if one of them is 0."""
+    """The gap between two figures as a multiple of the smaller; 100 if one of them is 0."""
     sizes = F.abs(value), F.abs(expected)
-    return F.try_divide(
-        F.abs(value - expected), F.greatest(F.least(*sizes), F.greatest(*sizes) / 100)
-    )
+    smaller = F.greatest(F.least(*sizes), F.greatest(*sizes) / 100)
+    return F.try_divide(F.abs(value - expected), smaller)
 
 
 def _surprise(distance: Column, yardstick: str) -> Column:

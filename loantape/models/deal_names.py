@@ -54,9 +54,9 @@ def classify_names(names: DataFrame, folds: int = 10) -> DataFrame:
     classes = counts.where(F.col("term") == _ANY_NAME).select(F.struct("cmbs", "other")).scalar()
     cmbs, other = (F.get(classes[label], "fold") + 1 for label in ("cmbs", "other"))
     base_rate = cmbs / (cmbs + other)
-    odds = (F.get("cmbs", "fold") + _SMOOTHING * base_rate) / (
-        F.get("other", "fold") + _SMOOTHING * (1 - base_rate)
-    )
+    in_cmbs = F.get("cmbs", "fold") + _SMOOTHING * base_rate
+    in_other = F.get("other", "fold") + _SMOOTHING * (1 - base_rate)
+    odds = in_cmbs / in_other
     prior = F.log(cmbs / other)
     filer = names.drop("fold").columns
     # The words of a name tend to come together, so their evidence does not simply add up.
