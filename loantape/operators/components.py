@@ -5,11 +5,13 @@ Beyond" (2014). Its passes grow with the logarithm of the longest chain, the num
 never grows, and no task holds a whole component.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.operators.skew import join_hot_keys
-from loantape.sources.scratch import materialize, materialize_and_measure
+from loantape.sources.scratch import materialize, materialized
 
 
 def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
@@ -19,16 +21,23 @@ def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
     a key with n nodes gives n - 1 edges and not all their pairs.
     """
     hubs = memberships.groupBy(key).agg(F.min(node).alias("low"))
-    edges = (
-        join_hot_keys(memberships, hubs, key)
-        .select(F.col(node).alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
+    return linked_components(join_hot_keys(memberships, hubs, key), node, "low")
+
+
+def linked_components(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Like `components`, for rows that each link a `node` to an `other` one."""
+    ends = links.where(F.col(node) != F.col(other)).select(
+        F.greatest(node, other).alias("high"), F.least(node, other).alias("low")
     )
-    edges, moved = materialize(edges.distinct(), "edges"), True
-    while moved:
-        stars = _small_star(_large_star(edges.select("high", "low")))
-        edges, moved = materialize_and_measure(stars, "edges", F.count_if("moved"))
-    return edges.select(F.col("high").alias(node), F.col("low").alias("root"))
+    with ExitStack() as latest:
+        edges, moved = latest.enter_context(materialized(ends.distinct(), "edges")), True
+        while moved:
+            stars = _small_star(_large_star(edges.select("high", "low")))
+            # A pass's table goes as soon as the next one is written.
+            with latest.pop_all():
+                edges = latest.enter_context(materialized(stars, "edges"))
+            moved = not edges.where("moved").isEmpty()
+        return materialize(edges.select("high", "low").toDF(node, "root"), "roots")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -38,16 +38,21 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file, in place of its earlier version."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of its earlier version."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text file, in place of its earlier version."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or None if there is no such file."""
     filesystem, location = _locate(spark, path)

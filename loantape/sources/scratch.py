@@ -9,6 +9,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from loantape.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -35,18 +38,32 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. It lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused path. It lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables that a block makes in a new folder, and remove it afterwards."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new path, and return them as a scan of it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now, once, and return them as a scan of a scratch table."""
-    return _stored(rows, scratch_path(rows.sparkSession, label))
+    return stored_at(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
@@ -54,7 +71,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
     folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        yield _stored(rows, f"{folder.path}/{label}")
+        yield stored_at(rows, f"{folder.path}/{label}")
     finally:
         folder.discard()
 
