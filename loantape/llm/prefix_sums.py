@@ -1,0 +1,27 @@
+"""Running totals within groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_total_before(
+    rows: DataFrame, group: str, block: Column, order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add `total_before`: the sum of `value` over the group's earlier rows, by block and order.
+
+    `block` must cut a group into parts of bounded size; neither may be null. Rows are summed inside
+    their block, and only one total per block meets the rest of the group. `rows` is read twice.
+    """
+    rows = rows.withColumn("_block", block)
+    totals = rows.groupBy(group, "_block").agg(F.sum(value).alias("_total"))
+    across = Window.partitionBy(group).orderBy("_block")
+    bases = totals.withColumn("_total", F.sum("_total").over(across) - F.col("_total"))
+    inside = Window.partitionBy(group, "_block").orderBy(*order)
+    so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        rows.join(bases, [group, "_block"])
+        .withColumn("total_before", F.col("_total") + so_far - value)
+        .drop("_block", "_total")
+    )
