@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantape import rules
-from loantape.analytics.monthly import loan_timeline, month_away, outstanding
+from loantape.analytics.monthly import loan_timeline, month_away, outstanding, with_properties
 from loantape.functions.dates import month_number
 from loantape.functions.numbers import sum_where
 
@@ -43,15 +43,19 @@ def payment_state() -> Column:
     return state
 
 
-def roll_rates(months: DataFrame) -> DataFrame:
-    """Count the moves between states in consecutive months, by the earlier row's property type."""
-    states = months.withColumn("from_state", payment_state())
-    moves = states.select(
-        "property_type", "from_state", month_away("from_state", 1).alias("to_state")
+def roll_rates(months: DataFrame, properties: DataFrame) -> DataFrame:
+    """Count the moves between states in consecutive months, by the earlier row's property type.
+
+    The moves are found while the rows still lie by loan, and only then meet their properties.
+    """
+    moves = (
+        months.withColumn("from_state", payment_state())
+        .select("report_id", "from_state", month_away("from_state", 1).alias("to_state"))
+        .where(~F.col("from_state").isin("paid", "loss") & F.isnotnull("to_state"))
     )
     leaving = F.sum("moves").over(Window.partitionBy("property_type", "from_state"))
     return (
-        moves.where(~F.col("from_state").isin("paid", "loss") & F.isnotnull("to_state"))
+        with_properties(moves, properties)
         .groupBy("property_type", "from_state", "to_state")
         .agg(F.count("*").alias("moves"))
         .withColumn("move_share", F.col("moves") / leaving)

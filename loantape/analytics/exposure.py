@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape.analytics.monthly import loan_timeline, outstanding
+from loantape.analytics.monthly import loan_timeline, outstanding, with_properties
 from loantape.functions.numbers import positive, sum_where, weighted_mean
 from loantape.operators.skew import last_per_key
 
@@ -18,10 +18,11 @@ def grain(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)), F.grouping_id().cast("int")).alias("grain")
 
 
-def maturity_schedule(months: DataFrame) -> DataFrame:
+def maturity_schedule(months: DataFrame, properties: DataFrame) -> DataFrame:
     """The loans' last reported balances by property type and the year in which they mature."""
     years = (
         outstanding(last_per_key(months, ["loan_id"], ["report_month"]))
+        .transform(with_properties, properties)
         .groupBy("property_type", F.year("maturity_date").alias("maturity_year"))
         .agg(
             F.count("*").alias("loans"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape.analytics.monthly import in_default, loan_timeline, month_away
+from loantape.analytics.monthly import in_default, loan_timeline, month_away, with_properties
 from loantape.functions.dates import month_number
 from loantape.functions.numbers import positive, sum_where
 from loantape.operators.medians import exact_median
@@ -93,7 +93,7 @@ def modification_outcomes(months: DataFrame, follow_up_months: int = 12) -> Data
     )
 
 
-def loss_severity(months: DataFrame) -> DataFrame:
+def loss_severity(months: DataFrame, properties: DataFrame) -> DataFrame:
     """The share of the last known balance lost in liquidations, by property type and year."""
     earlier = loan_timeline().rowsBetween(Window.unboundedPreceding, -1)
     exposure = F.last(positive("ending_balance"), ignorenulls=True).over(earlier)
@@ -101,10 +101,10 @@ def loss_severity(months: DataFrame) -> DataFrame:
     liquidations = (
         months.withColumns({"exposure": exposure, "loss_year": F.year("report_month")})
         .where((F.col("realized_loss") > 0) & F.isnotnull("exposure"))
-        .select(*group, "realized_loss", "exposure")
+        .select("report_id", "loss_year", "realized_loss", "exposure")
         .withColumn("ratio", F.col("realized_loss") / F.col("exposure"))
     )
-    liquidations = materialize(liquidations, "liquidations")
+    liquidations = materialize(with_properties(liquidations, properties), "liquidations")
     totals = liquidations.groupBy(*group).agg(
         F.count("*").alias("liquidations"),
         F.sum("realized_loss").alias("loss"),

@@ -14,22 +14,27 @@ from pyspark.sql import functions as F
 from loantape.analytics.properties import latest_reports
 from loantape.functions.text import letters_and_digits, trigrams
 from loantape.operators.barrier import computed_once
-from loantape.operators.pairs import member_pairs
+from loantape.operators.pairs import TILE_SIZE, member_pairs, tiled_join
 from loantape.operators.skew import join_hot_keys
-from loantape.session import core_count
+from loantape.session import core_count, task_count
 from loantape.sources.scratch import materialize, materialize_and_measure
 
-# About how alike two unrelated properties look, through words such as "center" or "street".
-_BACKGROUND_SIMILARITY = 0.12
+BANDS, BAND_HASHES = 60, 5
+
 # Several bands share a row while hashing, up to a width that Spark still compiles as a whole.
 _HASHES_PER_ROW = 60
 _TEXTS_PER_TASK = 100_000
 
 
 def similar_properties(
-    properties: DataFrame, threshold: float = 0.6, miss_rate: float = 0.01
+    properties: DataFrame, threshold: float = 0.6, bands: int = BANDS, hashes: int = BAND_HASHES
 ) -> DataFrame:
-    """The pairs of properties, of different trusts in one state, that reach the threshold."""
+    """The pairs of properties, of different trusts in one state, that reach the threshold.
+
+    Whether a pair is found depends on its two texts alone. With similarity `s`, it is missed with
+    the chance `(1 - s**hashes)**bands`, which is under 1% at 0.6 by default. More `hashes` per band
+    give fewer chance candidates in a very large table, and need more `bands` to miss as few.
+    """
     described = materialize(_described(properties), "property-texts")
     texts = described.groupBy("text_id", "state", "text").agg(
         F.min(F.xxhash64("cik")).alias("least_trust"),
@@ -37,21 +42,11 @@ def similar_properties(
     )
     texts, count = materialize_and_measure(texts, "distinct-texts", F.count("*"))
     tasks = max(core_count(properties.sparkSession), count // _TEXTS_PER_TASK)
-    bands, hashes = band_layout(count, threshold, miss_rate)
     members = _band_buckets(texts.repartition(tasks, "text_id"), bands, hashes)
     near = _measured(_candidates(members), texts).where(F.col("similarity") >= threshold)
     shared = texts.where(F.col("least_trust") != F.col("greatest_trust"))
-    return _property_pairs(near.union(shared.select("text_id", "text_id", F.lit(1.0))), described)
-
-
-def band_layout(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Choose the number of bands, and of hashes in each, for a number of texts.
-
-    Bands grow longer with the data, which keeps the chance matches per text about level. There
-    are then enough of them to miss a pair right at the threshold with at most `miss_rate`.
-    """
-    hashes = max(4, math.ceil(math.log(max(texts, 1)) / -math.log(_BACKGROUND_SIMILARITY)))
-    return math.ceil(-math.log(miss_rate) / threshold**hashes), hashes
+    text_pairs = near.union(shared.select("text_id", "text_id", F.lit(1.0)))
+    return _property_pairs(materialize(text_pairs, "similar-texts"), _bundles(described))
 
 
 def _described(properties: DataFrame) -> DataFrame:
@@ -112,24 +107,41 @@ def _measured(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return computed_once(compared, candidates.columns, similarity=F.size(both) / F.size(either))
 
 
-def _property_pairs(text_pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """Turn pairs of texts into pairs of properties.
+def _bundles(described: DataFrame) -> DataFrame:
+    """Gather the `ids` of one text and trust in bundles of bounded size, and count a text's."""
+    owner = ["text_id", "cik"]
+    owners = described.groupBy(*owner).agg(F.ceil(F.count("*") / TILE_SIZE).alias("parts"))
+    bundles = (
+        join_hot_keys(described, owners, owner)
+        .groupBy(*owner, F.pmod(F.xxhash64("property_id"), "parts"))
+        .agg(F.min("property_id").alias("bundle"), F.collect_list("property_id").alias("ids"))
+    )
+    counts = owners.groupBy("text_id").agg(F.sum("parts").alias("bundles"))
+    counted = join_hot_keys(bundles.select(*owner, "bundle", "ids"), counts, "text_id")
+    return materialize(counted, "property-bundles")
+
+
+def _property_pairs(text_pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Turn pairs of texts into pairs of properties, spreading those of a common text over tasks.
 
-    Trusts are matched before their properties, so copies within one trust are never paired.
+    Bundles are matched before their properties, so copies within one trust are never paired.
     """
-    one = described.select("text_id", "cik", "property_id")
-    other = _as_other(one)
+    pair = ["text_id", "other_text_id", "similarity"]
+    counts, members = bundles.select("text_id", "bundles").distinct(), bundles.drop("bundles")
+    sized = text_pairs.join(counts, "text_id").join(_as_other(counts), "other_text_id")
+    left, right = sized.join(members, "text_id"), sized.join(_as_other(members), "other_text_id")
     trust, other_trust = F.col("cik"), F.col("other_cik")
     # A text paired with itself meets each two of its trusts in both orders.
     is_repeat = (F.col("text_id") == F.col("other_text_id")) & (trust > other_trust)
     return (
-        text_pairs.join(one, "text_id")
-        .join(other.drop("other_property_id").distinct(), "other_text_id")
+        tiled_join(left, right, pair, "bundle", "bundles")
         .where((trust != other_trust) & ~is_repeat)
-        .join(other, ["other_text_id", "other_cik"])
+        .repartition(task_count(bundles.sparkSession), "bundle", "other_bundle")
+        .select("similarity", "other_ids", F.explode("ids").alias("id"))
+        .select("similarity", "id", F.explode("other_ids").alias("other_id"))
         .select(
-            F.least("property_id", "other_property_id").alias("property_id"),
-            F.greatest("property_id", "other_property_id").alias("other_property_id"),
+            F.least("id", "other_id").alias("property_id"),
+            F.greatest("id", "other_id").alias("other_property_id"),
             "similarity",
         )
     )

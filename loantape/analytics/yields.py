@@ -7,7 +7,7 @@ from loantape.analytics.monthly import loan_timeline
 from loantape.functions.dates import month_number
 
 _MAX_NEWTON_STEPS = 100
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-12
 
 
 def _amount(name: str) -> Column:
@@ -44,7 +44,8 @@ def _log_return(flows: Column) -> Column:
 
     The logarithm of their present value is convex and falls with the rate, so Newton's method
     climbs to the root without overshooting it. The start is the highest rate at which any one
-    flow is worth 1. That lies below the root and keeps every term from overflowing.
+    flow is worth 1. That lies below the root and keeps every term from overflowing. A rate that has
+    not settled after the last step is an error.
     """
 
     def improved(rate: Column) -> Column:
@@ -59,13 +60,20 @@ def _log_return(flows: Column) -> Column:
             lambda sums: F.array(rate + F.log(sums[0]) * sums[0] / sums[1], rate),
         )
 
+    def is_moving(guesses: Column) -> Column:
+        allowed = _TOLERANCE * F.greatest(F.abs(guesses[0]), F.lit(1.0))
+        return guesses[1].isNull() | (F.abs(guesses[0] - guesses[1]) >= allowed)
+
     def step(guesses: Column, _: Column) -> Column:
-        has_settled = F.abs(guesses[0] - guesses[1]) < _TOLERANCE
-        return F.when(has_settled, guesses).otherwise(improved(guesses[0]))
+        return F.when(is_moving(guesses), improved(guesses[0])).otherwise(guesses)
+
+    def settled(guesses: Column) -> Column:
+        failure = F.raise_error(F.format_string("The yield of %s did not settle.", "loan_id"))
+        return F.when(is_moving(guesses), failure).otherwise(guesses[0])
 
     start = F.array_max(F.transform(flows, lambda flow: flow["log_share"] / flow["years"]))
     steps = F.array_repeat(F.lit(0), _MAX_NEWTON_STEPS)
-    return F.aggregate(steps, F.array(start, F.lit(None)), step, lambda guesses: guesses[0])
+    return F.aggregate(steps, F.array(start, F.lit(None)), step, settled)
 
 
 def realized_yields(months: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from loantape import rules
 from loantape.jobs import full_run
+from loantape.jobs.analysis_tables import export_reports
 from loantape.jobs.classification import build_cmbs_index
 from loantape.jobs.combine import combine_trusts
 from loantape.jobs.download import download_filings
-from loantape.jobs.indexes import build_indexes, download_index_files
+from loantape.jobs.indexes import build_indexes, download_index_files, update_indexes
 from loantape.jobs.panels import PanelJob
 from loantape.jobs.recleaning import store_cleaned_reports
 from loantape.operators.downloads import fetch_summary
@@ -22,7 +23,7 @@ from loantape.plans import runs
 from loantape.plans.inputs import Inputs
 from loantape.plans.registry import named_queries
 from loantape.session import session_builder
-from loantape.sources.archive import Archive, TableArchive, WebArchive
+from loantape.sources.archive import Archive, LineArchive, TableArchive, WebArchive
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.folders import Folder
 from loantape.sources.index_files import read_index_lines
@@ -83,10 +84,20 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     build_indexes(read_index_lines(spark, args.index_files), IndexStore(spark, args.out))
 
 
+def _update_index(spark: SparkSession, args: Namespace) -> None:
+    """Download the missing index files, build both indexes, and report on every file."""
+    if args.tables:
+        archive = LineArchive(read_table(spark, args.tables, "archive_index_lines"))
+    else:
+        archive = _archive(spark, args)
+    folder, store = Folder(spark, args.index_files), IndexStore(spark, args.out)
+    update_indexes(archive, folder, store, args.as_of, args.start)
+
+
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Job 2: build the index of commercial mortgage deals from the asset index."""
     source, target = IndexStore(spark, args.indexes), IndexStore(spark, args.out)
-    build_cmbs_index(source, _archive(spark, args), target)
+    build_cmbs_index(source, _archive(spark, args), target, reuse_verdicts=args.reuse_verdicts)
 
 
 def _download(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +119,11 @@ def _combine(spark: SparkSession, args: Namespace) -> None:
     combine_trusts(trusts, CombinedStore(spark, args.out, trusts.schemas))
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the trust folders as the report tables on which the analyses and models run."""
+    export_reports(TrustStore.open(spark, args.trusts), args.out)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all five jobs, or go on with a run that was stopped."""
     lines = read_index_lines(spark, args.index_files)
@@ -161,7 +177,8 @@ _STREAMS = {
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in <inbox>/<table>."""
     set_up, tables = _STREAMS[args.job]
-    job = set_up(StreamHome(spark, args.out, args.every), Inputs(spark, args.data_dir))
+    home = StreamHome(spark, args.out, args.every, buckets=args.buckets)
+    job = set_up(home, Inputs(spark, args.data_dir))
     streams = (stream_table(spark, f"{args.inbox}/{t}", t, args.files_per_batch) for t in tables)
     job.start(*streams).awaitTermination()
 
@@ -182,7 +199,7 @@ _ARGUMENTS = {
     "--archive-url": {"help": "address of the web archive"},
     "--user-agent": {"help": "your name and contact, as the web archive asks for them"},
     "--requests-per-second": {"type": float, "default": 10, "help": "limit for the whole cluster"},
-    "--tables": {"help": "folder whose submissions table stands in for the web archive"},
+    "--tables": {"help": "folder whose tables stand in for the web archive"},
     "--pack": {"help": "output of the pack command, whose files count as landed"},
     "--landed-tables": {"help": "folder whose landed_files and submissions count as landed"},
     "--start": {"type": date.fromisoformat, "default": rules.REPORTING_START, "help": "first day"},
@@ -191,6 +208,8 @@ _ARGUMENTS = {
     "--keep-extracts": {"action": "store_true", "help": "parse only filings not parsed before"},
     "--fresh": {"action": "store_true", "help": "start over even if the last run was stopped"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
+    "--reuse-verdicts": {"action": "store_true", "help": "ask only about new or changed deals"},
+    "--buckets": {"type": int, "help": "hash buckets of the job's tables, fixed by its first run"},
     "--files-per-batch": {"type": int, "default": 1000},
 }
 
@@ -200,13 +219,15 @@ _PACKED = ("--pack", "--landed-tables")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
     "fetch-index": (_fetch_index, ("archive_url", "index_files", *_WEB, "--start", "--as-of")),
     "index": (_index, ("index_files", "out")),
-    "classify": (_classify, ("indexes", "out", *_ARCHIVE)),
+    "update-index": (_update_index, ("index_files", "out", *_ARCHIVE, "--start", "--as-of")),
+    "classify": (_classify, ("indexes", "out", *_ARCHIVE, "--reuse-verdicts")),
     "download": (_download, ("indexes", "raw_root", *_ARCHIVE, *_PACKED)),
     "panels": (
         _panels,
         ("indexes", "raw_root", "dictionary", "out", *_PACKED, "--waves", "--keep-extracts"),
     ),
     "combine": (_combine, ("trusts", "out")),
+    "export": (_export, ("trusts", "out")),
     "run": (_run, ("index_files", "dictionary", "out", *_ARCHIVE, *_PACKED, "--waves", "--fresh")),
     "add-quarter": (
         _add_quarter,
@@ -215,7 +236,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "pack": (_pack, ("raw_root", "out")),
     "reclean": (_reclean, ("data_dir", "out")),
     "query": (_query, ("query", "data_dir", "out")),
-    "stream": (_stream, ("job", "data_dir", "inbox", "out", "--every", "--files-per-batch")),
+    "stream": (
+        _stream,
+        ("job", "data_dir", "inbox", "out", "--every", "--files-per-batch", "--buckets"),
+    ),
 }
 
 

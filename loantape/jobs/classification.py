@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from loantape import rules
-from loantape.operators import deals, eligibility
+from loantape.operators import deals
 from loantape.session import together
 from loantape.sources.archive import Archive
 from loantape.sources.index_store import ASSET_INDEX, CMBS_INDEX, IndexStore
 from loantape.sources.outputs import write_parquet
-from loantape.sources.scratch import materialize
+from loantape.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +21,23 @@ def build_cmbs_index(
     archive: Archive,
     target: IndexStore,
     keywords: Sequence[str] = rules.VEHICLE_KEYWORDS,
+    reuse_verdicts: bool = False,
 ) -> dict[str, int]:
-    """Store the CMBS index, with the deals left out as `excluded_deals.parquet` beside it.
+    """Store the CMBS index, each deal's verdict, and the deals left out with their `outcome`.
 
-    Returns the numbers of deals that were classified, available, CMBS and excluded.
+    With `reuse_verdicts`, the archive is asked only for deals that are new, have a newer filing or
+    were unavailable. Returns the numbers of all deals and of the available, CMBS and excluded ones.
     """
     screened = deals.without_vehicle_names(source.read(ASSET_INDEX), keywords)
-    verdicts = materialize(deals.classify_deals(screened, archive), "deals")
-    excluded = eligibility.excluded_deals(verdicts)
+    with scratch_scope(target.spark):
+        if reuse_verdicts:
+            found = deals.reclassify_deals(screened, target.verdicts(), archive)
+        else:
+            found = deals.classify_deals(screened, archive).withColumn("retested", F.lit(True))
+        verdicts = target.write_verdicts(found)
+    excluded = verdicts.where(deals.is_excluded_deal()).select(
+        "cik", "company_name", "file_name", deals.outcome().alias("outcome")
+    )
     summary, *_ = together(
         target.spark,
         lambda: deals.classification_summary(verdicts).first().asDict(),

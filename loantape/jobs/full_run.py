@@ -92,7 +92,7 @@ def add_quarter(
         append_quarter(lines, quarter, indexes)
     except HalfWrittenOutput:
         build_indexes(lines, indexes)
-    build_cmbs_index(indexes, archive, indexes)
+    build_cmbs_index(indexes, archive, indexes, reuse_verdicts=True)
     download_filings(indexes, archive, workspace.raw)
     try:
         changes = refresh_panels(panel_job)

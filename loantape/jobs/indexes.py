@@ -7,30 +7,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape import rules
-from loantape.operators import index
-from loantape.operators.skew import join_hot_keys
-from loantape.sources.archive import WebArchive
+from loantape.operators import downloads, index
+from loantape.operators.eligibility import of_filers
+from loantape.sources.archive import LineArchive, WebArchive
 from loantape.sources.folders import Folder
+from loantape.sources.index_files import read_index_lines
 from loantape.sources.index_store import ASSET_INDEX, COMPANY_INDEX, IndexStore
-from loantape.sources.scratch import materialize, materialize_and_measure
+from loantape.sources.outputs import write_parquet
+from loantape.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from loantape.sources.tables import SCHEMAS, empty_table
 
 log = logging.getLogger(__name__)
 
 
 def download_index_files(
-    archive: WebArchive, folder: Folder, as_of: date, start: date = rules.REPORTING_START
+    archive: WebArchive | LineArchive,
+    folder: Folder,
+    as_of: date,
+    start: date = rules.REPORTING_START,
 ) -> DataFrame:
-    """Fetch the index of each completed quarter that the folder lacks, and tell its `success`."""
+    """Fetch the index of each completed quarter that the folder lacks, and tell its `success`.
+
+    A file appears only when it is whole, so a run after a stop fetches just what is still missing.
+    """
     present = folder.listing().withColumnRenamed("file_path", "source_file")
     missing = index.missing_quarters(present, start, as_of, archive.base_url)
     missing = materialize(missing, "missing-quarters")
     requests = missing.select(
         F.col("file_name").alias("file_path"), index.quarter_location().alias("file_name")
     )
-    landed = folder.write(archive.fetch(requests))
-    return missing.join(landed, F.col("file_name") == F.col("file_path"), "left").select(
-        *missing.columns, F.isnotnull("file_path").alias("success")
-    )
+    return downloads.with_outcomes(missing, archive.copy(requests, folder), "file_name")
+
+
+def update_indexes(
+    archive: WebArchive | LineArchive,
+    folder: Folder,
+    store: IndexStore,
+    as_of: date,
+    start: date = rules.REPORTING_START,
+) -> DataFrame:
+    """Complete a folder of index files, and build the indexes from it.
+
+    Returns the report that is kept as `index_files.parquet`: per file, whether it was `present`,
+    `fetched` or `failed`, its size, and what it gave to the indexes. A failure stops nothing.
+    """
+    spark = store.spark
+    with scratch_scope(spark):
+        outcomes = download_index_files(archive, folder, as_of, start)
+        no_lines = empty_table(spark, SCHEMAS["index_lines"])
+        lines = read_index_lines(spark, folder.root) if folder.has("") else no_lines
+        entries, filers = index.checked_entries(lines)
+        _store(of_filers(entries, filers), store)
+        stored = store.read(COMPANY_INDEX)
+        report = index.file_report(folder.listing(), outcomes, lines, entries, stored)
+        return write_parquet(report, f"{store.folder}/index_files.parquet")
 
 
 def _store(company_entries: DataFrame, store: IndexStore) -> None:
@@ -44,7 +74,8 @@ def build_indexes(lines: DataFrame, store: IndexStore) -> None:
 
     Raises `InvalidIndexFile`, before anything is written, if an index file is at fault.
     """
-    _store(index.company_entries(index.parse_entries(lines, strict=True)), store)
+    with scratch_scope(store.spark):
+        _store(of_filers(*index.checked_entries(lines)), store)
 
 
 def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFrame:
@@ -56,16 +87,16 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
     """
     stored = store.read(COMPANY_INDEX)
     known = materialize(stored.select("cik").distinct(), "known-filers")
-    fresh = index.parse_entries(lines.where(index.file_quarter() == quarter), strict=True)
+    fresh, filers = index.checked_entries(lines.where(index.file_quarter() == quarter))
     newcomers, count = materialize_and_measure(
-        index.asset_filers(fresh).join(known, "cik", "left_anti"), "new-filers", F.count("*")
+        filers.join(known, "cik", "left_anti"), "new-filers", F.count("*")
     )
-    added = join_hot_keys(fresh, known.union(newcomers), "cik", "left_semi").join(
+    added = of_filers(fresh, known.union(newcomers)).join(
         stored.where(F.col("source_file").startswith(quarter)), index.LINE_KEY, "left_anti"
     )
     if count:
         earlier = index.parse_entries(lines.where(index.file_quarter() != quarter))
-        added = added.unionByName(join_hot_keys(earlier, newcomers, "cik", "left_semi"))
+        added = added.unionByName(of_filers(earlier, newcomers))
     added, total = materialize_and_measure(added, "added-entries", F.count("*"))
     log.info("%s adds %d entries and %d filers", quarter, total, count)
     if total:

@@ -8,6 +8,7 @@ from loantape.operators.cleaning import REPORTS
 from loantape.operators.panels import cleaned_tables
 from loantape.session import together
 from loantape.sources.panel_store import TrustStore
+from loantape.sources.scratch import scratch_scope
 from loantape.sources.tables import read_table
 
 
@@ -21,8 +22,8 @@ def store_cleaned_reports(data_dir: str, store: TrustStore) -> None:
         for name in ("property_reports", "failed_reports")
     )
     loans = read_table(spark, data_dir, "loan_reports").drop("stored_at")
-    clean = cleaned_tables(loans, properties, REPORTS)
-    with store.writing():
+    with scratch_scope(spark), store.writing():
+        clean = cleaned_tables(loans, properties, REPORTS)
         together(
             spark,
             partial(store.write, "loan", clean["loan"].rows, clean["loan"].order),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loantape.analytics.properties import latest_reports
 from loantape.functions.numbers import positive
 from loantape.session import together
+from loantape.sources.ordered import number_rows
 from loantape.sources.scratch import materialize
 
 MEASURES = ("log_size", "log_rent", "cost_ratio", "occupancy")
@@ -33,11 +34,14 @@ def property_profiles(properties: DataFrame) -> DataFrame:
 
 
 def segment_properties(profiles: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
-    """Add `segment`, by k-means on the standardized measures. The best of several starts wins."""
+    """Add `segment`, by k-means on the standardized measures. The best of several starts wins.
+
+    Given at least as many rows as segments, every segment is used.
+    """
     profiles = materialize(profiles, "property-profiles")
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
     if not any(spread for _, spread in moments):
-        return profiles.withColumn("segment", F.lit(0))
+        return _using_all(profiles.withColumn("segment", F.lit(0)), segments)
     scaled = [
         (F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(MEASURES, moments)
     ]
@@ -48,4 +52,21 @@ def segment_properties(profiles: DataFrame, segments: int = 8, starts: int = 3)
 
     models = together(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    assigned = best.transform(points).drop("features")
+    used = sum(size > 0 for size in best.summary.clusterSizes)
+    return assigned if used == segments else _using_all(assigned, segments)
+
+
+def _using_all(assigned: DataFrame, segments: int) -> DataFrame:
+    """Deal the rows of the largest segments out to the numbers that too few profiles left unused."""
+    sizes = dict(assigned.groupBy("segment").count().take(segments))
+    shares = {number: [number] for number in range(segments)}
+    for unused in sorted(shares.keys() - sizes.keys()):
+        largest = max(sorted(sizes), key=lambda n: sizes[n] / len(shares[n]), default=0)
+        shares[largest].append(unused)
+    numbers = F.array(*map(F.lit, shares.values()))[F.col("segment")]
+    return (
+        number_rows(assigned, ["segment"], [F.xxhash64("property_id"), "property_id"], "turn")
+        .withColumn("segment", numbers[F.col("turn") % F.size(numbers)])
+        .drop("turn")
+    )

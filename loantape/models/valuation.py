@@ -18,7 +18,6 @@ from loantape.sources.scratch import materialize
 # Value as a multiple of income: the range that is believed, and the guess when nothing is known.
 _MULTIPLES = (math.log(5), math.log(40))
 _USUAL_MULTIPLE = math.log(15)
-_MIN_TRAINING_ROWS = 10
 
 
 def _described(properties: DataFrame) -> DataFrame:
@@ -63,6 +62,11 @@ def predict_valuations(properties: DataFrame, folds: int = 3) -> DataFrame:
 def _score_fold(cases: DataFrame, fold: int) -> DataFrame:
     held_out = cases.where(F.col("fold") == fold)
     training = cases.where((F.col("fold") != fold) & F.isnotnull("label"))
-    if training.count() < _MIN_TRAINING_ROWS:
-        return held_out.withColumn("prediction", F.lit(_USUAL_MULTIPLE))
-    return LinearRegression(solver="normal", regParam=0.005).fit(training).transform(held_out)
+    if not training.isEmpty():
+        return LinearRegression(solver="normal", regParam=0.005).fit(training).transform(held_out)
+    # All labels, if there are any, are in this fold. Each row then gets the mean of the others.
+    total, count = held_out.agg(F.sum("label"), F.count("label")).first()
+    others = F.try_divide(
+        (total or 0.0) - F.coalesce("label", F.lit(0.0)), count - F.isnotnull("label").cast("int")
+    )
+    return held_out.withColumn("prediction", F.coalesce(others, F.lit(_USUAL_MULTIPLE)))

@@ -5,7 +5,7 @@ deciding that within the row needs no shuffle.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -21,6 +21,9 @@ from loantape.sources.dictionary import SHEETS, DataDictionary, Variable
 
 _REPEATABLE_TAGS = (*rules.CODE_LIST_TAGS, xml.CHILD_NAMES)
 _PART_SEPARATOR = f"[{re.escape(rules.PART_SEPARATORS)}]"
+# The reasons for which one asset fails its whole filing, the gravest first.
+_ASSET_REASONS = ("missing_asset_number", "bad_property_count", "bad_numeric")
+_FAULT_PLACE = {"asset_pos": "int", "sheet": "string", "tag_name": "string", "bad_value": "string"}
 
 
 def _tag_fields(tags: Iterable[str]) -> list[StructField]:
@@ -112,51 +115,84 @@ def typed_tags(parent: Column, variables: Sequence[Variable]) -> list[Column]:
     return [v.typed(_text(parent, v)).alias(v.name) for v in variables]
 
 
-def _missing_number(asset: Column) -> Column:
-    return F.when(asset["is_loan"] & asset["asset_number"].isNull(), "no assetNumber")
+def unreadable_numbers(parent: Column, variables: Sequence[Variable]) -> Column:
+    """The `tag_name` and `bad_value` of each of an element's numeric tags that holds no number."""
 
+    def finding(variable: Variable) -> Column:
+        text = _text(parent, variable)
+        quoted = F.struct(F.lit(variable.name).alias("tag_name"), text.alias("bad_value"))
+        return F.when(variable.is_unreadable(text), quoted)
 
-def _unreadable_count(asset: Column) -> Column:
-    return F.when(asset["is_loan"] & asset["property_count"].isNull(), "unreadable property count")
+    none = F.lit(None).cast("struct<tag_name string, bad_value string>")
+    return F.array_compact(F.array(none, *(finding(v) for v in variables if v.is_numeric)))
 
 
-def _unreadable_number(dictionary: DataDictionary, asset: Column) -> Column:
-    """Name the first numeric tag of a kept loan or its property that holds no number."""
-    parents = {sheet: sheet_tags(asset["tags"], sheet) for sheet in SHEETS}
-    findings = [
-        F.when(variable.is_unreadable(_text(parent, variable)), f"unreadable {variable.name}")
-        for sheet, parent in parents.items()
-        for variable in tag_variables(dictionary, sheet)
-        if variable.is_numeric
-    ]
-    return F.when(asset["is_kept"], F.coalesce(*findings, F.lit(None).cast("string")))
+def _fault(reason: str, detail: Column | str, **place: Column | str) -> Column:
+    fields = (F.lit(place.get(name)).cast(kind).alias(name) for name, kind in _FAULT_PLACE.items())
+    return F.struct(F.lit(reason).alias("reason"), F.lit(detail).alias("detail"), *fields)
+
+
+def block_fault() -> Column:
+    """The fault that leaves a parsed submission without any assets, or null."""
+    near = F.concat_ws(" near: ", F.lit("not well formed"), values.as_string(F.col("xml_fault")))
+    return (
+        F.when(~F.col("has_block"), _fault("no_asset_block", "no whole assetData element"))
+        .when(F.isnotnull("xml_fault"), _fault("malformed_xml", near))
+        .when(F.isnull("assets"), _fault("no_assets", "assetData has no assets element"))
+    )
 
 
-def _fault(reason: str, detail: Column | str) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(detail).alias("detail"))
+def asset_faults(dictionary: DataDictionary, asset: Column) -> Column:
+    """All faults of one asset, each with its `reason`, its place and a `detail` that quotes it."""
+    tags, position = asset["tags"], asset["asset_pos"]
+
+    def fault(reason: str, sheet: str, tag: Column, value: Column) -> Column:
+        quoted = F.concat(F.lit("unreadable "), tag, F.lit(" '"), value, F.lit("'"))
+        finding = F.coalesce(quoted, F.concat(F.lit("no "), tag))
+        detail = F.concat(finding, F.lit(" in asset "), position.cast("string"))
+        place = {"asset_pos": position, "sheet": sheet, "tag_name": tag, "bad_value": value}
+        return _fault(reason, detail, **place)
+
+    def bad_numbers(sheet: str) -> Column:
+        found = unreadable_numbers(sheet_tags(tags, sheet), tag_variables(dictionary, sheet))
+        return F.transform(found, lambda n: fault("bad_numeric", sheet, n.tag_name, n.bad_value))
+
+    counts = {name: tags[name] for name in rules.PROPERTY_COUNT_TAGS}
+    count_tag = F.coalesce(*(F.when(tag.isNotNull(), name) for name, tag in counts.items()))
+    count = values.as_string(F.coalesce(*counts.values()))
+    no_number = fault("missing_asset_number", "loan", F.lit("assetNumber"), asset["asset_number"])
+    no_count = fault("bad_property_count", "loan", count_tag, count)
+    of_any_loan = F.array(
+        F.when(asset["asset_number"].isNull(), no_number),
+        F.when(asset["property_count"].isNull(), no_count),
+    )
+    return (
+        F.when(asset["is_kept"], F.concat(*map(bad_numbers, SHEETS)))
+        .when(asset["is_loan"], F.array_compact(of_any_loan))
+        .otherwise(F.array())
+    )
 
 
-def _asset_fault(reason: str, finding: Callable[[Column], Column]) -> Column:
-    """The fault of the first asset about which `finding` has something to say, or null."""
+def _first_fault(dictionary: DataDictionary) -> Column:
+    """The first of a parsed submission's gravest faults, or null."""
 
-    def located(asset: Column) -> Column:
-        return F.concat(finding(asset), F.lit(" in asset "), asset["asset_pos"].cast("string"))
+    def rank(fault: Column) -> Column:
+        return F.array_position(F.lit(list(_ASSET_REASONS)), fault["reason"]).cast("int")
 
-    details = F.array_compact(F.transform("assets", located))
-    return F.get(F.transform(details, lambda detail: _fault(reason, detail)), 0)
+    faults = F.flatten(F.transform("assets", partial(asset_faults, dictionary)))
+    gravest_first = F.array_sort(faults, lambda one, other: rank(one) - rank(other))
+    return F.coalesce(block_fault(), F.get(gravest_first, 0))
 
 
-def _first_fault(dictionary: DataDictionary) -> Column:
-    """The `reason` and `detail` of a parsed submission's gravest fault, or null."""
-    near = F.concat_ws(" near: ", F.lit("not well formed"), values.as_string(F.col("xml_fault")))
-    return F.coalesce(
-        F.when(~F.col("has_block"), _fault("no_asset_block", "no whole assetData element")),
-        F.when(F.isnotnull("xml_fault"), _fault("malformed_xml", near)),
-        F.when(F.isnull("assets"), _fault("no_assets", "assetData has no assets element")),
-        _asset_fault("missing_asset_number", _missing_number),
-        _asset_fault("bad_property_count", _unreadable_count),
-        _asset_fault("bad_numeric", partial(_unreadable_number, dictionary)),
+def parse_declared(
+    submissions: DataFrame, dictionary: DataDictionary, sheets: Sequence[str] = ()
+) -> DataFrame:
+    """`parse_submissions` with the numeric tags, and all other declared tags of some `sheets`."""
+    loan_tags, property_tags = (
+        [v.name for v in tag_variables(dictionary, sheet) if v.is_numeric or sheet in sheets]
+        for sheet in SHEETS
     )
+    return parse_submissions(submissions, loan_tags, property_tags)
 
 
 def validate_submissions(
@@ -164,18 +200,13 @@ def validate_submissions(
 ) -> DataFrame:
     """Replace each `body` by `block_chars`, a failure `reason` and `detail`, and its `assets`.
 
-    A sound submission has no reason, and a failed one no assets. The assets hold the numeric
-    tags, and all other declared tags of the given `sheets`.
+    A sound submission has no reason, and a failed one no assets. See `parse_declared` for `sheets`.
     """
-    loan_tags, property_tags = (
-        [v.name for v in tag_variables(dictionary, sheet) if v.is_numeric or sheet in sheets]
-        for sheet in SHEETS
-    )
-    parsed = parse_submissions(submissions, loan_tags, property_tags)
+    parsed = parse_declared(submissions, dictionary, sheets)
     keep = parsed.drop("has_block", "xml_fault", "assets").columns
     checked = computed_once(parsed, [*keep, "assets"], fault=_first_fault(dictionary))
     sound_assets = F.when(F.isnull("fault"), F.col("assets"))
-    return checked.select(*keep, "fault.*", sound_assets.alias("assets"))
+    return checked.select(*keep, "fault.reason", "fault.detail", sound_assets.alias("assets"))
 
 
 def extract_submissions(

@@ -66,12 +66,20 @@ def aligned_properties(
     return join_hot_keys(properties, loans, [columns.loan, columns.filing], "left_semi")
 
 
-def in_order_of_appearance(
-    reports: DataFrame, loans: DataFrame, columns: ReportColumns = REPORTS
-) -> DataFrame:
-    """Add `first_seen` to cleaned loans: a sort key for where each loan was first reported."""
-    first = reports.groupBy(columns.loan).agg(F.min(F.struct(*columns.order)).alias("first_seen"))
-    return loans.join(first, columns.loan)
+def clean_loans_in_order(reports: DataFrame, columns: ReportColumns = REPORTS) -> DataFrame:
+    """`clean_loans` with `first_seen`, a sort key for where each loan was first reported.
+
+    That report may be superseded or rejected, so its place is carried through both checks.
+    """
+    order = F.struct(*columns.order)
+    periods = reports.groupBy(*columns.key).agg(
+        F.max_by(F.struct("*"), order).alias("standing"), F.min(order).alias("first_seen")
+    )
+    earliest = F.min("first_seen").over(Window.partitionBy(columns.loan))
+    checked = periods.select("standing.*", "first_seen").withColumns(
+        {"first_seen": earliest, "_usual": has_usual_amount(columns)}
+    )
+    return checked.where("_usual").drop("_usual")
 
 
 def with_loan_order(

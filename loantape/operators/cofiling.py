@@ -4,14 +4,22 @@ A trust files together with its one depositor, and a depositor with each of its
 with several partners is therefore taken for a depositor, whose filings only repeat its trusts'.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.operators.components import components
-from loantape.operators.pairs import member_pairs
+from loantape.operators.pairs import member_pairs, tiled_join
 from loantape.operators.skew import join_hot_keys
 from loantape.sources.scratch import materialize
 
+# The partners in a circle of more filers than this are counted without being listed.
+LARGE_CIRCLE = 32
+
+
+def _set_fingerprint(member: str) -> list[Column]:
+    """Aggregate: 128 bits that tell sets of distinct members apart, in any order of rows."""
+    return [F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(f"half_{seed}") for seed in (0, 1)]
+
 
 def joint_filings(entries: DataFrame) -> DataFrame:
     """The distinct `accession` and `cik` of filings with several filers, and how many."""
@@ -28,10 +36,9 @@ def filing_circles(entries: DataFrame) -> DataFrame:
     by a 128-bit fingerprint of their members, which needs no list of them in any one place.
     """
     filers = entries.select("accession", "cik").distinct()
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "cik")).alias(f"half_{seed}") for seed in (0, 1)]
     circles = (
         filers.groupBy("accession")
-        .agg(F.count("*").alias("filers"), *halves)
+        .agg(F.count("*").alias("filers"), *_set_fingerprint("cik"))
         .where(F.col("filers") > 1)
         .groupBy("filers", "half_0", "half_1")
         .agg(F.min("accession").alias("accession"), F.count("*").alias("filings"))
@@ -58,25 +65,44 @@ def cofiling_edges(circles: DataFrame) -> DataFrame:
 def partner_counts(circles: DataFrame) -> DataFrame:
     """`num_edges`, the exact number of distinct partners, for each filer that has any.
 
-    The partners in a filer's largest circle are counted by that circle's size and never listed,
-    so one filing with a vast number of filers costs no more than its rows.
+    Filers that sit in the same large circles form a cohort, and have the same partners there. Those
+    are counted once per cohort, from the sizes of the cohorts that it meets. Only the partners in
+    small circles are listed, and they count unless a large circle has counted them.
     """
-    largest = F.max(F.struct("filers", "circle"))
-    homes = circles.groupBy("cik").agg(
-        largest["circle"].alias("home"), (largest["filers"] - 1).alias("at_home")
-    )
-    others = circles.select("circle", F.col("cik").alias("other_cik"))
-    met_elsewhere = (
-        join_hot_keys(circles, homes, "cik")
-        .where(F.col("circle") != F.col("home"))
-        .join(others, "circle")
+    is_large = F.col("filers") > LARGE_CIRCLE
+    large, small = circles.where(is_large), circles.where(~is_large).select("circle", "cik")
+    cohorts = large.groupBy("cik").agg(F.struct(*_set_fingerprint("circle")).alias("cohort"))
+    cohorts = materialize(cohorts, "cohorts")
+    meetings = materialize(_cohort_meetings(large, cohorts), "cohort-meetings")
+    reach = meetings.groupBy("cohort").agg((F.sum("other_members") - 1).alias("partners"))
+    listed = (
+        small.join(small.toDF("circle", "other_cik"), "circle")
         .where(F.col("cik") != F.col("other_cik"))
-        .join(others.withColumnRenamed("circle", "home"), ["home", "other_cik"], "left_anti")
+        .select("cik", "other_cik")
+        .distinct()
+        .transform(join_hot_keys, cohorts, "cik", "left")
+        .transform(join_hot_keys, cohorts.toDF("other_cik", "other_cohort"), "other_cik", "left")
+        .join(meetings, ["cohort", "other_cohort"], "left_anti")
+    )
+    return (
+        join_hot_keys(cohorts, reach, "cohort")
+        .select("cik", "partners")
+        .union(listed.select("cik", F.lit(1)))
         .groupBy("cik")
-        .agg(F.count_distinct("other_cik").alias("elsewhere"))
+        .agg(F.sum("partners").alias("num_edges"))
     )
-    num_edges = F.col("at_home") + F.coalesce("elsewhere", F.lit(0))
-    return homes.join(met_elsewhere, "cik", "left").select("cik", num_edges.alias("num_edges"))
+
+
+def _cohort_meetings(circles: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each `cohort`, every `other_cohort` that shares a circle with it or is itself, and its size."""
+    # Any one member stands for the seats of its cohort.
+    speakers = cohorts.groupBy("cohort").agg(F.min("cik").alias("cik"), F.count("*").alias("members"))
+    seats = join_hot_keys(circles, speakers, "cik")
+    counts = seats.groupBy("circle").agg(*(F.count("*").alias(n) for n in ("size", "other_size")))
+    seats, sized = join_hot_keys(seats, counts, "circle"), ["circle", "size", "other_size"]
+    others = seats.select(*sized, *(F.col(n).alias(f"other_{n}") for n in ("cohort", "members")))
+    met = tiled_join(seats.select(*sized, "cohort"), others, ["circle"], "cohort", "size")
+    return met.drop("circle").distinct()
 
 
 def doubtful_depositors(circles: DataFrame) -> DataFrame:

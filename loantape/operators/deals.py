@@ -55,9 +55,41 @@ def classify_deals(
     entries: DataFrame, archive: Archive, markers: Sequence[str] = rules.CMBS_MARKERS
 ) -> DataFrame:
     """One row per filer. `is_cmbs` is null if the archive cannot serve its newest filing."""
-    newest = newest_filings(entries).withColumn("accession", accession_of("file_name"))
-    deals = archive.inspect(newest, "is_cmbs", lambda body: has_cmbs_marker(body, markers))
-    return deals.select("cik", *_DEAL_FIELDS, F.isnotnull("is_cmbs").alias("available"), "is_cmbs")
+    return _verdicts(_tested(newest_filings(entries), archive, markers))
+
+
+def reclassify_deals(
+    entries: DataFrame,
+    earlier: DataFrame,
+    archive: Archive,
+    markers: Sequence[str] = rules.CMBS_MARKERS,
+) -> DataFrame:
+    """`classify_deals`, asking only for the filings that no `earlier` verdict was based on.
+
+    These deals, which are new, have a newer filing or were not available, are marked `retested`.
+    """
+    known = earlier.select("cik", "file_name", "is_cmbs")
+    newest = newest_filings(entries).join(known, ["cik", "file_name"], "left")
+    marked = materialize(newest.withColumn("retested", F.isnull("is_cmbs")), "newest-filings")
+    settled = marked.where(~F.col("retested"))
+    tested = _tested(marked.where("retested").drop("is_cmbs"), archive, markers)
+    return _verdicts(settled, "retested").union(_verdicts(tested, "retested"))
+
+
+def _tested(deals: DataFrame, archive: Archive, markers: Sequence[str]) -> DataFrame:
+    requests = deals.withColumn("accession", accession_of("file_name"))
+    return archive.inspect(requests, "is_cmbs", lambda body: has_cmbs_marker(body, markers))
+
+
+def _verdicts(deals: DataFrame, *extra: str) -> DataFrame:
+    available = F.isnotnull("is_cmbs").alias("available")
+    return deals.select("cik", *_DEAL_FIELDS, available, "is_cmbs", *extra)
+
+
+def outcome() -> Column:
+    """A verdict in one word: `cmbs`, `not_cmbs`, or `unavailable` if the request failed."""
+    known = F.when(F.col("is_cmbs"), "cmbs").otherwise("not_cmbs")
+    return F.when(F.col("available"), known).otherwise("unavailable")
 
 
 def is_excluded_deal() -> Column:

@@ -84,20 +84,34 @@ def _has_bad_date() -> Column:
     return F.isnotnull("date_filed") & as_iso_date(F.col("date_filed")).isNull()
 
 
-def parse_entries(
-    lines: DataFrame, strict: bool = False, starts: Sequence[int] = FIELD_STARTS
-) -> DataFrame:
+def parse_entries(lines: DataFrame, starts: Sequence[int] = FIELD_STARTS) -> DataFrame:
     """The entries of all valid index files. Repeats stay, and an unreadable date is null.
 
-    With `strict`, an invalid file or an unreadable date raises `InvalidIndexFile` at once. The jobs
-    that store indexes ask for that, since a skipped quarter would make incomplete trusts look
-    complete and move prospectus dates. `starts` are the zero-based offsets of the five fields.
+    `starts` are the zero-based offsets of the five fields.
+    """
+    lines = lines.where(is_index_file())
+    return _typed(_entry_texts(lines, file_headers(lines), starts))
+
+
+def checked_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`parse_entries` and its `asset_filers`, or `InvalidIndexFile` if a header or date is bad.
+
+    The jobs that store indexes are this strict, since a skipped quarter would make incomplete
+    trusts look complete and move prospectus dates. One pass finds both the dates and the filers.
     """
     lines = lines.where(is_index_file())
     headers = file_headers(lines)
-    texts = _entry_texts(lines, headers, starts)
-    if strict:
-        _refuse_faults(headers, texts)
+    texts = _entry_texts(lines, headers)
+    findings = texts.select(
+        F.when(_has_bad_date(), F.col("source_file")).alias("misdated_file"),
+        F.when(is_asset_entry(), padded_cik(F.col("cik"))).alias("cik"),
+    )
+    findings = materialize(findings.distinct(), "index-findings")
+    _refuse_faults(headers, findings.select("misdated_file").dropna().distinct())
+    return _typed(texts), findings.select("cik").dropna()
+
+
+def _typed(texts: DataFrame) -> DataFrame:
     return texts.withColumns(
         {
             "cik": padded_cik(F.col("cik")),
@@ -107,19 +121,14 @@ def parse_entries(
     )
 
 
-def _refuse_faults(headers: DataFrame, texts: DataFrame) -> None:
+def _refuse_faults(headers: DataFrame, misdated: DataFrame) -> None:
     headless = headers.where(~F.col("is_valid")).select("source_file", F.lit("no header"))
-    misdated = (
-        texts.select("source_file", "date_filed")
-        .distinct()
-        .groupBy("source_file")
-        .agg(F.count_if(_has_bad_date()).alias("bad_dates"))
-        .where(F.col("bad_dates") > 0)
-        .select("source_file", F.lit("unreadable date"))
-    )
-    faults = headless.union(misdated).orderBy("source_file")
-    if named := faults.take(_FILES_NAMED_IN_ERROR):
-        raise InvalidIndexFile("; ".join(f"{file}: {fault}" for file, fault in named))
+    faults = headless.union(misdated.select("*", F.lit("unreadable date")))
+    if named := faults.orderBy("source_file").take(_FILES_NAMED_IN_ERROR):
+        notes = [f"{file}: {fault}" for file, fault in named]
+        if (total := faults.count()) > len(named):
+            notes.append(f"{total} faulty files in all, which the query index_file_audit lists")
+        raise InvalidIndexFile("; ".join(notes))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -138,17 +147,37 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return files.join(counts, "source_file", "left").fillna(0)
 
 
+def file_report(
+    listing: DataFrame, fetches: DataFrame, lines: DataFrame, entries: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Per index file that is listed or was asked for: its status, its size and its entries."""
+    status = F.when(F.isnull("success"), "present").when(F.col("success"), "fetched")
+    asked = fetches.select(F.col("file_name").alias("source_file"), "success")
+    files = (
+        listing.toDF("source_file", "byte_count")
+        .where(is_index_file())
+        .join(asked, "source_file", "full")
+        .withColumn("status", status.otherwise("failed"))
+    )
+    for counts in (
+        lines.groupBy("source_file").agg(F.count("*").alias("line_count")),
+        stored.groupBy("source_file").agg(F.count("*").alias("company_entries")),
+        entries.groupBy("source_file").agg(
+            F.count("*").alias("entries"),
+            F.count_if(is_asset_entry()).alias("asset_entries"),
+            F.max(F.when(is_asset_entry(), F.col("line_no"))).alias("last_asset_line"),
+        ),
+    ):
+        files = files.join(counts, "source_file", "left")
+    figures = ["line_count", "byte_count", "entries", "asset_entries", "company_entries"]
+    return files.fillna(0, figures).select("source_file", "status", *figures, "last_asset_line")
+
+
 def asset_filers(entries: DataFrame) -> DataFrame:
     """The distinct filers of asset reports."""
     return entries.where(is_asset_entry()).select("cik").distinct()
 
 
-def company_entries(entries: DataFrame) -> DataFrame:
-    """The entries, of any form and date, of everyone who files asset reports."""
-    filers = materialize(asset_filers(entries), "asset-filers")
-    return join_hot_keys(entries, filers, "cik", "left_semi")
-
-
 def prospectus_dates(entries: DataFrame, form: str = rules.PROSPECTUS_FORM) -> DataFrame:
     """Per filer, the date and accession of its earliest dated final prospectus."""
     return (

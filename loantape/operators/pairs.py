@@ -1,27 +1,41 @@
 """Pair up the members of groups, for results that are pairs by their nature."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loantape.session import task_count
+
 TILE_SIZE = 500
 
 
-def member_pairs(members: DataFrame, group: str, member: str, size: str) -> DataFrame:
-    """Add `other_<member>` to each row, once for every greater member of its group.
+def tiled_join(
+    left: DataFrame, right: DataFrame, group: Sequence[str], member: str, size: str
+) -> DataFrame:
+    """Join on a group that may be large on both sides.
 
-    `size` is the number of members in the row's group. A large group is cut into tiles, and each
-    pair of tiles is a join key of its own, so its output is shared evenly among tasks.
+    `member` tells a group's rows apart on the left, and `other_<member>` on the right. Both sides
+    need `size` and `other_<size>`, which count those rows. Each pair of tiles of a group is a join
+    key of its own. The tasks are fixed, as their small input says nothing of their output.
     """
+
+    def tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        own_count, opposite_count = (F.ceil(F.col(p + size) / TILE_SIZE) for p in (own, opposite))
+        return rows.select(
+            "*",
+            F.pmod(F.xxhash64(own + member), own_count).alias(f"_{own}tile"),
+            F.explode(F.sequence(F.lit(0), opposite_count - 1)).alias(f"_{opposite}tile"),
+        ).repartition(task_count(rows.sparkSession), *key)
+
+    key = [*group, "_tile", "_other_tile"]
+    joined = tiles(left, "", "other_").join(tiles(right, "other_", "").hint("merge"), key)
+    return joined.drop("_tile", "_other_tile", size, f"other_{size}")
+
+
+def member_pairs(members: DataFrame, group: str, member: str, size: str) -> DataFrame:
+    """Replace `size`, the number of members in a row's group, by each greater `other_<member>`."""
     other = f"other_{member}"
-    tiles = F.ceil(F.col(size) / TILE_SIZE)
-    own_tile = F.pmod(F.xxhash64(member), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = members.select("*", own_tile.alias("_row"), every_tile.alias("_column"))
-    right = members.select(
-        group, F.col(member).alias(other), every_tile.alias("_row"), own_tile.alias("_column")
-    )
-    return (
-        left.join(right.hint("merge"), [group, "_row", "_column"])
-        .where(F.col(member) < F.col(other))
-        .drop("_row", "_column")
-    )
+    left = members.withColumn(f"other_{size}", F.col(size))
+    right = left.select(group, F.col(member).alias(other), size, f"other_{size}")
+    return tiled_join(left, right, [group], member, size).where(F.col(member) < F.col(other))

@@ -69,12 +69,13 @@ def cleaned_tables(
     loans: DataFrame, properties: DataFrame | None, columns: cleaning.ReportColumns
 ) -> dict[str, OrderedRows]:
     """Clean loans and properties, and order both by loan, as first reported, and then by filing."""
-    clean = cleaning.in_order_of_appearance(loans, cleaning.clean_loans(loans, columns), columns)
-    clean = materialize(clean, "clean-loans")
+    clean = materialize(cleaning.clean_loans_in_order(loans, columns), "clean-loans")
     order = ("first_seen", *columns.order)
     tables = {"loan": OrderedRows(clean, order)}
     if properties is not None:
-        tables["prop"] = OrderedRows(cleaning.with_loan_order(properties, clean, columns), order)
+        # Stored, because each wave of a sorted write reads its input twice.
+        aligned = cleaning.with_loan_order(properties, clean, columns)
+        tables["prop"] = OrderedRows(materialize(aligned, "clean-properties"), order)
     return tables
 
 

@@ -9,7 +9,7 @@ from loantape.operators.changes import row_changes
 from loantape.operators.skew import first_per_key, join_hot_keys, last_per_key
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialize, materialize_and_measure
-from loantape.sources.texts import attach_texts
+from loantape.sources.texts import candidate_texts, spread
 
 _SIDE = ["cik", "is_final"]
 _CHANGE_NAMES = {"insert": "added", "delete": "removed", "update": "resized"}
@@ -66,7 +66,8 @@ def _nearest_sound_filings(
     """
 
     def with_loans(filings: DataFrame) -> DataFrame:
-        texts = attach_texts(filings.select("accession").distinct(), submissions, "accession")
+        filings = materialize(filings, "pool-filings")
+        texts = spread(candidate_texts(filings, submissions, "accession"), submissions)
         return filings.join(extract_submissions(texts, dictionary, ["loan"]), "accession", "left")
 
     failed = F.isnull("loan")

@@ -1,156 +1,126 @@
-"""Loans on several properties, which the single-property panels leave out.
+"""Loans on several properties, which the single-property panels leave out, and the whole pools.
 
-Filers write such a loan in one of three ways:
-
-- nested: one asset with several `property` children;
-- parts: assets `3.1`, `3.2` and so on, each repeating the whole loan with one property;
-- parent and parts: asset `3` with a summary property, then `3-001`, `3-002` with the real ones.
-
-All three are folded into one record per filing and loan number, which is then cleaned by the same
-rules as a single-property loan.
+A portfolio loan is one that any of its filings lays out as more than a plain loan. All its reports
+belong here, also those of months in which it lists one property or none.
 """
 
-import re
+import math
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape import rules
-from loantape.functions.filings import index_order
-from loantape.functions.text import letters_and_digits
-from loantape.functions.values import as_string
-from loantape.operators import assets, cleaning
+from loantape.operators import cleaning
+from loantape.operators.folding import FILING
 from loantape.operators.panels import PANEL, loan_id
-from loantape.sources.dictionary import SHEETS, DataDictionary
-
-_LOAN_NUMBER = f"^([^{re.escape(rules.PART_SEPARATORS)}]*)"
-_COLUMNS = replace(PANEL, loan="loan_id", filing="accession", order=("filing_order",))
-
-
-def _listed_assets(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
-    """The last listing of each asset, with its `loan_number`, typed `terms` and `sites`."""
-    tags = F.col("tags")
-    loan_tags, property_tags = (assets.tag_variables(dictionary, sheet) for sheet in SHEETS)
-    terms = F.struct(*assets.typed_tags(tags, loan_tags))
-    sites = F.transform(tags["property"], lambda p: F.struct(*assets.typed_tags(p, property_tags)))
-    by_number = Window.partitionBy("accession", "loan_number").orderBy("asset_number", "asset_pos")
-    listed_again = F.equal_null("asset_number", F.lead("asset_number").over(by_number))
-    # Of a single-property loan only the number matters here, so its values are not shuffled.
-    is_single = F.col("is_kept")
-    return (
-        assets.validate_submissions(submissions, dictionary, SHEETS)
-        .select("accession", F.inline("assets"))
-        .withColumn("loan_number", F.regexp_extract("asset_number", _LOAN_NUMBER, 1))
-        .where(F.col("loan_number") != "")
-        .withColumns({"terms": F.when(~is_single, terms), "sites": F.when(~is_single, sites)})
-        .withColumn("listed_again", listed_again)
-        .where(~F.col("listed_again") | is_single)
-    )
-
+from loantape.operators.skew import join_hot_keys
 
-def portfolio_records(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
-    """One row per sound submission and multi-property loan, with its `properties`.
+PANEL_CLASSES = ("in_portfolio_panel", "in_single_panel")
+CLASSES = (*PANEL_CLASSES, "superseded", "without_property", "bad_amount")
 
-    A loan that the single-property panel keeps is left to it, so that none is counted in both. A
-    group holds the assets of one loan in one filing, and is never larger than that filing.
-    """
-    is_part = F.col("asset_number") != F.col("loan_number")
-    parent_first = F.when(F.col("is_loan"), F.struct(is_part, "asset_pos"))
-    part_sites = F.sort_array(F.collect_list(F.when(is_part, F.struct("asset_pos", "sites"))))
-    folded = _listed_assets(submissions, dictionary).groupBy("accession", "loan_number").agg(
-        F.bool_or("is_kept").alias("is_single"),
-        F.min_by("terms", parent_first).alias("terms"),
-        F.max(F.when(~is_part, F.col("property_count"))).alias("parent_count"),
-        F.flatten(F.collect_list(F.when(~is_part, F.col("sites")))).alias("own_sites"),
-        F.flatten(F.array_compact(part_sites["sites"])).alias("part_sites"),
-    )
-    has_parts = F.size("part_sites") > 0
-    layout = F.when(~has_parts, "nested").when(F.isnull("parent_count"), "parts")
-    is_portfolio = has_parts | (F.col("parent_count") > 1)
-    return folded.where(is_portfolio & ~F.col("is_single") & F.isnotnull("terms")).select(
-        "accession",
-        "loan_number",
-        layout.otherwise("parent_and_parts").alias("layout"),
-        "terms.*",
-        F.when(has_parts, F.col("part_sites")).otherwise(F.col("own_sites")).alias("properties"),
-    )
+_COLUMNS = replace(PANEL, loan="loan_id", filing="accession")
+_LOAN = ["cik", "loan_id"]
+_REPORT = [*FILING, "loan_id"]
+_BALANCE = "endingBalanceAmount"
 
 
-def _site_key(site: Column) -> Column:
-    """What identifies a property from filing to filing, wherever it stands in the list."""
-    address = as_string(letters_and_digits(site["propertyAddress"]))
-    name = as_string(letters_and_digits(site["propertyName"]))
-    return F.coalesce(address, name, F.lit("unnamed"))
+def _portfolio_ids(folded: DataFrame) -> DataFrame:
+    return folded.where(F.col("layout") != "plain").select(*_LOAN).distinct()
 
 
-def _with_property_ids(loans: DataFrame) -> DataFrame:
-    """Give each property an id. Properties of a loan that share a key are numbered in order."""
+def _flat(loans: DataFrame) -> DataFrame:
+    return loans.select(*loans.drop("terms", "listings").columns, "terms.*")
 
-    def identified(site: Column, index: Column) -> Column:
-        key = F.get("site_keys", index)
-        so_far = F.slice("site_keys", F.lit(1), index + 1)
-        turn = F.size(F.filter(so_far, lambda other: other == key))
-        repeat = F.when(F.col("has_repeats") & (turn > 1), turn.cast("string"))
-        return site.withField("property_id", F.concat_ws(":", "loan_id", key, repeat))
 
-    return (
-        loans.withColumn("site_keys", F.transform("properties", _site_key))
-        .withColumn("has_repeats", F.array_distinct("site_keys") != F.col("site_keys"))
-        .withColumn("properties", F.transform("properties", identified))
-        .drop("site_keys", "has_repeats")
-    )
+def portfolio_loans(folded: DataFrame) -> DataFrame:
+    """All reports of the folded loans that are portfolio loans."""
+    return join_hot_keys(folded, _portfolio_ids(folded), _LOAN, "left_semi")
 
 
-def portfolio_panel(filings: DataFrame, records: DataFrame) -> DataFrame:
-    """Each multi-property loan once per period, with all its properties.
+def portfolio_panel(loans: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each portfolio loan once per period, cleaned as usual, with its matched `properties`.
 
-    Every property has a `property_id` that follows its address through renames, reordering and a
-    change of layout. `properties_added` and `properties_released` count the change since the
-    loan's previous period, and are null in its first.
+    `stated_count` and `listed_count` show where a summary stands for properties that are not listed.
+    `is_kept` marks the reports that the single-property panel takes up too. `properties_added` and
+    `properties_released` count the change since the loan's previous period, null in its first.
     """
-    reported = records.drop("accession", "loan_number").columns
-    reports = (
-        filings.where(F.col("size_bytes") != 0)
-        .join(records, "accession")
-        .select(
-            loan_id("cik", "loan_number").alias("loan_id"),
-            *("cik", "trust_name", "form_type", "date_filed", "accession"),
-            index_order().alias("filing_order"),
-            *(records[f"`{name}`"] for name in reported),
-        )
-    )
+    property_id = F.concat("loan_id", F.lit(":"), F.col("property_no").cast("string"))
+    site = F.struct(*listings.drop(*_REPORT, "accession").columns, property_id.alias("property_id"))
+    # A group holds one loan's listings in one filing.
+    lists = listings.groupBy(*_REPORT).agg(F.sort_array(F.collect_list(site)).alias("properties"))
+    reports = _flat(loans).join(lists, _REPORT, "left")
     begin, end = _COLUMNS.period
-    loan = Window.partitionBy("loan_id")
-    lists_several = (F.size("properties") > 1) | (F.col("layout") != "nested")
-    now = F.col("properties.property_id")
-    before = F.lag(now).over(loan.orderBy(end, begin))
-    panel = _with_property_ids(cleaning.clean_loans(reports, _COLUMNS)).withColumns(
-        {
-            "is_portfolio": F.bool_or(lists_several).over(loan),
-            "property_count": F.size("properties"),
-            "properties_added": F.array_size(F.array_except(now, before)),
-            "properties_released": F.array_size(F.array_except(before, now)),
-        }
+    now = F.array_compact("properties.property_no")
+    before = F.lag(now).over(Window.partitionBy("loan_id").orderBy(end, begin))
+    return (
+        cleaning.clean_loans(reports, _COLUMNS)
+        .withColumn("properties", F.coalesce("properties", F.array()))
+        .withColumn("properties_added", F.array_size(F.array_except(now, before)))
+        .withColumn("properties_released", F.array_size(F.array_except(before, now)))
     )
-    # A loan that never lists a second property has merely had its count misreported.
-    return panel.where("is_portfolio").drop("is_portfolio", "filing_order")
 
 
 def portfolio_properties(panel: DataFrame) -> DataFrame:
-    """One row per property and period, with its part of the loan's balance.
+    """One row per listing and period, with its part of the loan's balance.
 
-    The balance is shared out by valuation, or evenly unless every property has one. Summing
-    `allocated_balance` by place or type therefore counts each loan exactly once.
+    The `allocation_basis` is `valuation`, or `even` unless every listing has a readable one. A loan
+    that lists nothing has one `unlisted` row. Summing `allocated_balance` by place or type
+    therefore counts each loan exactly once.
     """
-    valuations = F.transform("properties.valuationAmount", lambda value: F.when(value > 0, value))
+    valuations = F.transform(
+        "properties.valuationAmount", lambda value: F.when((value > 0) & (value < math.inf), value)
+    )
     total = F.aggregate(valuations, F.lit(0.0), lambda so_far, value: so_far + value)
-    share = F.coalesce(F.try_divide("valuationAmount", "total"), 1 / F.col("property_count"))
-    loan = ["loan_id", "cik", "accession", *_COLUMNS.period]
+    is_valued, count = F.col("total") > 0, F.col("listed_count")
+    share = F.when(is_valued, F.col("valuationAmount") / F.col("total"))
+    basis = F.when(is_valued, "valuation").when(count > 0, "even").otherwise("unlisted")
+    loan = ["loan_id", "cik", "accession", *_COLUMNS.period, "stated_count", "listed_count"]
     return (
         panel.withColumn("total", total)
-        .select(*loan, "total", "property_count", "endingBalanceAmount", F.inline("properties"))
-        .withColumn("loan_share", share)
-        .withColumn("allocated_balance", F.col("loan_share") * F.col("endingBalanceAmount"))
-        .drop("total", "property_count", "endingBalanceAmount")
+        .select(*loan, "total", _BALANCE, F.inline_outer("properties"))
+        .withColumn("allocation_basis", basis)
+        .withColumn("loan_share", share.otherwise(1 / F.greatest(count, F.lit(1))))
+        .withColumn("allocated_balance", F.col("loan_share") * F.col(_BALANCE))
+        .drop("total", _BALANCE)
+    )
+
+
+def classify_reports(records: DataFrame, folded: DataFrame) -> DataFrame:
+    """Say of every folded loan report which panel has it, or why neither does.
+
+    `report_class` is the first of `CLASSES` that applies. `records` are the assets before folding.
+    """
+    reports = _flat(folded)
+    singles = _flat(records.where("is_kept")).withColumn("loan_id", loan_id("cik", "asset_number"))
+    for name, rows, key in (
+        ("is_portfolio", _portfolio_ids(folded), _LOAN),
+        ("in_portfolio", cleaning.clean_loans(_flat(portfolio_loans(folded)), _COLUMNS), _REPORT),
+        ("in_single", cleaning.clean_loans(singles, _COLUMNS), [*FILING, "asset_pos"]),
+    ):
+        reports = join_hot_keys(reports, rows.select(*key, F.lit(True).alias(name)), key, "left")
+    periods = _flat(folded).groupBy(*_COLUMNS.key).agg(F.max("entry_no").alias("last_entry"))
+    report_class = (
+        F.when(F.col("in_portfolio"), "in_portfolio_panel")
+        .when(F.col("in_single"), "in_single_panel")
+        .when(F.col("entry_no") < F.col("last_entry"), "superseded")
+        .when(~F.col("is_kept") & F.isnull("is_portfolio"), "without_property")
+        .otherwise("bad_amount")
+    )
+    return join_hot_keys(reports, periods, _COLUMNS.key).select(
+        *_REPORT,
+        "accession",
+        F.col(_COLUMNS.period[1]).alias("period_end"),
+        F.col(_BALANCE).alias("ending_balance"),
+        report_class.alias("report_class"),
+    )
+
+
+def pool_totals(classified: DataFrame) -> DataFrame:
+    """Per trust and period end, its reports by class, and the balance that the panels hold."""
+    kind, balance = F.col("report_class"), F.col("ending_balance")
+    return classified.groupBy("cik", "period_end").agg(
+        F.count("*").alias("reports"),
+        *(F.count_if(kind == name).alias(name) for name in CLASSES),
+        F.sum(F.when(kind == "in_portfolio_panel", balance)).alias("portfolio_balance"),
+        F.sum(F.when(kind.isin(*PANEL_CLASSES), balance)).alias("pool_balance"),
     )

@@ -16,7 +16,8 @@ _STATES = ("absent", "empty", "unreadable", "readable")
 def dictionary_conformance(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
     """Count for each declared tag how often it is absent, empty, unreadable or readable.
 
-    All single-property loans count, also those of submissions that fail validation.
+    All single-property loans count, also those of submissions that fail validation. A property's
+    `assetNumber` is its loan's, and is looked up there.
     """
     declared = [(sheet, v) for sheet in dictionary.sheets for v in dictionary.tags(sheet)]
     names = {sheet: [v.name for v in dictionary.tags(sheet)] for sheet in dictionary.sheets}
@@ -27,7 +28,7 @@ def dictionary_conformance(submissions: DataFrame, dictionary: DataDictionary) -
     )
 
     def last_text(sheet: str, name: str) -> Column:
-        tag = F.col(sheet)[name]
+        tag = F.col("loan" if name == "assetNumber" else sheet)[name]
         return F.try_element_at(tag, F.lit(-1)) if name in rules.CODE_LIST_TAGS else tag
 
     text = F.col("text")

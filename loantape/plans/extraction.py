@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantape.operators import assets, panels, pools, portfolios, profiling
+from loantape.operators import assets, faults, panels, pools, portfolios, profiling
+from loantape.operators.property_matching import match_properties
 from loantape.plans.inputs import Inputs
 
 
@@ -20,6 +21,12 @@ def submission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def submission_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of the submissions that fail: its asset, tag and value, or its line."""
+    inputs = Inputs(spark, data_dir)
+    return faults.submission_faults(inputs.submissions(), inputs.dictionary)
+
+
 def _extract(inputs: Inputs, sheet: str) -> DataFrame:
     extracts = assets.extract_submissions(inputs.submissions(), inputs.dictionary, [sheet])
     return assets.sheet_rows(extracts, sheet)
@@ -71,11 +78,25 @@ def preliminary_pool_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def folded_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan of each sound eligible filing once, however its properties are laid out."""
+    return Inputs(spark, data_dir).folded_loans.select(
+        *("cik", "entry_no", "accession", "loan_id", "layout", "asset_pos", "is_kept"),
+        *("stated_count", "listed_count"),
+    )
+
+
+def portfolio_property_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing of a multi-property loan, with a number that stays with its property."""
+    listings = match_properties(portfolios.portfolio_loans(Inputs(spark, data_dir).folded_loans))
+    bad_numbers = F.size("bad_values").cast("bigint")
+    return listings.withColumn("bad_numbers", bad_numbers).drop("bad_values")
+
+
 def multi_property_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan on several properties once per period, with its properties under lasting ids."""
-    inputs = Inputs(spark, data_dir)
-    records = portfolios.portfolio_records(inputs.eligible_texts, inputs.dictionary)
-    return portfolios.portfolio_panel(inputs.eligible_files, records)
+    loans = portfolios.portfolio_loans(Inputs(spark, data_dir).folded_loans)
+    return portfolios.portfolio_panel(loans, match_properties(loans))
 
 
 def portfolio_property_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.analytics import monthly
 from loantape.functions.filings import index_order
-from loantape.operators import cleaning, cofiling, deals, eligibility, index
+from loantape.operators import cleaning, cofiling, deals, eligibility, folding, index
+from loantape.sources import filesystem
 from loantape.sources.archive import TableArchive
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.ordered import number_rows
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import read_table
-from loantape.sources.texts import attach_texts, spread
+from loantape.sources.texts import candidate_texts, spread
 
 
 @dataclass
@@ -111,16 +112,39 @@ class Inputs:
         """The filings to extract."""
         return eligibility.eligible_filings(self.cmbs_entries, self.eligible_trusts)
 
+    @cached_property
+    def numbered_filings(self) -> DataFrame:
+        """The filings to extract, with `entry_no`."""
+        return eligibility.eligible_filings(self.numbered_cmbs_entries, self.eligible_trusts)
+
     @cached_property
     def eligible_files(self) -> DataFrame:
         """The filings to extract, with the size of their landed files."""
-        return self.eligible_filings.join(self.table("landed_files"), "file_path")
+        files = self.numbered_filings.join(self.table("landed_files"), "file_path")
+        return materialize(files, "eligible-files")
 
     @cached_property
     def eligible_texts(self) -> DataFrame:
-        """The submissions of the filings to extract."""
-        wanted = self.eligible_filings.select("accession").distinct()
-        return attach_texts(wanted, self.table("submissions"), "accession")
+        """At least the submissions of the filings to extract, to be parsed and then joined."""
+        submissions = self.table("submissions")
+        return spread(candidate_texts(self.eligible_files, submissions, "accession"), submissions)
+
+    @cached_property
+    def asset_records(self) -> DataFrame:
+        """The assets of the sound eligible filings, and of other trusts' `portfolio_filings`."""
+        stamps = [*folding.FILING, *folding.STAMPS]
+        files = self.eligible_files.where(F.col("size_bytes") != 0).select(*stamps)
+        records = files.join(folding.read_assets(self.eligible_texts, self.dictionary), "accession")
+        if filesystem.exists(self.spark, f"{self.data_dir}/portfolio_filings.parquet"):
+            filings = spread(self.table("portfolio_filings").select(*stamps, "body"))
+            others = folding.read_assets(filings, self.dictionary)
+            records = records.unionByName(others.join(self.eligible_trusts, "cik", "left_anti"))
+        return materialize(records, "asset-records")
+
+    @cached_property
+    def folded_loans(self) -> DataFrame:
+        """Those assets, folded into one row per filing and loan."""
+        return materialize(folding.fold_loans(self.asset_records), "folded-loans")
 
     @cached_property
     def clean_loans(self) -> DataFrame:

@@ -33,7 +33,8 @@ def delinquency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll rates: how loans move between payment states from month to month, by property type."""
-    return delinquency.roll_rates(Inputs(spark, data_dir).property_months)
+    inputs = Inputs(spark, data_dir)
+    return delinquency.roll_rates(inputs.loan_months, inputs.table("property_reports"))
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def modification_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the balance that liquidations lose, by property type and year."""
-    return lifecycle.loss_severity(Inputs(spark, data_dir).property_months)
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.loss_severity(inputs.loan_months, inputs.table("property_reports"))
 
 
 def realized_loan_yields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def servicer_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maturity_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the outstanding balance falls due in each year, by property type."""
-    return exposure.maturity_schedule(Inputs(spark, data_dir).property_months)
+    inputs = Inputs(spark, data_dir)
+    return exposure.maturity_schedule(inputs.loan_months, inputs.table("property_reports"))
 
 
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ until the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loantape.jobs import full_run as run
+from loantape.jobs.analysis_tables import export_reports
 from loantape.jobs.classification import build_cmbs_index
 from loantape.jobs.combine import combine_trusts, row_positions
 from loantape.jobs.download import download_filings
@@ -14,15 +16,22 @@ from loantape.jobs.indexes import append_quarter, build_indexes
 from loantape.jobs.panels import PanelJob
 from loantape.jobs.recleaning import store_cleaned_reports
 from loantape.jobs.refresh import refresh_panels
-from loantape.operators import index
+from loantape.operators import deals, index, portfolios
 from loantape.operators.panels import PANEL
 from loantape.plans.inputs import Inputs
 from loantape.plans.selection import ENTRY_COLUMNS
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import CMBS_INDEX, COMPANY_INDEX, IndexStore
-from loantape.sources.panel_store import CombinedStore, TrustStore, panel_schemas, report_schemas
+from loantape.sources.outputs import write_parquet
+from loantape.sources.panel_store import (
+    TABLES,
+    CombinedStore,
+    TrustStore,
+    panel_schemas,
+    report_schemas,
+)
 from loantape.sources.raw_store import PackedFiles, RawStore
-from loantape.sources.scratch import scratch_path
+from loantape.sources.scratch import materialize, scratch_path, scratch_scope
 
 OutDir = str | None
 
@@ -48,9 +57,13 @@ def _prepare(inputs: Inputs, lines: DataFrame, root: str) -> tuple[IndexStore, R
 
 
 def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: str) -> PanelJob:
-    """Build some per-trust tables from what has landed, without downloading more."""
+    """Build the per-trust tables from what has landed, without downloading more.
+
+    Output that is kept always has all three tables. A trial run builds only those that it names.
+    """
     root = _root(inputs.spark, out_dir)
-    store = TrustStore(inputs.spark, f"{root}/trusts", panel_schemas(inputs.dictionary, tables))
+    schemas = panel_schemas(inputs.dictionary, TABLES if out_dir else tables)
+    store = TrustStore(inputs.spark, f"{root}/trusts", schemas)
     job = PanelJob(*_prepare(inputs, lines, root), inputs.dictionary, store)
     job.build()
     return job
@@ -88,6 +101,34 @@ def cmbs_index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None)
     return target.read(CMBS_INDEX, numbered=True).select(*ENTRY_COLUMNS, "accession")
 
 
+def _outcomes(store: IndexStore) -> DataFrame:
+    """The stored verdicts, each with its `outcome` and its number of `entries` in the CMBS index."""
+    entries = store.read(CMBS_INDEX).groupBy("cik").agg(F.count("*").alias("entries"))
+    verdicts = store.verdicts().withColumn("outcome", deals.outcome())
+    return verdicts.join(entries, "cik", "left")
+
+
+def deal_verdict_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Classify the deals without the newest quarter, add it, and return both verdicts of each."""
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.table("index_lines")
+    quarter = index.newest_quarter(lines)
+    store, _ = _prepare(inputs, lines.where(index.file_quarter() != quarter), _root(spark, out_dir))
+    before = _outcomes(store).select("cik", "outcome", "entries")
+    before = materialize(before.toDF("cik", "old_outcome", "old_entries"), "old-verdicts")
+    append_quarter(lines, quarter, store)
+    build_cmbs_index(store, inputs.archive, store, reuse_verdicts=True)
+    return (
+        _outcomes(store)
+        .join(before, "cik", "left")
+        .select(
+            *("cik", "company_name", "file_name", "old_outcome", "outcome", "retested"),
+            *("old_entries", "entries"),
+        )
+        .fillna(0)
+    )
+
+
 def filing_download(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Copy the CMBS filings that have not landed into the raw folder, and return each outcome."""
     inputs = Inputs(spark, data_dir)
@@ -118,7 +159,7 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None
     quarter = index.newest_quarter(lines)
     job = _build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir, "loan")
     append_quarter(lines, quarter, job.indexes)
-    build_cmbs_index(job.indexes, inputs.archive, job.indexes)
+    build_cmbs_index(job.indexes, inputs.archive, job.indexes, reuse_verdicts=True)
     changes = refresh_panels(job).select(
         *PANEL.key, "change_type", "old.accessionNumber", "new.accessionNumber"
     )
@@ -127,6 +168,28 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None
     )
 
 
+def analysis_tables_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Go from raw submissions to the tables that analyses read, and return their monthly panel."""
+    inputs, root = Inputs(spark, data_dir), _root(spark, out_dir)
+    job = _build_panels(inputs, inputs.table("index_lines"), root)
+    export_reports(job.store, f"{root}/reports")
+    return Inputs(spark, f"{root}/reports").property_months
+
+
+def pool_reconciliation(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Total each trust's whole pool over both panels, and store why any report is in neither."""
+    inputs, folder = Inputs(spark, data_dir), f"{_root(spark, out_dir)}/pools"
+    with scratch_scope(spark):
+        reports = portfolios.classify_reports(inputs.asset_records, inputs.folded_loans)
+        reports = materialize(reports, "classified-reports")
+        unplaced = reports.where(~F.col("report_class").isin(*portfolios.PANEL_CLASSES))
+        write_parquet(
+            unplaced.withColumnRenamed("report_class", "reason"),
+            f"{folder}/unplaced_reports.parquet",
+        )
+        return write_parquet(portfolios.pool_totals(reports), f"{folder}/pool_totals.parquet")
+
+
 def panel_combine(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Clean the stored reports into trust folders, combine those, and list the rows as written."""
     root, schemas = _root(spark, out_dir), report_schemas()

@@ -73,8 +73,7 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings to extract: those of fully landed trusts, filed after the final prospectus."""
-    inputs = Inputs(spark, data_dir)
-    filings = eligibility.eligible_filings(inputs.numbered_cmbs_entries, inputs.eligible_trusts)
+    filings = Inputs(spark, data_dir).numbered_filings
     return filings.select(*ENTRY_COLUMNS, "accession", "file_path", "prospectus_date", "trust_name")
 
 

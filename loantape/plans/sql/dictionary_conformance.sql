@@ -4,7 +4,8 @@ SELECT d.sheet, variable_name, d.data_type,
        count(*) FILTER (is_empty) AS empty_count,
        count(*) FILTER (is_unreadable) AS unreadable_count,
        count(tag) - empty_count - unreadable_count AS readable_count
-FROM data_dictionary d LEFT JOIN typed_tags t ON t.sheet = d.sheet AND t.tag = variable_name
+FROM data_dictionary d LEFT JOIN typed_tags t
+    ON t.sheet = if(variable_name = 'assetNumber', 'loan', d.sheet) AND t.tag = variable_name
 WHERE variable_name NOT IN ('CIK', 'trustName', 'prospectusDate', 'formType', 'dateFiled',
                             'accessionNumber', 'loanID', 'propertyID')
 GROUP BY d.sheet, variable_name, d.data_type

@@ -52,6 +52,9 @@ CODE_LIST_TAGS = (
 # Characters that set a part number off from its loan's number, as in 3.1 or 3-001.
 PART_SEPARATORS = ".-"
 
+# Names and addresses that stand in for a property, lower-cased.
+PROPERTY_PLACEHOLDERS = ("various", "defeased")
+
 # Panel columns that come from the filing's index entry and not from a tag.
 STAMPED_VARIABLES = (
     "CIK", "trustName", "prospectusDate", "formType", "dateFiled", "accessionNumber", "loanID",

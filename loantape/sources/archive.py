@@ -8,9 +8,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loantape.functions.filings import archive_url
 from loantape.sources import file_tasks
+from loantape.sources.folders import Folder
 from loantape.sources.scratch import materialize
-from loantape.sources.texts import attach_texts
+from loantape.sources.texts import attach_texts, candidate_texts
 
 # The address shown in manifests when the archive is a table and has none of its own.
 PLACEHOLDER_URL = "https://archive.example"
@@ -43,11 +45,25 @@ class TableArchive:
     def inspect(
         self, requests: DataFrame, name: str, test: Callable[[Column], Column]
     ) -> DataFrame:
-        # Testing every body during the scan is cheaper than moving the wanted ones anywhere.
-        findings = self.submissions.select("accession", test(F.col("body")).alias(name))
+        requests = materialize(requests, "requests")
+        texts = candidate_texts(requests, self.submissions, "accession")
+        findings = texts.select("accession", test(F.col("body")).alias(name))
         return requests.join(findings, "accession", "left")
 
 
+@dataclass(frozen=True)
+class LineArchive:
+    """An archive of text files, held in a table of `file_url`, `line_no` and `line_text`."""
+
+    lines: DataFrame
+    base_url: str = PLACEHOLDER_URL
+
+    def copy(self, requests: DataFrame, folder: Folder) -> DataFrame:
+        """Write each served `file_name` to its `file_path`, with the result of `Folder.write`."""
+        wanted = requests.select("file_path", archive_url(self.base_url).alias("file_url"))
+        return folder.write_lines(self.lines.join(wanted, "file_url"))
+
+
 @dataclass(frozen=True)
 class WebArchive:
     """An archive behind a URL that limits how fast one user may ask.
@@ -74,6 +90,10 @@ class WebArchive:
             .select(*requests.columns, F.col("content").cast("string").alias("body"))
         )
 
+    def copy(self, requests: DataFrame, folder: Folder) -> DataFrame:
+        """Write each served `file_name` to its `file_path`, with the result of `Folder.write`."""
+        return folder.write(self.fetch(requests))
+
     def inspect(
         self, requests: DataFrame, name: str, test: Callable[[Column], Column]
     ) -> DataFrame:

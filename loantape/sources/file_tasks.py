@@ -12,13 +12,15 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
@@ -30,6 +32,9 @@ Batches = Iterable[pa.RecordBatch]
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 _LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
+_WRITTEN = pa.schema({"file_path": pa.string(), "storage_error": pa.string()})
+# The seconds to wait before each attempt to write a file.
+_WRITE_PAUSES = (0, 0.2, 1)
 
 
 def _open(root_uri: str) -> tuple[FileSystem, str]:
@@ -68,6 +73,23 @@ def list_folders(root_uri: str, recursive: bool, batches: Batches) -> Iterator[p
     return (pa.RecordBatch.from_pylist(some, _LISTING) for some in batched(rows, _BATCH_ROWS))
 
 
+def _is_inside(path: str) -> bool:
+    """Paths come from index lines, which must not be able to point outside the folder."""
+    return not {"", ".", ".."} & set(path.split("/"))
+
+
+def measure_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the `size_bytes` of each `file_path`, null if there is no such file."""
+    filesystem, root = _open(root_uri)
+
+    def size(path: str) -> int | None:
+        return filesystem.get_file_info(f"{root}/{path}").size if _is_inside(path) else None
+
+    for batch in batches:
+        sizes = pa.array(map(size, batch.column("file_path").to_pylist()), pa.int64())
+        yield batch.append_column("size_bytes", sizes)
+
+
 def _with_content(
     batches: Batches, key: str, load: Callable[[str], bytes | None]
 ) -> Iterator[pa.RecordBatch]:
@@ -95,35 +117,64 @@ def read_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def write_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Write each `content` to its `file_path`, and return the paths that exist afterwards."""
+    """Write each `content` to its `file_path`. Adds the `storage_error` if every attempt fails."""
     filesystem, root = _open(root_uri)
+
+    def write(path: str, content: pa.Scalar) -> str | None:
+        for pause in _WRITE_PAUSES:
+            time.sleep(pause)
+            if not (error := _write_once(filesystem, root, path, [content.as_buffer()])):
+                break
+        return error
+
     for batch in batches:
-        files = zip(batch.column("file_path").to_pylist(), batch.column("content"))
-        landed = [path for path, content in files if _write_once(filesystem, root, path, content)]
-        yield pa.record_batch({"file_path": pa.array(landed, pa.string())})
+        paths = batch.column("file_path").to_pylist()
+        errors = list(map(write, paths, batch.column("content")))
+        yield pa.record_batch([paths, errors], schema=_WRITTEN)
+
+
+def write_lines(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Like `write_files`, for sorted rows that each hold a `line` of their file.
+
+    The lines are streamed, so a file of any size can be written, but only in a single attempt.
+    """
+    filesystem, root = _open(root_uri)
+
+    def pieces() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            runs, lines = pc.run_end_encode(batch["file_path"]), batch["line"].to_pylist()
+            ends = runs.run_ends.to_pylist()
+            for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield path, b"".join(lines[start:end])
+
+    for path, own in groupby(pieces(), itemgetter(0)):
+        error = _write_once(filesystem, root, path, map(itemgetter(1), own))
+        yield pa.record_batch([[path], [error]], schema=_WRITTEN)
 
 
-def _write_once(filesystem: FileSystem, root: str, path: str, content: pa.Scalar) -> bool:
-    """Make a file appear whole or not at all. A retried task leaves existing files alone."""
-    # Paths come from index lines, which must not be able to point outside the folder.
-    if {"", ".", ".."} & set(path.split("/")):
-        return False
+def _write_once(
+    filesystem: FileSystem, root: str, path: str, pieces: Iterable[bytes | pa.Buffer]
+) -> str | None:
+    """Make a file appear whole, or not at all and say why. An existing file is left alone."""
+    if not _is_inside(path):
+        return "the path is not inside the folder"
     target = f"{root}/{path}"
-    found = filesystem.get_file_info(target).type
-    if found != FileType.NotFound:
-        return found == FileType.File
     folder = target.rpartition("/")[0]
     draft = f"{folder}/.{uuid4().hex}.draft"
     try:
+        found = filesystem.get_file_info(target).type
+        if found != FileType.NotFound:
+            return None if found == FileType.File else "a folder has this name"
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content.as_buffer())
+            for piece in pieces:
+                stream.write(piece)
         filesystem.move(draft, target)
-    except OSError:
+    except OSError as error:
         with suppress(OSError):
             filesystem.delete_file(draft)
-        return False
-    return True
+        return repr(error)
+    return None
 
 
 def fetch_files(

@@ -26,12 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    filesystem, location = _locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
-
-
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern. Meant for markers, not for data files."""
     filesystem, location = _locate(spark, pattern)
@@ -65,16 +59,25 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder. It is removed by `discard`, or when the application ends."""
+class OwnFolder:
+    """A folder that this object has made, and may therefore remove. The path must be unused."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/loantape-{uuid4().hex}"
-        self._filesystem, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        """Remove the folder that this object made, with all that was put in it."""
+        """Remove the folder, with all that was put in it."""
         self._filesystem.cancelDeleteOnExit(self._location)
         self._filesystem.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new, uniquely named folder. It is removed by `discard`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/loantape-{uuid4().hex}")
+        self._filesystem.deleteOnExit(self._location)

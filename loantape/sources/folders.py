@@ -10,6 +10,7 @@ from loantape.sources import file_tasks, filesystem
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 _LISTING = "path string, is_folder boolean, size_bytes bigint"
+_WRITTEN = "file_path string, storage_error string"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
@@ -39,6 +40,21 @@ class Folder:
             .select(F.col("path").alias("file_path"), "size_bytes")
         )
 
+    def existing(self, paths: DataFrame) -> DataFrame:
+        """`file_path` and `size_bytes` of those of the paths that are files.
+
+        No folder is listed. The paths are dealt out evenly, however many share one subfolder.
+        """
+        return (
+            paths.select("file_path")
+            .distinct()
+            .repartition(self._tasks, "file_path")
+            .mapInArrow(
+                partial(file_tasks.measure_files, self._uri), "file_path string, size_bytes bigint"
+            )
+            .dropna()
+        )
+
     def read(self, files: DataFrame) -> DataFrame:
         """Add each listed file's whole text as `body`. No other file is opened.
 
@@ -54,12 +70,24 @@ class Folder:
         )
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Write each `body` to its `file_path` now, and return the paths that have a file.
+        """Write each `body` to its `file_path` now, and return each path with any `storage_error`.
 
         Existing files are never replaced, and a file that cannot be written leaves no trace.
         """
         contents = files.select("file_path", F.col("body").cast("binary").alias("content"))
-        written = contents.mapInArrow(
-            partial(file_tasks.write_files, self._uri), "file_path string"
+        written = contents.mapInArrow(partial(file_tasks.write_files, self._uri), _WRITTEN)
+        return materialize(written, "files-written")
+
+    def write_lines(self, lines: DataFrame) -> DataFrame:
+        """Like `write`, for files given as each `line_text` with its `line_no`.
+
+        A file has one writer, which streams the sorted lines and never holds them all.
+        """
+        line = F.concat("line_text", F.lit("\n")).cast("binary").alias("line")
+        written = (
+            lines.repartition(self._tasks, "file_path")
+            .sortWithinPartitions("file_path", "line_no")
+            .select("file_path", line)
+            .mapInArrow(partial(file_tasks.write_lines, self._uri), _WRITTEN)
         )
         return materialize(written, "files-written")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape import rules
 from loantape.sources.folders import Folder
 from loantape.sources.ordered import number_across_runs
 from loantape.sources.scratch import materialize
 
 
-def read_index_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`source_file`, `line_no` and `line_text` for every file in the folder.
+def read_index_lines(spark: SparkSession, folder: str, suffix: str = rules.INDEX_SUFFIX) -> DataFrame:
+    """`source_file`, `line_no` and `line_text` for every file whose name ends in `suffix`.
 
     A large file is read by several tasks, and its lines are numbered across their splits. An
     empty file, which Spark's text source would skip, is given one blank line, so that a quarter
@@ -17,7 +18,7 @@ def read_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, lineSep="\n").select(
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}").select(
         name.alias("source_file"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_run"),
@@ -27,6 +28,7 @@ def read_index_lines(spark: SparkSession, folder: str) -> DataFrame:
         Folder(spark, folder)
         .listing()
         .where((F.col("size_bytes") == 0) & F.col("file_path").rlike(r"^[^._/][^/]*\z"))
+        .where(F.col("file_path").endswith(suffix))
         .select("file_path", F.lit(""), F.lit(0), F.lit(0))
     )
     stored = materialize(lines.union(empty_files), "index-lines")

@@ -14,7 +14,8 @@ from loantape.functions.filings import accession_of, index_order
 from loantape.session import temporary_settings, together
 from loantape.sources import filesystem
 from loantape.sources.ordered import number_as_stored
-from loantape.sources.outputs import Seal, write_csv, write_parquet
+from loantape.sources.outputs import IncompleteOutput, Seal, write_csv, write_parquet
+from loantape.sources.tables import empty_table
 
 ASSET_INDEX = "asset_index"
 COMPANY_INDEX = "company_index"
@@ -26,6 +27,12 @@ _HEADERS = _PUBLISHED | {"source_file": "Source File", "line_no": "Line No"}
 _TYPES = {"date_filed": "date", "line_no": "bigint"}
 _SCHEMA = ", ".join(f"`{header}` {_TYPES.get(name, 'string')}" for name, header in _HEADERS.items())
 
+_VERDICTS = "deal_verdicts"
+_VERDICT_SCHEMA = """
+    cik string, form_type string, company_name string, date_filed date, file_name string,
+    available boolean, is_cmbs boolean, retested boolean
+"""
+
 # A cached sort otherwise keeps all shuffle partitions, and writes a file for each.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -71,3 +78,16 @@ class IndexStore:
             rows = number_as_stored(rows, [_HEADERS["cik"]], "entry_no")
         entries = rows.withColumnsRenamed({header: name for name, header in _HEADERS.items()})
         return entries.withColumn("accession", accession_of(F.col("file_name")))
+
+    def write_verdicts(self, verdicts: DataFrame) -> DataFrame:
+        """Replace the deals' verdicts, and return them as written."""
+        with Seal(self.spark, self.folder, _VERDICTS).writing([f"{_VERDICTS}.parquet"]):
+            return write_parquet(verdicts, f"{self.folder}/{_VERDICTS}.parquet")
+
+    def verdicts(self) -> DataFrame:
+        """Each deal's classified filing and verdict; no rows if they were not stored in full."""
+        try:
+            Seal(self.spark, self.folder, _VERDICTS).require(f"{_VERDICTS}.parquet")
+        except IncompleteOutput:
+            return empty_table(self.spark, _VERDICT_SCHEMA)
+        return self.spark.read.schema(_VERDICT_SCHEMA).parquet(f"{self.folder}/{_VERDICTS}.parquet")

@@ -1,5 +1,6 @@
 """The raw submissions that have landed, as loose files, packed into tables, or both."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape import rules
+from loantape.functions.filings import raw_path
 from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
 from loantape.sources.outputs import IncompleteOutput
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import empty_table, read_table
-from loantape.sources.texts import attach_texts
+from loantape.sources.texts import candidate_texts, spread
 
 # The path of a filer's copy of a filing. Any other file in the folder is a stray.
 FILING_PATH = rf"^raw/(\d{{{rules.CIK_WIDTH}}})/([^/]+)\.txt\z"
@@ -84,32 +86,42 @@ class RawStore:
     folder: Folder
     packed: PackedFiles | None = None
 
-    def listing(self) -> DataFrame:
-        """What has landed by now: `file_path`, `size_bytes` and `is_packed`, one row per path."""
+    def listing(self, entries: DataFrame) -> DataFrame:
+        """All packed files, and the loose ones that index entries expect, with their sizes.
+
+        Columns: `file_path`, `size_bytes` and `is_packed`, one row per path.
+        """
         listing = empty_table(self.folder.spark, _LISTING_SCHEMA)
         if self.packed:
             packed = self.packed.listing.select("file_path", "size_bytes", F.lit(True))
             listing = listing.union(packed)
         if self.folder.has("raw"):
-            loose = self.folder.listing("raw").join(listing, "file_path", "left_anti")
+            expected = entries.select(raw_path().alias("file_path"))
+            loose = self.folder.existing(expected.join(listing, "file_path", "left_anti"))
             listing = listing.union(materialize(loose, "loose-files").select("*", F.lit(False)))
         return listing
 
-    def texts(self, files: DataFrame) -> DataFrame:
-        """`accession` and `body` for listing rows that carry an `accession`.
+    def parsed(self, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Per `accession` of some listing rows, what `parse` puts in place of its `body`.
 
-        Joint filers' copies are alike, so one that is not empty is read for each filing.
+        Joint filers' copies are alike, so one that is not empty is read for each filing. Texts are
+        parsed in the tasks that read them, and only the results are joined.
         """
-        copies = (
+        key = self.packed.key if self.packed else "accession"
+        copies = materialize(
             files.where(F.col("size_bytes") != 0)
             .groupBy("accession")
             .agg(F.max(F.struct("is_packed", "file_path", "size_bytes")).alias("copy"))
-            .select("accession", "copy.*")
+            .select("accession", "copy.*"),
+            "copies",
         )
-        parts = [empty_table(self.folder.spark, "accession string, body string")]
+        parts = [empty_table(self.folder.spark, f"{key} string, body string")]
         if self.packed:
-            wanted = copies.where("is_packed").select(*sorted({"accession", self.packed.key}))
-            parts.append(attach_texts(wanted, self.packed.texts, self.packed.key))
+            texts = self.packed.texts
+            parts.append(spread(candidate_texts(copies.where("is_packed"), texts, key), texts))
+        parts = [part.withColumn("is_packed", F.lit(True)) for part in parts]
         if self.folder.has("raw"):
             parts.append(self.folder.read(copies.where(~F.col("is_packed"))))
-        return reduce(DataFrame.union, (part.select("accession", "body") for part in parts))
+        copy = [key, "is_packed"]
+        results = parse(reduce(DataFrame.union, (part.select(*copy, "body") for part in parts)))
+        return results.join(copies, copy).select("accession", *results.drop(*copy).columns)

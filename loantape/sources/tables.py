@@ -11,8 +11,15 @@ _REPORT_KEYS = """
 SCHEMAS = {
     # The folder of quarterly index files, one row per line.
     "index_lines": "source_file string, line_no bigint, line_text string",
+    # The quarterly index files that the archive serves, one row per line.
+    "archive_index_lines": "file_url string, line_no bigint, line_text string",
     # What the archive serves, one row per filing. The body is null if it cannot be served.
     "submissions": "accession string, sender_cik string, accepted_at timestamp, body string",
+    # Filings that have passed selection elsewhere, with their texts. No index lists them.
+    "portfolio_filings": """
+        entry_no bigint, cik string, trust_name string, prospectus_date date, form_type string,
+        date_filed date, accession string, body string
+    """,
     # The raw files that have landed, one row per path.
     "landed_files": "file_path string, size_bytes bigint, landed_at timestamp",
     # The declared columns of the loan and property panels.

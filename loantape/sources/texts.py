@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.functions.numbers import single_bit
 from loantape.session import core_count
 from loantape.sources.scratch import materialize_and_measure
 
 # Up to this many short key rows are broadcast, which is some 200 MB at the most.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# A longer list is first summed up in a bitmap of at most this many 64-bit words.
-_BITMAP_WORDS = 2**22
-
 
 def spread(texts: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal texts out to all cores if their scan has too few splits to occupy them.
@@ -25,32 +21,28 @@ def spread(texts: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return texts if splits >= cores else texts.repartition(cores, *texts.drop("body").columns)
 
 
+def candidate_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """`key` and `body` of at least the wanted texts, left in the tasks that read them.
+
+    The caller reduces each text there and joins what is left, so no text is ever shuffled. `wanted`
+    is a stored table. If it is short enough to broadcast, the unwanted texts are skipped first.
+    """
+    served = _served(texts, key)
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return served
+    return served.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """Join short rows to the `body` of their key. Rows without a text drop out.
+    """Join short rows to the `body` of their key, in order to copy it. Rows without one drop out.
 
-    The short side is counted, and broadcast if it is small enough, so that no text is shuffled.
-    Otherwise a bitmap of bounded size discards most unwanted texts before a shuffle join. The
-    hints also stop Spark from broadcasting the texts, whose size it takes from compressed bytes.
+    The short side is broadcast if it is small enough. The hints also stop Spark from broadcasting
+    the texts, whose size it takes from compressed bytes.
     """
     wanted, count = materialize_and_measure(wanted, "wanted-texts", F.count("*"))
-    served = texts.select(key, "body").where(F.col("body").isNotNull())
-    if count <= MAX_BROADCAST_KEYS:
-        joined = served.join(F.broadcast(wanted), key)
-    else:
-        # With more keys than bits, the bitmap would let nearly everything through.
-        likely = _probably_wanted(served, wanted, key) if count <= 64 * _BITMAP_WORDS else served
-        joined = likely.join(wanted.hint("shuffle_hash"), key)
-    return spread(joined, texts)
-
-
-def _probably_wanted(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """A Bloom filter with one hash: keeps every wanted text, and a few others."""
-    hashed = F.xxhash64(key)
-    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS).alias("_word"), single_bit(hashed)
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    return (
-        texts.select("*", word)
-        .join(F.broadcast(bitmap), "_word")
-        .where(bit.bitwiseAND(F.col("_bits")) != 0)
-        .drop("_word", "_bits")
-    )
+    strategy = "broadcast" if count <= MAX_BROADCAST_KEYS else "merge"
+    return spread(_served(texts, key).join(wanted.hint(strategy), key), texts)
+
+
+def _served(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, "body").where(F.col("body").isNotNull())

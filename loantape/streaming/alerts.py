@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loantape import rules
 from loantape.operators.cleaning import REPORTS
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import DELETED, KeyedTable
+from loantape.streaming.tables import DELETED
 
 _EVIDENCE = "period_end date, report_id bigint, accession string, ending_balance double"
 
@@ -21,17 +21,11 @@ class DefaultAlerts:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._defaults = KeyedTable(
-            home.spark,
-            f"{home.folder}/defaults",
-            f"loan_id string, period_begin date, {_EVIDENCE}",
-            REPORTS.key,
+        self._defaults = home.table(
+            "defaults", f"loan_id string, period_begin date, {_EVIDENCE}", REPORTS.key
         )
-        self._alerts = KeyedTable(
-            home.spark,
-            f"{home.folder}/alerts",
-            f"loan_id string, {_EVIDENCE}, default_periods bigint",
-            ["loan_id"],
+        self._alerts = home.table(
+            "alerts", f"loan_id string, {_EVIDENCE}, default_periods bigint", ["loan_id"]
         )
 
     def start(self, reports: DataFrame) -> StreamingQuery:

@@ -8,7 +8,6 @@ from loantape import rules
 from loantape.functions.dates import utc_date
 from loantape.functions.numbers import single_bit, sum_where, weighted_mean
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import KeyedTable
 
 _DAY = ["cik", "stored_day"]
 _BITMAP_KEY = [*_DAY, "lag_days", "is_amended", "word"]
@@ -29,8 +28,8 @@ class IntakeCounts:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._bitmaps = KeyedTable(home.spark, f"{home.folder}/bitmaps", _BITMAPS, _BITMAP_KEY)
-        self._counts = KeyedTable(home.spark, f"{home.folder}/counts", _COUNTS, _DAY)
+        self._bitmaps = home.table("bitmaps", _BITMAPS, _BITMAP_KEY, lookup_key=_DAY)
+        self._counts = home.table("counts", _COUNTS, _DAY, lookup_key=_DAY)
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""

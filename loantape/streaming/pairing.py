@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import KeyedTable
 
 _SCHEMA = """
     report_id bigint, match_status string, loan_id string, period_end date, ending_balance double,
@@ -23,7 +22,7 @@ class RecordPairing:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._records = KeyedTable(home.spark, f"{home.folder}/records", _SCHEMA, ["report_id"])
+        self._records = home.table("records", _SCHEMA, ["report_id"])
 
     def start(self, loans: DataFrame, properties: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows and one of `property_reports` rows."""

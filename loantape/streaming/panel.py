@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loantape.operators.cleaning import REPORTS, has_usual_amount
 from loantape.operators.skew import last_per_key
-from loantape.sources.scratch import materialized
 from loantape.sources.tables import SCHEMAS
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import DELETED, KeyedTable
+from loantape.streaming.tables import DELETED
 
 
 class LivePanel:
@@ -21,9 +20,7 @@ class LivePanel:
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._panel = KeyedTable(
-            home.spark, f"{home.folder}/panel", SCHEMAS["loan_reports"], REPORTS.key
-        )
+        self._panel = home.table("panel", SCHEMAS["loan_reports"], REPORTS.key)
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
@@ -33,15 +30,14 @@ class LivePanel:
         """Clean the batch's loans again, and merge the rows whose standing has changed."""
         if self._panel.has_batch(batch_id):
             return
-        with materialized(reports.select("loan_id").distinct(), "batch-loans") as loans:
-            # An arrival has no verdict yet, so it sorts behind a stored copy of itself.
-            seen = reports.unionByName(self._panel.lookup(loans), allowMissingColumns=True)
-            changes = (
-                last_per_key(seen, REPORTS.key, [*REPORTS.order, DELETED])
-                .withColumns({"was_deleted": F.col(DELETED), DELETED: ~has_usual_amount()})
-                .where(~F.equal_null(DELETED, "was_deleted"))
-            )
-            self._panel.merge(changes, batch_id)
+        # An arrival has no verdict yet, so it sorts behind a stored copy of itself.
+        seen = reports.unionByName(self._panel.lookup(reports), allowMissingColumns=True)
+        changes = (
+            last_per_key(seen, REPORTS.key, [*REPORTS.order, DELETED])
+            .withColumns({"was_deleted": F.col(DELETED), DELETED: ~has_usual_amount()})
+            .where(~F.equal_null(DELETED, "was_deleted"))
+        )
+        self._panel.merge(changes, batch_id)
 
     def read(self) -> DataFrame:
         """The cleaned panel as it stands."""

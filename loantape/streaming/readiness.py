@@ -8,7 +8,7 @@ from loantape.functions.filings import raw_path
 from loantape.operators.skew import join_hot_keys
 from loantape.sources.batches import AppendTable
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import OPENING_BATCH, KeyedTable
+from loantape.streaming.tables import OPENING_BATCH
 
 _EXPECTED = "file_path string, cik string, expected_files bigint"
 _STATUS = """
@@ -22,7 +22,7 @@ class TrustReadiness:
     def __init__(self, home: StreamHome):
         self._home = home
         self._expected = AppendTable(home.spark, f"{home.folder}/expected", _EXPECTED)
-        self._status = KeyedTable(home.spark, f"{home.folder}/status", _STATUS, ["cik"])
+        self._status = home.table("status", _STATUS, ["cik"])
 
     def expect(self, entries: DataFrame) -> None:
         """Fix the files to wait for, from the trusts' index entries. Only the first call counts."""
