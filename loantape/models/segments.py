@@ -58,7 +58,7 @@ def segment_properties(profiles: DataFrame, segments: int = 8, starts: int = 3)
 
 
 def _using_all(assigned: DataFrame, segments: int) -> DataFrame:
-    """Deal the rows of the largest segments out to the numbers that too few profiles left unused."""
+    """Deal the largest segments' rows out to the numbers that too few profiles left unused."""
     sizes = dict(assigned.groupBy("segment").count().take(segments))
     shares = {number: [number] for number in range(segments)}
     for unused in sorted(shares.keys() - sizes.keys()):

@@ -94,9 +94,11 @@ def partner_counts(circles: DataFrame) -> DataFrame:
 
 
 def _cohort_meetings(circles: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Each `cohort`, every `other_cohort` that shares a circle with it or is itself, and its size."""
+    """Each `cohort` with every `other_cohort` in its circles, itself too, and that one's size."""
     # Any one member stands for the seats of its cohort.
-    speakers = cohorts.groupBy("cohort").agg(F.min("cik").alias("cik"), F.count("*").alias("members"))
+    speakers = cohorts.groupBy("cohort").agg(
+        F.min("cik").alias("cik"), F.count("*").alias("members")
+    )
     seats = join_hot_keys(circles, speakers, "cik")
     counts = seats.groupBy("circle").agg(*(F.count("*").alias(n) for n in ("size", "other_size")))
     seats, sized = join_hot_keys(seats, counts, "circle"), ["circle", "size", "other_size"]

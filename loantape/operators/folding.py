@@ -53,8 +53,8 @@ def fold_loans(records: DataFrame) -> DataFrame:
     """One row per filing and loan, from a stored table of `read_assets` with `FILING` and `STAMPS`.
 
     `asset_pos`, `is_kept`, `stated_count` and `terms` are those of the asset that speaks for the
-    loan. Its `listings` are the properties of its parts or, lacking any, its own. Of assets with one
-    number the last counts. No group here is larger than a filing.
+    loan. Its `listings` are the properties of its parts or, lacking any, its own. Of assets with
+    one number the last counts. No group here is larger than a filing.
     """
     records = _last_listed(records)
     is_part, family = F.col("is_part"), Window.partitionBy(*FILING, "stem")

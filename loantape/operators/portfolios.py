@@ -40,7 +40,7 @@ def portfolio_loans(folded: DataFrame) -> DataFrame:
 def portfolio_panel(loans: DataFrame, listings: DataFrame) -> DataFrame:
     """Each portfolio loan once per period, cleaned as usual, with its matched `properties`.
 
-    `stated_count` and `listed_count` show where a summary stands for properties that are not listed.
+    `stated_count` and `listed_count` show where a summary stands for unlisted properties.
     `is_kept` marks the reports that the single-property panel takes up too. `properties_added` and
     `properties_released` count the change since the loan's previous period, null in its first.
     """

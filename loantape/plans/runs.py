@@ -102,7 +102,7 @@ def cmbs_index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None)
 
 
 def _outcomes(store: IndexStore) -> DataFrame:
-    """The stored verdicts, each with its `outcome` and its number of `entries` in the CMBS index."""
+    """The stored verdicts, each with its `outcome` and its `entries` in the CMBS index."""
     entries = store.read(CMBS_INDEX).groupBy("cik").agg(F.count("*").alias("entries"))
     verdicts = store.verdicts().withColumn("outcome", deals.outcome())
     return verdicts.join(entries, "cik", "left")

@@ -9,7 +9,9 @@ from loantape.sources.ordered import number_across_runs
 from loantape.sources.scratch import materialize
 
 
-def read_index_lines(spark: SparkSession, folder: str, suffix: str = rules.INDEX_SUFFIX) -> DataFrame:
+def read_index_lines(
+    spark: SparkSession, folder: str, suffix: str = rules.INDEX_SUFFIX
+) -> DataFrame:
     """`source_file`, `line_no` and `line_text` for every file whose name ends in `suffix`.
 
     A large file is read by several tasks, and its lines are numbered across their splits. An

@@ -22,8 +22,8 @@ class KeyedTable:
 
     Rows lie in `buckets` by a hash of their `lookup_key`, by default the first key column. The
     number is fixed by the first write. A batch writes only its changes, and a lookup reads only the
-    buckets that it asks about. A bucket with over `snapshot_every` changes is folded into a snapshot
-    on its own. Folders that are no longer read are removed if this object wrote them.
+    buckets that it asks about. A bucket with over `snapshot_every` changes is folded into a
+    snapshot on its own. Folders that are no longer read are removed if this object wrote them.
     """
 
     def __init__(
