@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -163,9 +164,15 @@ def _readiness(home: StreamHome, inputs: Inputs) -> TrustReadiness:
     return job
 
 
+def _ingest_into_panel(home: StreamHome, inputs: Inputs) -> SubmissionIngest:
+    follower = partial(LivePanel(home).add_extracts, inputs.eligible_files)
+    return SubmissionIngest(home, inputs.dictionary, [follower])
+
+
 # How each streaming job is set up, and the tables whose streams it reads.
 _STREAMS = {
     "ingest": (lambda home, inputs: SubmissionIngest(home, inputs.dictionary), ["submissions"]),
+    "ingest-panel": (_ingest_into_panel, ["submissions"]),
     "readiness": (_readiness, ["landed_files"]),
     "panel": (lambda home, _: LivePanel(home), ["loan_reports"]),
     "intake": (lambda home, _: IntakeCounts(home), ["loan_reports"]),

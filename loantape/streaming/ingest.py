@@ -1,5 +1,6 @@
 """Extract loans and properties from submissions as they arrive."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,17 @@ class SubmissionIngest:
     """Appends to `loans` and `properties`, and puts failed submissions in `quarantine` whole.
 
     `receipts` lists every submission that was taken in, also one that gave no rows at all.
+    Each of the `followers`, such as `LivePanel.add_extracts`, is handed every batch's extracts.
     """
 
-    def __init__(self, home: StreamHome, dictionary: DataDictionary):
+    def __init__(
+        self,
+        home: StreamHome,
+        dictionary: DataDictionary,
+        followers: Sequence[Callable[[DataFrame, int], object]] = (),
+    ):
         self._home = home
+        self._followers = followers
         self._dictionary = dictionary
         extract = assets.extract_schema(dictionary)
 
@@ -50,7 +58,8 @@ class SubmissionIngest:
                 self.quarantine: extracts.where(F.isnotnull("reason")),
                 self.receipts: extracts,
             }
-            writes = (partial(table.append, rows, batch_id) for table, rows in shares.items())
+            writes = [partial(table.append, rows, batch_id) for table, rows in shares.items()]
+            writes += [partial(follower, extracts, batch_id) for follower in self._followers]
             together(submissions.sparkSession, *writes)
 
     def read(self) -> DataFrame:

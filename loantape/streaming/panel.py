@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loantape.operators.cleaning import REPORTS, has_usual_amount
+from loantape.operators.panels import stamped_rows
+from loantape.operators.reports import as_reports
 from loantape.operators.skew import last_per_key
 from loantape.sources.tables import SCHEMAS
 from loantape.streaming.runner import StreamHome
@@ -39,6 +41,14 @@ class LivePanel:
         )
         self._panel.merge(changes, batch_id)
 
+    def add_extracts(self, filings: DataFrame, extracts: DataFrame, batch_id: int) -> None:
+        """`add_batch` for extracted submissions, of which the eligible `filings` count.
+
+        The report ids follow each trust's own order of filings, and are unique within the trust.
+        """
+        loans = stamped_rows(filings, extracts, "loan")
+        self.add_batch(as_reports(loans, "loan_reports", filing_no="entry_no"), batch_id)
+
     def read(self) -> DataFrame:
         """The cleaned panel as it stands."""
         return self._panel.read()

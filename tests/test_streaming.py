@@ -1,6 +1,7 @@
 """The streaming jobs, stopped and started again after every delivery. The filings are made up."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 from itertools import batched, count
 
 import pyarrow.parquet as pq
@@ -47,8 +48,8 @@ def crash(deliver, monkeypatch):
     """Deliver, but fail the batch after it has written and before Spark has recorded that."""
     append = AppendTable.append
 
-    def append_and_fail(table, rows, batch_id):
-        append(table, rows, batch_id)
+    def append_and_fail(*arguments):
+        append(*arguments)
         raise OSError("crashed")
 
     def run(job, **tables):
@@ -60,23 +61,46 @@ def crash(deliver, monkeypatch):
     return run
 
 
-def test_a_keyed_table_merges_snapshots_and_ignores_half_written_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+@pytest.fixture
+def table(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], 4, snapshot_every=2)
+
 
-    def merge(batch_id, *rows):
+@pytest.fixture
+def merge(spark, table):
+    def run(batch_id, *rows):
         table.merge(frame(spark, "key int, value int, is_deleted boolean", rows), batch_id)
         return tuples(table.read())
 
+    return run
+
+
+def test_a_keyed_table_takes_each_batch_once_and_whole(spark, tmp_path, table, merge):
     assert merge(0, (None, 0, False), (1, 1, False)) == [(None, 0), (1, 1)]
-    write_files(tmp_path, {"changes/batch_1/part-0.parquet": "cut off"})
+    write_files(tmp_path, {"changes/batch_1/bucket=0/part-0.parquet": "cut off"})
     assert merge(0, (1, 9, False)) == [(None, 0), (1, 1)]
     assert merge(1, (None, 5, False), (1, 1, True)) == [(None, 5)]
     assert merge(2, (2, 2, False)) == [(None, 5), (2, 2)]
     assert merge(3, (1, 3, False), (2, 2, True)) == [(None, 5), (1, 3)]
     assert tuples(table.lookup(frame(spark, "key int", [(2,), (7,), (None,)]))) == [(2, 2, True)]
     assert table.lookup(spark.range(1000).toDF("key")).count() == 2
-    folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
-    assert folders == {"snapshots/batch_2", "changes/batch_3"}
+
+
+def test_only_touched_buckets_are_read_and_folded_and_replaced_folders_go(
+    spark, tmp_path, table, merge
+):
+    def folders(rows):
+        return sorted("/".join(file.split("/")[-4:-2]) for file in rows.inputFiles())
+
+    merge(0, *((key, 0, False) for key in range(300)))
+    for batch_id in range(1, 7):
+        current = merge(batch_id, (7, batch_id, False))
+    assert current == [(key, 6 if key == 7 else 0) for key in range(300)]
+    touched = table.lookup(frame(spark, "key int", [(7,)] * 1000))
+    assert folders(touched) == ["changes/batch_6", "snapshots/batch_5"]
+    assert folders(table.read()) == ["changes/batch_0"] * 3 + folders(touched)
+    stored = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch_*")}
+    assert stored == set(folders(table.read()))
 
 
 def test_the_panel_equals_batch_cleaning_after_every_batch(spark, home, deliver, awkward_dir):
@@ -154,3 +178,23 @@ def test_ingest_quarantines_whole_and_doubles_nothing_after_a_crash(home, delive
         ("c", "bad_numeric", 0, 0, None),
         ("d", None, 0, 0, None),
     ]
+
+
+def test_ingested_submissions_feed_the_panel_in_any_order(spark, home, deliver, crash):
+    schema = """
+        entry_no bigint, accession string, cik string, date_filed date, size_bytes bigint,
+        trust_name string, prospectus_date date, form_type string
+    """
+    entries = [(n, name, "T", date(2021, 2, 1), 1) for n, name in enumerate(["first", "amendment"])]
+    panel = LivePanel(home)
+    follower = partial(panel.add_extracts, frame(spark, schema, entries))
+    job = SubmissionIngest(home, dictionary(), [follower])
+    texts = {
+        "amendment": body(asset("1", endingBalanceAmount=2)),
+        "first": body(asset("9", endingBalanceAmount=9), asset("1", endingBalanceAmount=1)),
+        "not eligible": body(asset("5")),
+    }
+    rows = [{"accession": accession, "body": text} for accession, text in texts.items()]
+    crash(job, submissions=rows[:1])
+    deliver(job, submissions=rows[1:])
+    assert tuples(panel.read(), "loan_id", "ending_balance") == [("T-1", 2), ("T-9", 9)]
