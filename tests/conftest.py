@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, builders
+from tests.support import tuples
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,14 @@ def awkward_dir(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder, seed=1)
     return folder
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a named query on some reports, and return sorted rows that tolerate rounding errors."""
+
+    def run(query, reports, *columns):
+        builders.write_tables(tmp_path, loan_reports=reports, property_reports=reports)
+        return [pytest.approx(row) for row in tuples(query(spark, str(tmp_path)), *columns)]
+
+    return run

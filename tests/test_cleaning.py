@@ -1,8 +1,13 @@
 """The quality checks and the history behind them, on cases worked out by hand."""
 
+import math
 from datetime import date
+from functools import partial
+
+import pytest
 
 from loantape.operators import amendments, cleaning
+from loantape.plans import cleaning as queries
 from loantape.sources.tables import read_table
 from tests.builders import frame, report
 from tests.support import tuples
@@ -56,3 +61,46 @@ def test_a_failed_filing_is_never_its_own_repair(spark):
         ("w", None, None),
         ("x", "y", date(2025, 1, 3)),
     ]
+
+
+def test_the_audit_puts_every_row_in_one_class(answer):
+    reports = [
+        report("a", 1, filed=1),
+        *[report("a", 1, filed=2)] * 3,
+        *(report("a", month) for month in (2, 3, 4)),
+        *(report("a", month, original_amount=9000.0) for month in (5, 6, 7)),
+        report("b", original_amount=math.nan),
+    ]
+    assert answer(queries.cleaning_audit, reports) == [("0000000001", 11, 2, 1, 1, 3, 4, 1)]
+
+
+def test_each_version_is_compared_with_the_one_just_before_it(answer):
+    reports = [
+        report(filed=1),
+        report(filed=3, interest_rate=0.5),
+        *(report(filed=day, ending_balance=900.0, payment_status="1") for day in (3, 4)),
+        report(filed=9, ending_balance=None, payment_status="1"),
+    ]
+    columns = ("accession", "previous_accession", "days_later", "changed_fields", "balance_change")
+    assert answer(queries.amendment_changes, reports, *columns) == [
+        ("1-3", "1-1", 2, "ending_balance,payment_status", -100),
+        ("1-9", "1-4", 5, "ending_balance", None),
+    ]
+
+
+def test_a_version_is_known_from_its_day_until_the_next_one(answer):
+    days_and_balances = [(5, 3.0), (1, 1.0), (1, 2.0)]
+    reports = [report(filed=day, ending_balance=balance) for day, balance in days_and_balances]
+    columns = ("version_no", "known_from", "known_until", "ending_balance")
+    assert answer(queries.loan_version_history, reports, *columns) == [
+        (1, date(2025, 1, 1), date(2025, 1, 5), 2),
+        (2, date(2025, 1, 5), None, 3),
+    ]
+
+
+@pytest.mark.parametrize(("day", "standing"), [(1, ["1-1"]), (2, ["1-2"]), (3, ["2-1", "3-3"])])
+def test_a_past_panel_knows_neither_later_amendments_nor_later_amounts(answer, day, standing):
+    reports = [report(month=1, filed=filed) for filed in (1, 2)]
+    reports += [report(month=m, filed=filed, original_amount=2e3) for m, filed in [(2, 1), (3, 3)]]
+    query = partial(queries.loan_panel_as_of, day=date(2025, 1, day))
+    assert answer(query, reports, "accession") == [(accession,) for accession in standing]
