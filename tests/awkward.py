@@ -125,14 +125,42 @@ def _filing_tables(random: Random) -> dict[str, list]:
     files = {name: build.HEADER + random.sample(lines, len(lines)) for name, lines in files.items()}
     files["2021Q3_form.idx.old"] = ["  ---", "Form Type", build.entry(1, "x", "2021-01-01")]
     files["2022Q1_FORM.IDX"] = [*build.HEADER, *[build.entry(1, "x", "2021-02-30")] * 2]
+    served = {
+        f"https://archive.example/full-index/{quarter}/form.idx": files["2021Q2_form.idx"][:length]
+        for quarter, length in (("2021/QTR1", 9), ("2021/QTR3", 60), ("2026/QTR2", 4))
+    }
     return {
         "index_lines": build.index_rows(files),
+        "archive_index_lines": [(url, n * n, line) for url, n, line in build.index_rows(served)],
         "submissions": submissions,
         "landed_files": list(landed.values()),
         "data_dictionary": build.dictionary_rows(),
     }
 
 
+def _random_portfolio(random: Random, entry_no: int) -> dict:
+    def site() -> str:
+        return build.site(
+            _mostly(random, f"Töwer {random.randrange(30)}", [None, "VARIOUS", "TÖWER-1"], 0.3),
+            propertyAddress=_mostly(random, f"{random.randrange(30)} Elm St.", [None, "--"], 0.3),
+            valuationAmount=_mostly(random, 500, ["", 0]),
+        )
+
+    assets = (
+        build.asset(
+            number,
+            _mostly(random, 1000, [None, "1e3", "1049", "1051"], 0.08),
+            _mostly(random, entry_no % 11 + 1, [13]),
+            "".join(site() for _ in range(random.choice([0, 1, 1, 1, 2, 3]))),
+            NumberProperties=_mostly(random, None, [0, 1, 5], 0.3),
+            endingBalanceAmount=_mostly(random, 900, [None]),
+        )
+        for number in random.choices(["1", "2", "2-1", "2.2", "3.1", "3.2", "3-1-1", ".5"], k=6)
+    )
+    text = _mostly(random, build.body(*assets), [None, "<assetData>"], 0.05)
+    return {"entry_no": entry_no << 40, "cik": f"P{entry_no % 4}", "accession": "p", "body": text}
+
+
 def _random_report(random: Random, report_id: int) -> dict:
     loan, month = random.randrange(60), random.randint(13, 42)
 
@@ -195,5 +223,7 @@ def _report_tables(random: Random) -> dict[str, list]:
 def write_tables(folder: Path, seed: int) -> None:
     """Write all input tables to a folder."""
     random = Random(seed)
-    for name, rows in (_filing_tables(random) | _report_tables(random)).items():
+    tables = _filing_tables(random) | _report_tables(random)
+    tables["portfolio_filings"] = [_random_portfolio(random, number) for number in range(80)]
+    for name, rows in tables.items():
         build.write_tables(folder, **{name: random.sample(rows, len(rows))})

@@ -1,88 +1,166 @@
-"""Loans on several properties. The filings are made up."""
+"""Loans on several properties. The filings built here are made up."""
 
-from datetime import date
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from loantape.operators import portfolios
+from loantape.operators import folding, portfolios
 from loantape.operators.panels import PANEL
-from loantape.plans.extraction import multi_property_panel
+from loantape.operators.property_matching import match_properties
+from loantape.plans.inputs import Inputs
+from loantape.plans.runs import pool_reconciliation
+from loantape.plans.sql import complete
 from loantape.sources.scratch import materialize
+from tests import plain_portfolios as plain
 from tests.builders import asset, body, dictionary, frame, site
-from tests.support import tuples
+from tests.support import connect, tuples
 
 NORTH = site("North", propertyAddress="1 Elm St.", valuationAmount=300)
 SOUTH = site("South", propertyAddress="2 Oak St.", valuationAmount=100)
 WEST = site("West")
-FILINGS = """
-    accession string, date_filed date, line_no bigint, size_bytes bigint, cik string,
-    trust_name string, form_type string, source_file string
-"""
-
-
-def panel(spark, *texts):
-    rows = [(str(n), date(2021, n, 1), n, 1, "T") for n in range(1, len(texts) + 1)]
-    submissions = frame(spark, "accession string, body string", zip((r[0] for r in rows), texts))
-    records = portfolios.portfolio_records(submissions, dictionary())
-    return portfolios.portfolio_panel(frame(spark, FILINGS, rows), records)
-
-
-def test_every_layout_gives_the_loan_once_with_its_real_properties(spark):
-    text = body(
-        *[asset("1", 100, inner=NORTH + SOUTH)] * 2,
-        *(asset("2.1", 200, inner=NORTH), *[asset("2.2", 200, inner=SOUTH)] * 2),
-        asset("3", 300, inner=site("Various"), NumberProperties=2),
-        *(asset("3-001", None, inner=NORTH), asset("3-002", 1, inner=SOUTH)),
-        *(asset("4"), asset("5", NumberProperties=2), asset("6"), asset("6-001")),
-    )
-    columns = ("loan_id", "layout", "originalLoanAmount", "properties.propertyName")
-    assert tuples(panel(spark, text), *columns) == [
-        ("T-1", "nested", 100, ["North", "South"]),
-        ("T-2", "parts", 200, ["North", "South"]),
-        ("T-3", "parent_and_parts", 300, ["North", "South"]),
+BOTH = NORTH + SOUTH
+
+# Each trust's filings, in order.
+HISTORIES = {
+    "layouts": [
+        body(
+            *[asset("1", 100, inner=BOTH)] * 2,
+            *(asset("2.1", 200, inner=NORTH), *[asset("2.2", 200, inner=SOUTH)] * 2),
+            asset("3", 300, inner=site("Various")),
+            *(asset("3-001", None, inner=NORTH), asset("3-002", 1, inner=SOUTH)),
+            asset("4"),
+            asset("5", 500, inner=site("Various"), NumberProperties=5),
+            *(asset("2019-1", 300, inner=NORTH), asset("2019-2", 7000, inner=SOUTH)),
+        )
+    ],
+    "changes": [
+        body(asset("1", inner=BOTH)),
+        body(asset("1.1", month=2, inner=SOUTH), asset("1.2", month=2, inner=site("NORTH"))),
+        body(asset("1", month=3, inner=site("North", propertyAddress="1 Elm Street") + SOUTH)),
+        body(asset("1", month=4, inner=site("Aurora", propertyAddress="1 elm street") + WEST)),
+        body(asset("1", month=5, inner=site("Defeased") + site("Twin") * 2 + WEST)),
+        body(asset("1", month=6, inner=WEST)),
+    ],
+    "amended": [
+        *(body(asset("1", month=month, inner=BOTH)) for month in (1, 1, 2)),
+        body(asset("1", month=2, inner=BOTH)).replace("</assets>", ""),
+        body(asset("1", 9000, 3, BOTH)),
+    ],
+    "shares": [
+        body(
+            asset("1", inner=BOTH, endingBalanceAmount=80),
+            asset("2", inner=NORTH + site("West", valuationAmount="9,000"), endingBalanceAmount=80),
+        )
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def panel(spark):
+    """The panel of one of the `HISTORIES`, by name."""
+    rows = [
+        {"cik": cik, "entry_no": number, "accession": str(number), "body": text}
+        for cik, texts in HISTORIES.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    records = folding.read_assets(frame(spark, "portfolio_filings", rows), dictionary())
+    folded = materialize(folding.fold_loans(materialize(records, "records")), "folded")
+    loans = portfolios.portfolio_loans(folded)
+    stored = materialize(portfolios.portfolio_panel(loans, match_properties(loans)), "panel")
+    return lambda name: stored.where(F.col("cik") == name)
+
+
+def test_every_layout_gives_each_loan_once_with_its_real_properties(panel):
+    columns = ("loan_id", "layout", "originalLoanAmount", "is_kept", "stated_count")
+    assert tuples(panel("layouts"), *columns, "properties.propertyName") == [
+        ("layouts-1", "nested", 100, False, 2, ["North", "South"]),
+        ("layouts-2", "parts", 200, False, 1, ["North", "South"]),
+        ("layouts-2019-1", "separate", 300, False, 1, ["North"]),
+        ("layouts-2019-2", "separate", 7000, False, 1, ["South"]),
+        ("layouts-3", "parent", 300, True, 1, ["North", "South"]),
+        ("layouts-5", "nested", 500, False, 5, ["Various"]),
     ]
 
 
-def test_properties_keep_their_ids_through_renames_reordering_and_a_new_layout(spark):
-    renamed = site("Northern Lights", propertyAddress="1 ELM ST")
-    history = panel(
-        spark,
-        body(asset("1", inner=NORTH + SOUTH)),
-        body(asset("1.1", month=2, inner=SOUTH), asset("1.2", month=2, inner=renamed)),
-        body(asset("1", month=3, inner=renamed + WEST + WEST)),
-    )
-    columns = ("accession", "properties.property_id", "properties_added", "properties_released")
-    assert tuples(history, *columns) == [
-        ("1", ["T-1:1elmst", "T-1:2oakst"], None, None),
-        ("2", ["T-1:2oakst", "T-1:1elmst"], 0, 0),
-        ("3", ["T-1:1elmst", "T-1:west", "T-1:west:2"], 2, 1),
+def test_properties_keep_their_numbers_while_a_name_or_an_address_links_them(panel):
+    columns = ("entry_no", "properties.property_no", "properties_added", "properties_released")
+    assert tuples(panel("changes"), *columns) == [
+        (1, [1, 2], None, None),
+        (2, [2, 1], 0, 0),
+        (3, [1, 2], 0, 0),
+        (4, [1, 3], 1, 1),
+        (5, [None, None, None, 3], 0, 1),
+        (6, [3], 0, 0),
     ]
 
 
-def test_the_usual_cleaning_applies(spark):
-    def filing(month, amount=1000):
-        return body(asset("1", amount, month, NORTH + SOUTH))
+def test_the_usual_cleaning_applies(panel):
+    assert tuples(panel("amended"), "accession") == [("2",), ("3",)]
 
-    broken_amendment = filing(2).replace("</assets>", "")
-    history = panel(spark, filing(1), filing(1), filing(2), broken_amendment, filing(3, 9000))
-    assert tuples(history, "accession") == [("2",), ("3",)]
+
+def test_the_balance_is_shared_out_by_valuation_or_else_evenly_and_says_why(panel):
+    shares = portfolios.portfolio_properties(panel("shares"))
+    assert tuples(shares, "allocated_balance", "allocation_basis", "bad_values.bad_value") == [
+        (20, "valuation", []),
+        (40, "even", []),
+        (40, "even", ["9,000"]),
+        (60, "valuation", []),
+    ]
 
 
-def test_the_balance_is_shared_out_by_valuation_or_else_evenly(spark):
-    text = body(
-        asset("1", inner=NORTH + SOUTH, endingBalanceAmount=80),
-        asset("2", inner=NORTH + WEST, endingBalanceAmount=80),
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def inputs(request, spark, data_root, awkward_dir):
+    return Inputs(spark, str(data_root / "sf0.01" if request.param == "sample" else awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def filings(inputs):
+    """The assets of the sound filings, found without Spark."""
+    connection = connect(inputs.data_dir)
+    sound = """
+        SELECT cik, entry_no, body FROM {} JOIN submissions USING (accession) WHERE reason IS NULL
+    """
+    rows = connection.sql(complete(sound.format("filing_outcomes"))).fetchall()
+    connection.sql("""
+        CREATE OR REPLACE VIEW submissions AS
+        SELECT cik, entry_no, entry_no::VARCHAR AS accession, body FROM portfolio_filings
+    """)
+    rows += connection.sql(complete(sound.format("submission_validation"))).fetchall()
+    return {(cik, entry_no): plain.numbered_assets(text) for cik, entry_no, text in rows}
+
+
+def test_folding_equals_the_plain_version(inputs, filings):
+    columns = ("layout", "asset_pos", "stated_count", "listed_count")
+    expected = sorted(
+        (*r.filing, r.loan_id, r.layout, r.head.position, r.head.count, len(r.sites))
+        for r in plain.folded(filings)
     )
-    shares = tuples(portfolios.portfolio_properties(panel(spark, text)), "allocated_balance")
-    assert [balance for (balance,) in shares] == pytest.approx([20, 40, 40, 60])
+    assert tuples(inputs.folded_loans, "cik", "entry_no", "loan_id", *columns) == expected
+    assert len({row[3] for row in expected}) == 5
+
 
+def test_matching_equals_the_plain_version_and_the_panel_keeps_all_of_each_balance(inputs, filings):
+    loans = portfolios.portfolio_loans(inputs.folded_loans)
+    listings = materialize(match_properties(loans), "listings")
+    histories = plain.portfolios(plain.folded(filings))
+    expected = sorted(row for history in histories for row in plain.property_numbers(history))
+    assert tuples(listings, "cik", "entry_no", "loan_id", "listing_pos", "property_no") == expected
 
-def test_each_sample_loan_is_there_once_per_period_with_all_its_balance(spark, data_root):
-    loans = materialize(multi_property_panel(spark, str(data_root / "sf0.01")), "loans")
+    panel = materialize(portfolios.portfolio_panel(loans, listings), "panel")
     key = ["loan_id", *PANEL.period]
-    totals = portfolios.portfolio_properties(loans).groupBy(*key).agg(
-        F.count_distinct("property_id"), F.round(F.sum("allocated_balance"), 2)
+    shares = portfolios.portfolio_properties(panel).groupBy(*key)
+    totals = shares.agg(F.round(F.sum("allocated_balance"), 2))
+    assert tuples(totals) == tuples(panel, *key, "endingBalanceAmount")
+
+
+def test_every_report_is_in_a_panel_or_has_a_stated_reason(spark, inputs, filings, tmp_path):
+    classes = list(plain.report_classes(filings))
+    totals = pool_reconciliation(spark, inputs.data_dir, str(tmp_path)).collect()
+    found = {(r.cik, r.period_end, name): r[name] for r in totals for name in portfolios.CLASSES}
+    assert Counter(found) == Counter((r.filing[0], r.head.period[1], name) for r, name in classes)
+    assert sum(row.reports for row in totals) == len(classes)
+    unplaced = spark.read.parquet(str(tmp_path / "pools/unplaced_reports.parquet"))
+    assert tuples(unplaced, "cik", "entry_no", "loan_id", "reason") == sorted(
+        (*r.filing, r.loan_id, name) for r, name in classes if name not in portfolios.PANEL_CLASSES
     )
-    assert tuples(totals) == tuples(loans, *key, "property_count", "endingBalanceAmount")
-    assert loans.select("layout").distinct().count() == 3
