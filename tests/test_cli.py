@@ -40,7 +40,7 @@ def loan_numbers(spark, folder):
 
 def test_each_job_runs_alone(spark, run, tmp_path):
     for command in (
-        FETCH_INDEX,
+        f"update-index @files @indexes --start 2021-01-01 --as-of 2021-07-01 {WEB}",
         "index @files @indexes",
         f"classify @indexes @indexes {WEB}",
         f"download @indexes @landed {WEB}",
@@ -48,9 +48,15 @@ def test_each_job_runs_alone(spark, run, tmp_path):
         "panels @indexes @elsewhere @dictionary @trusts --pack @pack",
         "panels @indexes @landed @dictionary @trusts --keep-extracts --waves 2",
         "combine @trusts @out",
+        "export @trusts @reports",
+        "query loan_histories @reports @out",
     ):
         assert run(command) == 0
+    histories = spark.read.parquet(f"{tmp_path}/out/loan_histories.parquet")
     assert loan_numbers(spark, tmp_path / "out") == [("0000000001-7",)]
+    assert tuples(histories, "loan_id") == [("0000000001-7",)]
+    files = spark.read.parquet(f"{tmp_path}/indexes/index_files.parquet")
+    assert tuples(files, "status", "entries") == [("failed", 0), ("fetched", 2)]
 
 
 def test_a_whole_run_and_its_next_quarter(spark, run, tmp_path):

@@ -3,11 +3,14 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from loantape.analytics import delinquency, monthly, similarity, yields
+from loantape.analytics.properties import latest_reports
 from loantape.plans.collateral import approx_distinct_buildings, similar_properties
 from loantape.plans.performance import approx_leverage_quantiles
 from loantape.plans.sql import statement
+from loantape.sources.tables import read_table
 from tests.builders import frame, report
 from tests.support import connect, tuples
 
@@ -57,10 +60,32 @@ def test_copies_within_one_trust_are_not_paired(spark):
     assert tuples(pairs) == [("a", 1.0, 30_000)]
 
 
-@pytest.mark.parametrize("texts", [0, 10**4, 10**9])
-def test_bands_keep_the_promised_miss_rate_at_any_size(texts):
-    bands, hashes = similarity.band_layout(texts, 0.6, 0.01)
-    assert (1 - 0.6**hashes) ** bands <= 0.01
+def test_the_pairs_of_a_text_that_many_trusts_share_are_spread_over_the_tasks(spark):
+    described = {"property_name": "Defeased", "street_address": "Various", "state_code": "NY"}
+    reports = [report(f"p{number}", cik=str(number), **described) for number in range(1200)]
+    pairs = similarity.similar_properties(frame(spark, "property_reports", reports))
+    tasks = pairs.select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == 1200 * 1199 // 2 and max(per_task) < sum(per_task) / 4
+
+
+def test_unrelated_properties_do_not_decide_which_pairs_are_found(spark, data_root):
+    properties = latest_reports(read_table(spark, str(data_root / "sf0.1"), "property_reports"))
+    # So few bands miss many pairs, and any dependence on the other rows would show.
+    among_all, alone = (
+        tuples(similarity.similar_properties(rows, bands=2, hashes=30))
+        for rows in (properties, properties.where("upper(state_code) < 'G'"))
+    )
+    near = {row for row in among_all if row[2] < 1}
+    states = dict(tuples(properties, "property_id", "state_code"))
+    assert near and alone == [row for row in among_all if states[row[0]].upper() < "G"]
+
+
+def test_a_yield_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(yields, "_MAX_NEWTON_STEPS", 1)
+    reports = [report("a", month, scheduled_payment=50.0) for month in range(1, 9)]
+    with pytest.raises(Exception, match="The yield of a did not settle"):
+        yields.realized_yields(monthly.loan_months(frame(spark, "loan_reports", reports))).collect()
 
 
 def test_yields_solve_known_cases(spark):

@@ -5,7 +5,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from loantape.operators import assets, profiling
+from loantape.operators import assets, faults, profiling
 from loantape.session import temporary_settings
 from loantape.sources.dictionary import DataDictionary
 from tests import awkward
@@ -48,10 +48,45 @@ def test_each_fault_gets_its_reason_and_discards_the_whole_filing(spark, either_
     rows = {row.accession: row for row in assets.extract_submissions(texts, dictionary()).collect()}
     for name, (_, reason) in cases.items():
         assert (rows[name].reason, rows[name].loan is None) == (reason, bool(reason)), name
-    assert rows["amount"].detail == "unreadable originalLoanAmount in asset 2"
+    assert rows["amount"].detail == "unreadable originalLoanAmount 'abc' in asset 2"
     assert "Mill & Yard" in rows["ampersand"].detail
 
 
+def test_all_faults_of_a_submission_are_located_and_quoted(spark):
+    sites = site(unitsNumber=" 1.5 ") + site(unitsNumber="not the first")
+    text = body(
+        asset("1", "9,000", inner=sites, NumberProperties=1),
+        asset(" ", NumberProperties="", NumberPropertiesSecuritization=1),
+        asset("3", "not kept", NumberPropertiesSecuritization="two"),
+    )
+    texts = submissions(spark, {"faulty": text, "sound": body(asset())})
+    found = faults.submission_faults(texts, dictionary())
+    assert tuples(found, "asset_pos", "sheet", "tag_name", "bad_value", "reason") == [
+        (1, "loan", "originalLoanAmount", "9,000", "bad_numeric"),
+        (1, "property", "unitsNumber", "1.5", "bad_numeric"),
+        (2, "loan", "NumberProperties", None, "bad_property_count"),
+        (2, "loan", "assetNumber", None, "missing_asset_number"),
+        (3, "loan", "NumberPropertiesSecuritization", "two", "bad_property_count"),
+    ]
+
+
+def test_broken_xml_is_located_by_the_line_feeds_of_the_whole_text(spark):
+    # The block opens in line 3, so each of these starts in line 4.
+    lines = {
+        "<a>Mill & Yard</a>": 4,
+        "<a>東京\r\n\r🏢\n</b>\n": 6,
+        "<a>\n</b\n>": 5,
+        "<a>\n&nbsp;</a>": 5,
+        "<a>\n<b/>\n": 7,
+        "<a\nb=c/>": 5,
+        "<!-- never\nclosed": 6,
+    }
+    texts = submissions(spark, {fault: body(fault) for fault in lines})
+    found = faults.submission_faults(texts, dictionary()).collect()
+    assert {row.accession: row.body_line for row in found} == lines
+    assert all(f"in line {row.body_line}" in row.detail for row in found)
+
+
 def test_only_loans_on_one_property_are_kept(spark):
     text = body(
         asset("2"),

@@ -66,8 +66,10 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert tuples(roots) == sorted(expected)
 
 
-def test_partners_of_overlapping_circles_agree_with_listing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("large", [2, 30])
+def test_partners_of_overlapping_circles_agree_with_listing_all_pairs(spark, monkeypatch, large):
     monkeypatch.setattr(pairs, "TILE_SIZE", 7)
+    monkeypatch.setattr(cofiling, "LARGE_CIRCLE", large)
     random = Random(4)
     filings = [random.sample(range(150), size) for size in [40, 25, 3, 3, 1] + [2] * 50] * 2
     rows = [(str(number), cik) for number, ciks in enumerate(filings) for cik in ciks * 2]
@@ -79,7 +81,8 @@ def test_partners_of_overlapping_circles_agree_with_listing_all_pairs(spark, mon
     assert tuples(cofiling.depositors(circles)) == sorted((c,) for c in degrees if degrees[c] > 1)
 
 
-def test_partners_of_one_vast_filing_are_counted_without_listing_them(spark):
-    entries = spark.range(200_000).selectExpr("string(id % 2) accession", "string(id div 2) cik")
+def test_partners_of_two_vast_and_nearly_equal_filings_are_counted_without_listing_them(spark):
+    seats = spark.range(1, 200_001)
+    entries = seats.selectExpr("string(id % 2) accession", "string(id div 2) cik")
     degrees = cofiling.partner_counts(cofiling.filing_circles(entries))
-    assert tuples(degrees.groupBy("num_edges").count()) == [(99_999, 100_000)]
+    assert tuples(degrees.groupBy("num_edges").count()) == [(99_999, 2), (100_000, 99_999)]

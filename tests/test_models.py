@@ -125,6 +125,14 @@ def test_a_property_is_valued_without_its_own_appraisal(small):
     assert after.first()[1:] == pytest.approx((1.0, before.predicted_valuation))
 
 
+@pytest.mark.parametrize("labels", [1, 5])
+def test_even_a_few_appraisals_are_learned_from(spark, labels):
+    reports = [report(str(n), noi=100.0, valuation=900.0 * (n < labels)) for n in range(12)]
+    values = valuation.predict_valuations(frame(spark, "property_reports", reports))
+    predicted = [row.predicted_valuation for row in values.where("valuation IS NULL").collect()]
+    assert predicted == pytest.approx([900] * (12 - labels))
+
+
 def test_segments_explain_most_of_the_variation(spark, large):
     rows = predictions.property_segments(spark, large).toPandas()
     measures = rows[list(segments.MEASURES)]
@@ -134,11 +142,14 @@ def test_segments_explain_most_of_the_variation(spark, large):
     assert (within**2).to_numpy().mean() <= 0.35
 
 
-def test_identical_properties_form_one_segment(spark):
-    figures = {"square_feet": 10, "revenue": 5.0, "expenses": 2.0, "occupancy": 1.0}
-    properties = frame(spark, "property_reports", [report(name, **figures) for name in "abc"])
+@pytest.mark.parametrize("profiles", [1, 4])
+def test_all_segments_are_used_even_with_fewer_distinct_profiles(spark, profiles):
+    figures = {"revenue": 5.0, "expenses": 2.0, "occupancy": 1.0}
+    reports = [report(str(n), square_feet=10 ** (1 + n % profiles), **figures) for n in range(120)]
+    properties = frame(spark, "property_reports", reports)
     result = segments.segment_properties(segments.property_profiles(properties))
-    assert tuples(result, "segment") == [(0,)] * 3
+    kinds = result.groupBy("segment").agg(F.count_distinct("log_size"))
+    assert tuples(kinds) == [(segment, 1) for segment in range(8)]
 
 
 def test_planted_errors_are_found_and_lasting_changes_are_not(months):

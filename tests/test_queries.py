@@ -12,6 +12,8 @@ from tests.support import assert_same_rows, connect
 
 QUERIES = named_queries()
 INPUTS = ("sample", "awkward", "empty")
+# The queries with free text, and the statements of their other columns.
+PARTLY_STATED = {"failed_filing_log": "failed_filings", "submission_faults": "located_faults"}
 
 
 @pytest.fixture(scope="module")
@@ -45,17 +47,17 @@ def test_query_agrees_with_its_sql(results, folders, name, inputs):
     assert expected.num_rows or inputs == "empty"
 
 
-@pytest.mark.parametrize("name", ["failed_filing_log"])
+@pytest.mark.parametrize("name", PARTLY_STATED)
 @pytest.mark.parametrize("inputs", INPUTS)
-def test_failure_log_agrees_with_sql_and_explains_each_failure(results, folders, name, inputs):
-    log = results[name, inputs].result()
-    expected = connect(folders[inputs]).sql(statement("failed_filings")).to_arrow_table()
-    assert_same_rows(log.drop_columns("detail"), expected)
-    assert all(log["detail"].to_pylist())
+def test_failures_agree_with_sql_and_are_each_explained(results, folders, name, inputs):
+    failures = results[name, inputs].result()
+    expected = connect(folders[inputs]).sql(statement(PARTLY_STATED[name])).to_arrow_table()
+    assert_same_rows(failures.select(expected.column_names), expected)
+    assert all(failures["detail"].to_pylist())
 
 
 @pytest.mark.parametrize(
-    "name", [name for name in QUERIES if not has_statement(name) and name != "failed_filing_log"]
+    "name", [name for name in QUERIES if not has_statement(name) and name not in PARTLY_STATED]
 )
 @pytest.mark.parametrize("inputs", ["awkward", "empty"])
 def test_query_without_sql_copes_with_its_input(results, name, inputs):

@@ -10,11 +10,11 @@ from urllib.error import HTTPError
 import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
-from pyspark.sql import functions as F
 
+from loantape.functions.filings import accession_of
 from loantape.jobs.indexes import build_indexes, download_index_files
 from loantape.operators import index
-from loantape.session import temporary_settings
+from loantape.session import temporary_settings, together
 from loantape.sources import file_tasks, scratch, texts
 from loantape.sources.archive import WebArchive
 from loantape.sources.batches import AppendTable
@@ -31,7 +31,7 @@ def test_index_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     write_files(tmp_path, {name: "\n".join(lines) + "\n" for name, lines in files.items()})
     write_files(tmp_path, {"empty.idx": "", "_SUCCESS": ""})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_index_lines(spark, str(tmp_path))
+        lines = read_index_lines(spark, str(tmp_path), ".idx")
     assert tuples(lines) == sorted(index_rows(files | {"empty.idx": [""]}))
 
 
@@ -86,11 +86,29 @@ def test_files_are_written_once_whole_and_only_inside_the_folder(spark, tmp_path
     write_files(root, {"raw/old.txt": "kept"})
     paths = ["raw/a/new.txt.gz", "raw/old.txt", "raw/../../escape.txt", "raw/old.txt/below", "raw/"]
     files = frame(spark, "file_path string, body string", [(path, "é\r\n") for path in paths])
-    assert tuples(Folder(spark, str(root)).write(files)) == [(paths[0],), (paths[1],)]
+    errors = dict(Folder(spark, str(root)).write(files).collect())
+    assert [bool(errors[path]) for path in paths] == [False, False, True, True, True]
     contents = {path.name: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert contents == {"new.txt.gz": "é\r\n".encode(), "old.txt": b"kept"}
 
 
+@pytest.mark.parametrize(("faults", "stored"), [(2, True), (3, False)])
+def test_a_failing_write_is_retried_before_it_is_reported(tmp_path, monkeypatch, faults, stored):
+    class Unsteady(LocalFileSystem):
+        failures = [OSError("no space")] * faults
+
+        def move(self, source, target):
+            if self.failures:
+                raise self.failures.pop()
+            super().move(source, target)
+
+    monkeypatch.setattr(file_tasks, "_open", lambda uri: (Unsteady(), str(tmp_path)))
+    files = [pa.record_batch({"file_path": ["a.txt"], "content": [b"text"]})]
+    (written,) = file_tasks.write_files("anywhere", files)
+    assert written["storage_error"].to_pylist() == [None if stored else "OSError('no space')"]
+    assert [path.name for path in tmp_path.iterdir()] == ["a.txt"] * stored
+
+
 def test_packing_skips_strays_and_the_pack_serves_as_a_raw_store(spark, tmp_path):
     text = "﻿é\r\n🏢\r"
     strays = dict.fromkeys(["raw/1/a.txt", "raw/0000000001/a.TXT", "raw/a.txt"], "stray")
@@ -101,11 +119,13 @@ def test_packing_skips_strays_and_the_pack_serves_as_a_raw_store(spark, tmp_path
 
     write_files(tmp_path, {"raw/0000000002/a.txt": text, "raw/0000000002/c.txt": "later"})
     store = RawStore(folder, PackedFiles.from_pack(spark, str(tmp_path / "pack")))
-    files = store.listing().withColumn(
-        "accession", F.regexp_extract("file_path", r"\d\d/(.)\.txt", 1)
-    )
-    assert files.count() == 7
-    assert tuples(store.texts(files.where("accession != ''"))) == [("a", text), ("c", "later")]
+    expected = [(f"{cik:010}", f"edgar/{name}.txt") for cik in (1, 2) for name in "abc"]
+    files = store.listing(frame(spark, "cik string, file_name string", expected))
+    files = files.withColumn("accession", accession_of("file_path"))
+    assert tuples(files, "accession", "is_packed") == [
+        ("a", False), ("a", True), ("b", False), ("c", False)
+    ]
+    assert tuples(store.parsed(files, lambda texts: texts)) == [("a", text), ("c", "later")]
 
 
 def test_packing_again_adds_new_files_and_keeps_those_that_are_gone(spark, tmp_path):
@@ -169,6 +189,17 @@ def test_scratch_tables_go_to_the_shared_folder_and_short_lived_ones_leave_it(sp
     assert shared.exists() and not stored.parent.exists()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored():
+        table = scratch.materialize(spark.range(1), "one")
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    before = stored()
+    with scratch.scratch_scope(spark):
+        inside, in_thread = stored(), *together(spark, stored)
+    assert before.exists() and stored().exists() and not inside.exists() and not in_thread.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={"spark.master": "yarn"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
