@@ -5,23 +5,23 @@ them together. Only the histogram of lengths, which has at most `window` rows, l
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from math import isqrt
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantape.llm import ragged
 from loantape.llm.packing_plan import Layout, plan_layouts
-from loantape.llm.prefix_sums import with_total_before
 from loantape.llm.rows import doc_id, text_bytes, unwrapped, wrapped
 from loantape.llm.runtime import ship_package, store
 from loantape.llm.token_ids import ID_TYPE, worker_encoder
 
 _PORTION_BYTES = 4 * 2**20
-_BLOCK_ROWS = 50_000
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "repeats", "base")
 
 
@@ -43,8 +43,8 @@ def cut_documents(
         encoder = worker_encoder(definition.value)
         for batch in batches:
             for portion in ragged.portions(batch, "text", _PORTION_BYTES):
-                encoded = [encoder.ids(text) + ending for text in portion["text"].to_pylist()]
-                yield _pieces(portion["doc_id"], pa.array(encoded, pa.binary()), window)
+                ended = pc.binary_join_element_wise(encoder.ids(portion["text"]), ending, b"")
+                yield _pieces(portion["doc_id"], ended, window)
 
     return documents.select(doc_id(), text_bytes().alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -84,9 +84,7 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 4) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}.")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, window, depth)))
 
-    block = F.pmod("draw", 64 + max(histogram.values(), default=0) // _BLOCK_ROWS)
-    ranked = with_total_before(rows, "length", block, ["draw"], F.lit(1))
-    rank, repeats = F.col("total_before"), F.col("repeats")
+    ranked, rank, repeats = _ranked(rows, histogram), F.col("rank"), F.col("repeats")
     fits = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     turn = rank - F.col("first_rank")
     # The plan has a few slots per length, so its size is bounded by the window.
@@ -98,6 +96,22 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 4) -> DataFrame:
     return unwrapped(placed.withColumns(place), *place)
 
 
+def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Give the pieces of each length a `rank` from 0, without gathering them in one task.
+
+    The `n` pieces of a length are numbered inside some `sqrt(n)` blocks, and only the blocks' sizes
+    are added up in one place.
+    """
+    counts = np.array([(length, isqrt(n)) for length, n in histogram.items()], np.int64)
+    lengths = pa.table(list(counts.reshape(-1, 2).T), ["length", "blocks"])
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(lengths)), "length")
+    rows, block = rows.withColumn("block", F.pmod("draw", "blocks")), ["length", "block"]
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
+    ends = rows.groupBy(*block).count().select(*block, so_far.alias("block_end"))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("draw"))
+    return rows.join(ends, block).withColumn("rank", F.col("block_end") - place)
+
+
 def _slots(layouts: list[Layout]) -> pa.Table:
     """Per layout and length, the range of ranks among the pieces of that length that it takes."""
     slots, dealt, sequence = [], Counter(), 0

@@ -24,8 +24,8 @@ def plan_layouts(
     """Layouts that hold every counted piece exactly once and never exceed the window.
 
     Lengths are rounded up into at most `classes` classes. All combinations of up to `depth` classes
-    that fill the window are fitted to the histogram by non-negative least squares. The repeat counts
-    are rounded, and the pieces that they leave over are packed greedily.
+    that fill the window are fitted to the histogram by non-negative least squares. The repeat
+    counts are rounded, and the pieces that they leave over are packed greedily.
     """
     supply = +Counter(histogram)
     width = -(-window // classes)
@@ -42,7 +42,7 @@ def plan_layouts(
 
 
 def filling_combinations(sizes: np.ndarray, capacity: int, depth: int) -> np.ndarray:
-    """Every multiset of up to `depth` sizes that adds up to `capacity`, as rows filled up with 0."""
+    """Every multiset of up to `depth` sizes that adds up to `capacity`, as rows padded with 0."""
     sizes = np.concatenate([[0], sizes]).astype(np.int64)
     rows = np.zeros((1, 1), np.int64)
     for places_left in range(depth, 1, -1):

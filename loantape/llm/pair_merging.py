@@ -1,67 +1,81 @@
 """Byte-pair merging of many pre-tokens at once, as operations on one ragged array."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from loantape.llm import ragged
 
 # The bytes that byte-level vocabularies write as themselves. The others follow from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_ABSORBED = -1
+
+
+def is_plain_bpe(model: Mapping) -> bool:
+    """Whether a `MergeTable` can stand in for the `model` section of a tokenizer's JSON file."""
+    return model.get("type", "BPE") == "BPE" and not any(map(model.get, _UNSUPPORTED_OPTIONS))
+
 
 class MergeTable:
-    """The ranked merges of a byte-level BPE vocabulary, as arrays that can be searched in bulk."""
+    """The ranked merges of a byte-level BPE model, as arrays that can be searched in bulk."""
 
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]):
-        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-        signs = {byte: chr(0x100 + place) for place, byte in enumerate(hidden)}
-        self._byte_ids = np.array([vocabulary[signs.get(b, chr(b))] for b in range(256)], np.int32)
+    def __init__(self, model: Mapping):
+        vocabulary = model["vocab"]
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         left, right, self._merged_ids = np.array(ids, np.int32).reshape(-1, 3).T
-        self._no_rank = len(merges)
-        # A last pair that is greater than all gives every search a place to end.
-        pairs = np.append(_pair_codes(left, right), np.iinfo(np.int64).max)
-        self._ranks = np.argsort(pairs, kind="stable").astype(np.int32)
-        self._pairs = pairs[self._ranks]
-        self._byte_ranks = self._rank(self._byte_ids[:, None], self._byte_ids[None, :])
+        self._pairs, self._no_rank = pa.array(_pair_codes(left, right)), len(ids)
+
+        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+        signs = [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        # Each byte has one id inside a pre-token and, 256 places on, one at its end.
+        endings = ("", model.get("end_of_word_suffix") or "")
+        self._byte_ids = np.array([vocabulary[s + end] for end in endings for s in signs], np.int32)
+        pairs = np.repeat(self._byte_ids, 512), np.tile(self._byte_ids, 512)
+        self._byte_ranks = self._rank(*pairs).reshape(512, 512)
 
-    def count_symbols(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The number of tokens that is left of each non-empty byte sequence when no pair can merge.
+    def merged(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that survive in each non-empty byte sequence, and their bounds.
 
         In every round, each sequence finds its own pair of lowest rank, and merges it wherever it
-        occurs. Sequences that have none are counted and leave the array.
+        occurs. Sequences that have none leave the array.
         """
+        codes = data.astype(np.uint16)
+        codes[bounds[1:] - 1] += 256
+        # A symbol stays at the place of its first byte.
+        symbols = self._byte_ids[codes]
+        # The places of the open sequences' symbols, and the rank of the pair that starts at each.
+        places, ranks = np.arange(len(data)), self._byte_ranks[codes, np.roll(codes, -1)]
         lengths = np.diff(bounds)
-        counts, owners = np.zeros_like(lengths), np.arange(len(lengths))
-        symbols = self._byte_ids[data]
-        # The rank of the pair that starts at each symbol.
-        ranks = self._byte_ranks[data, np.roll(data, -1)]
-        while len(owners):
-            bounds = ragged.bounds_of(lengths)
-            ranks[bounds[1:] - 1] = self._no_rank
-            lowest = np.minimum.reduceat(ranks, bounds[:-1])
+        while len(lengths):
+            cuts = ragged.bounds_of(lengths)
+            ranks[cuts[1:] - 1] = self._no_rank
+            lowest = np.minimum.reduceat(ranks, cuts[:-1])
             goes_on = lowest < self._no_rank
-            counts[owners] = lengths
             wanted = np.repeat(np.where(goes_on, lowest, -1), lengths)
             merging = _without_overlaps(np.flatnonzero(ranks == wanted))
+            symbols[places[merging]] = self._merged_ids[ranks[merging]]
+            symbols[places[merging + 1]] = _ABSORBED
 
-            symbols[merging] = self._merged_ids[ranks[merging]]
             stays = wanted >= 0
             stays[merging + 1] = False
-            places = ragged.bounds_of(stays)
-            symbols, ranks = symbols[stays], ranks[stays]
-            owners, lengths = owners[goes_on], np.diff(places[bounds])[goes_on]
+            moved = ragged.bounds_of(stays)
+            places, ranks, lengths = places[stays], ranks[stays], np.diff(moved[cuts])[goes_on]
 
             # Only the two pairs beside a merge have a new rank.
-            changed = np.concatenate([places[merging] - 1, places[merging]])
-            ranks[changed] = self._rank(symbols[changed], symbols.take(changed + 1, mode="wrap"))
-        return counts
+            changed = np.concatenate([moved[merging] - 1, moved[merging]])
+            left, right = places[changed], places.take(changed + 1, mode="wrap")
+            ranks[changed] = self._rank(symbols[left], symbols[right])
+        survives = symbols != _ABSORBED
+        return symbols[survives], ragged.bounds_of(survives)[bounds]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        codes = _pair_codes(left, right)
-        found = np.searchsorted(self._pairs, codes)
-        return np.where(self._pairs[found] == codes, self._ranks[found], self._no_rank)
+        found = pc.index_in(_pair_codes(left, right), self._pairs)
+        return found.fill_null(self._no_rank).to_numpy()
 
 
 def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from loantape.llm import ragged
-from loantape.llm.pair_merging import MergeTable
+from loantape.llm.pair_merging import MergeTable, is_plain_bpe
 from loantape.llm.rows import text_bytes, unwrapped, wrapped
 from loantape.llm.runtime import ship_package
 
 _PORTION_BYTES = 4 * 2**20
-_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _TOKEN_EXTRAS = ("single_word", "lstrip", "rstrip")
 
 
@@ -49,9 +48,7 @@ class TokenCounter:
         definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
-        model = definition["model"]
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._table = MergeTable(model["vocab"], merges)
+        self._table = MergeTable(definition["model"])
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._specials = "|".join(map(re.escape, reversed(specials)))
         self._splitter = ByteLevel(add_prefix_space=False)
@@ -77,8 +74,8 @@ class TokenCounter:
         split = pa.array(map(self._split, chunks.take(others).to_pylist()), pa.list_(pa.binary()))
         pre_tokens = pa.concat_arrays([chunks.take(words), split.values])
         owners = np.concatenate([words, others[pc.list_parent_indices(split).to_numpy()]])
-        symbols = self._table.count_symbols(*ragged.from_binary(pre_tokens))
-        return np.bincount(owners, symbols, len(chunks)).astype(np.int64)
+        _, bounds = self._table.merged(*ragged.from_binary(pre_tokens))
+        return np.bincount(owners, np.diff(bounds), len(chunks)).astype(np.int64)
 
     def _split(self, chunk: bytes) -> list[str]:
         text = chunk.decode(errors="replace")
@@ -102,10 +99,9 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter = definition["pre_tokenizer"] or {}
     return (
-        model.get("type", "BPE") == "BPE"
-        and not any(map(model.get, _MODEL_EXTRAS))
+        is_plain_bpe(definition["model"])
         and not definition["normalizer"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)

@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 # Extra columns, named like the operators' working columns and results.
@@ -19,7 +20,17 @@ SCHEMA = pa.schema(
     | dict.fromkeys(CLASHING, pa.string())
 )
 
-_SYLLABLES = "an ber cho del en fu gar hi is jo ka lin mo nu or pé qui ra sto tü ul ve wo zy".split()
+_SYLLABLES = [
+    *("an", "ber", "cho", "del", "en", "fu", "gar", "hi", "is", "jo", "ka", "lin"),
+    *("mo", "nu", "or", "pé", "qui", "ra", "sto", "tü", "ul", "ve", "wo", "zy"),
+]
+
+# Pieces of text at whose borders tokenizers are easy to get wrong.
+_TRICKY = [
+    *"  \n\t\r\x85\xa0\u2028\x1c'aasStTéÉİΣ東🏢1٢.!-=_<|\x00\u0301\u0338",
+    *("'re", "'LL", " the", "ing", "aaaaa", "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof"),
+]
+TRICKY_TEXTS = st.lists(st.text() | st.lists(st.sampled_from(_TRICKY), max_size=40).map("".join))
 
 
 def tokenizer_file(name: str) -> Path:

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from loantape.llm import packing, token_ids
 from loantape.llm.packing_plan import filling_combinations, fit_repeats, plan_layouts
-from tests.llm.samples import ODD, documents, prose, tokenizer_file
+from tests.llm.samples import ODD, TRICKY_TEXTS, documents, prose, tokenizer_file
 
 WORDS = "word_bpe_49k.json"
 
@@ -54,14 +55,28 @@ def test_little_padding_is_left_even_where_pieces_are_too_short_for_the_depth(ty
     assert fill_rate(Counter((lengths % 2048 + 1).tolist()), 2048) > 0.99
 
 
-@pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
-def test_ids_are_the_tokenizers_own_also_when_words_are_forgotten(name, monkeypatch):
-    monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 50)
-    encoder = token_ids.TextEncoder(tokenizer_file(name).read_text(encoding="utf-8"))
-    library = Tokenizer.from_file(str(tokenizer_file(name)))
-    for text in (text or "" for _, text in ODD):
-        ids = np.frombuffer(encoder.ids(text.encode()), token_ids.ID_TYPE).tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids
+@pytest.fixture(scope="module", params=[WORDS, "byte_bpe_50k.json"])
+def assert_library_ids(request):
+    definition = tokenizer_file(request.param).read_text(encoding="utf-8")
+    encoder, library = token_ids.worker_encoder(definition), Tokenizer.from_str(definition)
+    assert isinstance(encoder, token_ids.WordEncoder) == (request.param == WORDS)
+
+    def compare(texts):
+        for text, ids in zip(texts, encoder.ids(pa.array(texts, pa.binary())), strict=True):
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids.as_py(), token_ids.ID_TYPE).tolist() == expected, text
+
+    return compare
+
+
+@settings(deadline=None)
+@given(TRICKY_TEXTS)
+def test_any_batch_of_texts_gets_the_ids_of_the_library(assert_library_ids, texts):
+    assert_library_ids(texts)
+
+
+def test_every_letter_up_to_cyrillic_is_normalized_as_the_library_does(assert_library_ids):
+    assert_library_ids([f"{sign} Th{sign}{sign}n a{sign}." for sign in map(chr, range(0x530))])
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):

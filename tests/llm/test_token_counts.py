@@ -7,17 +7,12 @@ from random import Random
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from loantape.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.samples import ODD, documents, tokenizer_file
+from tests.llm.samples import ODD, TRICKY_TEXTS, documents, tokenizer_file
 
 BYTES = "byte_bpe_50k.json"
-TRICKY = [
-    *"  \n\t\r\x85\xa0 \x1c'aasStTé東🏢1٢.!-=_\x00́",
-    *("'re", "'ll", " the", "ing", "aaaaa", "<|endoftext|>", "<|endof"),
-]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +28,7 @@ def count():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)))
+@given(TRICKY_TEXTS)
 def test_any_batch_of_texts_is_counted_as_the_library_does(count, library, texts):
     assert count(texts) == list(map(library, texts))
 
