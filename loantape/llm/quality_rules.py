@@ -34,7 +34,8 @@ _MENU_SEPARATOR = r"\s[|>»›•·/]\s"
 
 RESULTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-    "n_punctuation_lines", "n_navigation_lines", "n_boilerplate_lines", "n_lost_words", "clean_text",
+    "n_punctuation_lines", "n_navigation_lines", "n_boilerplate_lines", "n_lost_words",
+    "clean_text",
 )
 
 
@@ -139,14 +140,25 @@ def _fault(line: Column, rules: Rules) -> Column:
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each position on, built by doubling their number."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        ahead = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, ahead, lambda one, other: F.xxhash64(one, other))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(covered, width - covered):
+        hashes, covered = let(hashes, lambda known: widened(known, step)), covered + step
+    return hashes
+
+
 def _repeated_window_starts(words: Column, width: int) -> Column:
     """The sorted positions of the windows of `width` words that occur more than once."""
-    count = F.size(words) - width + 1
-    starts = F.sequence(F.lit(1), count)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
 
     def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", F.slice(words, start, width))
+        # Inside a lambda, `slice` would copy all words for each window.
+        joined = F.concat_ws(" ", *(words[start + ahead] for ahead in range(width)))
         return F.struct(joined.alias("text"), start.alias("start"))
 
     def repeated(windows: Column) -> Column:
@@ -157,8 +169,9 @@ def _repeated_window_starts(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(windows, has_twin).start)
 
     # Most texts have no two windows with the same hash, and are spared the sort.
-    may_repeat = (count > 1) & (F.size(F.array_distinct(hashes)) < count)
-    found = let(F.sort_array(F.transform(starts, window)), repeated)
+    count = F.size(words)
+    may_repeat = (count > width) & (F.size(F.array_distinct(_window_hashes(words, width))) < count)
+    found = let(F.sort_array(F.transform(F.sequence(F.lit(0), count - width), window)), repeated)
     return F.when(may_repeat, found).otherwise(F.array().cast("array<int>"))
 
 
