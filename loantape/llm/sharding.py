@@ -49,15 +49,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     matrix = CommunicationMatrix(sent, received.ravel(), seed)
     first_slots = (np.cumsum(received, axis=1) - received).ravel()
 
-    addressed = placed.withColumn("to", _address(matrix, per_shard, first_slots))
-    arrival = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64(F.lit(seed), "place"))
-    slot = F.col("first_slot") + F.row_number().over(arrival) - 1
-    shuffled = addressed.select("row", "place", "to.*").withColumn("slot", slot)
-    return unwrapped(shuffled, "shard", "slot")
+    addressed = placed.withColumn("to", _address(matrix, first_slots))
+    arrival = Window.partitionBy("receiver").orderBy(F.xxhash64(F.lit(seed), "place"))
+    results = {
+        "shard": F.floor(F.col("receiver") / per_shard).cast("int"),
+        "slot": F.col("first_slot") + F.row_number().over(arrival) - 1,
+    }
+    exchanged = addressed.select("row", "place", "to.*").repartitionById(received.size, "receiver")
+    return unwrapped(exchanged.withColumns(results), *results)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder per shard. Each file is in slot order, and no row is exchanged again."""
+    """Write a new folder per shard, whose files hold it in slot order. No row moves again."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -90,7 +93,7 @@ class CommunicationMatrix:
 def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, size: int) -> np.ndarray:
     """An exact multivariate hypergeometric draw, without numpy's limit of a billion balls.
 
-    Coin flips pick a subset of about the right size, and further flips add or return the difference.
+    Coin flips pick a subset of about the right size, and more flips add or return the difference.
     No step favors any ball, so the subset is uniform once its size is right.
     """
     drawn = np.zeros_like(urn)
@@ -106,10 +109,10 @@ def _even_parts(totals: np.ndarray, parts: int) -> np.ndarray:
     return quotient + (np.arange(parts) < remainder)
 
 
-def _address(matrix: CommunicationMatrix, per_shard: int, first_slots: np.ndarray) -> Column:
-    """The shard and the first slot of the receiver that the matrix names for each `place`."""
+def _address(matrix: CommunicationMatrix, first_slots: np.ndarray) -> Column:
+    """The receiver that the matrix names for each `place`, and the first of its slots."""
 
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("receiver int, first_slot long")
     def address(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cuts = lru_cache(maxsize=4)(lambda sender: np.cumsum(matrix.row(sender)))
         for places in columns:
@@ -118,7 +121,7 @@ def _address(matrix: CommunicationMatrix, per_shard: int, first_slots: np.ndarra
             for sender in np.unique(senders):
                 own = senders == sender
                 receivers[own] = np.searchsorted(cuts(sender), ranks[own], side="right")
-            fields = [(receivers // per_shard).astype(np.int32), first_slots[receivers]]
-            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
+            fields = [receivers.astype(np.int32), first_slots[receivers]]
+            yield pa.StructArray.from_arrays(fields, ["receiver", "first_slot"])
 
     return address("place")

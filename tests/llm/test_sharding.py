@@ -9,6 +9,7 @@ import pytest
 
 from loantape.llm import sharding
 from tests.llm.samples import ODD, documents
+from tests.support import final_plan
 
 
 def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
@@ -20,7 +21,8 @@ def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
 
 def test_a_row_of_the_matrix_has_the_hypergeometric_law():
     sent, received, draws = np.array([2, 3, 1, 3]), np.array([2, 3, 4]), 3000
-    rows = Counter(tuple(sharding.CommunicationMatrix(sent, received, s).row(1)) for s in range(draws))
+    matrices = (sharding.CommunicationMatrix(sent, received, seed) for seed in range(draws))
+    rows = Counter(tuple(matrix.row(1)) for matrix in matrices)
     assert len(rows) == 9
     for (a, b, c), count in rows.items():
         chance = comb(2, a) * comb(3, b) * comb(4, c) / comb(9, 3)
@@ -31,7 +33,7 @@ def test_shards_are_exact_gapless_repeatable_and_well_mixed(spark):
     rows = spark.range(20_003, numPartitions=7).where("id < 9000 OR id > 14000")
     first, again = (sharding.shuffle_into_shards(rows, 3, seed=5).toPandas() for _ in range(2))
     assert sorted(first.id) == [n for n in range(20_003) if not 9000 <= n <= 14000]
-    assert first.sort_values("id", ignore_index=True).equals(again.sort_values("id", ignore_index=True))
+    assert sorted(first.values.tolist()) == sorted(again.values.tolist())
     for shard, size in enumerate([5001, 5001, 5000]):
         own = first[first.shard == shard].sort_values("slot")
         assert own.slot.tolist() == list(range(size))
@@ -46,3 +48,12 @@ def test_odd_rows_are_all_written_even_with_more_shards_than_rows(spark, tmp_pat
     assert Counter((row["doc_id"], row["text"]) for row in written) == Counter(ODD)
     places = sorted((row["shard"], row["slot"], row["place"]) for row in written)
     assert places == [(shard, 0, "extra") for shard in range(len(ODD))]
+
+
+def test_one_exchange_leaves_each_shard_in_slot_order_across_its_files(spark, tmp_path):
+    sharded = sharding.shuffle_into_shards(spark.range(1000), shards=2)
+    assert final_plan(sharded).count("Exchange") == 1
+    sharding.write_shards(sharded, str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=1/part-*"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(500))
