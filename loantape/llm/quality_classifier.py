@@ -117,7 +117,8 @@ def fit_model(described: DataFrame, labels: DataFrame, **regularization: float)
     Other labels are ignored, as are ids with both labels. A repeated label counts once.
     """
     verdicts = (
-        labels.where(F.col("quality").isin(0, 1))
+        labels.withColumn("quality", F.col("quality").try_cast("double"))
+        .where(F.col("quality").isin(0, 1))
         .groupBy(doc_id())
         .agg(F.min("quality").alias("lowest"), F.max("quality").alias("highest"))
         .where(F.col("lowest") == F.col("highest"))

@@ -34,7 +34,7 @@ def test_query_agrees_with_its_sql(spark, sample, query, name):
 def test_held_out_quality_is_predicted_without_its_labels(spark, sample, tmp_path):
     labels = pq.read_table(sample / "labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
-    labels.assign(quality=labels.quality ^ held_out).to_parquet(tmp_path / "labels.parquet")
+    labels.assign(quality=labels.quality != held_out).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(sample / "documents.parquet")
     honest, misled = (
         labels[held_out].merge(queries.quality_classifier(spark, str(folder)).toPandas())
