@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loantape.llm import code_points
 from loantape.llm.rows import let
 
 # The band and the carry of an addition must fit a signed 64-bit integer.
@@ -20,8 +21,8 @@ def edit_distance_within(left: Column, right: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two strings in code points, or null if it exceeds `max_edits`."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"The threshold must be from 0 to {MAX_EDITS} edits.")
-    distance = let(_cores(left, right), lambda cores: _banded(cores[0], cores[1], max_edits))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+    cores = let(F.array(code_points.of(left), code_points.of(right)), _cores)
+    return let(cores, lambda both: _banded(both[0], both[1], max_edits))
 
 
 def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
@@ -34,28 +35,32 @@ def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0)), F.lit(0), extend)
 
 
-def _cores(left: Column, right: Column) -> Column:
-    """The characters of both strings without their common start and end, which cost no edit."""
+def _cores(both: Column) -> Column:
+    """Two strings of code points without their common start and end, which cost no edit."""
+    shorter = F.least(code_points.count(both[0]), code_points.count(both[1]))
 
-    def core(text: Column, head: Column, tail: Column) -> Column:
-        size = F.length(text) - head - tail
-        return F.slice(F.split(F.substring(text, head + 1, size), ""), 1, size)
+    def start_alike(n: Column) -> Column:
+        return F.startswith(both[0], code_points.part(both[1], 0, n))
 
-    def after(head: Column, shorter: Column) -> Column:
-        tail = _longest(shorter - head, lambda n: F.endswith(left, F.right(right, n)))
-        return let(tail, lambda tail: F.array(core(left, head, tail), core(right, head, tail)))
+    def end_alike(n: Column) -> Column:
+        return F.endswith(both[0], code_points.part(both[1], code_points.count(both[1]) - n, n))
 
-    def within(shorter: Column) -> Column:
-        head = _longest(shorter, lambda n: F.startswith(left, F.left(right, n)))
-        return let(head, lambda head: after(head, shorter))
+    def between(head: Column, tail: Column) -> Column:
+        return F.transform(
+            both, lambda one: code_points.part(one, head, code_points.count(one) - head - tail)
+        )
+
+    def after(head: Column) -> Column:
+        return let(_longest(shorter - head, end_alike), lambda tail: between(head, tail))
 
-    return let(F.least(F.length(left), F.length(right)), within)
+    return let(_longest(shorter, start_alike), after)
 
 
 def _banded(rows: Column, columns: Column, limit: int) -> Column:
     """Bit `b` of column `j` stands for row `j + b - limit`, so each bit follows one diagonal."""
     band, above = 2 ** (2 * limit + 1) - 1, 2**limit - 1
-    gap = F.size(rows) - F.size(columns)
+    width = code_points.count(columns)
+    gap = code_points.count(rows) - width
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         fields = {"rises": rises, "falls": falls, "distance": distance}
@@ -64,9 +69,12 @@ def _banded(rows: Column, columns: Column, limit: int) -> Column:
     def neither(one: Column, other: Column) -> Column:
         return one.bitwiseOR(other).bitwiseXOR(band)
 
+    def is_match(i: Column, j: Column) -> Column:
+        return (i >= 0) & (code_points.part(rows, i, 1) == code_points.part(columns, j, 1))
+
     def advance(old: Column, j: Column) -> Column:
         matches = sum(
-            F.when(F.get(rows, j + bit - limit) == columns[j], 2**bit).otherwise(0).cast("long")
+            F.when(is_match(j + bit - limit, j), 2**bit).otherwise(0).cast("long")
             for bit in range(2 * limit + 1)
         )
 
@@ -84,10 +92,11 @@ def _banded(rows: Column, columns: Column, limit: int) -> Column:
             )
 
         # The distance on the last cell's diagonal never falls again.
-        return F.when(old.distance > limit, old).otherwise(let(let(matches, free_steps), next_state))
+        is_open = (old.distance <= limit) & (j < width)
+        return F.when(is_open, let(let(matches, free_steps), next_state)).otherwise(old)
 
     return F.aggregate(
-        F.transform(columns, lambda _, j: j),
+        F.sequence(F.lit(0), width),
         state(F.lit(band - above), F.lit(above), F.abs(gap)),
         advance,
         lambda last: F.when(last.distance <= limit, last.distance.cast("int")),

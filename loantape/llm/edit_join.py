@@ -9,11 +9,12 @@ probes the indexes of its own and the shorter lengths with the few substrings th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loantape.llm import code_points
 from loantape.llm.edit_distance import edit_distance_within
 from loantape.llm.rows import let
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
-from loantape.operators.pairs import member_pairs
+from loantape.operators.pairs import tiled_join
 from loantape.operators.skew import join_hot_keys
 
 # A segment that more lines share, such as a stock opening, no longer makes them candidates alone.
@@ -58,52 +59,75 @@ def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _keys(lines: DataFrame, places: list[tuple[int, int, int]], segments: int) -> DataFrame:
-    def key(shorter: int, number: int, shift: int) -> Column:
-        length = F.col("length") - shorter
-        start, end = (F.floor(length * n / segments).cast("int") for n in (number, number + 1))
-        return F.xxhash64(length, F.lit(number), F.substring("line", start + shift + 1, end - start))
-
-    measured = lines.withColumn("length", F.length("line").cast("long"))
-    return measured.select("line_id", F.explode(F.array(*(key(*p) for p in places))).alias("key"))
+    """The `key` of each line at each place, which `is_indexed` if it is one of its own segments."""
+    shorter, number, shift = (F.col("place")[field] for field in range(3))
+    length = code_points.count("codes").cast("long") - shorter
+    start, end = (F.floor(length * n / segments).cast("int") for n in (number, number + 1))
+    part = code_points.part("codes", F.greatest(start + shift, F.lit(0)), end - start)
+    # One expression serves all places. One for each would be more code than the JVM compiles.
+    return (
+        lines.select("line_id", code_points.of("line").alias("codes"))
+        .withColumn("place", F.explode(F.lit([list(place) for place in places])))
+        .select(
+            "line_id",
+            F.xxhash64(length, number, part).alias("key"),
+            ((shorter == 0) & (shift == 0)).alias("is_indexed"),
+        )
+    )
 
 
 def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The `key` and `line_id` of all segments and probes at which different lines meet."""
+    """The `_keys` at which a segment of one line meets a probe of another."""
     segments = max_edits + 1
     index = (
         _keys(lines, [(0, number, 0) for number in range(segments)], segments)
         # Grouped by the complement, the index is dealt anew for the join, which can then split
         # a key that very many lines probe.
         .groupBy(F.bitwise_not("key").alias("complement"))
-        .agg(F.min("line_id").alias("first_id"), (F.count("*") > 1).alias("is_shared"))
+        .agg(F.min("line_id").alias("first_id"))
         .withColumn("key", F.bitwise_not("complement"))
     )
+    first = F.struct(F.col("first_id").alias("line_id"), F.lit(True).alias("is_indexed"))
     return (
         _keys(lines, probe_places(max_edits), segments)
         .join(index, "key")
-        .where(F.col("is_shared") | (F.col("line_id") != F.col("first_id")))
-        .select("key", F.explode(F.array("line_id", "first_id")).alias("line_id"))
-        .distinct()
+        .where(F.col("line_id") != F.col("first_id"))
+        .select("key", F.inline(F.array(F.struct("line_id", "is_indexed"), first)))
+        .groupBy("key", "line_id")
+        .agg(F.bool_or("is_indexed").alias("is_indexed"))
     )
 
 
-def _with_size(members: DataFrame) -> DataFrame:
-    return join_hot_keys(members, members.groupBy("key").agg(F.count("*").alias("size")), "key")
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """Add each key's `size` in the index and its `other_size` in probes, unless it pairs nobody."""
+    sizes = members.groupBy("key").agg(
+        F.count_if("is_indexed").alias("size"), F.count("*").alias("other_size")
+    )
+    return join_hot_keys(members, sizes.where("size > 0 AND other_size > 1"), "key")
 
 
 def _candidates(members: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs of lines that share a key and, in a crowd, also one of their `_strands`."""
-    sized = store(_with_size(members), "sized")
+    """The pairs of a line and one that it finds in the index. In a crowd, they share a strand."""
+    sized = store(_with_sizes(members), "sized")
     crowded = sized.where(F.col("size") > CROWD)
     strands = suspects.join(crowded, "line_id", "left_semi").select(
-        "line_id", F.explode(_strands(F.col("line"), max_edits)).alias("strand")
+        "line_id", F.explode_outer(_strands(F.col("line"), max_edits)).alias("strand")
     )
     thinned = crowded.join(strands, "line_id").select(
-        F.xxhash64("key", "strand").alias("key"), "line_id"
+        F.xxhash64("key", "strand").alias("key"), "line_id", "is_indexed"
+    )
+    thinned = _with_sizes(store(thinned, "thinned"))
+    buckets = sized.where(F.col("size") <= CROWD).unionByName(thinned)
+    indexed = buckets.where("is_indexed").drop("is_indexed")
+    probes = buckets.withColumnRenamed("line_id", "other_line_id")
+    one, other = F.col("line_id"), F.col("other_line_id")
+    return (
+        tiled_join(indexed, probes, ["key"], "line_id", "size")
+        # Two lines with the same segment find each other, and each finds itself.
+        .where(~F.col("is_indexed") | (one < other))
+        .select(F.least(one, other).alias("line_id"), F.greatest(one, other).alias("other_line_id"))
+        .distinct()
     )
-    buckets = sized.where(F.col("size") <= CROWD).unionByName(_with_size(store(thinned, "thinned")))
-    pairs = member_pairs(buckets.where(F.col("size") > 1), "key", "line_id", "size")
-    return pairs.select("line_id", "other_line_id").distinct()
 
 
 def _strands(line: Column, max_edits: int) -> Column:
