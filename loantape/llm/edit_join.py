@@ -4,14 +4,16 @@ This follows Li et al., "Pass-Join: A Partition-based Method for Similarity Join
 cut into one segment more than there may be edits, so a close line holds one of them unchanged and
 near its old place. Segments are indexed under the length of their line and their number. Each line
 probes the indexes of its own and the shorter lengths with the few substrings that could match.
+
+Lines from one template all share a segment. Such a crowd is split further by the `crowd_filters`.
+The lines that stay together even then are compared in tiles, at a few bit operations per pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.llm import code_points
+from loantape.llm import code_points, crowd_filters
 from loantape.llm.edit_distance import edit_distance_within
-from loantape.llm.rows import let
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 from loantape.operators.pairs import tiled_join
@@ -107,41 +109,36 @@ def _with_sizes(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs of a line and one that it finds in the index. In a crowd, they share a strand."""
+    """The pairs of a line and one that it finds in the index, less those that a crowd rules out."""
     sized = store(_with_sizes(members), "sized")
-    crowded = sized.where(F.col("size") > CROWD)
-    strands = suspects.join(crowded, "line_id", "left_semi").select(
-        "line_id", F.explode_outer(_strands(F.col("line"), max_edits)).alias("strand")
-    )
-    thinned = crowded.join(strands, "line_id").select(
-        F.xxhash64("key", "strand").alias("key"), "line_id", "is_indexed"
-    )
-    thinned = _with_sizes(store(thinned, "thinned"))
-    buckets = sized.where(F.col("size") <= CROWD).unionByName(thinned)
+    crowds = store(_thinned(sized.where(F.col("size") > CROWD), suspects, max_edits), "crowds")
+    others = sized.where(F.col("size") <= CROWD)
+    buckets = others.unionByName(_with_sizes(crowds), allowMissingColumns=True)
     indexed = buckets.where("is_indexed").drop("is_indexed")
-    probes = buckets.withColumnRenamed("line_id", "other_line_id")
+    probes = buckets.withColumnsRenamed({"line_id": "other_line_id", "sketch": "other_sketch"})
     one, other = F.col("line_id"), F.col("other_line_id")
+    is_possible = crowd_filters.may_be_close(F.col("sketch"), F.col("other_sketch"), max_edits)
     return (
         tiled_join(indexed, probes, ["key"], "line_id", "size")
         # Two lines with the same segment find each other, and each finds itself.
         .where(~F.col("is_indexed") | (one < other))
+        .where(F.isnull("sketch") | is_possible)
         .select(F.least(one, other).alias("line_id"), F.greatest(one, other).alias("other_line_id"))
         .distinct()
     )
 
 
-def _strands(line: Column, max_edits: int) -> Column:
-    """Hashes of which two close lines share at least one, and lines with other words rarely any.
-
-    A strand is what is left of a line when only one class of characters is kept. An edit changes
-    two strands at most, so with one class more than twice the edits, some strand stays as it was.
-    """
-    classes = 2 * max_edits + 1
-
-    def of_codes(codes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(classes - 1)),
-            lambda kept: F.xxhash64(kept, F.filter(codes, lambda code: code % classes == kept)),
-        )
-
-    return let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), of_codes)
+def _thinned(crowded: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Split each crowded key by the strands of its lines, and add their sketches."""
+    lines = suspects.join(crowded, "line_id", "left_semi")
+    spelled = computed_once(lines, ["line_id"], signs=crowd_filters.characters("line"))
+    described = computed_once(
+        spelled,
+        ["line_id"],
+        strands=crowd_filters.strands(F.col("signs"), max_edits),
+        sketch=crowd_filters.sketch(F.col("signs")),
+    )
+    keys = F.transform("strands", lambda strand: F.xxhash64("key", strand))
+    return crowded.join(described, "line_id").select(
+        F.explode_outer(keys).alias("key"), "line_id", "is_indexed", "sketch"
+    )
