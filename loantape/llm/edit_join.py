@@ -32,9 +32,9 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     members = store(_shared_segments(lines, max_edits), "segments")
     others = F.struct(*(name for name in lines.columns if name != "line")).alias("columns")
-    suspects = store(
-        lines.select("line_id", "line", others).join(members, "line_id", "left_semi"), "suspects"
-    )
+    # The members grow with the corpus, so the plan does not count on their fitting a broadcast.
+    listed = lines.select("line_id", "line", others).join(members.hint("merge"), "line_id", "semi")
+    suspects = store(listed, "suspects")
     candidates = (
         _candidates(members, suspects, max_edits)
         .join(suspects.toDF("line_id", "line", "left"), "line_id")
