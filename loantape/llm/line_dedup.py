@@ -1,21 +1,31 @@
-"""Remove the lines that repeat an earlier line of the corpus, or nearly do. Built-in functions only."""
+"""Remove the lines that repeat an earlier line, or nearly do. Built-in functions only."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.edit_join import similar_lines
-from loantape.llm.rows import WORD, doc_order, text_hash, unwrapped, whole_text, wrapped
+from loantape.llm.rows import DOCUMENT, WORD, doc_order, text_hash, unwrapped, whole_text, wrapped
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 
-_DOCUMENT = ["doc_order", "text_hash"]
+Normalizer = Callable[[Column], Column]
+
+
+def without_numbers(line: Column) -> Column:
+    """A normalizer that makes copies of all lines that differ only in dates, counts or prices."""
+    return F.regexp_replace(line, r"\d+", "0")
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, max_edits: int = 2, normalize: Normalizer | None = None
+) -> DataFrame:
     """Take from `text` each line within `max_edits` of an earlier one, by `doc_id` and then place.
 
     The earlier line may be in the same document, and may be removed itself. Lines without a word
-    always stay. Every row is returned, with these counts:
+    always stay. Lines are compared after `normalize`, but stay as they were written. Every row is
+    returned, with these counts:
 
     - `n_lines`: its lines with a word.
     - `n_copies`: those removed as equal to an earlier line.
@@ -25,7 +35,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame
     A null text becomes the empty one. Rows equal in id and text do not remove each other's lines.
     """
     rows = wrapped(documents, doc_order(), text_hash()).join(
-        _new_lines(documents, max_edits), _DOCUMENT, "left"
+        _new_lines(documents, max_edits, normalize or (lambda line: line)), DOCUMENT, "left"
     )
     none = F.array().cast("array<int>")
     rows = computed_once(
@@ -50,18 +60,18 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame
 
 
 @stored_result
-def _new_lines(documents: DataFrame, max_edits: int) -> DataFrame:
+def _new_lines(documents: DataFrame, max_edits: int, normalize: Normalizer) -> DataFrame:
     """Per document, the numbers of the lines that are `new` there, and once per link the `linked`.
 
     Copies of a line are reduced to its first place before the join sees them.
     """
     lines = documents.select(doc_order(), text_hash(), whole_text().alias("text")).select(
-        *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        *DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     distinct = store(
         lines.where(F.col("line").rlike(WORD))
-        .groupBy("line")
-        .agg(F.min(F.struct(*_DOCUMENT, "line_no")).alias("place"))
+        .groupBy(normalize(F.col("line")).alias("line"))
+        .agg(F.min(F.struct(*DOCUMENT, "line_no")).alias("place"))
         .withColumn("line_id", F.monotonically_increasing_id()),
         "lines",
     )
@@ -71,7 +81,7 @@ def _new_lines(documents: DataFrame, max_edits: int) -> DataFrame:
     )
     return (
         marks.select("place.*", "is_new")
-        .groupBy(*_DOCUMENT)
+        .groupBy(*DOCUMENT)
         .agg(
             F.collect_list(F.when(F.col("is_new"), F.col("line_no"))).alias("new"),
             F.collect_list(F.when(~F.col("is_new"), F.col("line_no"))).alias("linked"),

@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 LAST_ID = 2**63 - 1
 
+# The two columns by which a row is known, neither of which is ever null.
+DOCUMENT = ["doc_order", "text_hash"]
+
 
 def whole_text(name: str = "text") -> Column:
     """The text column, with null as the empty text."""

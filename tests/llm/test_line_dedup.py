@@ -7,14 +7,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from loantape.llm import crowd_filters
 from loantape.llm.edit_distance import edit_distance_within
 from loantape.llm.edit_join import CROWD, similar_lines
-from loantape.llm.line_dedup import remove_repeated_lines
+from loantape.llm.line_dedup import remove_repeated_lines, without_numbers
 from loantape.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm.brute_force import levenshtein
 from tests.llm.samples import documents, prose
-from tests.support import tuples
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -34,6 +34,19 @@ def test_the_banded_distance_equals_the_full_table(spark, limit):
         assert found == (exact if (exact := levenshtein(a, b)) <= limit else None), (a, b)
 
 
+def test_the_crowd_filters_pass_all_close_pairs_and_few_others(spark):
+    random = Random(7)
+    texts = [prose(n, 1)[: random.choice([0, 1, 2, 5, 80])] for n in range(500)]
+    pairs = [(text, edited(random, text, 2), True) for text in texts]
+    pairs += [(prose(n)[:5] + t, t + prose(n)[-5:], False) for n, t in enumerate(texts, 500)]
+    one, other = map(crowd_filters.characters, "ab")
+    passes = F.arrays_overlap(*(crowd_filters.strands(signs, 2) for signs in (one, other)))
+    passes &= crowd_filters.may_be_close(crowd_filters.sketch(one), crowd_filters.sketch(other), 2)
+    rows = frame(spark, "a string, b string, is_close boolean", pairs)
+    passed = dict(rows.groupBy("is_close").agg(F.count_if(passes)).collect())
+    assert passed[True] == 500 and passed[False] < 25
+
+
 @pytest.mark.parametrize("limit", [1, 3])
 def test_the_join_finds_exactly_the_close_pairs_also_in_a_crowd(spark, limit):
     random = Random(limit)
@@ -41,8 +54,8 @@ def test_the_join_finds_exactly_the_close_pairs_also_in_a_crowd(spark, limit):
     texts = sorted({edited(random, stem, n % 5) for stem in stems for n in range(14)})
     lines = materialize(frame(spark, "line_id bigint, line string", enumerate(texts)), "lines")
     distances = ((i, j, levenshtein(a, b)) for (i, a), (j, b) in combinations(enumerate(texts), 2))
-    found = tuples(similar_lines(lines, limit), "left.line_id", "right.line_id", "distance")
-    assert found == [pair for pair in distances if pair[2] <= limit]
+    found = similar_lines(lines, limit).select("left.line_id", "right.line_id", "distance")
+    assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= limit]
 
 
 def test_lines_go_if_they_are_close_to_any_earlier_line(spark):
@@ -64,3 +77,10 @@ def test_lines_go_if_they_are_close_to_any_earlier_line(spark):
     counts = ("n_lines", "n_copies", "n_near_copies", "n_links")
     found = Counter(map(tuple, cleaned.select("doc_id", "text", *counts, "lines").collect()))
     assert found == Counter((doc_id, *rest, "extra") for doc_id, _, *rest in cases)
+
+
+def test_a_crowd_of_numbered_lines_becomes_one_line_if_numbers_are_ignored(spark):
+    pages = spark.range(50_000).selectExpr("id doc_id", "'Page ' || (id + 7) || ' of many' text")
+    cleaned = remove_repeated_lines(pages, normalize=without_numbers)
+    totals = cleaned.groupBy("text", "n_copies", "n_links").count().collect()
+    assert sorted(totals) == [("", 1, 0, 49_999), ("Page 7 of many", 0, 0, 1)]
