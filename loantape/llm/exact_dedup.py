@@ -6,13 +6,15 @@ The index is a folder that all executors share:
     buckets/bucket=<n>/   the entries of one key range, with each distinct text once
     members/              every indexed row, and its entry
 
-The copies of a text in one batch of rows become a single entry before anything is shuffled, so a
-text that fills a third of the corpus weighs little on its bucket. Each bucket has one owner task,
-which chains the entries of equal key and compares their bytes. A hash never decides equality.
+A task passes on a frequent text only once, so one that fills a third of the corpus weighs little on
+its bucket. Each bucket has one owner task, which chains the entries of equal key, compares their
+bytes, and points each to the `head` entry of its text. A hash never decides equality.
 """
 
+from collections import OrderedDict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -21,11 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantape.llm import ragged
 from loantape.llm.hash_directory import Directory
 from loantape.llm.rows import doc_id, keep_rows, text_bytes, text_hash
 from loantape.llm.runtime import lean_storage, ship_package
-from loantape.operators.barrier import computed_once
 from loantape.operators.skew import join_hot_keys
 from loantape.session import task_count
 from loantape.sources.scratch import materialize, scratch_path, scratch_scope
@@ -34,10 +34,10 @@ from loantape.sources.scratch import materialize, scratch_path, scratch_scope
 MAX_DEPTH = 22
 
 _ENTRY_OVERHEAD_BYTES = 48
-_PORTION_BYTES = 16 * 2**20
+_RECENT_BYTES = 16 * 2**20
 _TABLES = {
     "directory": "slot long, local_depth long, bucket int",
-    "buckets": "key long, entry long, copies long, head long, keep_id long, text binary, bucket int",
+    "buckets": "key long, entry long, head long, text binary, bucket int",
     "members": "doc_id long, text_hash long, entry long",
 }
 
@@ -60,9 +60,9 @@ class TextIndex:
         """
         index = cls(documents.sparkSession, path)
         with lean_storage(index.spark), scratch_scope(index.spark):
-            rows = materialize(_gathered(documents, key_bits), "entries")
+            rows = materialize(_with_entries(documents, key_bits), "entries")
             rows.select("doc_id", "text_hash", "entry").write.parquet(f"{path}/members")
-            entries = rows.where(F.col("copies").isNotNull())
+            entries = rows.where(F.col("load").isNotNull())
             directory = _fitted_directory(entries, bucket_bytes)
             index._write_directory(directory)
             index._write_buckets(entries, directory)
@@ -73,24 +73,20 @@ class TextIndex:
         return self.spark.read.schema(_TABLES[name]).parquet(f"{self.path}/{name}")
 
     def groups(self) -> DataFrame:
-        """Per indexed row: `doc_id`, `text_hash`, `keep_id`, `group_size`, `kept`, `text_sha256`.
+        """The `members`, each with its `head`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
         Of equal texts, the largest `doc_id` stays. Null and empty texts form one group. Repeated
         rows each count toward `group_size`, and are all marked as kept if their id is the largest.
         """
         entries = self.table("buckets")
-        # Digests are taken before the aggregation, which would otherwise sort the texts.
-        digests = computed_once(entries, ["head", "keep_id", "copies"], sha=F.sha2("text", 256))
-        heads = digests.groupBy("head", "keep_id").agg(
-            F.sum("copies").alias("group_size"), F.max("sha").alias("text_sha256")
-        )
-        verdicts = join_hot_keys(entries.select("entry", "head"), heads, "head")
-        kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        return (
-            self.table("members")
-            .join(verdicts, "entry")
-            .select("doc_id", "text_hash", "keep_id", "group_size", kept, "text_sha256")
+        members = self.table("members").join(entries.select("entry", "head"), "entry")
+        digest = F.sha2("text", 256).alias("text_sha256")
+        heads = entries.where("entry = head").select("head", digest)
+        verdicts = members.groupBy("head").agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
+        judged = join_hot_keys(members, verdicts.join(heads, "head"), "head")
+        return judged.withColumn("kept", F.equal_null("doc_id", "keep_id"))
 
     def _write_directory(self, directory: Directory) -> None:
         slots = {
@@ -104,9 +100,9 @@ class TextIndex:
         (
             entries.withColumn("slot", _prefix(directory.depth))
             .join(F.broadcast(self.table("directory")), "slot")
-            .select("bucket", "key", "entry", "copies", "doc_id", "text")
+            .select("bucket", "key", "entry", "text")
             .repartitionById(int(directory.buckets[-1]) + 1, "bucket")
-            .sortWithinPartitions("key", F.desc("doc_id"), "entry")
+            .sortWithinPartitions("key", "entry")
             .mapInArrow(_chain_entries, _TABLES["buckets"])
             .write.partitionBy("bucket")
             .parquet(f"{self.path}/buckets")
@@ -120,7 +116,7 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """Keep the document with the largest `doc_id` of each group of equal texts, and that once."""
-    kept = copy_groups(documents).where("kept").groupBy("doc_id", "text_sha256")
+    kept = copy_groups(documents).where("kept").groupBy("doc_id", "head")
     return keep_rows(documents, kept.agg(F.min("text_hash").alias("text_hash")))
 
 
@@ -128,37 +124,33 @@ def _prefix(bits: int) -> Column:
     return F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def _gathered(documents: DataFrame, key_bits: int) -> DataFrame:
-    """All rows with their `entry`. One row per entry also has its `text`, `copies` and `key`."""
+def _with_entries(documents: DataFrame, key_bits: int) -> DataFrame:
+    """All rows with their `entry`. The first row of each also has its `text`, `key` and `load`."""
     ship_package(documents.sparkSession)
     rows = documents.select(doc_id(), text_hash(), text_bytes().alias("text")).mapInArrow(
-        _gather_copies, "doc_id long, text_hash long, entry long, copies long, text binary"
+        _number_entries, "doc_id long, text_hash long, entry long, text binary"
     )
     key = F.xxhash64("text").bitwiseAND(-1 << (64 - key_bits))
     return rows.withColumns({"key": key, "load": F.length("text") + _ENTRY_OVERHEAD_BYTES})
 
 
-def _gather_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first_entry = TaskContext.get().partitionId() << 33
+def _number_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Open a new entry for each text that is not among the task's most recently seen ones."""
+    numbers = count(TaskContext.get().partitionId() << 33)
+    recent, held = OrderedDict(), 0
     for batch in batches:
-        for portion in ragged.portions(batch, "text", _PORTION_BYTES):
-            rows = portion.sort_by([("doc_id", "descending")])
-            numbers: dict[bytes, int] = {}
-            entry = np.array(
-                [numbers.setdefault(text.as_py().lower(), len(numbers)) for text in rows["text"]]
-            )
-            is_later_copy = np.diff(np.maximum.accumulate(entry), prepend=-1) == 0
-            leads = pa.array(entry, mask=is_later_copy)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "text_hash": rows["text_hash"],
-                    "entry": first_entry + entry,
-                    "copies": pa.array(np.bincount(entry)).take(leads),
-                    "text": pa.array(list(numbers), pa.binary()).take(leads),
-                }
-            )
-            first_entry += len(numbers)
+        entries, new_texts = [], []
+        for text in (stored.as_py().lower() for stored in batch["text"]):
+            if is_new := text not in recent:
+                while held > _RECENT_BYTES:
+                    held -= len(recent.popitem(last=False)[0]) + _ENTRY_OVERHEAD_BYTES
+                recent[text] = next(numbers)
+                held += len(text) + _ENTRY_OVERHEAD_BYTES
+            recent.move_to_end(text)
+            entries.append(recent[text])
+            new_texts.append(text if is_new else None)
+        rows = batch.drop_columns("text").append_column("entry", pa.array(entries, pa.int64()))
+        yield rows.append_column("text", pa.array(new_texts, pa.binary()))
 
 
 def _fitted_directory(entries: DataFrame, bucket_bytes: int) -> Directory:
@@ -172,26 +164,23 @@ def _fitted_directory(entries: DataFrame, bucket_bytes: int) -> Directory:
 
 
 def _chain_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each entry of a sorted key range to the first with its bytes, holding one chain at once."""
+    """Tie each entry of a sorted key range to the first with its bytes, one chain at a time."""
     chain_key, chain = None, []
     for batch in batches:
-        heads, keep_ids = [], []
-        columns = (batch[name].to_pylist() for name in ("key", "entry", "doc_id"))
-        for key, entry, largest_id, stored in zip(*columns, batch["text"]):
+        heads = []
+        for key, entry, text in zip(*(batch[n].to_pylist() for n in ("key", "entry", "text"))):
             if key != chain_key:
                 chain_key, chain = key, []
-            text = stored.as_buffer()
-            link = next((link for link in chain if link[0].equals(text)), None)
-            if link is None:
-                chain.append(link := (text, entry, largest_id))
-            heads.append(link[1])
-            keep_ids.append(link[2])
+            head = next((head for head, known in chain if known == text), entry)
+            if head == entry:
+                chain.append((entry, text))
+            heads.append(head)
         is_copy = batch["entry"].to_numpy() != np.array(heads, np.int64)
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("key", "entry", "copies")},
+                "key": batch["key"],
+                "entry": batch["entry"],
                 "head": pa.array(heads, pa.int64()),
-                "keep_id": pa.array(keep_ids, pa.int64()),
                 "text": batch["text"].take(pa.array(np.arange(len(heads)), mask=is_copy)),
                 "bucket": batch["bucket"],
             }

@@ -46,4 +46,5 @@ class Directory:
             if not splits.any():
                 return directory
             depths = depths + splits
-            directory = Directory(np.repeat(depths, 2) if depths.max() > directory.depth else depths)
+            must_double = depths.max() > directory.depth
+            directory = Directory(np.repeat(depths, 2) if must_double else depths)

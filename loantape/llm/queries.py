@@ -78,7 +78,8 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
-    return copy_groups(read_documents(spark, data_dir)).drop("text_hash")
+    groups = copy_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow.dataset as ds
 import pytest
 
-from loantape.llm.exact_dedup import TextIndex
+from loantape.llm.exact_dedup import TextIndex, drop_copies
 from loantape.llm.hash_directory import Directory
 from tests.llm.brute_force import lowered
-from tests.llm.samples import ODD, documents, prose
+from tests.llm.samples import ODD, SCHEMA, documents, prose
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
@@ -32,11 +32,24 @@ def test_groups_follow_the_bytes_however_many_keys_collide(spark, tmp_path, key_
     for text, ids in groups.items():
         keep_id, digest = max(set(ids) - {None}, default=None), sha256(text.encode()).hexdigest()
         expected.update((doc_id, keep_id, len(ids), doc_id == keep_id, digest) for doc_id in ids)
-    assert Counter(map(tuple, index.groups().drop("text_hash").collect())) == expected
+    found = index.groups().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert Counter(map(tuple, found.collect())) == expected
 
     entries = ds.dataset(tmp_path / "buckets", partitioning="hive").to_table().to_pylist()
-    assert Counter(e["text"].decode() for e in entries if e["text"] is not None) == Counter(set(groups))
+    heads = [(e["text"].decode(), e["head"]) for e in entries if e["text"] is not None]
+    assert sorted(text for text, _ in heads) == sorted(groups)
     by_key = [entry["bucket"] for entry in sorted(entries, key=lambda entry: entry["key"] % 2**64)]
     assert by_key == sorted(by_key) and len(set(by_key)) > 2
-    # The 300 copies of one text reach their bucket as one entry per batch.
-    assert sum(entry["keep_id"] == 999 for entry in entries) <= spark.sparkContext.defaultParallelism
+    # The 300 copies of one text reach their bucket as one entry per task.
+    common = [entry for entry in entries if entry["head"] == dict(heads)["common"]]
+    assert len(common) <= spark.sparkContext.defaultParallelism
+
+
+def test_one_row_of_each_text_stays_with_all_its_columns(spark):
+    rows = [*ODD, (20, "Same id"), (20, "SAME ID")]
+    kept = drop_copies(documents(spark, rows)).collect()
+    assert Counter(lowered(row.text) for row in kept) == Counter({lowered(t) for _, t in rows})
+    assert Counter(row.doc_id for row in kept) == Counter(
+        [3, 4, 6, 7, 8, 9, 9, None, -12, 2**40, 14, 15, 20]
+    )
+    assert all(list(row.asDict()) == SCHEMA.names and row["row"] == "extra" for row in kept)
