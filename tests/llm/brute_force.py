@@ -2,9 +2,10 @@
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from math import inf
+from os.path import commonprefix
 
 from xxhash import xxh64_intdigest
 
@@ -66,6 +67,27 @@ def levenshtein(left: str, right: str) -> int:
     return row[-1]
 
 
+def is_within(left: str, right: str, edits: int) -> bool:
+    if left == right or not edits:
+        return left == right
+    same = len(commonprefix([left, right]))
+    steps = ((1, 1), (1, 0), (0, 1))
+    return any(is_within(left[same + a :], right[same + b :], edits - 1) for a, b in steps)
+
+
+def without_repeated_lines(documents: Sequence[Document], edits: int) -> list[Document]:
+    seen_by_length = defaultdict(set)
+
+    def stays(line: str) -> bool:
+        lengths = range(len(line) - edits, len(line) + edits + 1)
+        is_repeat = any(is_within(line, old, edits) for n in lengths for old in seen_by_length[n])
+        seen_by_length[len(line)].add(line)
+        return not is_repeat
+
+    split = ((doc_id, (text or "").split("\n")) for doc_id, text in sorted(documents))
+    return [(n, "\n".join(s for s in lines if not words(s) or stays(s))) for n, lines in split]
+
+
 def without_repeated_passages(documents: Sequence[Document], window: int) -> list[tuple]:
     """Each document's id, removed spans and remaining bytes."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text in documents]

@@ -1,14 +1,19 @@
 """The corpus queries on the sample tables and on empty ones."""
 
 import zlib
+from hashlib import sha256
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from loantape.llm import queries
 from loantape.llm.sql import statement
-from tests.support import assert_same_rows
+from tests.llm import brute_force
+from tests.llm.samples import tokenizer_file
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +21,17 @@ def sample(data_root):
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def texts(sample) -> list[tuple[int, str]]:
+    rows = pq.read_table(sample / "documents.parquet").to_pylist()
+    return sorted((row["doc_id"], row["text"] or "") for row in rows)
+
+
+def library_ids(name: str, texts: list[tuple[int, str]]) -> dict[int, list[int]]:
+    library = Tokenizer.from_file(str(tokenizer_file(name)))
+    return {doc_id: library.encode(text, add_special_tokens=False).ids for doc_id, text in texts}
+
+
 @pytest.mark.parametrize(
     "query, name",
     [
@@ -31,10 +47,60 @@ def test_query_agrees_with_its_sql(spark, sample, query, name):
     assert_same_rows(query(spark, str(sample)).select(*expected.column_names).toArrow(), expected)
 
 
+def test_every_token_is_packed_once_into_nearly_full_sequences(spark, sample, texts):
+    expected = []
+    for doc_id, ids in library_ids("word_bpe_49k.json", texts).items():
+        ended = np.array([*ids, 1], "<u4")
+        pieces = ((start, ended[start : start + 2048]) for start in range(0, len(ended), 2048))
+        expected += [(doc_id, start, len(p), zlib.crc32(p), len(ended)) for start, p in pieces]
+    placed = queries.packing(spark, str(sample)).toPandas().sort_values("offset")
+    assert sorted(row[:5] for row in placed.itertuples(index=False)) == expected
+    lengths = placed.groupby("sequence_id").length
+    assert (lengths.cumsum() - placed.length == placed.offset).all()
+    assert lengths.sum().max() == 2048 and lengths.sum().mean() > 0.99 * 2048
+
+
+def test_tokens_are_counted_as_the_library_does(spark, sample, texts):
+    counts = {n: len(ids) for n, ids in library_ids("byte_bpe_50k.json", texts).items()}
+    expected = [(n, len(text.encode()), counts[n], counts[n] > 512) for n, text in texts]
+    assert tuples(queries.token_counts(spark, str(sample))) == expected
+
+
+def test_every_document_has_one_slot_in_shards_of_equal_length(spark, sample, texts):
+    manifest = tuples(queries.sharding(spark, str(sample)))
+    records = ((doc_id, text.encode()) for doc_id, text in texts)
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data), "rows") for doc_id, data in records]
+    assert [row[:4] for row in manifest] == expected
+    places = [(number % 24, number // 24, None) for number in range(len(texts))]
+    assert sorted(row[4:] for row in manifest) == sorted(places)
+
+
+def test_near_copy_groups_equal_brute_force(spark, sample, texts):
+    prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts}
+    groups = brute_force.hamming_groups(set(prints.values()), 3)
+    roots, first = {value: min(group) for group in groups for value in group}, {}
+    expected = [(n, f"{bits:016x}", first.setdefault(roots[bits], n)) for n, bits in prints.items()]
+    assert tuples(queries.simhash_dedup(spark, str(sample))) == expected
+
+
+def test_the_remaining_lines_equal_brute_force(spark, sample, texts):
+    cleaned = tuples(queries.line_dedup(spark, str(sample)), "doc_id", "text")
+    assert cleaned == brute_force.without_repeated_lines(texts, 2) != texts
+
+
+def test_the_remaining_bytes_equal_brute_force(spark, sample, texts):
+    sizes = {doc_id: len(text.encode()) for doc_id, text in texts}
+    assert tuples(queries.suffix_dedup(spark, str(sample))) == [
+        (n, sizes[n], sizes[n] - len(kept), len(spans), sha256(kept).hexdigest())
+        for n, spans, kept in brute_force.without_repeated_passages(texts, 50)
+    ]
+
+
 def test_held_out_quality_is_predicted_without_its_labels(spark, sample, tmp_path):
     labels = pq.read_table(sample / "labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
-    labels.assign(quality=labels.quality != held_out).to_parquet(tmp_path / "labels.parquet")
+    flipped = labels.quality.mask(held_out, 1 - labels.quality)
+    labels.assign(quality=flipped).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(sample / "documents.parquet")
     honest, misled = (
         labels[held_out].merge(queries.quality_classifier(spark, str(folder)).toPandas())
