@@ -63,8 +63,10 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` and `text_hash` are listed in `kept`, each once."""
-    identity = F.struct(doc_id(), text_hash()).alias("identity")
-    once = first_per_key(wrapped(documents, identity), ["identity"], ["identity"])
-    listed = kept.select(F.struct("doc_id", "text_hash").alias("identity"))
-    return unwrapped(once.join(listed, "identity", "left_semi"))
+    """The documents whose `doc_id` and `text_hash` are listed in `kept`, each once.
+
+    The texts are shuffled once, after each task has dropped its own repeats of a row.
+    """
+    rows = wrapped(documents, doc_order(), text_hash(), doc_id())
+    once = first_per_key(rows, DOCUMENT, [F.asc_nulls_last("doc_id")])
+    return unwrapped(once.join(kept.select(doc_order(), "text_hash"), DOCUMENT, "left_semi"))
