@@ -26,6 +26,8 @@ _LEAN_STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Prose takes a third less room than with Snappy.
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch for Python is held several times over, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -50,7 +52,7 @@ def _ship_once(context: SparkContext) -> None:
 
 @contextmanager
 def lean_storage(spark: SparkSession) -> Iterator[None]:
-    """Within the block, tables are compressed well and free their shuffle files when written."""
+    """Within the block, batches are small, and tables compress well and free their shuffles."""
     with temporary_settings(spark, _LEAN_STORAGE):
         yield
 
