@@ -3,15 +3,15 @@
 A source first gives as many complete epochs as fit its target. The rest is a weighted sample after
 Efraimidis and Spirakis, "Weighted Random Sampling with a Reservoir" (2006): each document draws an
 exponential key divided by its quality, and the smallest keys are taken until their sizes reach the
-budget. All that a source has to remember is its last key, so the texts themselves are never sorted.
+budget. The prefix sums are taken on two levels, over a source's ranges of keys and then over the
+keys of the range in which its budget ends. So no task sorts a whole source, and none sorts a text.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loantape.llm.prefix_sums import with_total_before
 from loantape.llm.rows import WORD, doc_id, unwrapped, whole_text, wrapped
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.skew import join_hot_keys
@@ -77,30 +77,41 @@ def _drawn(recipe: Recipe) -> list[Column]:
 
 
 def _copies() -> Column:
-    return F.col("epochs") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    key, cut = F.col("key"), F.col("cut_key")
+    is_sampled = (key < cut) | ((key == cut) & F.col("takes_cut"))
+    return F.col("epochs") + F.when(is_sampled, 1).otherwise(0)
 
 
 @stored_result
 def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: `source_size`, `target`, complete `epochs`, and the `last_key` of the sample."""
+    """Per source: `source_size`, `target`, complete `epochs`, and the key that ends the sample."""
     sources = _targets(drawn, recipe)
-    candidates = join_hot_keys(drawn, sources.where(F.col("budget") > 0), "source")
     # Whatever the qualities, no unit of log(key) is expected to hold over 37% of the rows.
     block = F.floor(F.log("key") * (32 + F.col("rows") / _BLOCK_ROWS))
-    keys = candidates.groupBy("source_no", "budget", block.alias("block"), "key").agg(
-        F.sum("size").alias("size")
-    )
-    summed = with_total_before(keys, "source_no", F.col("block"), ["key"], F.col("size"))
-    cuts = (
-        summed.where(F.col("total_before") + F.col("size") / 2 < F.col("budget"))
-        .groupBy("source_no")
-        .agg(F.max("key").alias("last_key"))
+    keys = join_hot_keys(drawn, sources.where("budget > 0"), "source").withColumn("block", block)
+    last_blocks = store(_where_budget_ends(keys, "block").drop("size"), "last-blocks")
+    last_keys = keys.drop("budget").join(last_blocks, ["source_no", "block"])
+    cuts = _where_budget_ends(last_keys, "key").select(
+        "source_no",
+        F.col("key").alias("cut_key"),
+        (F.col("size") / 2 < F.col("budget")).alias("takes_cut"),
     )
     return sources.join(cuts, "source_no", "left").select(
-        "source", "source_size", "target", "epochs", "last_key"
+        "source", "source_size", "target", "epochs", "cut_key", "takes_cut"
     )
 
 
+def _where_budget_ends(rows: DataFrame, order: str) -> DataFrame:
+    """Sort each source by `order`, and find the value at which its prefix sums reach `budget`.
+
+    Returns that value with its `size`, and the `budget` that is left before it.
+    """
+    sizes = rows.groupBy("source_no", "budget", order).agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("source_no").orderBy(order)) - F.col("size")
+    left = sizes.withColumn("budget", F.col("budget") - before)
+    return left.where((F.col("budget") > 0) & (F.col("budget") <= F.col("size")))
+
+
 def _targets(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, its target as complete `epochs` and a `budget` of further words."""
     sizes = drawn.groupBy("source").agg(
