@@ -1,16 +1,17 @@
 """Link 64-bit fingerprints that differ in few bits, by exact comparison of tiles.
 
-A tile holds a bounded number of fingerprints of one population count. Two tiles are compared with
-one exclusive-or and one bit count over all their pairs. Tiles whose population counts are further
-apart than the radius cannot hold a link, and never meet.
+Fingerprints are ordered by population count and cut into tiles. Two tiles are compared with one
+exclusive-or and one bit count over all their pairs. Tiles whose population counts are further apart
+than the radius cannot hold a link, and are skipped.
 
 That alone skips only half of all pairs, so the work would grow with the square of the corpus. Tiles
 are therefore cut within lanes. Close fingerprints agree on at least one of a few bit masks, and a
 lane holds all fingerprints with some values under one mask. So every link lies within a lane.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import combinations, count
+from collections.abc import Iterable
+from itertools import combinations, combinations_with_replacement, count, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm.runtime import ship_package, store
-from loantape.operators.skew import join_hot_keys
 from loantape.session import task_count
 
-_CELL = ["mask", "lane", "ones"]
+_MEETING = ["lane", "low_part", "high_part"]
+
+
+class Tile(NamedTuple):
+    """Some fingerprints, and the least and greatest number of bits that are set in one."""
+
+    values: np.ndarray
+    fewest: int
+    most: int
 
 
 def spanning_links(
-    fingerprints: DataFrame, radius: int, tile_size: int = 1024, lane_size: int = 8192
+    fingerprints: DataFrame, radius: int, tile_size: int = 256, lane_size: int = 8192
 ) -> DataFrame:
     """Pairs of `fingerprint` and `other` that connect just what the links within `radius` connect.
 
@@ -34,69 +42,69 @@ def spanning_links(
     """
     if not 0 <= radius < 32:
         raise ValueError("The radius must be from 0 to 31 bits.")
-    ship_package(fingerprints.sparkSession)
+    spark = fingerprints.sparkSession
+    ship_package(spark)
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        values, parts = meeting["fingerprint"].to_numpy(), meeting["part"].to_numpy()
+        low, high = (meeting[name][0].as_py() for name in _MEETING[1:])
+        left, right = (cut_tiles(values[parts == part], tile_size) for part in (low, high))
+        pairs = combinations_with_replacement(left, 2) if low == high else product(left, right)
+        return pa.table(list(tile_links(pairs, radius)), ["fingerprint", "other"])
+
+    # A lane is few bytes but much work, so adaptive execution must not gather many in one task.
+    dealt = _meetings(fingerprints, radius, lane_size).repartition(task_count(spark), *_MEETING)
+    return dealt.groupBy(*_MEETING).applyInArrow(compare, "fingerprint long, other long")
+
+
+def _meetings(fingerprints: DataFrame, radius: int, lane_size: int) -> DataFrame:
+    """Put each fingerprint in its lanes. A crowded lane is cut into parts, which meet in twos."""
     lanes = fingerprints.count() // lane_size + 1
-    masks = F.array(*(F.lit(mask).cast("long") for mask in lane_masks(radius, lanes)))
-    members = fingerprints.withColumn("mask", F.explode(masks)).withColumns(
-        {
-            "lane": F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), lanes),
-            "ones": F.bit_count("fingerprint"),
-        }
-    )
-    tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
-    cells = store(members.groupBy(*_CELL).agg(tile_count), "cells")
-    tiles = store(
-        join_hot_keys(members, cells, _CELL)
-        .groupBy(*_CELL, F.pmod(F.xxhash64("fingerprint", "mask"), "tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members")),
-        "tiles",
+    own_lanes = (
+        number * lanes + F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), lanes)
+        for number, mask in enumerate(lane_masks(radius, lanes))
     )
-
-    def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
-            for lower, upper in zip(batch["lower"], batch["members"]):
-                pairs = close_pairs(lower.values.to_numpy(), upper.values.to_numpy(), radius)
-                if pairs.size:
-                    found.append(stars(pairs))
-            yield pa.record_batch(list(stars(np.hstack(found))), ["fingerprint", "other"])
-
-    return _tile_pairs(cells, tiles, radius).mapInArrow(
-        compare_tiles, "fingerprint long, other long"
+    members = fingerprints.withColumn("lane", F.explode(F.array(*own_lanes)))
+    sizes = members.groupBy("lane").agg(F.ceil(F.count("*") / (2 * lane_size)).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    return (
+        members.join(store(sizes.where("parts > 1"), "crowded-lanes"), "lane", "left")
+        .withColumn("part", F.pmod(F.xxhash64("lane", "fingerprint"), parts))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("lane", F.least("part", "met"), F.greatest("part", "met"), "part", "fingerprint")
+        .toDF(*_MEETING, "part", "fingerprint")
     )
 
 
 def lane_masks(radius: int, lanes: int) -> list[int]:
-    """Signed masks, wide enough to tell the lanes apart, of which `radius` bits cannot spoil all."""
+    """Signed masks, wide enough to tell the lanes apart, of which `radius` bits spoil not all."""
+    if lanes == 1:
+        return [0]
     chosen = next(n for n in count(1) if 2 ** (64 * n // (radius + n)) >= lanes)
     parts = radius + chosen
     blocks = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
     return [(sum(some) + 2**63) % 2**64 - 2**63 for some in combinations(blocks, chosen)]
 
 
-def _tile_pairs(cells: DataFrame, tiles: DataFrame, radius: int) -> DataFrame:
-    """The `lower` and `members` of two tiles of a lane, if their population counts are close."""
-    reach = F.explode(F.sequence("ones", F.col("ones") + radius))
-    uppers = cells.withColumnsRenamed({"ones": "upper_ones", "tiles": "upper_tiles"})
-    lowers = (
-        tiles.withColumn("upper_ones", reach)
-        .transform(join_hot_keys, uppers, ["mask", "lane", "upper_ones"])
-        .withColumn("upper_tile", F.explode(F.sequence(F.lit(0), F.col("upper_tiles") - 1)))
-        .where((F.col("ones") < F.col("upper_ones")) | (F.col("tile") <= F.col("upper_tile")))
-        .select("mask", "lane", "upper_ones", "upper_tile", "members")
-        .toDF(*_CELL, "tile", "lower")
-    )
-    # Tiles are few bytes but much work, so adaptive execution must not gather them in one task.
-    dealt = lowers.repartition(task_count(cells.sparkSession), *_CELL, "tile")
-    return dealt.join(tiles.hint("merge"), [*_CELL, "tile"]).select("lower", "members")
-
-
-def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
-    """The pairs of unequal values within `radius` bits, as two rows."""
-    distances = np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64))
-    rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
-    pairs = np.stack([left[rows], right[columns]])
-    return pairs[:, pairs[0] != pairs[1]]
+def cut_tiles(values: np.ndarray, size: int) -> list[Tile]:
+    """Order fingerprints by population count, and cut them into tiles of `size`."""
+    ones = np.bitwise_count(values.view(np.uint64))
+    order = np.argsort(ones, kind="stable")
+    members = (order[start : start + size] for start in range(0, len(values), size))
+    return [Tile(values[own], int(ones[own[0]]), int(ones[own[-1]])) for own in members]
+
+
+def tile_links(tile_pairs: Iterable[tuple[Tile, Tile]], radius: int) -> np.ndarray:
+    """The `stars` of all links between the fingerprints of each two tiles."""
+    found = [np.empty((2, 0), np.int64)]
+    for left, right in tile_pairs:
+        if max(left.fewest - right.most, right.fewest - left.most) > radius:
+            continue
+        distances = np.bitwise_count((left.values[:, None] ^ right.values).view(np.uint64))
+        rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right.values))
+        if len(rows):
+            found.append(stars(np.stack([left.values[rows], right.values[columns]])))
+    return stars(np.hstack(found))
 
 
 def stars(pairs: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by SimHash (Charikar, "Similarity Estimation Techniques", 2002)."""
+"""Group near copies by SimHash (Charikar, "Similarity Estimation Techniques", 2002)."""
 
 from itertools import islice, repeat
 

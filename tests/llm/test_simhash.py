@@ -7,18 +7,18 @@ from random import Random
 import numpy as np
 import pytest
 
-from loantape.llm.hamming_join import lane_masks, spanning_links, stars
-from loantape.llm.simhash import near_copy_groups
+from loantape.llm.hamming_join import cut_tiles, lane_masks, spanning_links, stars, tile_links
+from loantape.llm.simhash import drop_near_copies, near_copy_groups
 from tests.builders import frame
 from tests.llm import brute_force
-from tests.llm.samples import ODD, documents, prose
+from tests.llm.samples import ODD, SCHEMA, documents, prose
 
 
 def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-@pytest.mark.parametrize("lanes, masks", [(1, 4), (2**20, 10), (2**30, 20)])
+@pytest.mark.parametrize("lanes, masks", [(1, 1), (2, 4), (2**20, 10), (2**30, 20)])
 def test_no_three_bits_spoil_all_masks(lanes, masks):
     chosen = lane_masks(3, lanes)
     assert len(chosen) == masks
@@ -33,6 +33,13 @@ def test_stars_tie_each_value_to_the_least_of_its_chain():
     assert dict(stars(pairs).T.tolist()) == expected
 
 
+def test_tiles_are_skipped_just_when_their_population_counts_are_too_far_apart():
+    one, four, five = cut_tiles(np.array([0b11111, 0b1, 0b1111]), size=1)
+    assert tile_links([(four, one)], radius=3).tolist() == [[0b1111], [0b1]]
+    unreadable = five._replace(values=None)
+    assert tile_links([(one, unreadable), (unreadable, one)], radius=3).size == 0
+
+
 def test_small_tiles_and_lanes_lose_no_link_and_list_no_cluster_in_full(spark):
     random, values = Random(2), set()
     for start in [0, 2**64 - 1, *(random.getrandbits(64) for _ in range(40))]:
@@ -61,3 +68,10 @@ def test_groups_of_odd_and_nearly_equal_texts_equal_brute_force(spark):
     found = near_copy_groups(documents(spark, rows)).select("doc_id", "fingerprint", "component_id")
     assert Counter(map(tuple, found.collect())) == expected
     assert max(map(len, groups)) > 5
+
+
+def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+    kept = drop_near_copies(documents(spark, ODD)).collect()
+    expected = [1, 4, 5, 8, 9, 9, None, -12, 2**40, 14, 15]
+    assert Counter(row.doc_id for row in kept) == Counter(expected)
+    assert all(list(row.asDict()) == SCHEMA.names and row.fingerprint == "extra" for row in kept)
