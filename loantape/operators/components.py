@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.operators.skew import join_hot_keys
+from loantape.session import core_count
 from loantape.sources.scratch import materialize, materialized
 
+_EDGES_PER_FILE = 1_000_000
+
 
 def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Give `root`, the least node of its component, to every node that is not that root.
@@ -21,7 +24,8 @@ def components(memberships: DataFrame, node: str, key: str) -> DataFrame:
     a key with n nodes gives n - 1 edges and not all their pairs.
     """
     hubs = memberships.groupBy(key).agg(F.min(node).alias("low"))
-    return linked_components(join_hot_keys(memberships, hubs, key), node, "low")
+    links = join_hot_keys(memberships, hubs, key).select(node, "low").distinct()
+    return linked_components(links, node, "low")
 
 
 def linked_components(links: DataFrame, node: str, other: str) -> DataFrame:
@@ -30,9 +34,11 @@ def linked_components(links: DataFrame, node: str, other: str) -> DataFrame:
         F.greatest(node, other).alias("high"), F.least(node, other).alias("low")
     )
     with ExitStack() as latest:
-        edges, moved = latest.enter_context(materialized(ends.distinct(), "edges")), True
+        edges, moved = latest.enter_context(materialized(ends, "edges")), True
+        # The edges are often far fewer than the rows for which the session's partitions are set.
+        files = max(core_count(links.sparkSession), edges.count() // _EDGES_PER_FILE)
         while moved:
-            stars = _small_star(_large_star(edges.select("high", "low")))
+            stars = _small_star(_large_star(edges.select("high", "low"))).coalesce(files)
             # A pass's table goes as soon as the next one is written.
             with latest.pop_all():
                 edges = latest.enter_context(materialized(stars, "edges"))

@@ -23,7 +23,7 @@ def match_properties(loans: DataFrame) -> DataFrame:
     """One row per listing of some folded loans, with its `listing_pos` and `property_no`.
 
     A loan's properties are numbered from 1 by their first listing. A placeholder is no clue, and
-    neither is a value that two listings of one filing share. A listing without a clue has no number.
+    neither is a value that two listings of one filing share. Without a clue, there is no number.
     """
     listings = (
         loans.select(*_LOAN, "entry_no", "accession", F.posexplode("listings"))
@@ -58,10 +58,11 @@ def _property_numbers(listings: DataFrame) -> DataFrame:
         "listing-clues",
     )
     in_loan = Window.partitionBy("first.cik", "first.loan_id").orderBy(F.coalesce("root", "first"))
+    roots = linked_components(linked.select("first", "other").distinct(), "first", "other")
     numbers = (
         linked.select("first")
         .distinct()
-        .join(linked_components(linked, "first", "other"), "first", "left")
+        .join(roots, "first", "left")
         .withColumn("property_no", F.dense_rank().over(in_loan))
     )
     return join_hot_keys(linked, numbers, "first").select(*_LOAN, *_PLACE, "property_no")
