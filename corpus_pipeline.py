@@ -5,15 +5,21 @@ All but the last return rows of the documents, with the columns that they were g
 nulls, repeated rows and empty tables as its operator in `loantape.llm` says.
 """
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loantape.llm import queries
 from loantape.llm.exact_dedup import drop_copies
 from loantape.llm.mixing import mix_documents
-from loantape.llm.packing import place_pieces
+from loantape.llm.packing import build_sequences, place_pieces
 from loantape.llm.quality_classifier import keep_good_documents
-from loantape.llm.runtime import stored_result
+from loantape.llm.runtime import lean_storage
+from loantape.llm.sharding import shuffle_into_shards, write_shards
 from loantape.llm.simhash import drop_near_copies
+from loantape.session import session_builder
+from loantape.sources.scratch import materialized, scratch_path, scratch_scope, stored_at
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,17 +59,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    return _all_stages(queries.read_documents(spark, sf_dir), sf_dir)
-
-
-@stored_result
-def _one_stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
-
-
-@stored_result
-def _all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = _one_stage(docs, stage, sf_dir)
-    return last(docs.sparkSession, docs, sf_dir)
+    docs = queries.read_documents(spark, sf_dir)
+    *earlier, (last_name, last_stage) = STAGES
+    with lean_storage(spark), ExitStack() as latest:
+        for name, stage in earlier:
+            # A stage's input and scratch tables go as soon as its result is written.
+            with latest.pop_all(), scratch_scope(spark):
+                docs = latest.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        result_path = scratch_path(spark, last_name)
+        with scratch_scope(spark):
+            return stored_at(last_stage(spark, docs, sf_dir), result_path)
+
+
+def write_training_shards(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Run the stages, and write the padded sequences to a new folder as shuffled shards."""
+    with scratch_scope(spark):
+        sequences = build_sequences(run(spark, sf_dir), queries.SEQUENCE_TOKENS)
+        write_shards(shuffle_into_shards(sequences, queries.SHARDS), out_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=write_training_shards.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_training_shards(session_builder("corpus").getOrCreate(), arguments.tables, arguments.out)

@@ -1,14 +1,16 @@
 """The five stages, on made-up documents with planted spam, copies and near copies."""
 
-import zlib
 from collections import Counter
+from itertools import batched
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.builders import arrow_table
-from tests.llm.samples import ODD, SCHEMA, prose, spam, table
+from tests.llm.samples import ODD, SCHEMA, prose, spam, table, tokenizer_file
 
 CLEAN = [(100 + n, prose(100 + n, 3 + n % 40), f"source {n % 3}") for n in range(80)]
 SPAM = [(200 + n, spam(n), "source 0") for n in range(20)]
@@ -16,42 +18,52 @@ LONG = prose(300, 400)
 COPIES = [(300, LONG), (301, f"{LONG} More."), (302, CLEAN[0][1]), CLEAN[1]]
 
 
+def write_corpus(folder, rows) -> str:
+    labels = [(row[0], int(row in CLEAN)) for row in CLEAN + SPAM]
+    pq.write_table(arrow_table("doc_id bigint, quality int", labels), folder / "labels.parquet")
+    pq.write_table(table(rows), folder / "documents.parquet")
+    return str(folder)
+
+
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    """Run the pipeline on some rows, and return what each stage was given and the last result."""
-    inputs = {}
+def inputs(monkeypatch):
+    """What each stage has been given."""
+    given = []
 
     def watched(name, stage):
         def apply(spark, docs, folder):
-            inputs[name] = docs.toArrow()
+            given.append(docs.toArrow())
             return stage(spark, docs, folder)
 
         return name, apply
 
-    def on(rows):
-        labels = [(row[0], int(row in CLEAN)) for row in CLEAN + SPAM]
-        pq.write_table(arrow_table("doc_id bigint, quality int", labels), tmp_path / "labels.parquet")
-        pq.write_table(table(rows), tmp_path / "documents.parquet")
-        monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
-        return inputs, corpus_pipeline.run(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    return given
 
-    return on
 
-
-def test_each_stage_acts_on_all_that_the_one_before_it_kept(run):
-    inputs, pieces = run([*CLEAN, *SPAM, *COPIES, *ODD])
-    assert all(docs.column_names == SCHEMA.names for docs in inputs.values())
-    _, good, distinct, dissimilar, mixed = (Counter(d["doc_id"].to_pylist()) for d in inputs.values())
+def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path, inputs):
+    folder = write_corpus(tmp_path, [*CLEAN, *SPAM, *COPIES, *ODD])
+    corpus_pipeline.write_training_shards(spark, folder, f"{folder}/shards")
+    assert all(docs.column_names == SCHEMA.names for docs in inputs)
+    _, good, distinct, dissimilar, mixed = (Counter(docs["doc_id"].to_pylist()) for docs in inputs)
     clean = {row[0] for row in CLEAN}
     assert clean <= good.keys() and not good.keys() & {row[0] for row in SPAM}
     assert (good[101], distinct[101], distinct[100], distinct[302], distinct[9]) == (2, 1, 0, 1, 2)
     assert (distinct[301], dissimilar[301], dissimilar[300]) == (1, 0, 1)
     assert clean - dissimilar.keys() == {100}
     assert mixed.keys() <= dissimilar.keys() and max(mixed[doc_id] for doc_id in clean) == 2
-    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == mixed
-    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+
+    library, expected = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))), Counter()
+    for row in inputs[-1].to_pylist():
+        ids = [*library.encode(row["text"] or "", add_special_tokens=False).ids, 1]
+        expected.update((row["doc_id"], piece) for piece in batched(ids, 2048))
+    for row in pq.read_table(tmp_path / "shards").to_pylist():
+        *pieces, padding = np.split(np.frombuffer(row["ids"], "<u4"), np.cumsum(row["lengths"]))
+        expected.subtract(zip(row["doc_ids"], map(tuple, pieces)))
+        assert len(row["ids"]) == 4 * 2048 and not padding.any()
+    assert not any(expected.values())
 
 
-def test_an_empty_corpus_passes_through_all_stages(run):
-    inputs, pieces = run([])
-    assert len(inputs) == 5 and pieces == []
+def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path, inputs):
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+    assert len(inputs) == 5
