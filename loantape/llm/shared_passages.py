@@ -8,6 +8,8 @@ usually keeps one home from end to end, so it stays in one piece.
 Hashes that collide only add passages. Which bytes are equal is decided later, on the bytes.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,7 +42,8 @@ def shared_passages(
     spark = documents.sparkSession
     ship_package(spark)
     total = documents.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
-    block_count = max(task_count(spark), total // block_bytes)
+    # An anchor may be reported by every block, so there are never more blocks than one has anchors.
+    block_count = max(task_count(spark), min(total // block_bytes, isqrt(3 * total // window)))
     range_count = -(-block_count // _BLOCKS_PER_RANGE)
     block = F.pmod(F.xxhash64("doc_order", "text_hash", "start"), block_count)
 

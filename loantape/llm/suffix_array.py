@@ -19,9 +19,9 @@ def words_at(text: np.ndarray, margin: int = 0) -> np.ndarray:
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a text, ordered by the `depth` bytes that start there.
 
-    This is the refinement of Larsson and Sadakane, "Faster Suffix Sorting" (2007). Suffixes that are
-    equal so far form a group, numbered by its place in the array. Sorting a group by the groups of
-    the suffixes further on doubles the depth. A suffix that stands alone is never touched again.
+    This is the refinement of Larsson and Sadakane, "Faster Suffix Sorting" (2007). Suffixes that
+    are equal so far form a group, numbered by its place in the array. Sorting a group by the groups
+    of the suffixes further on doubles the depth. A suffix that stands alone is never touched again.
     """
     order = np.empty(len(text), np.int32)
     groups = np.zeros(len(text) + depth, np.uint32)

@@ -8,7 +8,8 @@ Merging every shard with every other would grow with the square of the corpus. S
    marks the windows that are not in the run's earliest document.
 2. A home that is too large for one shard, such as a notice in a third of all documents, is spread
    over several. These pass on their unmarked windows in suffix order. The sorted runs are merged by
-   binary search, a range of windows in each task, and marked in the same way.
+   binary search, a range of windows in each task, and marked in the same way. A task merges a
+   bounded number of runs, so a vast home takes several rounds.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,42 +22,49 @@ from pyspark.sql import functions as F
 
 from loantape.llm import ragged
 from loantape.llm.anchors import MAX_WINDOW, MIN_WINDOW, hash_range, hashes_at
-from loantape.llm.rows import LAST_ID, doc_id, doc_order, text_bytes, text_hash
+from loantape.llm.rows import DOCUMENT, LAST_ID, doc_id, doc_order, text_bytes, text_hash
 from loantape.llm.runtime import store, stored_result
 from loantape.llm.shared_passages import shared_passages
 from loantape.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from loantape.session import task_count
 
-_DOCUMENT = ["doc_order", "text_hash"]
-_PLACE = [*_DOCUMENT, "start"]
-_MARKS = "doc_order long, text_hash long, starts array<long>, ends array<long>"
+_PLACE = [*DOCUMENT, "start"]
+# A row holds either the marked spans of a document, or a sorted run of windows that are still open.
+_FINDINGS = """
+    doc_order long, text_hash long, starts array<long>, ends array<long>,
+    large_home long, shard long, parts long, range long, run binary
+"""
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PORTION_BYTES = 4 * 2**20
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, shard_bytes: int = 2**19
+    documents: DataFrame, window: int = 50, shard_bytes: int = 2**19, runs_per_merge: int = 64
 ) -> DataFrame:
     """Remove each byte within a string of `window` bytes that a smaller `doc_id` has too.
 
     Returns per row `doc_id`, the maximal removed `spans` (`start` and `end` in UTF-8 bytes) and the
-    remaining bytes as `kept`. These may end inside a character. Strings are judged on the input, and
-    never reach across documents. A document's repeats of itself stay, as do texts shorter than the
-    window; a null text is empty. Rows that share a `doc_id` remove nothing from each other.
-    `shard_bytes` bounds a task's memory, which is some 200 times as much, and changes no result.
+    remaining bytes as `kept`. These may end inside a character. Strings are judged on the input,
+    and never reach across documents. A document's repeats of itself stay, as do texts shorter than
+    the window; a null text is empty. Rows that share a `doc_id` remove nothing from each other.
+
+    `shard_bytes` and `runs_per_merge` change no result. They bound a task's memory, which is some
+    200 times a shard.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have from {MIN_WINDOW} to {MAX_WINDOW} bytes.")
+    if runs_per_merge < 2:
+        raise ValueError("A merge must take at least two runs.")
     texts = documents.select(doc_id(), doc_order(), text_hash(), text_bytes().alias("text"))
     return (
-        texts.join(_repeats(documents, window, shard_bytes), _DOCUMENT, "left")
-        .drop(*_DOCUMENT)
+        texts.join(_repeats(documents, window, shard_bytes, runs_per_merge), DOCUMENT, "left")
+        .drop(*DOCUMENT)
         .mapInArrow(_cut_out, "doc_id long, spans array<struct<start long, end long>>, kept binary")
     )
 
 
 @stored_result
-def _repeats(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _repeats(documents: DataFrame, window: int, shard_bytes: int, runs_per_merge: int) -> DataFrame:
     """Per document that loses bytes, the `starts` and `ends` of spans, which may overlap."""
 
     def search_shard(shard: pa.Table) -> pa.Table:
@@ -67,33 +75,31 @@ def _repeats(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 
     passages = shared_passages(documents, window, max(shard_bytes // 16, window))
     # Sorting costs far more than its bytes suggest, so the tasks are not left to be coalesced.
-    shards = _sharded(passages, shard_bytes).repartition(
-        task_count(documents.sparkSession), "large_home", "shard"
-    )
-    found = store(
-        shards.groupBy("large_home", "shard").applyInArrow(
-            search_shard, f"{_MARKS}, large_home long, range long, run binary"
-        ),
-        "shards",
-    )
-    runs = found.where(F.col("range").isNotNull()).select("large_home", "range", "run")
-    across = runs.groupBy("large_home", "range").applyInArrow(merge_shards, _MARKS)
-    within = found.where(F.col("range").isNull()).select(*across.columns)
+    shard = ["large_home", "shard"]
+    shards = _sharded(passages, shard_bytes).repartition(task_count(documents.sparkSession), *shard)
+    found = latest = store(shards.groupBy(*shard).applyInArrow(search_shard, _FINDINGS), "shards")
+    merged = {
+        "shard": F.floor(F.col("shard") / runs_per_merge),
+        "parts": F.ceil(F.col("parts") / runs_per_merge),
+    }
+    while not (runs := latest.where(F.isnotnull("range"))).isEmpty():
+        merges = runs.withColumns(merged).groupBy(*shard, "range")
+        latest = store(merges.applyInArrow(merge_shards, _FINDINGS), "merges")
+        found = found.union(latest)
     return (
-        within.union(across)
-        .groupBy(*_DOCUMENT)
+        found.where(F.isnull("range"))
+        .groupBy(*DOCUMENT)
         .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends")))
     )
 
 
-def _sharded(passages: DataFrame, shard_bytes: int) -> DataFrame:
+def _sharded(passages: DataFrame, max_bytes: int) -> DataFrame:
     """Give small homes a common `shard`, and each `large_home` as many `parts` as it fills."""
     sizes = store(passages.groupBy("home").agg(F.sum(F.length("bytes")).alias("size")), "homes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    shard_count = max(total // shard_bytes, 2 * task_count(passages.sparkSession))
-    large = sizes.where(F.col("size") > shard_bytes).select(
-        F.col("home").alias("large_home"), F.ceil(F.col("size") / shard_bytes).alias("parts")
-    )
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    shard_count = max(-(-total // max_bytes), 2 * task_count(passages.sparkSession))
+    parts = F.ceil(F.col("size") / (total / shard_count))
+    large = sizes.where(parts > 1).select(F.col("home").alias("large_home"), parts.alias("parts"))
     shard = F.coalesce(
         F.pmod(F.xxhash64(*_PLACE), "parts"), F.pmod(F.xxhash64("home"), shard_count)
     )
@@ -129,24 +135,29 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     unsettled, ranges = unsettled[by_range], ranges[by_range]
     windows = sliding_window_view(text, window)[unsettled].view(f"S{window}").ravel()
     records = np.rec.fromarrays([windows, *located(unsettled).values()], _record(window))
-    cuts = ragged.run_bounds(ranges)
-    runs = {
-        "large_home": pa.repeat(shard["large_home"][0], len(cuts) - 1),
-        "range": ranges[cuts[:-1]],
-        "run": ragged.to_binary(records, cuts),
-    }
     marks = _marks(**located(np.flatnonzero(is_repeat & is_window)), window=window)
-    return pa.concat_tables([marks, pa.table(runs)], promote_options="default")
+    return _findings(marks, shard, records, ranges)
 
 
 def _merge_shards(runs: pa.Table, window: int) -> pa.Table:
-    """The spans that repeat between the shards of a large home, for one range of windows."""
+    """The spans that repeat between some runs and, if others are to follow, the rest as one run."""
     records, bounds = ragged.from_binary(runs["run"], _record(window))
-    order = merge_runs(records["window"], bounds)
-    equal = ragged.run_bounds(records["window"][order])
-    repeats = records[order[_is_later(records["doc_order"][order], equal)]]
+    records = records[merge_runs(records["window"], bounds)]
+    is_repeat = _is_later(records["doc_order"], ragged.run_bounds(records["window"]))
+    repeats, rest = records[is_repeat], records[~is_repeat & (runs["parts"][0].as_py() > 1)]
     repeats = repeats[np.lexsort([repeats[name] for name in reversed(_PLACE)])]
-    return _marks(*(repeats[name] for name in _PLACE), window)
+    marks = _marks(*(repeats[name] for name in _PLACE), window)
+    return _findings(marks, runs, rest, np.full(len(rest), runs["range"][0].as_py()))
+
+
+def _findings(
+    marks: pa.Table, group: pa.Table, records: np.ndarray, ranges: np.ndarray
+) -> pa.Table:
+    """A group's marks, followed by one run for each range of its open `records`."""
+    cuts = ragged.run_bounds(ranges)
+    runs = {n: pa.repeat(group[n][0], len(cuts) - 1) for n in ("large_home", "shard", "parts")}
+    runs |= {"range": ranges[cuts[:-1]], "run": ragged.to_binary(records, cuts)}
+    return pa.concat_tables([marks, pa.table(runs)], promote_options="default")
 
 
 def _is_later(documents: np.ndarray, equal: np.ndarray) -> np.ndarray:

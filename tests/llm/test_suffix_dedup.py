@@ -53,8 +53,8 @@ def test_equal_windows_have_equal_anchors_wherever_they_lie(window):
     assert covered == [(n, i) for n, t in enumerate(texts) for i in range(len(t) - window + 1)]
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(50, 2**19), (21, 3000)])
-def test_removal_equals_brute_force_also_where_a_passage_spans_many_shards(spark, window, shard_bytes):
+@pytest.mark.parametrize("window, sizes", [(50, ()), (21, (3000, 2))])
+def test_removal_equals_brute_force_also_where_shards_merge_in_many_rounds(spark, window, sizes):
     random, notice = Random(window), prose(30, 3)
 
     def quoting(seed: int) -> str:
@@ -63,7 +63,7 @@ def test_removal_equals_brute_force_also_where_a_passage_spans_many_shards(spark
 
     exact = [(20, "#" + "é" * 25), (21, "é" * 25 + "#"), (22, "é" * 24 + "è"), (23, "x" * 49)]
     rows = [*ODD, *exact, *((1000 - n, quoting(n)) for n in range(300))]
-    found = remove_repeated_passages(documents(spark, rows), window, shard_bytes).collect()
+    found = remove_repeated_passages(documents(spark, rows), window, *sizes).collect()
     expected = without_repeated_passages(rows, window)
     assert Counter((doc_id, bytes(kept), *map(tuple, spans)) for doc_id, spans, kept in found) == (
         Counter((doc_id, kept, *spans) for doc_id, spans, kept in expected)
