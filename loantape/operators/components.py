@@ -34,37 +34,35 @@ def linked_components(links: DataFrame, node: str, other: str) -> DataFrame:
         F.greatest(node, other).alias("high"), F.least(node, other).alias("low")
     )
     with ExitStack() as latest:
-        edges, moved = latest.enter_context(materialized(ends, "edges")), True
-        # The edges are often far fewer than the rows for which the session's partitions are set.
-        files = max(core_count(links.sparkSession), edges.count() // _EDGES_PER_FILE)
-        while moved:
-            stars = _small_star(_large_star(edges.select("high", "low"))).coalesce(files)
+        edges = latest.enter_context(materialized(ends, "edges"))
+        while count := _count_unless_stars(edges):
+            # The edges are often far fewer than the rows that the session's partitions are set for.
+            files = max(core_count(links.sparkSession), count // _EDGES_PER_FILE)
+            contracted = _small_star(_large_star(edges)).coalesce(files)
             # A pass's table goes as soon as the next one is written.
             with latest.pop_all():
-                edges = latest.enter_context(materialized(stars, "edges"))
-            moved = not edges.where("moved").isEmpty()
-        return materialize(edges.select("high", "low").toDF(node, "root"), "roots")
+                edges = latest.enter_context(materialized(contracted, "edges"))
+        return materialize(edges.toDF(node, "root"), "roots")
+
+
+def _count_unless_stars(edges: DataFrame) -> int:
+    """The number of edges, or 0 if each high end has no other edge, so that they form stars."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("highs"), F.count("*").alias("ends"))
+    is_inner = (F.col("highs") > 0) & (F.col("ends") > 1)
+    return nodes.agg(F.when(F.bool_or(is_inner), F.sum("highs")).otherwise(0)).first()[0]
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own least neighbor."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return join_hot_keys(edges, parents, "low", "left").select(
-        "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
-    )
+    moved = join_hot_keys(edges, parents, "low", "left")
+    return moved.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie all smaller neighbors of a node to the least of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    is_extra = F.col("low") != F.col("parent")
-    return (
-        join_hot_keys(edges, parents, "high")
-        .select(
-            F.when(is_extra, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("parent").alias("low"),
-            (F.col("moved") | is_extra).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    high = F.when(F.col("low") != F.col("parent"), F.col("low")).otherwise(F.col("high"))
+    tied = join_hot_keys(edges, parents, "high").select(high, "parent")
+    return tied.toDF("high", "low").distinct()
