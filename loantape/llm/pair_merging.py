@@ -41,7 +41,7 @@ class MergeTable:
     def merged(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in each non-empty byte sequence, and their bounds.
 
-        In every round, each sequence finds its own pair of lowest rank, and merges it wherever it
+        In every step, each sequence finds its own pair of lowest rank, and merges it wherever it
         occurs. Sequences that have none leave the array.
         """
         codes = data.astype(np.uint16)

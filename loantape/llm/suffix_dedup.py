@@ -9,11 +9,9 @@ Merging every shard with every other would grow with the square of the corpus. S
 2. A home that is too large for one shard, such as a notice in a third of all documents, is spread
    over several. These pass on their unmarked windows in suffix order. The sorted runs are merged by
    binary search, a range of windows in each task, and marked in the same way. A task merges a
-   bounded number of runs, so a vast home takes several rounds.
+   bounded number of runs, so a vast home takes several passes.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,10 +20,20 @@ from pyspark.sql import functions as F
 
 from loantape.llm import ragged
 from loantape.llm.anchors import MAX_WINDOW, MIN_WINDOW, hash_range, hashes_at
-from loantape.llm.rows import DOCUMENT, LAST_ID, doc_id, doc_order, text_bytes, text_hash
+from loantape.llm.rows import (
+    DOCUMENT,
+    LAST_ID,
+    doc_order,
+    text_hash,
+    unwrapped,
+    whole_text,
+    wrapped,
+)
 from loantape.llm.runtime import store, stored_result
 from loantape.llm.shared_passages import shared_passages
+from loantape.llm.spans import maximal_spans, remaining_bytes, remaining_text
 from loantape.llm.suffix_array import common_prefixes, merge_runs, suffix_array
+from loantape.operators.barrier import computed_once
 from loantape.session import task_count
 
 _PLACE = [*DOCUMENT, "start"]
@@ -34,8 +42,6 @@ _FINDINGS = """
     doc_order long, text_hash long, starts array<long>, ends array<long>,
     large_home long, shard long, parts long, range long, run binary
 """
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_PORTION_BYTES = 4 * 2**20
 
 
 def remove_repeated_passages(
@@ -43,10 +49,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each byte within a string of `window` bytes that a smaller `doc_id` has too.
 
-    Returns per row `doc_id`, the maximal removed `spans` (`start` and `end` in UTF-8 bytes) and the
-    remaining bytes as `kept`. These may end inside a character. Strings are judged on the input,
-    and never reach across documents. A document's repeats of itself stay, as do texts shorter than
-    the window; a null text is empty. Rows that share a `doc_id` remove nothing from each other.
+    Every row is returned with the maximal removed `spans` (`start` and `end` in UTF-8 bytes) and
+    the remaining bytes as `kept`. Its `text` becomes the characters that remain whole. Strings are
+    judged on the input, and never reach across documents. A document's repeats of itself stay, as
+    do texts shorter than the window; a null text becomes the empty one. Rows that share a `doc_id`
+    remove nothing from each other.
 
     `shard_bytes` and `runs_per_merge` change no result. They bound a task's memory, which is some
     200 times a shard.
@@ -55,17 +62,20 @@ def remove_repeated_passages(
         raise ValueError(f"The window must have from {MIN_WINDOW} to {MAX_WINDOW} bytes.")
     if runs_per_merge < 2:
         raise ValueError("A merge must take at least two runs.")
-    texts = documents.select(doc_id(), doc_order(), text_hash(), text_bytes().alias("text"))
-    return (
-        texts.join(_repeats(documents, window, shard_bytes, runs_per_merge), DOCUMENT, "left")
-        .drop(*DOCUMENT)
-        .mapInArrow(_cut_out, "doc_id long, spans array<struct<start long, end long>>, kept binary")
-    )
+    repeats = _repeats(documents, window, shard_bytes, runs_per_merge)
+    rows = wrapped(documents, doc_order(), text_hash()).join(repeats, DOCUMENT, "left")
+    data, spans = whole_text("row.text").cast("binary"), F.coalesce("spans", F.array())
+    results = {
+        "text": remaining_text(data, spans),
+        "spans": spans,
+        "kept": remaining_bytes(data, spans),
+    }
+    return unwrapped(rows.withColumns(results), *results)
 
 
 @stored_result
 def _repeats(documents: DataFrame, window: int, shard_bytes: int, runs_per_merge: int) -> DataFrame:
-    """Per document that loses bytes, the `starts` and `ends` of spans, which may overlap."""
+    """The `spans` of each document that loses bytes."""
 
     def search_shard(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
@@ -86,11 +96,9 @@ def _repeats(documents: DataFrame, window: int, shard_bytes: int, runs_per_merge
         merges = runs.withColumns(merged).groupBy(*shard, "range")
         latest = store(merges.applyInArrow(merge_shards, _FINDINGS), "merges")
         found = found.union(latest)
-    return (
-        found.where(F.isnull("range"))
-        .groupBy(*DOCUMENT)
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends")))
-    )
+    edges = (F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in ("starts", "ends"))
+    marked = found.where(F.isnull("range")).groupBy(*DOCUMENT).agg(*edges)
+    return computed_once(marked, DOCUMENT, spans=maximal_spans(F.col("starts"), F.col("ends")))
 
 
 def _sharded(passages: DataFrame, max_bytes: int) -> DataFrame:
@@ -179,27 +187,3 @@ def _marks(
             "ends": pa.ListArray.from_arrays(rows, start[last] + window),
         }
     )
-
-
-def _maximal_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
-
-
-def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in ragged.portions(batch, "text", _PORTION_BYTES):
-            all_spans, kept = [], []
-            for text, starts, ends in zip(rows["text"].to_pylist(), rows["starts"], rows["ends"]):
-                spans = _maximal_spans(starts.values, ends.values) if starts.is_valid else []
-                edges = [0, *(edge for span in spans for edge in span), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                all_spans.append(spans)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "spans": pa.array(all_spans, pa.list_(_SPAN)),
-                    "kept": pa.array(kept, pa.binary()),
-                }
-            )

@@ -16,7 +16,7 @@ ID_TYPE = np.dtype("<u4")
 
 # Latin, Greek and Cyrillic letters that are in normal form and have one lower-case letter each.
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωά-ώЀ-џ"
-# A longer run of letters would keep a whole batch merging for many more rounds.
+# A longer run of letters would keep a whole batch merging for many more steps.
 _PLAIN_BYTES = 64
 
 # The steps of a tokenizer that lower-cases, drops white space, and merges each word on its own.

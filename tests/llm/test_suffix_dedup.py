@@ -10,9 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loantape.llm import ragged
 from loantape.llm.anchors import anchored_stretches
+from loantape.llm.spans import maximal_spans, remaining_text
 from loantape.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from loantape.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.brute_force import without_repeated_passages
@@ -54,7 +56,7 @@ def test_equal_windows_have_equal_anchors_wherever_they_lie(window):
 
 
 @pytest.mark.parametrize("window, sizes", [(50, ()), (21, (3000, 2))])
-def test_removal_equals_brute_force_also_where_shards_merge_in_many_rounds(spark, window, sizes):
+def test_removal_equals_brute_force_also_where_shards_merge_in_many_passes(spark, window, sizes):
     random, notice = Random(window), prose(30, 3)
 
     def quoting(seed: int) -> str:
@@ -62,9 +64,23 @@ def test_removal_equals_brute_force_also_where_shards_merge_in_many_rounds(spark
         return prose(seed, 1) + notice[start : start + random.randrange(200)] + prose(seed % 7, 1)
 
     exact = [(20, "#" + "é" * 25), (21, "é" * 25 + "#"), (22, "é" * 24 + "è"), (23, "x" * 49)]
+    exact += [(24, "é" * 26), (25, "é" * 25 + "è")]
     rows = [*ODD, *exact, *((1000 - n, quoting(n)) for n in range(300))]
     found = remove_repeated_passages(documents(spark, rows), window, *sizes).collect()
     expected = without_repeated_passages(rows, window)
-    assert Counter((doc_id, bytes(kept), *map(tuple, spans)) for doc_id, spans, kept in found) == (
+    assert Counter((row.doc_id, bytes(row.kept), *row.spans) for row in found) == (
         Counter((doc_id, kept, *spans) for doc_id, spans, kept in expected)
     )
+    # Document 25 keeps only the second byte of its last letter.
+    texts = {row.doc_id: row.text for row in found if row.text_hash == "extra"}
+    assert [texts[doc_id] for doc_id in (1, 5, 21, 25)] == [prose(1), "", "#", ""]
+
+
+def test_a_character_goes_if_a_span_takes_any_of_its_bytes(spark):
+    def cut(starts, ends):
+        spans = maximal_spans(F.lit(starts), F.lit(ends))
+        return remaining_text(F.lit("a🏢b東é".encode()), spans)
+
+    cases = [([4], [6]), ([0], [2]), ([2, 4], [3, 5]), ([1, 5, 5], [5, 6, 7]), ([10], [11])]
+    found = spark.range(1).select(*(cut(*case) for case in cases)).first()
+    assert found == ("a東é", "b東é", "ab東é", "aé", "a🏢b東")
