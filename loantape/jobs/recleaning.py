@@ -1,7 +1,5 @@
 """Clean the reports of earlier extractions, whose raw text is gone, into per-trust tables."""
 
-from functools import partial
-
 from pyspark.sql import functions as F
 
 from loantape.operators.cleaning import REPORTS
@@ -22,11 +20,11 @@ def store_cleaned_reports(data_dir: str, store: TrustStore) -> None:
         for name in ("property_reports", "failed_reports")
     )
     loans = read_table(spark, data_dir, "loan_reports").drop("stored_at")
+    loan, prop = cleaned_tables(loans, properties, REPORTS).values()
     with scratch_scope(spark), store.writing():
-        clean = cleaned_tables(loans, properties, REPORTS)
         together(
             spark,
-            partial(store.write, "loan", clean["loan"].rows, clean["loan"].order),
-            partial(store.write, "prop", clean["prop"].rows, [*clean["prop"].order, "place"]),
-            partial(store.write, "failed", failures, ["date_filed", "accession", "place"]),
+            lambda: store.write("loan", loan.rows(), loan.order),
+            lambda: store.write("prop", prop.rows(), [*prop.order, "place"]),
+            lambda: store.write("failed", failures, ["date_filed", "accession", "place"]),
         )

@@ -1,7 +1,9 @@
 """Assemble the loan, property and failure tables from eligible filings and their extracts."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +33,26 @@ _STAMPS = {
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """The rows of an output table, and the columns that order them within a trust."""
+    """The rows of an output table, and the columns that order them within a trust.
 
-    rows: DataFrame
+    The rows are computed when first asked for, so one table can be written while the next is made.
+    """
+
+    rows: Callable[[], DataFrame]
     order: tuple[str, ...]
 
 
+def _stored_on_demand(make: Callable[[], DataFrame], label: str) -> Callable[[], DataFrame]:
+    """Materialize a table once, for whichever thread needs it first."""
+    lock, stored = Lock(), cache(lambda: materialize(make(), label))
+
+    def rows() -> DataFrame:
+        with lock:
+            return stored()
+
+    return rows
+
+
 def loan_id(cik: Column | str, asset_number: Column | str) -> Column:
     """A loan's id across trusts. The asset number stays as written, so `2` and `02` differ."""
     return F.concat(cik, F.lit("-"), asset_number)
@@ -69,13 +85,15 @@ def cleaned_tables(
     loans: DataFrame, properties: DataFrame | None, columns: cleaning.ReportColumns
 ) -> dict[str, OrderedRows]:
     """Clean loans and properties, and order both by loan, as first reported, and then by filing."""
-    clean = materialize(cleaning.clean_loans_in_order(loans, columns), "clean-loans")
+    # Both are stored, because each wave of a sorted write reads its input twice.
+    clean = _stored_on_demand(lambda: cleaning.clean_loans_in_order(loans, columns), "clean-loans")
+    aligned = _stored_on_demand(
+        lambda: cleaning.with_loan_order(properties, clean(), columns), "clean-properties"
+    )
     order = ("first_seen", *columns.order)
     tables = {"loan": OrderedRows(clean, order)}
     if properties is not None:
-        # Stored, because each wave of a sorted write reads its input twice.
-        aligned = cleaning.with_loan_order(properties, clean, columns)
-        tables["prop"] = OrderedRows(materialize(aligned, "clean-properties"), order)
+        tables["prop"] = OrderedRows(aligned, order)
     return tables
 
 
@@ -96,7 +114,7 @@ def panel_tables(filings: DataFrame, extracts: DataFrame) -> dict[str, OrderedRo
         for sheet in ("loan", "property")
     )
     cleaned = {} if loans is None else cleaned_tables(loans, properties, PANEL)
-    return cleaned | {"failed": OrderedRows(failures, ("entry_no",))}
+    return cleaned | {"failed": OrderedRows(lambda: failures, ("entry_no",))}
 
 
 def parse_summary(outcomes: DataFrame) -> DataFrame:
