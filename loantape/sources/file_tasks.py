@@ -43,16 +43,17 @@ def _open(root_uri: str) -> tuple[FileSystem, str]:
 
 
 def _contents(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
-    """The full path of everything in a folder, whether it is a folder too, and its size."""
+    """The full path of everything in a folder, whether it is a folder, and any known size."""
     if not isinstance(filesystem, LocalFileSystem):
         selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
         yield from ((i.path, not i.is_file, i.size) for i in filesystem.get_file_info(selector))
     elif os.path.isdir(folder):
-        # A mounted folder can be streamed, where pyarrow would hold all of it in memory.
+        # A mounted folder can be streamed, where pyarrow would hold all of it in memory. Each size
+        # would cost a request of its own here, and is left to `measure_files`.
         with os.scandir(folder) as children:
             for child in children:
                 is_file = child.is_file()
-                yield child.path, not is_file, child.stat().st_size if is_file else None
+                yield child.path, not is_file, None
                 if recursive and not is_file:
                     yield from _contents(filesystem, child.path, recursive)
 
@@ -79,15 +80,17 @@ def _is_inside(path: str) -> bool:
 
 
 def measure_files(root_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the `size_bytes` of each `file_path`, null if there is no such file."""
+    """Fill in the unknown `size_bytes` of each `file_path`, unless there is no such file."""
     filesystem, root = _open(root_uri)
 
-    def size(path: str) -> int | None:
-        return filesystem.get_file_info(f"{root}/{path}").size if _is_inside(path) else None
+    def size(file_path: str, size_bytes: int | None) -> int | None:
+        if size_bytes is None and _is_inside(file_path):
+            return filesystem.get_file_info(f"{root}/{file_path}").size
+        return size_bytes
 
     for batch in batches:
-        sizes = pa.array(map(size, batch.column("file_path").to_pylist()), pa.int64())
-        yield batch.append_column("size_bytes", sizes)
+        sizes = pa.array([size(**file) for file in batch.to_pylist()], pa.int64())
+        yield pa.record_batch({"file_path": batch["file_path"], "size_bytes": sizes})
 
 
 def _with_content(

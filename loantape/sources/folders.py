@@ -10,6 +10,7 @@ from loantape.sources import file_tasks, filesystem
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 _LISTING = "path string, is_folder boolean, size_bytes bigint"
+_SIZES = "file_path string, size_bytes bigint"
 _WRITTEN = "file_path string, storage_error string"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -32,28 +33,22 @@ class Folder:
         start = self.spark.range(1, numPartitions=1).select(
             F.lit(subfolder).alias("path"), F.lit(True).alias("is_folder")
         )
-        return (
+        found = (
             start.mapInArrow(partial(file_tasks.list_folders, self._uri, False), _LISTING)
             .repartition(self._tasks, "path")
             .mapInArrow(partial(file_tasks.list_folders, self._uri, True), _LISTING)
-            .where(~F.col("is_folder"))
-            .select(F.col("path").alias("file_path"), "size_bytes")
         )
+        return self._measured(found.where("NOT is_folder").withColumnRenamed("path", "file_path"))
 
     def existing(self, paths: DataFrame) -> DataFrame:
-        """`file_path` and `size_bytes` of those of the paths that are files.
-
-        No folder is listed. The paths are dealt out evenly, however many share one subfolder.
-        """
-        return (
-            paths.select("file_path")
-            .distinct()
-            .repartition(self._tasks, "file_path")
-            .mapInArrow(
-                partial(file_tasks.measure_files, self._uri), "file_path string, size_bytes bigint"
-            )
-            .dropna()
-        )
+        """`file_path` and `size_bytes` of those of the paths that are files. Nothing is listed."""
+        unknown = F.lit(None).cast("bigint").alias("size_bytes")
+        return self._measured(paths.select("file_path", unknown).distinct())
+
+    def _measured(self, files: DataFrame) -> DataFrame:
+        """Deal paths out evenly, however many share a subfolder, and ask for the unknown sizes."""
+        dealt = files.select("file_path", "size_bytes").repartition(self._tasks, "file_path")
+        return dealt.mapInArrow(partial(file_tasks.measure_files, self._uri), _SIZES).dropna()
 
     def read(self, files: DataFrame) -> DataFrame:
         """Add each listed file's whole text as `body`. No other file is opened.

@@ -8,8 +8,10 @@ from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
 from loantape.functions.filings import accession_of
 from loantape.jobs.indexes import build_indexes, download_index_files
@@ -71,8 +73,17 @@ def test_a_listing_has_nested_and_empty_files_on_any_storage(tmp_path, monkeypat
         monkeypatch.setattr(file_tasks, "_open", lambda uri: (remote, "bucket"))
     start = [pa.record_batch({"path": ["raw", "absent"], "is_folder": [True, True]})]
     (batch,) = file_tasks.list_folders((tmp_path / "bucket").as_uri(), True, start)
-    files = {row["path"]: row["size_bytes"] for row in batch.to_pylist() if not row["is_folder"]}
-    assert files == {"raw/a/deep/x.txt": 2, "raw/empty.txt": 0}
+    listed = batch.filter(~pc.field("is_folder")).drop_columns("is_folder")
+    listed = [listed.rename_columns({"path": "file_path"})]
+    (files,) = file_tasks.measure_files((tmp_path / "bucket").as_uri(), listed)
+    assert dict(zip(*files.to_pydict().values())) == {"raw/a/deep/x.txt": 2, "raw/empty.txt": 0}
+
+
+def test_the_files_of_one_huge_subfolder_are_measured_by_all_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"raw/depositor/{number}.txt": "x" for number in range(2000)})
+    files = Folder(spark, str(tmp_path)).listing("raw").withColumn("task", F.spark_partition_id())
+    shares = [total for _, total in files.groupBy("task").sum("size_bytes").collect()]
+    assert sum(shares) == 2000 and len(shares) == spark.sparkContext.defaultParallelism
 
 
 def test_index_fields_can_start_at_other_offsets(spark):
