@@ -13,7 +13,7 @@ from loantape.operators import cleaning, cofiling, deals, eligibility, folding,
 from loantape.sources import filesystem
 from loantape.sources.archive import TableArchive
 from loantape.sources.dictionary import DataDictionary
-from loantape.sources.ordered import number_rows
+from loantape.sources.ordered import number_as_stored
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import read_table
 from loantape.sources.texts import candidate_texts, spread
@@ -72,13 +72,14 @@ class Inputs:
 
     @cached_property
     def cmbs_entries(self) -> DataFrame:
-        """The CMBS index."""
-        return materialize(deals.cmbs_entries(self.screened_entries, self.deals), "cmbs-entries")
+        """The CMBS index, stored in order."""
+        entries = deals.cmbs_entries(self.screened_entries, self.deals)
+        return materialize(entries.orderBy("cik", index_order()), "cmbs-entries")
 
     @cached_property
     def numbered_cmbs_entries(self) -> DataFrame:
         """The CMBS index with `entry_no`."""
-        return number_rows(self.cmbs_entries, ["cik"], [index_order()], "entry_no")
+        return number_as_stored(self.cmbs_entries, ["cik"], "entry_no")
 
     @cached_property
     def circles(self) -> DataFrame:
