@@ -7,6 +7,18 @@ from pyspark.sql import SparkSession
 from tests import awkward, builders
 from tests.support import tuples
 
+# The tests run thousands of tiny queries. These settings cut their fixed cost, and change no plan.
+LIGHT_BOOKKEEPING = {
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+    # Without its native library, Hadoop starts a process for each file that it writes.
+    "spark.driver.extraJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC -Xms2g"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +30,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config(map=LIGHT_BOOKKEEPING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
