@@ -1,6 +1,6 @@
-"""Two tests that every pair of close lines passes, for lines that their segments cannot tell apart.
+"""Tests that every pair of close lines passes, for lines that their segments cannot tell apart.
 
-Both look at the `characters` of the whole line. Built-in functions only.
+All look at the `characters` of the whole line. Built-in functions only.
 """
 
 from functools import reduce
@@ -13,6 +13,10 @@ from loantape.functions.numbers import single_bit
 from loantape.llm.rows import let
 
 SKETCH_WORDS = 4
+WIDE_SKETCH_WORDS = 8
+
+# With more edits, most lines share an empty strand and only the `wide_sketch` tells them apart.
+FEW_EDITS = 3
 
 
 def characters(line: Column | str) -> Column:
@@ -20,7 +24,7 @@ def characters(line: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(line, ""), ""), lambda sign: F.ascii(sign))
 
 
-def strands(signs: Column, max_edits: int) -> Column:
+def strands(signs: Column, max_edits: Column | int) -> Column:
     """Hashes of which two close lines share at least one, and lines with other words rarely any.
 
     A strand is what is left of a line when only one class of characters is kept. An edit changes
@@ -47,7 +51,29 @@ def sketch(signs: Column) -> Column:
     return let(hashed, lambda pairs: F.array(*(word(pairs, n) for n in range(SKETCH_WORDS))))
 
 
-def may_be_close(one: Column, other: Column, max_edits: int) -> Column:
+def may_be_close(one: Column, other: Column, max_edits: Column | int) -> Column:
     """Whether two sketches allow it. An edit takes away two pairs of neighbors and adds two."""
     flips = (F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(SKETCH_WORDS))
     return reduce(and_, (count <= 4 * max_edits for count in flips))
+
+
+def wide_sketch(signs: Column) -> Column:
+    """One long row of bits, in which every three neighboring characters flip one."""
+
+    def bit(sign: Column, i: Column) -> Column:
+        triple = F.hash(F.get(signs, i - 2), F.get(signs, i - 1), sign)
+        return F.pmod(triple, 64 * WIDE_SKETCH_WORDS)
+
+    def word(bits: Column, number: int) -> Column:
+        own = F.filter(bits, lambda n: F.shiftright(n, 6) == number)
+        none = F.lit(0).cast("long")
+        return F.aggregate(own, none, lambda flipped, n: flipped.bitwiseXOR(single_bit(n)))
+
+    numbers = range(WIDE_SKETCH_WORDS)
+    return let(F.transform(signs, bit), lambda bits: F.array(*(word(bits, n) for n in numbers)))
+
+
+def may_be_loosely_close(one: Column, other: Column, max_edits: Column | int) -> Column:
+    """Whether two wide sketches allow it. An edit takes away three triples and adds three."""
+    flips = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(WIDE_SKETCH_WORDS))
+    return flips <= 6 * max_edits

@@ -16,6 +16,9 @@ from loantape.llm.rows import let
 # The band and the carry of an addition must fit a signed 64-bit integer.
 MAX_EDITS = 30
 
+# Spark's own distance is compiled, but its time grows with the square of the length.
+LONG_CORE = 4000
+
 
 def edit_distance_within(left: Column, right: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two strings in code points, or null if it exceeds `max_edits`."""
@@ -25,6 +28,21 @@ def edit_distance_within(left: Column, right: Column, max_edits: int) -> Column:
     return let(cores, lambda both: _banded(both[0], both[1], max_edits))
 
 
+def distance_if_allowed(left: Column, right: Column, allowed: Column, max_edits: int) -> Column:
+    """`edit_distance_within` for a threshold per row, which may be `max_edits` at most."""
+
+    def measure(both: Column) -> Column:
+        # The blank keeps a leading U+FEFF from being read as a byte order mark.
+        blank = code_points.of(F.lit(" "))
+        texts = (F.decode(F.concat(blank, both[n]), "UTF-32") for n in range(2))
+        plain = F.call_function("levenshtein", *texts, allowed)
+        is_long = code_points.count(both[0]) > LONG_CORE
+        return F.when(is_long, _banded(both[0], both[1], max_edits)).otherwise(plain)
+
+    cores = let(F.array(code_points.of(left), code_points.of(right)), _cores)
+    return let(let(cores, measure), lambda found: F.when(found.between(0, allowed), found))
+
+
 def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
     """By bisection, the greatest length up to `limit` for which a test of prefixes holds."""
 

@@ -2,18 +2,22 @@
 
 This follows Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011). A line is
 cut into one segment more than there may be edits, so a close line holds one of them unchanged and
-near its old place. Segments are indexed under the length of their line and their number. Each line
-probes the indexes of its own and the shorter lengths with the few substrings that could match.
+near its old place. Lines of about the same length form a class and are cut at the same places, and
+segments are indexed under their class and number. Each line probes the indexes of its own and the
+shorter classes with the substrings that could match.
 
-Lines from one template all share a segment. Such a crowd is split further by the `crowd_filters`.
+Lines from one template all share a segment. Such a crowd is thinned by the `crowd_filters`.
 The lines that stay together even then are compared in tiles, at a few bit operations per pair.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.llm import code_points, crowd_filters
-from loantape.llm.edit_distance import edit_distance_within
+from loantape.llm.edit_distance import MAX_EDITS, distance_if_allowed
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 from loantape.operators.pairs import tiled_join
@@ -22,67 +26,112 @@ from loantape.operators.skew import join_hot_keys
 # A segment that more lines share, such as a stock opening, no longer makes them candidates alone.
 CROWD = 16
 
+# The low bits of a key say how many edits the lines indexed under it may have.
+_EDIT_BITS = MAX_EDITS.bit_length()
+
+
+@dataclass(frozen=True)
+class _Allowance:
+    """How many edits a line of some length may have, and which lengths are cut alike."""
+
+    max_edits: int
+    chars_per_edit: int
+
+    def edits(self, length: Column) -> Column:
+        if not self.chars_per_edit:
+            return F.lit(self.max_edits)
+        return F.least(F.floor(length / self.chars_per_edit), F.lit(self.max_edits)).cast("int")
+
+    def length_class(self, length: Column) -> Column:
+        """The least length of the class. All lengths in a class allow the same edits.
+
+        Wider classes take fewer probes but meet more lines by chance, so they widen with the edits.
+        """
+        edits = self.edits(length)
+        width = F.greatest(F.shiftright(edits * edits, 3), F.lit(1))
+        return length - (length - edits * self.chars_per_edit) % width
+
 
 @stored_result
-def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+def similar_lines(lines: DataFrame, max_edits: int, chars_per_edit: int = 0) -> DataFrame:
     """Every pair of lines within `max_edits` code points, once, with its `distance`.
 
+    The shorter line of a pair must also have `chars_per_edit` code points for each edit.
+
     `lines` is a stored table with a unique `line_id` and a `line` that is not null. Its other
     columns are returned in the structs `left` and `right`, of which `left` has the smaller id.
     """
-    members = store(_shared_segments(lines, max_edits), "segments")
+    if not 0 <= max_edits <= MAX_EDITS:
+        raise ValueError(f"The threshold must be from 0 to {MAX_EDITS} edits.")
+    if chars_per_edit < 0:
+        raise ValueError("The characters per edit may not be negative.")
+    allowance = _Allowance(max_edits, chars_per_edit)
+    # With many edits the probes outweigh the text, so only a few segments' are on disk at a time.
+    waves = max(max_edits // 2, 1)
+    numbers = (range(wave, max_edits + 1, waves) for wave in range(waves))
+    shared = (store(_shared_segments(lines, allowance, some), "segments") for some in numbers)
+    members = reduce(DataFrame.union, shared)
     others = F.struct(*(name for name in lines.columns if name != "line")).alias("columns")
     # The members grow with the corpus, so the plan does not count on their fitting a broadcast.
     listed = lines.select("line_id", "line", others).join(members.hint("merge"), "line_id", "semi")
     suspects = store(listed, "suspects")
     candidates = (
-        _candidates(members, suspects, max_edits)
+        store(_candidates(members, suspects), "candidates")
         .join(suspects.toDF("line_id", "line", "left"), "line_id")
         .join(suspects.toDF("other_line_id", "other_line", "right"), "other_line_id")
     )
-    distance = edit_distance_within(F.col("line"), F.col("other_line"), max_edits)
+    allowed = allowance.edits(F.least(F.length("line"), F.length("other_line")))
+    distance = distance_if_allowed(F.col("line"), F.col("other_line"), allowed, max_edits)
     verified = computed_once(candidates, ["left", "right"], distance=distance)
     return verified.where(F.col("distance").isNotNull())
 
 
-def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """The probes of a line: how much shorter the other line is, its segment, and the shift.
+def _key(edits: Column, *parts: Column) -> Column:
+    return F.shiftleft(F.xxhash64(*parts), _EDIT_BITS).bitwiseOR(edits.cast("long"))
+
+
+def _key_edits() -> Column:
+    return F.col("key").bitwiseAND(2**_EDIT_BITS - 1).cast("int")
+
+
+def _keys(lines: DataFrame, allowance: _Allowance, numbers: range, reach: int) -> DataFrame:
+    """Each line's `key`s for some segment numbers, of which its own segment's `is_indexed`.
 
-    It is enough to find the first unchanged segment with no more edits before it than segments,
-    which leaves no more edits after it than segments. Both bound the shift.
+    The other line may be up to `reach` shorter, and its segment as far shifted. It is enough to
+    find the first unchanged segment with no more edits before it than segments, which leaves no
+    more edits after it than segments. Both bound the shift further.
     """
-    return [
-        (shorter, number, shift)
-        for shorter in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter - shift) <= max_edits - number
-    ]
-
-
-def _keys(lines: DataFrame, places: list[tuple[int, int, int]], segments: int) -> DataFrame:
-    """The `key` of each line at each place, which `is_indexed` if it is one of its own segments."""
-    shorter, number, shift = (F.col("place")[field] for field in range(3))
-    length = code_points.count("codes").cast("long") - shorter
-    start, end = (F.floor(length * n / segments).cast("int") for n in (number, number + 1))
+    shorter, base, edits = F.col("shorter"), F.col("base"), F.col("edits")
+    number, start, end, shift = F.col("number"), F.col("start"), F.col("end"), F.col("shift")
+    length = code_points.count("codes")
+    other = length - shorter
+    # Each class is probed once, from the nearest of its lengths.
+    is_nearest = (shorter == 0) | (allowance.length_class(other + 1) != base)
+    before, after = F.least(number, F.lit(reach)), edits - number
+    least, most = F.greatest(-before, shorter - after), F.least(before, length - base + after)
+    cuts = (F.floor(base.cast("long") * n / (edits + 1)).cast("int") for n in (number, number + 1))
     part = code_points.part("codes", F.greatest(start + shift, F.lit(0)), end - start)
-    # One expression serves all places. One for each would be more code than the JVM compiles.
     return (
         lines.select("line_id", code_points.of("line").alias("codes"))
-        .withColumn("place", F.explode(F.lit([list(place) for place in places])))
+        .withColumn("shorter", F.explode(F.lit(list(range(reach + 1)))))
+        .withColumns({"base": allowance.length_class(other), "edits": allowance.edits(other)})
+        .where((other >= 0) & (shorter <= edits) & is_nearest)
+        .withColumn("number", F.explode(F.lit(list(numbers))))
+        .where(number <= edits)
+        .withColumns(dict(zip(("start", "end"), cuts)))
+        .withColumn("shift", F.explode(F.sequence(least, most)))
         .select(
             "line_id",
-            F.xxhash64(length, number, part).alias("key"),
+            _key(edits, base, number, part).alias("key"),
             ((shorter == 0) & (shift == 0)).alias("is_indexed"),
         )
     )
 
 
-def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+def _shared_segments(lines: DataFrame, allowance: _Allowance, numbers: range) -> DataFrame:
     """The `_keys` at which a segment of one line meets a probe of another."""
-    segments = max_edits + 1
     index = (
-        _keys(lines, [(0, number, 0) for number in range(segments)], segments)
+        _keys(lines, allowance, numbers, reach=0)
         # Grouped by the complement, the index is dealt anew for the join, which can then split
         # a key that very many lines probe.
         .groupBy(F.bitwise_not("key").alias("complement"))
@@ -91,8 +140,9 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     first = F.struct(F.col("first_id").alias("line_id"), F.lit(True).alias("is_indexed"))
     return (
-        _keys(lines, probe_places(max_edits), segments)
-        .join(index, "key")
+        _keys(lines, allowance, numbers, reach=allowance.max_edits)
+        # The index has each key once and is far smaller than the probes, which need no sorting.
+        .join(index.hint("shuffle_hash"), "key")
         .where(F.col("line_id") != F.col("first_id"))
         .select("key", F.inline(F.array(F.struct("line_id", "is_indexed"), first)))
         .groupBy("key", "line_id")
@@ -108,16 +158,19 @@ def _with_sizes(members: DataFrame) -> DataFrame:
     return join_hot_keys(members, sizes.where("size > 0 AND other_size > 1"), "key")
 
 
-def _candidates(members: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+def _candidates(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """The pairs of a line and one that it finds in the index, less those that a crowd rules out."""
     sized = store(_with_sizes(members), "sized")
-    crowds = store(_thinned(sized.where(F.col("size") > CROWD), suspects, max_edits), "crowds")
+    crowds = store(_thinned(sized.where(F.col("size") > CROWD), suspects), "crowds")
     others = sized.where(F.col("size") <= CROWD)
     buckets = others.unionByName(_with_sizes(crowds), allowMissingColumns=True)
     indexed = buckets.where("is_indexed").drop("is_indexed")
     probes = buckets.withColumnsRenamed({"line_id": "other_line_id", "sketch": "other_sketch"})
     one, other = F.col("line_id"), F.col("other_line_id")
-    is_possible = crowd_filters.may_be_close(F.col("sketch"), F.col("other_sketch"), max_edits)
+    pair = (F.col("sketch"), F.col("other_sketch"), _key_edits())
+    is_possible = F.when(
+        _key_edits() <= crowd_filters.FEW_EDITS, crowd_filters.may_be_close(*pair)
+    ).otherwise(crowd_filters.may_be_loosely_close(*pair))
     return (
         tiled_join(indexed, probes, ["key"], "line_id", "size")
         # Two lines with the same segment find each other, and each finds itself.
@@ -128,17 +181,20 @@ def _candidates(members: DataFrame, suspects: DataFrame, max_edits: int) -> Data
     )
 
 
-def _thinned(crowded: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Split each crowded key by the strands of its lines, and add their sketches."""
-    lines = suspects.join(crowded, "line_id", "left_semi")
-    spelled = computed_once(lines, ["line_id"], signs=crowd_filters.characters("line"))
+def _thinned(crowded: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Add the lines' sketches, and split each key that allows few edits by their strands."""
+    crowded, line = crowded.withColumn("edits", _key_edits()), ["line_id", "edits"]
+    lines = suspects.join(crowded.select(line).distinct(), "line_id")
+    spelled = computed_once(lines, line, signs=crowd_filters.characters("line"))
+    signs, edits = F.col("signs"), F.col("edits")
+    few = edits <= crowd_filters.FEW_EDITS
     described = computed_once(
         spelled,
-        ["line_id"],
-        strands=crowd_filters.strands(F.col("signs"), max_edits),
-        sketch=crowd_filters.sketch(F.col("signs")),
+        line,
+        strands=F.when(few, crowd_filters.strands(signs, edits)).otherwise(F.lit([0])),
+        sketch=F.when(few, crowd_filters.sketch(signs)).otherwise(crowd_filters.wide_sketch(signs)),
     )
-    keys = F.transform("strands", lambda strand: F.xxhash64("key", strand))
-    return crowded.join(described, "line_id").select(
+    keys = F.transform("strands", lambda strand: _key(edits, F.col("key"), strand))
+    return crowded.join(described, line).select(
         F.explode_outer(keys).alias("key"), "line_id", "is_indexed", "sketch"
     )

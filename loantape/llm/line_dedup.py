@@ -19,10 +19,16 @@ def without_numbers(line: Column) -> Column:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, normalize: Normalizer | None = None
+    documents: DataFrame,
+    max_edits: int = 2,
+    normalize: Normalizer | None = None,
+    chars_per_edit: int = 0,
 ) -> DataFrame:
     """Take from `text` each line within `max_edits` of an earlier one, by `doc_id` and then place.
 
+    The shorter of the two must also have `chars_per_edit` characters for each edit. So a long line
+    may differ by a whole word, while a very short one goes only if it is an exact copy.
+
     The earlier line may be in the same document, and may be removed itself. Lines without a word
     always stay. Lines are compared after `normalize`, but stay as they were written. Every row is
     returned, with these counts:
@@ -34,9 +40,8 @@ def remove_repeated_lines(
 
     A null text becomes the empty one. Rows equal in id and text do not remove each other's lines.
     """
-    rows = wrapped(documents, doc_order(), text_hash()).join(
-        _new_lines(documents, max_edits, normalize or (lambda line: line)), DOCUMENT, "left"
-    )
+    new_lines = _new_lines(documents, max_edits, chars_per_edit, normalize or (lambda line: line))
+    rows = wrapped(documents, doc_order(), text_hash()).join(new_lines, DOCUMENT, "left")
     none = F.array().cast("array<int>")
     rows = computed_once(
         rows,
@@ -60,7 +65,9 @@ def remove_repeated_lines(
 
 
 @stored_result
-def _new_lines(documents: DataFrame, max_edits: int, normalize: Normalizer) -> DataFrame:
+def _new_lines(
+    documents: DataFrame, max_edits: int, chars_per_edit: int, normalize: Normalizer
+) -> DataFrame:
     """Per document, the numbers of the lines that are `new` there, and once per link the `linked`.
 
     Copies of a line are reduced to its first place before the join sees them.
@@ -75,7 +82,8 @@ def _new_lines(documents: DataFrame, max_edits: int, normalize: Normalizer) -> D
         .withColumn("line_id", F.monotonically_increasing_id()),
         "lines",
     )
-    later = similar_lines(distinct, max_edits).select(F.greatest("left.place", "right.place"))
+    links = similar_lines(distinct, max_edits, chars_per_edit)
+    later = links.select(F.greatest("left.place", "right.place"))
     marks = distinct.select("place", F.lit(True).alias("is_new")).union(
         later.withColumn("is_new", F.lit(False))
     )

@@ -29,7 +29,9 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
 QUALITY_THRESHOLD = 0.5
-LINE_EDITS = 2
+# A long line may differ by a long word or a few short ones, and a very short line not at all.
+LINE_EDITS = 16
+LINE_CHARS_PER_EDIT = 12
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 SHINGLE_WORDS = 3
@@ -92,7 +94,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that are close to an earlier line, and how many those were."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return remove_repeated_lines(documents, LINE_EDITS)
+    return remove_repeated_lines(documents, LINE_EDITS, chars_per_edit=LINE_CHARS_PER_EDIT)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

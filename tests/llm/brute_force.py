@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import cache
 from math import inf
 from os.path import commonprefix
 
@@ -67,20 +68,34 @@ def levenshtein(left: str, right: str) -> int:
     return row[-1]
 
 
-def is_within(left: str, right: str, edits: int) -> bool:
-    if left == right or not edits:
-        return left == right
-    same = len(commonprefix([left, right]))
-    steps = ((1, 1), (1, 0), (0, 1))
-    return any(is_within(left[same + a :], right[same + b :], edits - 1) for a, b in steps)
+@cache
+def triples(line: str) -> int:
+    return sum({1 << hash(line[i : i + 3]) % 2048 for i in range(len(line) - 2)})
 
 
-def without_repeated_lines(documents: Sequence[Document], edits: int) -> list[Document]:
+def is_within(left: str, right: str, edits: int) -> bool:
+    # An edit breaks three triples at most.
+    if (triples(left) & ~triples(right)).bit_count() > 3 * edits:
+        return False
+    rests, steps = {(left, right)}, ((1, 1), (1, 0), (0, 1))
+    for _ in range(edits):
+        skipped = ((one, other, len(commonprefix([one, other]))) for one, other in rests)
+        rests = {(one[n + a :], other[n + b :]) for one, other, n in skipped for a, b in steps}
+    return any(one == other for one, other in rests)
+
+
+def without_repeated_lines(
+    documents: Sequence[Document], edits: int, chars_per_edit: int = 0
+) -> list[Document]:
     seen_by_length = defaultdict(set)
 
+    def is_close(line: str, old: str) -> bool:
+        earned = min(len(line), len(old)) // chars_per_edit if chars_per_edit else edits
+        return line == old or is_within(line, old, min(edits, earned))
+
     def stays(line: str) -> bool:
         lengths = range(len(line) - edits, len(line) + edits + 1)
-        is_repeat = any(is_within(line, old, edits) for n in lengths for old in seen_by_length[n])
+        is_repeat = any(is_close(line, old) for n in lengths for old in seen_by_length[n])
         seen_by_length[len(line)].add(line)
         return not is_repeat
 

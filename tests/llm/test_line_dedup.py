@@ -13,7 +13,7 @@ from loantape.llm.edit_join import CROWD, similar_lines
 from loantape.llm.line_dedup import remove_repeated_lines, without_numbers
 from loantape.sources.scratch import materialize
 from tests.builders import frame
-from tests.llm.brute_force import levenshtein
+from tests.llm.brute_force import is_within, levenshtein
 from tests.llm.samples import documents, prose
 
 
@@ -58,6 +58,25 @@ def test_the_join_finds_exactly_the_close_pairs_also_in_a_crowd(spark, limit):
     assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= limit]
 
 
+def test_the_join_finds_exactly_the_close_pairs_when_edits_grow_with_length(spark):
+    # Made up for the test: lines at the borders of the length classes, damaged up to the threshold.
+    random = Random(3)
+    sizes = [5, 11, 12, 24, 37, 48, 59, 85, 120, 191, 194, 224, 257]
+    stems = [prose(size)[:size] for size in [*sizes, *[48, 59] * (CROWD // 2)]]
+    texts = {edited(random, s, len(s) // 12 + more) for s in stems for more in (-3, -2, 0, 1, 2, 3)}
+    for stem in stems:
+        for n in (0, min(len(stem) // 12, 16), min(len(stem) // 12, 16) + 1):
+            texts |= {"🏢" * n + stem, stem + "é" * n, stem[n:]}
+    texts = sorted(texts)
+    lines = materialize(frame(spark, "line_id bigint, line string", enumerate(texts)), "lines")
+    found = similar_lines(lines, 16, chars_per_edit=12)
+    assert sorted(found.select("left.line_id", "right.line_id", "distance").collect()) == [
+        (i, j, levenshtein(a, b))
+        for (i, a), (j, b) in combinations(enumerate(texts), 2)
+        if is_within(a, b, min(len(a) // 12, len(b) // 12, 16))
+    ]
+
+
 def test_lines_go_if_they_are_close_to_any_earlier_line(spark):
     long = prose(1, 2000).replace("\n", " ")
     cases = [

@@ -10,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from loantape.llm import queries
+from loantape.llm.line_dedup import remove_repeated_lines
 from loantape.llm.sql import statement
 from tests.llm import brute_force
-from tests.llm.samples import tokenizer_file
+from tests.llm.samples import prose, table, tokenizer_file
 from tests.support import assert_same_rows, tuples
 
 
@@ -85,7 +86,23 @@ def test_near_copy_groups_equal_brute_force(spark, sample, texts):
 
 def test_the_remaining_lines_equal_brute_force(spark, sample, texts):
     cleaned = tuples(queries.line_dedup(spark, str(sample)), "doc_id", "text")
-    assert cleaned == brute_force.without_repeated_lines(texts, 2) != texts
+    assert cleaned == brute_force.without_repeated_lines(texts, 16, chars_per_edit=12) != texts
+
+
+def test_the_remaining_lines_equal_brute_force_at_a_fixed_threshold(spark, sample, texts):
+    cleaned = remove_repeated_lines(queries.read_documents(spark, str(sample)), max_edits=2)
+    expected = brute_force.without_repeated_lines(texts, 2)
+    assert tuples(cleaned, "doc_id", "text") == expected != texts
+
+
+def test_a_long_line_with_a_replaced_word_goes_and_a_short_look_alike_stays(spark, tmp_path):
+    # Made up for the test.
+    line = f"{prose(1, 1)} {prose(2, 1)} %s {prose(3, 1)} {prose(4, 1)}"
+    first = f"{line % 'anan'}\nTi."
+    rows = [(1, first), (2, f"{line % 'it'}\nWh."), (3, f"{line % 'overwhelmingly'}\nTi.")]
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
+    cleaned = tuples(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text", "n_near_copies")
+    assert cleaned == [(1, first, 0), (2, "Wh.", 1), (3, "", 1)]
 
 
 def test_the_remaining_bytes_equal_brute_force(spark, sample, texts):
