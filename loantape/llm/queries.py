@@ -105,14 +105,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a uniform shuffle into shards whose row counts are at most one apart."""
-    manifest = read_documents(spark, data_dir).select(
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return shuffle_into_shards(documents, SHARDS).select(
         "doc_id",
         # A record is its text and an eight-byte length.
         (F.length(text_bytes()).cast("long") + 8).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(manifest, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loantape.llm import queries
 from loantape.llm.line_dedup import remove_repeated_lines
+from loantape.llm.sharding import shuffle_into_shards
 from loantape.llm.sql import statement
 from tests.llm import brute_force
 from tests.llm.samples import prose, table, tokenizer_file
@@ -76,6 +78,17 @@ def test_every_document_has_one_slot_in_shards_of_equal_length(spark, sample, te
     assert sorted(row[4:] for row in manifest) == sorted(places)
 
 
+def test_the_manifest_describes_the_texts_that_reach_the_shards(spark, sample, texts, monkeypatch):
+    def marked_on_arrival(rows, shards):
+        return shuffle_into_shards(rows, shards).withColumn("text", F.concat_ws("", "text", mark))
+
+    mark = F.lit("!")
+    monkeypatch.setattr(queries, "shuffle_into_shards", marked_on_arrival)
+    records = ((doc_id, f"{text}!".encode()) for doc_id, text in texts)
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in records]
+    assert tuples(queries.sharding(spark, str(sample)), "doc_id", "size", "text_crc32") == expected
+
+
 def test_near_copy_groups_equal_brute_force(spark, sample, texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts}
     groups = brute_force.hamming_groups(set(prints.values()), 3)
