@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape.llm.collocations import find_collocations
 from loantape.llm.exact_dedup import copy_groups
 from loantape.llm.line_dedup import remove_repeated_lines
 from loantape.llm.mixing import Recipe, plain_text_share, plan_mix
@@ -154,3 +155,9 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur 30 times or more."""
+    best = find_collocations(read_documents(spark, data_dir), min_count=30, max_words=4, top=2000)
+    return best.withColumnsRenamed({"count": "a", "left": "l", "right": "r", "total": "n"})

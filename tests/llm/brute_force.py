@@ -5,6 +5,9 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cache
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import pairwise
 from math import inf
 from os.path import commonprefix
 
@@ -119,3 +122,98 @@ def without_repeated_passages(documents: Sequence[Document], window: int) -> lis
         spans = [match.span() for match in re.finditer(b"x+", gone)]
         results.append((doc_id, spans, bytes(byte for byte, mark in zip(text, gone) if not mark)))
     return results
+
+
+def collocations(
+    rows: Sequence[tuple[str | None, str | None]], min_count: int, max_words: int, top: int
+) -> list[tuple]:
+    """The ranked phrases of rows of language and text."""
+    languages = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            found = tuple(words(piece))
+            languages["und" if lang is None else lang].update(
+                found[i : i + n] for n in range(1, max_words + 1) for i in range(len(found) - n + 1)
+            )
+    ranked = []
+    for lang, f in sorted(languages.items()):
+        candidates = [phrase for phrase in f if len(phrase) > 1 and f[phrase] >= min_count]
+        nested = {
+            longer[i:j]
+            for longer in candidates
+            for i in range(len(longer))
+            for j in range(i + 2, len(longer) + bool(i))
+            if 100 * f[longer] >= 80 * f[longer[i:j]]
+        }
+        total, scored = sum(f[phrase] for phrase in f if len(phrase) == 1), []
+        for phrase in set(candidates) - nested:
+            sides = [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            scores = [2_000_000 * f[phrase] // sum(both) for both in sides]
+            weakest = sides[scores.index(min(scores))]
+            scored.append((" ".join(phrase), f[phrase], *weakest, total, min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        ranked += [(lang, rank, *row) for rank, row in enumerate(scored[:top], start=1)]
+    return ranked
+
+
+def conversation_report(rows: Sequence[tuple[int | None, str | None, str | None]]) -> tuple:
+    """The counts, audit and digest for one conversation's rows of turn, role and text."""
+    ordered = sorted((-inf if n is None else n, role or "", text or "") for n, role, text in rows)
+    messages, faults = [row[1:] for row in ordered], []
+    for place, (role, text) in enumerate(messages):
+        tests = {
+            "blank": not words(text),
+            "duplicate": (role, text) in messages[:place],
+            "truncated": not "".join(words(text)).endswith((".", "!", "?")),
+        }
+        faults.append(next((name for name, holds in tests.items() if holds), None))
+    turns = {turn for turn, _, _ in rows if turn is not None}
+    cost, audit, repaired = cheapest_repair(messages, faults)
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(messages)),
+        cost,
+        audit,
+        sha256("\n".join(map(":".join, repaired)).encode()).hexdigest(),
+    )
+
+
+def cheapest_repair(messages: Sequence[tuple[str, str]], faults: Sequence[str | None]) -> tuple:
+    """Try sequences of edits in order of cost and audit, until one gives a sound conversation."""
+    queue, tried = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, used, made = heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in made)
+        if used == len(messages) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, made
+        if (used, initials[-1:]) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((used, initials[-1:]))
+        for role in ("user", "assistant"):
+            heappush(queue, (cost + 5, audit + "I", used, (*made, (role, ""))))
+        if used < len(messages):
+            heappush(queue, (cost + 2, audit + "D", used + 1, made))
+        if used < len(messages) and faults[used] in (None, "truncated"):
+            (own, text), extra = messages[used], 5 * bool(faults[used])
+            for edit, role, price in (("K", own, 0), ("R", "user", 1), ("R", "assistant", 1)):
+                step = (cost + price + extra, audit + edit, used + 1, (*made, (role, text)))
+                heappush(queue, step)
+
+
+def scrambled(value: int) -> int:
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        value = (value ^ value >> 32) * multiplier % 2**64
+    return value ^ value >> 32
+
+
+def weighted_fingerprint(text: str | None) -> int:
+    spelled = [word.encode() for word in words(lowered(text))]
+    singles = [(xxh64_intdigest(word), min(len(word), 12)) for word in spelled]
+    pairs = [(scrambled(a) + b, m + n) for (a, m), (b, n) in pairwise(singles)]
+    votes = [0] * 64
+    for (hashed, length), count in Counter(singles + pairs).items():
+        bits, weight = scrambled((hashed * 32 + length) % 2**64), length * count.bit_length()
+        for bit in range(64):
+            votes[bit] += weight if bits >> bit & 1 else -weight
+    return sum(1 << bit for bit in range(64) if votes[bit] > 0)

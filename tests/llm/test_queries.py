@@ -41,6 +41,7 @@ def library_ids(name: str, texts: list[tuple[int, str]]) -> dict[int, list[int]]
         (queries.exact_dedup, "equal_text_groups"),
         (queries.quality_rules, "text_measures"),
         (queries.source_mixing, "source_targets"),
+        (queries.collocations, "ranked_collocations"),
     ],
 )
 def test_query_agrees_with_its_sql(spark, sample, query, name):
@@ -161,6 +162,7 @@ def test_the_rules_keep_good_documents_and_reject_poor_ones(spark, sample):
         queries.token_counts,
         queries.simhash_dedup,
         queries.suffix_dedup,
+        queries.collocations,
     ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, sample, tmp_path, query):
