@@ -24,14 +24,16 @@ from loantape.plans import runs
 from loantape.plans.inputs import Inputs
 from loantape.plans.registry import named_queries
 from loantape.session import session_builder
-from loantape.sources.archive import Archive, LineArchive, TableArchive, WebArchive
+from loantape.sources.archive import Archive, LineArchive, WebArchive
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.folders import Folder
 from loantape.sources.index_files import read_index_lines
 from loantape.sources.index_store import IndexStore
+from loantape.sources.inventory import raw_inventory
 from loantape.sources.outputs import IncompleteOutput, write_parquet
+from loantape.sources.pack import FilingPack
 from loantape.sources.panel_store import CombinedStore, TrustStore, panel_schemas, report_schemas
-from loantape.sources.raw_store import PackedFiles, RawStore, pack_filings
+from loantape.sources.raw_store import PackedFiles, RawStore
 from loantape.sources.tables import read_table, stream_table
 from loantape.streaming.alerts import DefaultAlerts
 from loantape.streaming.ingest import SubmissionIngest
@@ -54,7 +56,7 @@ def _archive(spark: SparkSession, args: Namespace) -> Archive:
     if args.archive_url:
         return _web_archive(args)
     if args.tables:
-        return TableArchive(read_table(spark, args.tables, "submissions"))
+        return Inputs(spark, args.tables).archive
     raise SystemExit("Name the archive with --archive-url or --tables.")
 
 
@@ -140,9 +142,20 @@ def _add_quarter(spark: SparkSession, args: Namespace) -> None:
     log.info("Loan rows changed: %s", dict(changes.groupBy("change_type").count().take(3)))
 
 
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """List all raw files with their sizes, as the table <out>/landed_files.parquet."""
+    write_parquet(raw_inventory(Folder(spark, args.raw_root)), f"{args.out}/landed_files.parquet")
+
+
 def _pack(spark: SparkSession, args: Namespace) -> None:
-    """Copy the many small raw files into one table."""
-    pack_filings(Folder(spark, args.raw_root), args.out)
+    """Add the new raw files to a pack, from which any set of filings can be read cheaply."""
+    FilingPack(spark, args.out).add_files(Folder(spark, args.raw_root))
+
+
+def _pack_tables(spark: SparkSession, args: Namespace) -> None:
+    """Add the new rows of the submissions and landed_files tables to a pack."""
+    tables = (read_table(spark, args.data_dir, name) for name in ("submissions", "landed_files"))
+    FilingPack(spark, args.out).add_table(*tables)
 
 
 def _reclean(spark: SparkSession, args: Namespace) -> None:
@@ -206,7 +219,7 @@ _ARGUMENTS = {
     "--archive-url": {"help": "address of the web archive"},
     "--user-agent": {"help": "your name and contact, as the web archive asks for them"},
     "--requests-per-second": {"type": float, "default": 10, "help": "limit for the whole cluster"},
-    "--tables": {"help": "folder whose tables stand in for the web archive"},
+    "--tables": {"help": "folder whose tables, or whose pack, stand in for the web archive"},
     "--pack": {"help": "output of the pack command, whose files count as landed"},
     "--landed-tables": {"help": "folder whose landed_files and submissions count as landed"},
     "--start": {"type": date.fromisoformat, "default": rules.REPORTING_START, "help": "first day"},
@@ -240,7 +253,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
         _add_quarter,
         ("quarter", "index_files", "dictionary", "out", *_ARCHIVE, *_PACKED),
     ),
+    "inventory": (_inventory, ("raw_root", "out")),
     "pack": (_pack, ("raw_root", "out")),
+    "pack-tables": (_pack_tables, ("data_dir", "out")),
     "reclean": (_reclean, ("data_dir", "out")),
     "query": (_query, ("query", "data_dir", "out")),
     "stream": (

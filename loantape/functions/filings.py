@@ -21,6 +21,11 @@ def accession_of(file_name: Column | str) -> Column:
     return F.regexp_replace(F.substring_index(file_name, "/", -1), r"\.txt\z", "")
 
 
+def accession_year(accession: Column | str = "accession") -> Column:
+    """The two-digit year in the middle of a filing id, or -1 if the id has another form."""
+    return F.coalesce(F.regexp_extract(accession, r"^\d+-(\d\d)-", 1).try_cast("int"), F.lit(-1))
+
+
 def raw_path(cik: Column | str = "cik", file_name: Column | str = "file_name") -> Column:
     """Where a filer's copy of a filing lands, relative to the root of the raw store."""
     return F.concat(F.lit("raw/"), cik, F.lit("/"), F.substring_index(file_name, "/", -1))
@@ -53,4 +58,4 @@ def has_vehicle_keyword(
 
 def has_cmbs_marker(body: Column, markers: Sequence[str] = rules.CMBS_MARKERS) -> Column:
     """Whether a submission mentions a tag that only commercial mortgage deals use."""
-    return reduce(or_, (body.contains(marker) for marker in markers))
+    return reduce(or_, (body.contains(marker) for marker in markers), F.lit(False))

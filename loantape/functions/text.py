@@ -32,3 +32,14 @@ def trigrams(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters in a text, lower-cased and in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))
+
+
+def path_from_uri(part: Column | str) -> Column:
+    """Decode a part of a URI's path, in which a plus sign is not a space."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+
+
+def path_in_uri(path: Column | str) -> Column:
+    """The inverse of `path_from_uri`."""
+    escaped = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
+    return F.replace(escaped, F.lit("%2F"), F.lit("/"))

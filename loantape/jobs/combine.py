@@ -10,8 +10,11 @@ from loantape.sources.panel_store import CombinedStore, TrustStore
 
 
 def combine_trusts(trusts: TrustStore, combined: CombinedStore) -> None:
-    """Write each table for all trusts, in order of cik and with each trust's rows as stored."""
-    combined.write({name: trusts.read(name, in_order=True) for name in trusts.schemas})
+    """Write each table for all trusts, in order of cik and with each trust's rows as stored.
+
+    The trusts' files are sorted already, so they are only strung together by their row counts.
+    """
+    combined.write({name: trusts.read_in_order(name) for name in trusts.schemas})
 
 
 def row_positions(combined: CombinedStore) -> DataFrame:

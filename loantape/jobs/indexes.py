@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape import rules
@@ -63,10 +63,13 @@ def update_indexes(
         return write_parquet(report, f"{store.folder}/index_files.parquet")
 
 
+def _subsets() -> dict[str, Column]:
+    return {COMPANY_INDEX: F.lit(True), ASSET_INDEX: index.is_asset_entry()}
+
+
 def _store(company_entries: DataFrame, store: IndexStore) -> None:
-    # The sort reads its input twice, and that input may be the very table that it replaces.
-    entries = materialize(company_entries.drop("accession"), "company-entries")
-    store.write(entries, {COMPANY_INDEX: F.lit(True), ASSET_INDEX: index.is_asset_entry()})
+    # The sort reads its input twice.
+    store.write(materialize(company_entries.drop("accession"), "company-entries"), _subsets())
 
 
 def build_indexes(lines: DataFrame, store: IndexStore) -> None:
@@ -83,7 +86,7 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
 
     `lines` is the whole index folder, because a filer's first asset report brings in its older
     filings too. Returns the added entries, those from other quarters marked as `backfilled`.
-    Adding a quarter again adds and writes nothing.
+    The stored entries are not sorted again. Adding a quarter twice adds and writes nothing.
     """
     stored = store.read(COMPANY_INDEX)
     known = materialize(stored.select("cik").distinct(), "known-filers")
@@ -100,5 +103,5 @@ def append_quarter(lines: DataFrame, quarter: str, store: IndexStore) -> DataFra
     added, total = materialize_and_measure(added, "added-entries", F.count("*"))
     log.info("%s adds %d entries and %d filers", quarter, total, count)
     if total:
-        _store(stored.unionByName(added), store)
+        store.merge(COMPANY_INDEX, added, _subsets())
     return added.withColumn("backfilled", index.file_quarter() != quarter)

@@ -26,7 +26,7 @@ def store_cleaned_reports(data_dir: str, store: TrustStore) -> None:
         clean = cleaned_tables(loans, properties, REPORTS)
         together(
             spark,
-            partial(store.write, "loan", clean["loan"].rows, clean["loan"].order),
-            partial(store.write, "prop", clean["prop"].rows, [*clean["prop"].order, "place"]),
-            partial(store.write, "failed", failures, ["date_filed", "accession", "place"]),
+            partial(store.replace, "loan", clean["loan"].rows, clean["loan"].order),
+            partial(store.replace, "prop", clean["prop"].rows, [*clean["prop"].order, "place"]),
+            partial(store.replace, "failed", failures, ["date_filed", "accession", "place"]),
         )

@@ -209,6 +209,11 @@ def validate_submissions(
     return checked.select(*keep, "fault.reason", "fault.detail", sound_assets.alias("assets"))
 
 
+def submission_verdicts(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
+    """Replace each `body` by the `reason` and `detail` of its failure, if it fails."""
+    return validate_submissions(submissions, dictionary).drop("block_chars", "assets")
+
+
 def extract_submissions(
     submissions: DataFrame, dictionary: DataDictionary, sheets: Sequence[str] = SHEETS
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from loantape import rules
 from loantape.functions.filings import (
     accession_of,
-    has_cmbs_marker,
     has_vehicle_keyword,
     index_order,
     vehicle_keyword,
@@ -79,7 +78,7 @@ def reclassify_deals(
 
 def _tested(deals: DataFrame, archive: Archive, markers: Sequence[str]) -> DataFrame:
     requests = deals.withColumn("accession", accession_of("file_name"))
-    return archive.inspect(requests, "is_cmbs", lambda body: has_cmbs_marker(body, markers))
+    return archive.inspect(requests, markers).withColumnRenamed("has_marker", "is_cmbs")
 
 
 def _verdicts(deals: DataFrame, *extra: str) -> DataFrame:

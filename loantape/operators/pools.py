@@ -9,20 +9,20 @@ from loantape.operators.changes import row_changes
 from loantape.operators.skew import first_per_key, join_hot_keys, last_per_key
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialize, materialize_and_measure
-from loantape.sources.texts import candidate_texts, spread
+from loantape.sources.texts import Texts, in_turn
 
 _SIDE = ["cik", "is_final"]
 _CHANGE_NAMES = {"insert": "added", "delete": "removed", "update": "resized"}
 
 
 def pool_changes(
-    entries: DataFrame, trusts: DataFrame, submissions: DataFrame, dictionary: DataDictionary
+    entries: DataFrame, trusts: DataFrame, texts: Texts, dictionary: DataDictionary
 ) -> DataFrame:
     """Compare each trust's last sound filing up to its prospectus with the first one after it.
 
     One row per single-property loan that was removed, added or resized.
     """
-    pools = _nearest_sound_filings(_candidates(entries, trusts), submissions, dictionary)
+    pools = _nearest_sound_filings(_candidates(entries, trusts), texts, dictionary)
     compared = pools.groupBy("cik").count().where(F.col("count") == 2)
     loans = pools.join(compared, "cik", "left_semi").select(*_SIDE, F.inline("loan"))
     amounts = last_per_key(loans, [*_SIDE, "assetNumber"], ["asset_pos"]).select(
@@ -57,7 +57,7 @@ def _nearest(filings: DataFrame) -> DataFrame:
 
 
 def _nearest_sound_filings(
-    candidates: DataFrame, submissions: DataFrame, dictionary: DataDictionary
+    candidates: DataFrame, texts: Texts, dictionary: DataDictionary
 ) -> DataFrame:
     """The loans of the sound filing nearest to the prospectus, for each trust and side.
 
@@ -67,8 +67,9 @@ def _nearest_sound_filings(
 
     def with_loans(filings: DataFrame) -> DataFrame:
         filings = materialize(filings, "pool-filings")
-        texts = spread(candidate_texts(filings, submissions, "accession"), submissions)
-        return filings.join(extract_submissions(texts, dictionary, ["loan"]), "accession", "left")
+        waves = texts.waves(filings.select("accession").distinct())
+        extracts = in_turn(waves, lambda wave: extract_submissions(wave, dictionary, ["loan"]))
+        return filings.join(extracts, "accession", "left")
 
     failed = F.isnull("loan")
     nearest = with_loans(_nearest(candidates))

@@ -66,7 +66,7 @@ def single_property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def trust_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each eligible trust's filings were parsed, and how many failed."""
     inputs = Inputs(spark, data_dir)
-    verdicts = assets.validate_submissions(inputs.eligible_texts, inputs.dictionary)
+    verdicts = inputs.parse_eligible(assets.submission_verdicts)
     return panels.parse_summary(panels.filing_outcomes(inputs.eligible_files, verdicts))
 
 
@@ -74,7 +74,7 @@ def preliminary_pool_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans removed, added or resized between a trust's preliminary and final pool."""
     inputs = Inputs(spark, data_dir)
     return pools.pool_changes(
-        inputs.cmbs_entries, inputs.eligible_trusts, inputs.table("submissions"), inputs.dictionary
+        inputs.cmbs_entries, inputs.eligible_trusts, inputs.texts, inputs.dictionary
     )
 
 

@@ -1,5 +1,6 @@
 """The input tables of one folder, and the intermediate results that queries share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +15,11 @@ from loantape.sources import filesystem
 from loantape.sources.archive import TableArchive
 from loantape.sources.dictionary import DataDictionary
 from loantape.sources.ordered import number_as_stored
+from loantape.sources.pack import FilingPack
+from loantape.sources.raw_store import PackedFiles
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import read_table
-from loantape.sources.texts import candidate_texts, spread
+from loantape.sources.texts import Texts, TextTable, in_turn, spread
 
 
 @dataclass
@@ -25,6 +28,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    pack_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -35,10 +39,21 @@ class Inputs:
         """The declared columns of the panels."""
         return DataDictionary.from_table(self.table("data_dictionary"))
 
+    @cached_property
+    def texts(self) -> Texts:
+        """The submissions' texts: from `pack_dir` or `<data_dir>/pack` if there is such a pack."""
+        pack = FilingPack(self.spark, self.pack_dir or f"{self.data_dir}/pack")
+        return pack if pack.exists() else TextTable(self.table("submissions"))
+
     @cached_property
     def archive(self) -> TableArchive:
-        """The archive, as mirrored in the submissions table."""
-        return TableArchive(self.table("submissions"))
+        """The archive, as mirrored in those texts."""
+        return TableArchive(self.texts)
+
+    @cached_property
+    def landed(self) -> PackedFiles:
+        """The files that have landed, whose texts are the archive's."""
+        return PackedFiles(self.table("landed_files"), self.texts)
 
     def submissions(self, *columns: str) -> DataFrame:
         """Each submission's accession, body and further columns, laid out for parsing."""
@@ -124,18 +139,17 @@ class Inputs:
         files = self.numbered_filings.join(self.table("landed_files"), "file_path")
         return materialize(files, "eligible-files")
 
-    @cached_property
-    def eligible_texts(self) -> DataFrame:
-        """At least the submissions of the filings to extract, to be parsed and then joined."""
-        submissions = self.table("submissions")
-        return spread(candidate_texts(self.eligible_files, submissions, "accession"), submissions)
+    def parse_eligible(self, parse: Callable[[DataFrame, DataDictionary], DataFrame]) -> DataFrame:
+        """What `parse` makes of the `accession` and `body` of the filings to extract."""
+        waves = self.texts.waves(self.eligible_files.select("accession").distinct())
+        return in_turn(waves, lambda wave: parse(wave, self.dictionary))
 
     @cached_property
     def asset_records(self) -> DataFrame:
         """The assets of the sound eligible filings, and of other trusts' `portfolio_filings`."""
         stamps = [*folding.FILING, *folding.STAMPS]
         files = self.eligible_files.where(F.col("size_bytes") != 0).select(*stamps)
-        records = files.join(folding.read_assets(self.eligible_texts, self.dictionary), "accession")
+        records = files.join(self.parse_eligible(folding.read_assets), "accession")
         if filesystem.exists(self.spark, f"{self.data_dir}/portfolio_filings.parquet"):
             filings = spread(self.table("portfolio_filings").select(*stamps, "body"))
             others = folding.read_assets(filings, self.dictionary)

@@ -26,5 +26,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -7,6 +7,8 @@ until the application ends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loantape import rules
+from loantape.functions.filings import accession_of
 from loantape.jobs import full_run as run
 from loantape.jobs.analysis_tables import export_reports
 from loantape.jobs.classification import build_cmbs_index
@@ -22,7 +24,9 @@ from loantape.plans.inputs import Inputs
 from loantape.plans.selection import ENTRY_COLUMNS
 from loantape.sources.folders import Folder
 from loantape.sources.index_store import CMBS_INDEX, COMPANY_INDEX, IndexStore
+from loantape.sources.inventory import scan_filings
 from loantape.sources.outputs import write_parquet
+from loantape.sources.pack import FilingPack
 from loantape.sources.panel_store import (
     TABLES,
     CombinedStore,
@@ -30,7 +34,7 @@ from loantape.sources.panel_store import (
     panel_schemas,
     report_schemas,
 )
-from loantape.sources.raw_store import PackedFiles, RawStore
+from loantape.sources.raw_store import RawStore
 from loantape.sources.scratch import materialize, scratch_path, scratch_scope
 
 OutDir = str | None
@@ -43,8 +47,7 @@ def _root(spark: SparkSession, out_dir: OutDir) -> str:
 def workspace(inputs: Inputs, out_dir: OutDir = None) -> run.Workspace:
     """A workspace in which the files listed in the input tables have already landed."""
     spark = inputs.spark
-    packed = PackedFiles.from_tables(spark, inputs.data_dir)
-    return run.Workspace.under(spark, _root(spark, out_dir), inputs.dictionary, packed)
+    return run.Workspace.under(spark, _root(spark, out_dir), inputs.dictionary, inputs.landed)
 
 
 def _prepare(inputs: Inputs, lines: DataFrame, root: str) -> tuple[IndexStore, RawStore]:
@@ -53,7 +56,7 @@ def _prepare(inputs: Inputs, lines: DataFrame, root: str) -> tuple[IndexStore, R
     indexes = IndexStore(spark, f"{root}/indexes", with_csv=False)
     build_indexes(lines, indexes)
     build_cmbs_index(indexes, inputs.archive, indexes)
-    return indexes, RawStore(Folder(spark, root), PackedFiles.from_tables(spark, inputs.data_dir))
+    return indexes, RawStore(Folder(spark, root), inputs.landed)
 
 
 def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: str) -> PanelJob:
@@ -152,15 +155,19 @@ def failed_filing_log(spark: SparkSession, data_dir: str, out_dir: OutDir = None
     return _built_table(Inputs(spark, data_dir), out_dir, "failed")
 
 
-def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
-    """Store the loan panel without the newest quarter, merge that in, and return the changes."""
-    inputs = Inputs(spark, data_dir)
+def _one_quarter_behind(inputs: Inputs, out_dir: OutDir) -> PanelJob:
+    """A job whose indexes have the newest quarter, while its tables were built without it."""
     lines = inputs.table("index_lines")
     quarter = index.newest_quarter(lines)
     job = _build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir, "loan")
     append_quarter(lines, quarter, job.indexes)
     build_cmbs_index(job.indexes, inputs.archive, job.indexes, reuse_verdicts=True)
-    changes = refresh_panels(job).select(
+    return job
+
+
+def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Store the loan panel without the newest quarter, merge that in, and return the changes."""
+    changes = refresh_panels(_one_quarter_behind(Inputs(spark, data_dir), out_dir)).select(
         *PANEL.key, "change_type", "old.accessionNumber", "new.accessionNumber"
     )
     return changes.toDF(
@@ -208,3 +215,52 @@ def full_run(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> Data
     space = workspace(inputs, out_dir)
     run.run_all(inputs.table("index_lines"), inputs.archive, space)
     return run.run_summary(space)
+
+
+def _packed(spark: SparkSession, data_dir: str, out_dir: OutDir) -> tuple[Inputs, FilingPack]:
+    """Pack the submissions, and return inputs that take their texts from there."""
+    inputs = Inputs(spark, data_dir, pack_dir=f"{_root(spark, out_dir)}/pack")
+    pack = FilingPack(spark, inputs.pack_dir)
+    pack.add_table(inputs.table("submissions"), inputs.table("landed_files"))
+    return inputs, pack
+
+
+def packed_deal_markers(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Classify the deals from a pack's flags, and name the markers behind each verdict."""
+    inputs, pack = _packed(spark, data_dir, out_dir)
+    verdicts = inputs.deals.withColumn("accession", accession_of("file_name"))
+    return verdicts.join(pack.contents(rules.CMBS_MARKERS), "accession", "left").select(
+        *("cik", "company_name", "accession", deals.outcome().alias("outcome"), "size_bytes"),
+        F.array_join("markers", ",").alias("markers"),
+    )
+
+
+def packed_download(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Copy the pending filings out of a pack, and return the size and digest of each new file."""
+    inputs, _ = _packed(spark, data_dir, out_dir)
+    indexes, raw = _prepare(inputs, inputs.table("index_lines"), _root(spark, out_dir))
+    download_filings(indexes, inputs.archive, raw)
+    digest = F.sha2("text", 256).alias("text_sha256")
+    return scan_filings(raw.folder).select("cik", "accession", "size_bytes", digest)
+
+
+def packed_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Add the newest quarter from a pack; per year of the pack, what the refresh had to parse."""
+    inputs, pack = _packed(spark, data_dir, out_dir)
+    job = _one_quarter_behind(inputs, out_dir)
+    earlier = job.records.extracts()
+    refresh_panels(job)
+    parsed = job.records.extracts().join(earlier.select("accession"), "accession", "left_anti")
+    loans = F.coalesce(F.array_size("loan"), F.lit(0)).alias("loans")
+    return (
+        pack.contents()
+        .join(parsed.select("accession", "reason", loans), "accession", "left")
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("filings"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.count("loans").alias("parsed_filings"),
+            F.count("reason").alias("failed_filings"),
+            F.coalesce(F.sum("loans"), F.lit(0)).alias("loan_rows"),
+        )
+    )

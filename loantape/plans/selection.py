@@ -30,7 +30,8 @@ def pending_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a download of the pending filings fares against the archive, without writing any."""
     inputs = Inputs(spark, data_dir)
-    return downloads.fetch_summary(inputs.archive.inspect(_pending(inputs), "success", F.isnotnull))
+    answers = inputs.archive.inspect(_pending(inputs), markers=())
+    return downloads.fetch_summary(answers.withColumn("success", F.isnotnull("has_marker")))
 
 
 def joint_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """The archive that serves filings: a table that mirrors it, or the web site itself."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantape.functions.filings import archive_url
+from loantape.functions.filings import archive_url, has_cmbs_marker
 from loantape.sources import file_tasks
 from loantape.sources.folders import Folder
 from loantape.sources.scratch import materialize
-from loantape.sources.texts import attach_texts, candidate_texts
+from loantape.sources.texts import Texts, in_turn
 
 # The address shown in manifests when the archive is a table and has none of its own.
 PLACEHOLDER_URL = "https://archive.example"
@@ -23,32 +23,26 @@ class Archive(Protocol):
 
     base_url: str
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The requests that can be served, each with its `body`."""
+    def copy(self, requests: DataFrame, folder: Folder) -> DataFrame:
+        """Write each served request to its `file_path`, with the result of `Folder.write`."""
 
-    def inspect(
-        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
-    ) -> DataFrame:
-        """All requests, with `test(body)` as a new column that is null if nothing is served."""
+    def inspect(self, requests: DataFrame, markers: Sequence[str]) -> DataFrame:
+        """All requests, and whether the text `has_marker`; null if nothing is served."""
 
 
 @dataclass(frozen=True)
 class TableArchive:
-    """An archive held in a table of `accession` and `body`."""
+    """An archive held in a table of submissions, or in a pack."""
 
-    submissions: DataFrame
+    texts: Texts
     base_url: str = PLACEHOLDER_URL
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        return attach_texts(requests, self.submissions, "accession")
+    def copy(self, requests: DataFrame, folder: Folder) -> DataFrame:
+        return in_turn(self.texts.waves(requests), folder.write)
 
-    def inspect(
-        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
-    ) -> DataFrame:
+    def inspect(self, requests: DataFrame, markers: Sequence[str]) -> DataFrame:
         requests = materialize(requests, "requests")
-        texts = candidate_texts(requests, self.submissions, "accession")
-        findings = texts.select("accession", test(F.col("body")).alias(name))
-        return requests.join(findings, "accession", "left")
+        return requests.join(self.texts.marked(requests, markers), "accession", "left")
 
 
 @dataclass(frozen=True)
@@ -79,6 +73,7 @@ class WebArchive:
     attempts: int = 3
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        """The requests that can be served, each with its `body`."""
         pause = self.connections / self.requests_per_second
         task = partial(
             file_tasks.fetch_files, self.base_url.rstrip("/"), self.user_agent, pause, self.attempts
@@ -91,13 +86,11 @@ class WebArchive:
         )
 
     def copy(self, requests: DataFrame, folder: Folder) -> DataFrame:
-        """Write each served `file_name` to its `file_path`, with the result of `Folder.write`."""
         return folder.write(self.fetch(requests))
 
-    def inspect(
-        self, requests: DataFrame, name: str, test: Callable[[Column], Column]
-    ) -> DataFrame:
+    def inspect(self, requests: DataFrame, markers: Sequence[str]) -> DataFrame:
         served = self.fetch(requests.select("file_name").distinct())
-        findings = served.select("file_name", test(F.col("body")).alias(name))
+        found = has_cmbs_marker(F.col("body"), markers)
+        findings = served.select("file_name", found.alias("has_marker"))
         # Stored at once, so that no later action sends the requests again.
         return requests.join(materialize(findings, "findings"), "file_name", "left")

@@ -42,11 +42,20 @@ def _open(root_uri: str) -> tuple[FileSystem, str]:
     return filesystem, root.rstrip("/")
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    filesystem, path = _open(uri)
+    return filesystem.open_input_file(path)
+
+
 def _contents(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
     """The full path of everything in a folder, whether it is a folder, and any known size."""
     if not isinstance(filesystem, LocalFileSystem):
-        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-        yield from ((i.path, not i.is_file, i.size) for i in filesystem.get_file_info(selector))
+        # One folder at a time, whose entries HDFS limits. Object stores are left to `paging`.
+        for child in filesystem.get_file_info(FileSelector(folder, allow_not_found=True)):
+            yield child.path, not child.is_file, child.size
+            if recursive and not child.is_file:
+                yield from _contents(filesystem, child.path, recursive)
     elif os.path.isdir(folder):
         # A mounted folder can be streamed, where pyarrow would hold all of it in memory. Each size
         # would cost a request of its own here, and is left to `measure_files`.

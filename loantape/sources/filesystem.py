@@ -20,6 +20,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, as `matches` gives it and as Spark's readers take it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = _locate(spark, path)

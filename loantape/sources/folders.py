@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loantape.session import core_count
 from loantape.sources import file_tasks, filesystem
+from loantape.sources.paging import Pages, paged_listing, pages_of
 from loantape.sources.scratch import materialize, materialize_and_measure
 
 _LISTING = "path string, is_folder boolean, size_bytes bigint"
@@ -16,12 +17,16 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class Folder:
-    """Files under one root, named by their relative `file_path`. Executors do all the work."""
+    """Files under one root, named by their relative `file_path`. Executors do all the work.
 
-    def __init__(self, spark: SparkSession, root: str):
+    An object store is listed through `pages`, which need naming only if `pages_of` lacks them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pages: Pages | None = None):
         self.spark = spark
         self.root = root
         self._uri = filesystem.full_uri(spark, root)
+        self._pages = pages or pages_of(self._uri)
         self._tasks = core_count(spark)
 
     def has(self, path: str) -> bool:
@@ -30,6 +35,8 @@ class Folder:
 
     def listing(self, subfolder: str = "") -> DataFrame:
         """`file_path` and `size_bytes` of all files under a subfolder, empty ones included."""
+        if self._pages:
+            return paged_listing(self.spark, self._pages, f"{subfolder}/".lstrip("/"))
         start = self.spark.range(1, numPartitions=1).select(
             F.lit(subfolder).alias("path"), F.lit(True).alias("is_folder")
         )
@@ -57,12 +64,14 @@ class Folder:
         `size_bytes` call for. Only the paths are shuffled, never the text.
         """
         files, total = materialize_and_measure(files, "files-to-read", F.sum("size_bytes"))
+        tasks = max(self._tasks, total // _BYTES_PER_TASK)
+        return self.read_dealt(files.repartition(tasks, "file_path"))
+
+    def read_dealt(self, files: DataFrame) -> DataFrame:
+        """`read` for paths that are in the tasks which are to read them already."""
         schema = f"{files.schema.toDDL()}, content binary"
-        return (
-            files.repartition(max(self._tasks, total // _BYTES_PER_TASK), "file_path")
-            .mapInArrow(partial(file_tasks.read_files, self._uri), schema)
-            .select(*files.columns, F.col("content").cast("string").alias("body"))
-        )
+        contents = files.mapInArrow(partial(file_tasks.read_files, self._uri), schema)
+        return contents.select(*files.columns, F.col("content").cast("string").alias("body"))
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each `body` to its `file_path` now, and return each path with any `storage_error`.

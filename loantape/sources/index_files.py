@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantape import rules
+from loantape.functions.text import path_from_uri
 from loantape.sources.folders import Folder
 from loantape.sources.ordered import number_across_runs
 from loantape.sources.scratch import materialize
@@ -18,10 +19,8 @@ def read_index_lines(
     empty file, which Spark's text source would skip, is given one blank line, so that a quarter
     that was cut to nothing is reported as invalid and does not go missing unnoticed.
     """
-    # Spark reports the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}").select(
-        name.alias("source_file"),
+        path_from_uri("_metadata.file_name").alias("source_file"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_run"),
         F.monotonically_increasing_id().alias("_position"),

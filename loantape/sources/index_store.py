@@ -15,6 +15,8 @@ from loantape.session import temporary_settings, together
 from loantape.sources import filesystem
 from loantape.sources.ordered import number_as_stored
 from loantape.sources.outputs import IncompleteOutput, Seal, write_csv, write_parquet
+from loantape.sources.scratch import materialize, scratch_scope
+from loantape.sources.sorted_files import in_stored_order, merged
 from loantape.sources.tables import empty_table
 
 ASSET_INDEX = "asset_index"
@@ -24,6 +26,9 @@ CMBS_INDEX = "cmbs_index"
 _PUBLISHED = {name: header for name, header, _ in rules.INDEX_FIELDS}
 # Parquet also says where each entry came from, which breaks ties and tells repeats apart.
 _HEADERS = _PUBLISHED | {"source_file": "Source File", "line_no": "Line No"}
+_COLUMNS = {header: name for name, header in _HEADERS.items()}
+_ORDER = [_HEADERS[name] for name in ("cik", "date_filed", "source_file", "line_no")]
+_UNDATED_LAST = [_HEADERS["date_filed"]]
 _TYPES = {"date_filed": "date", "line_no": "bigint"}
 _SCHEMA = ", ".join(f"`{header}` {_TYPES.get(name, 'string')}" for name, header in _HEADERS.items())
 
@@ -47,11 +52,27 @@ class IndexStore:
 
     def write(self, entries: DataFrame, subsets: Mapping[str, Column]) -> None:
         """Sort entries once by filer and index order, and store each named subset of them."""
-        ordered = entries.select(*_HEADERS).orderBy("cik", index_order())
+        ordered = _sorted(entries)
         with temporary_settings(self.spark, _COALESCE_CACHED):
             ordered.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_subsets(ordered, subsets)
+        finally:
+            ordered.unpersist()
+
+    def merge(self, name: str, added: DataFrame, subsets: Mapping[str, Column]) -> None:
+        """Like `write`, for a stored index and further entries. Only those are sorted.
+
+        The stored files are sorted runs, through which the new entries are streamed.
+        """
+        with scratch_scope(self.spark):
+            run = materialize(_sorted(added).withColumnsRenamed(_HEADERS), "added-run")
+            # The merge is stored first, because it reads the very table that it replaces.
+            whole = materialize(merged(self._scan(name), run, _ORDER, _UNDATED_LAST), "merged")
+            self._write_subsets(in_stored_order(whole).withColumnsRenamed(_COLUMNS), subsets)
+
+    def _write_subsets(self, ordered: DataFrame, subsets: Mapping[str, Column]) -> None:
         with ExitStack() as stack:
-            stack.callback(ordered.unpersist)
             writes = []
             for name, keep in subsets.items():
                 tables = self._writes(name, ordered.where(keep))
@@ -72,12 +93,14 @@ class IndexStore:
 
     def read(self, name: str, numbered: bool = False) -> DataFrame:
         """The entries of an index. `numbered` adds `entry_no`, their stored place per filer."""
-        Seal(self.spark, self.folder, name).require(f"{name}.parquet")
-        rows = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{name}.parquet")
+        rows = self._scan(name)
         if numbered:
             rows = number_as_stored(rows, [_HEADERS["cik"]], "entry_no")
-        entries = rows.withColumnsRenamed({header: name for name, header in _HEADERS.items()})
-        return entries.withColumn("accession", accession_of(F.col("file_name")))
+        return rows.withColumnsRenamed(_COLUMNS).withColumn("accession", accession_of("file_name"))
+
+    def _scan(self, name: str) -> DataFrame:
+        Seal(self.spark, self.folder, name).require(f"{name}.parquet")
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{name}.parquet")
 
     def write_verdicts(self, verdicts: DataFrame) -> DataFrame:
         """Replace the deals' verdicts, and return them as written."""
@@ -91,3 +114,7 @@ class IndexStore:
         except IncompleteOutput:
             return empty_table(self.spark, _VERDICT_SCHEMA)
         return self.spark.read.schema(_VERDICT_SCHEMA).parquet(f"{self.folder}/{_VERDICTS}.parquet")
+
+
+def _sorted(entries: DataFrame) -> DataFrame:
+    return entries.select(*_HEADERS).orderBy("cik", index_order())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loantape.sources.scratch import materialize
 
 
-def _file_order(file_name: str) -> list[Column]:
+def file_order(file_name: str) -> list[Column]:
     """The task and file counters in a name such as `part-00012-<id>-c000.parquet`."""
     patterns = {"task": r"^part-(\d+)", "piece": r"[-.]c(\d+)\.[a-z.\d]*parquet$"}
     return [
@@ -21,11 +21,6 @@ def _file_order(file_name: str) -> list[Column]:
     ]
 
 
-def stored_position() -> Column:
-    """A sortable key for where a row of a Parquet scan lies in its folder."""
-    return F.struct(*_file_order("_metadata.file_name"), "_metadata.row_index")
-
-
 def number_across_runs(
     rows: DataFrame, group: Sequence[str], run_order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -52,7 +47,7 @@ def number_as_stored(scan: DataFrame, group: Sequence[str], name: str) -> DataFr
     rows = scan.withColumns(
         {"_run": F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index")}
     )
-    return number_across_runs(rows, group, _file_order("_run"), name)
+    return number_across_runs(rows, group, file_order("_run"), name)
 
 
 def number_rows(

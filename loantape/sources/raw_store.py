@@ -2,81 +2,38 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantape import rules
 from loantape.functions.filings import raw_path
-from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
-from loantape.sources.outputs import IncompleteOutput
+from loantape.sources.pack import FilingPack
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import empty_table, read_table
-from loantape.sources.texts import candidate_texts, spread
-
-# The path of a filer's copy of a filing. Any other file in the folder is a stray.
-FILING_PATH = rf"^raw/(\d{{{rules.CIK_WIDTH}}})/([^/]+)\.txt\z"
+from loantape.sources.texts import Texts, TextTable, in_turn
 
 _LISTING_SCHEMA = "file_path string, size_bytes bigint, is_packed boolean"
-_PACK_SCHEMA = "cik string, accession string, file_path string, size_bytes bigint, text string"
-
-
-def scan_filings(folder: Folder, known: DataFrame | None = None) -> DataFrame:
-    """One row per raw filing that is not empty, with its whole `text` and the keys in its path.
-
-    Files whose `file_path` is among the `known` ones are not opened.
-    """
-    is_filing = F.col("file_path").rlike(FILING_PATH) & (F.col("size_bytes") > 0)
-    files = folder.listing("raw").where(is_filing)
-    if known is not None:
-        files = files.join(known, "file_path", "left_anti")
-    return folder.read(files).select(
-        F.regexp_extract("file_path", FILING_PATH, 1).alias("cik"),
-        F.regexp_extract("file_path", FILING_PATH, 2).alias("accession"),
-        "file_path",
-        "size_bytes",
-        F.col("body").alias("text"),
-    )
-
-
-def _pack(spark: SparkSession, pack_dir: str) -> AppendTable:
-    return AppendTable(spark, f"{pack_dir}/packed_filings", _PACK_SCHEMA)
-
-
-def pack_filings(folder: Folder, pack_dir: str) -> DataFrame:
-    """Copy the raw filings into one table, which is far cheaper to scan than its small files.
-
-    A later run adds the new files and keeps the rest, even if their loose copies are gone by then.
-    """
-    pack = _pack(folder.spark, pack_dir)
-    pack.append(scan_filings(folder, pack.read()))
-    return pack.read()
 
 
 @dataclass(frozen=True)
 class PackedFiles:
-    """Landed files kept as tables: their listing, and their texts under `key`."""
+    """Landed files kept as tables: their listing, and their texts once per filing."""
 
     listing: DataFrame
-    texts: DataFrame
-    key: str
+    texts: Texts
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "PackedFiles":
-        """The `landed_files` listing, whose texts are in `submissions` once per filing."""
+        """The `landed_files` listing, whose texts are in `submissions`."""
         listing = read_table(spark, data_dir, "landed_files")
-        return cls(listing, read_table(spark, data_dir, "submissions"), "accession")
+        return cls(listing, TextTable(read_table(spark, data_dir, "submissions")))
 
     @classmethod
     def from_pack(cls, spark: SparkSession, pack_dir: str) -> "PackedFiles":
-        """The table that `pack_filings` wrote to a folder."""
-        pack = _pack(spark, pack_dir)
-        if not pack.batches():
-            raise IncompleteOutput(f"There are no packed filings in {pack_dir}.")
-        files = pack.read()
-        return cls(files, files.withColumnRenamed("text", "body"), "file_path")
+        """The `FilingPack` in a folder."""
+        pack = FilingPack.open(spark, pack_dir)
+        return cls(pack.listing(), pack)
 
 
 @dataclass(frozen=True)
@@ -102,12 +59,11 @@ class RawStore:
         return listing
 
     def parsed(self, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Per `accession` of some listing rows, what `parse` puts in place of its `body`.
+        """What `parse` makes of the `accession` and `body` of the filings in some listing rows.
 
-        Joint filers' copies are alike, so one that is not empty is read for each filing. Texts are
-        parsed in the tasks that read them, and only the results are joined.
+        Joint filers' copies are alike, so one that is not empty is read for each filing. No other
+        text is parsed, and each is parsed in the task that reads it.
         """
-        key = self.packed.key if self.packed else "accession"
         copies = materialize(
             files.where(F.col("size_bytes") != 0)
             .groupBy("accession")
@@ -115,13 +71,10 @@ class RawStore:
             .select("accession", "copy.*"),
             "copies",
         )
-        parts = [empty_table(self.folder.spark, f"{key} string, body string")]
+        waves = [empty_table(self.folder.spark, "accession string, body string")]
         if self.packed:
-            texts = self.packed.texts
-            parts.append(spread(candidate_texts(copies.where("is_packed"), texts, key), texts))
-        parts = [part.withColumn("is_packed", F.lit(True)) for part in parts]
+            waves = self.packed.texts.waves(copies.where("is_packed").select("accession"))
         if self.folder.has("raw"):
-            parts.append(self.folder.read(copies.where(~F.col("is_packed"))))
-        copy = [key, "is_packed"]
-        results = parse(reduce(DataFrame.union, (part.select(*copy, "body") for part in parts)))
-        return results.join(copies, copy).select("accession", *results.drop(*copy).columns)
+            loose = self.folder.read(copies.where(~F.col("is_packed")))
+            waves[-1] = waves[-1].union(loose.select("accession", "body"))
+        return in_turn(waves, parse)

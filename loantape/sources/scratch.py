@@ -55,9 +55,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def stored_at(rows: DataFrame, path: str) -> DataFrame:
+def stored_at(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write rows to a new path, and return them as a scan of it."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,48 +1,120 @@
-"""Pick submissions out of a table of texts while moving as little text as possible."""
+"""Pick filings out of a table of texts. The keys travel to the texts, and no text is shuffled."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from math import ceil
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from loantape.functions.filings import has_cmbs_marker
 from loantape.session import core_count
-from loantape.sources.scratch import materialize_and_measure
+from loantape.sources.scratch import materialize, scratch_path, stored_at
+from loantape.sources.tables import empty_table
 
-# Up to this many short key rows are broadcast, which is some 200 MB at the most.
-MAX_BROADCAST_KEYS = 1_000_000
+# No wave has more of the short wanted rows, which makes some 200 MB at the most.
+WAVE_KEYS = 1_000_000
 
+# Decoding a file costs about a sixteenth of parsing its filings.
+_MAX_SLICES = 16
 
-def spread(texts: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal texts out to all cores if their scan has too few splits to occupy them.
 
-    Filings compress some fortyfold, so a few small files can hide minutes of parsing. A table
-    with enough splits is left where it is. `scan` is the table under `texts`, if they differ.
-    """
-    cores = core_count(texts.sparkSession)
-    splits = (texts if scan is None else scan).rdd.getNumPartitions()
-    return texts if splits >= cores else texts.repartition(cores, *texts.drop("body").columns)
+class Texts(Protocol):
+    """Texts by `accession`, of which each has one at most."""
 
+    def waves(self, wanted: DataFrame) -> list[DataFrame]:
+        """The wanted rows that have a text, with it as `body`, in one or more parts.
 
-def candidate_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """`key` and `body` of at least the wanted texts, left in the tasks that read them.
+        No other text leaves its scan. The parts are meant for `in_turn`.
+        """
+
+    def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
+        """At least each wanted `accession` that has a text, once, and whether it `has_marker`."""
 
-    The caller reduces each text there and joins what is left, so no text is ever shuffled. `wanted`
-    is a stored table. If it is short enough to broadcast, the unwanted texts are skipped first.
-    """
-    served = _served(texts, key)
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return served
-    return served.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
+def text_schema(wanted: DataFrame) -> StructType:
+    """The schema of the `waves` for some rows."""
+    return wanted.schema.toNullable().add("body", StringType())
 
-def attach_texts(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """Join short rows to the `body` of their key, in order to copy it. Rows without one drop out.
 
-    The short side is broadcast if it is small enough. The hints also stop Spark from broadcasting
-    the texts, whose size it takes from compressed bytes.
+def in_turn(waves: Sequence[DataFrame], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` makes of all waves. Each result is stored before the next wave starts."""
+    *earlier, last = waves
+    results = [materialize(work(wave), "wave") for wave in earlier]
+    return reduce(DataFrame.union, results, work(last))
+
+
+@dataclass(frozen=True)
+class TextTable:
+    """`Texts` in any stored table of `accession` and `body`, however its rows are laid out.
+
+    A scan of the accessions alone tells which file holds each wanted text. The keys are then
+    broadcast in waves of bounded size, each to the scan of just its own files. A table that is
+    asked often, or for billions of texts, is better copied into a `FilingPack`.
     """
-    wanted, count = materialize_and_measure(wanted, "wanted-texts", F.count("*"))
-    strategy = "broadcast" if count <= MAX_BROADCAST_KEYS else "merge"
-    return spread(_served(texts, key).join(wanted.hint(strategy), key), texts)
 
+    table: DataFrame
+
+    def waves(self, wanted: DataFrame) -> list[DataFrame]:
+        located = wanted.join(self.table.select("accession", _file().alias("_file")), "accession")
+        keys = stored_at(
+            located.hint("rebalance", "_file").sortWithinPartitions("_file"),
+            scratch_path(wanted.sparkSession, "wanted-texts"),
+            maxRecordsPerFile=WAVE_KEYS,
+        )
+        # Only names of files are collected, which the scans have listed on the driver already.
+        key_files = keys.groupBy(_file().alias("name")).agg(
+            F.count("*").alias("size"), F.collect_set("_file").alias("text_files")
+        )
+        waves = [self._wave(keys, some) for some in _filling_waves(key_files.collect())]
+        return waves or [empty_table(wanted.sparkSession, text_schema(wanted))]
+
+    def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
+        found = has_cmbs_marker(F.col("body"), markers).alias("has_marker")
+        waves = self.waves(wanted.select("accession").distinct())
+        return in_turn(waves, lambda texts: texts.select("accession", found))
+
+    def _wave(self, keys: DataFrame, key_files: Sequence[Row]) -> DataFrame:
+        own_keys = keys.where(_file().isin([file.name for file in key_files])).drop("_file")
+        text_files = sorted({name for file in key_files for name in file.text_files})
+        texts = self.table.where(_file().isin(text_files)).select("accession", "body").dropna()
+        joined = _sliced(texts).join(F.broadcast(own_keys), "accession")
+        return joined.select(*own_keys.columns, "body")
 
-def _served(texts: DataFrame, key: str) -> DataFrame:
-    return texts.select(key, "body").where(F.col("body").isNotNull())
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _filling_waves(key_files: Sequence[Row]) -> list[list[Row]]:
+    waves, room = [], 0
+    for file in sorted(key_files):
+        if file.size > room:
+            waves.append([])
+            room = WAVE_KEYS
+        waves[-1].append(file)
+        room -= file.size
+    return waves
+
+
+def _sliced(texts: DataFrame) -> DataFrame:
+    """Let several tasks each take a slice of a split, if there are fewer splits than cores."""
+    splits = max(texts.rdd.getNumPartitions(), 1)
+    slices = min(ceil(core_count(texts.sparkSession) / splits), _MAX_SLICES)
+    own = F.pmod(F.xxhash64("accession"), F.lit(slices))
+    return reduce(DataFrame.union, (texts.where(own == number) for number in range(slices)))
+
+
+def spread(texts: DataFrame) -> DataFrame:
+    """Deal a whole table of texts out to all cores, if it has too few splits to occupy them.
+
+    Filings compress some fortyfold, so a few small files can hide minutes of parsing. A table
+    with enough splits is left where it is.
+    """
+    cores = core_count(texts.sparkSession)
+    if texts.rdd.getNumPartitions() >= cores:
+        return texts
+    return texts.repartition(cores, *texts.drop("body").columns)

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -69,3 +70,11 @@ def final_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def exchanged_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that a query's plan shuffles or broadcasts."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) \w*Exchange\nInput \[\d+]: (.*)", printed.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

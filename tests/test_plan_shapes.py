@@ -1,25 +1,13 @@
 """Properties of the physical plans that decide whether a query holds up at scale."""
 
 import re
-from contextlib import redirect_stdout
-from functools import partial
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
-from loantape.functions.filings import accession_of, has_cmbs_marker
-from loantape.operators import assets
 from loantape.operators.skew import join_hot_keys
 from loantape.plans import cleaning, extraction, performance
 from loantape.session import temporary_settings
-from loantape.sources import texts
-from loantape.sources.archive import TableArchive
-from loantape.sources.folders import Folder
-from loantape.sources.raw_store import PackedFiles, RawStore
-from loantape.sources.scratch import materialize
-from loantape.sources.tables import read_table
-from tests.builders import dictionary
 from tests.support import final_plan
 
 
@@ -49,33 +37,6 @@ def test_xml_is_parsed_once_and_in_the_jvm(spark, tables, query):
     assert not re.search("Python|MapInArrow|ExistingRDD", plan)
 
 
-def exchanged_columns(rows):
-    """The names of all columns that a query's plan shuffles or broadcasts."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    inputs = re.findall(r"\) \w*Exchange\nInput \[\d+]: (.*)", printed.getvalue())
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
-
-
-@pytest.mark.parametrize("broadcast_keys", [0, 1_000_000])
-def test_classification_and_extraction_exchange_no_text_at_any_size(
-    spark, tables, tmp_path, monkeypatch, broadcast_keys
-):
-    monkeypatch.setattr(texts, "MAX_BROADCAST_KEYS", broadcast_keys)
-    splits = 2 * spark.sparkContext.defaultParallelism
-    submissions = materialize(read_table(spark, tables, "submissions").repartition(splits), "texts")
-    listing = read_table(spark, tables, "landed_files")
-    raw = RawStore(Folder(spark, str(tmp_path)), PackedFiles(listing, submissions, "accession"))
-    files = listing.withColumns({"accession": accession_of("file_path"), "is_packed": F.lit(True)})
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for result in (
-            TableArchive(submissions).inspect(files, "is_cmbs", has_cmbs_marker),
-            raw.parsed(files, partial(assets.extract_submissions, dictionary=dictionary())),
-        ):
-            moved = exchanged_columns(result)
-            assert "accession" in moved and not moved & {"body", "head", "block"}
-
-
 def test_roll_rates_shuffle_the_loan_rows_only_for_cleaning_and_for_their_properties(spark, tables):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(performance.delinquency_transitions(spark, tables))

@@ -13,17 +13,16 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from loantape.functions.filings import accession_of
 from loantape.jobs.indexes import build_indexes, download_index_files
 from loantape.operators import index
 from loantape.session import temporary_settings, together
-from loantape.sources import file_tasks, scratch, texts
+from loantape.sources import file_tasks, scratch
 from loantape.sources.archive import WebArchive
 from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
 from loantape.sources.index_files import read_index_lines
 from loantape.sources.index_store import IndexStore
-from loantape.sources.raw_store import PackedFiles, RawStore, pack_filings
+from loantape.sources.inventory import scan_filings
 from tests.builders import HEADER, entry, frame, index_rows, write_files
 from tests.support import tuples
 
@@ -120,30 +119,12 @@ def test_a_failing_write_is_retried_before_it_is_reported(tmp_path, monkeypatch,
     assert [path.name for path in tmp_path.iterdir()] == ["a.txt"] * stored
 
 
-def test_packing_skips_strays_and_the_pack_serves_as_a_raw_store(spark, tmp_path):
-    text = "﻿é\r\n🏢\r"
+def test_a_scan_reads_each_filing_whole_and_skips_strays_and_empty_files(spark, tmp_path):
+    text = "\ufeffé\r\n🏢\r"
     strays = dict.fromkeys(["raw/1/a.txt", "raw/0000000001/a.TXT", "raw/a.txt"], "stray")
     write_files(tmp_path, {"raw/0000000001/a.txt": text, "raw/0000000001/b.txt": "", **strays})
-    folder = Folder(spark, str(tmp_path))
-    pack = pack_filings(folder, str(tmp_path / "pack"))
-    assert tuples(pack, "cik", "accession", "text") == [("0000000001", "a", text)]
-
-    write_files(tmp_path, {"raw/0000000002/a.txt": text, "raw/0000000002/c.txt": "later"})
-    store = RawStore(folder, PackedFiles.from_pack(spark, str(tmp_path / "pack")))
-    expected = [(f"{cik:010}", f"edgar/{name}.txt") for cik in (1, 2) for name in "abc"]
-    files = store.listing(frame(spark, "cik string, file_name string", expected))
-    files = files.withColumn("accession", accession_of("file_path"))
-    assert tuples(files, "accession", "is_packed") == [
-        ("a", False), ("a", True), ("b", False), ("c", False)
-    ]
-    assert tuples(store.parsed(files, lambda texts: texts)) == [("a", text), ("c", "later")]
-
-
-def test_packing_again_adds_new_files_and_keeps_those_that_are_gone(spark, tmp_path):
-    for root, names in (("first", "ab"), ("second", "bc")):
-        write_files(tmp_path / root, {f"raw/0000000001/{name}.txt": name for name in names})
-        pack = pack_filings(Folder(spark, str(tmp_path / root)), str(tmp_path / "pack"))
-    assert tuples(pack, "text") == [("a",), ("b",), ("c",)]
+    filings = scan_filings(Folder(spark, str(tmp_path)))
+    assert tuples(filings, "cik", "accession", "text") == [("0000000001", "a", text)]
 
 
 def test_the_task_files_of_a_killed_append_are_not_committed_later(spark, tmp_path):
@@ -155,14 +136,6 @@ def test_the_task_files_of_a_killed_append_are_not_committed_later(spark, tmp_pa
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_a_long_list_of_wanted_texts_is_joined_without_broadcasting_it(spark, monkeypatch):
-    monkeypatch.setattr(texts, "MAX_BROADCAST_KEYS", 10)
-    table = spark.range(3000).selectExpr("string(id) accession", "if(id = 0, null, 'x') body")
-    wanted = spark.range(0, 6000, 3).selectExpr("string(id) accession")
-    found = tuples(texts.attach_texts(wanted, table, "accession"))
-    assert found == sorted((str(number), "x") for number in range(3, 3000, 3))
-
-
 def test_missing_index_files_are_fetched_from_the_archive(spark, tmp_path):
     write_files(tmp_path, {f"site/full-index/2021/QTR{n}/form.idx": f"served {n}" for n in (1, 2)})
     write_files(tmp_path, {"index/2021Q1_form.idx": "present"})
