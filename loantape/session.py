@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import RLock
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,7 +24,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = RLock()
+_settings_lock = Lock()
+# Per session and setting, its own value followed by that of each open block.
+_overridden: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def session_builder(name: str = "loantape") -> SparkSession.Builder:
@@ -52,19 +54,34 @@ def is_case_sensitive(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a block, and leave the caller's session as it was."""
-    with _settings_lock:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
+    """Change settings for a block, and leave the caller's session as it was.
+
+    Blocks of several threads may overlap. The latest that is still open decides a setting.
+    """
+    block = object()
+    try:
+        with _settings_lock:
             for name, value in settings.items():
+                values = _overridden.setdefault((spark, name), {None: spark.conf.get(name, None)})
+                values[block] = value
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+        yield
+    finally:
+        with _settings_lock:
+            for name in (name for name in settings if (spark, name) in _overridden):
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overridden[spark, name]
+    values.pop(block, None)
+    *others, latest = values.values()
+    if latest is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, latest)
+    if not others:
+        del _overridden[spark, name]
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

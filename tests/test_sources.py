@@ -4,6 +4,7 @@ import csv
 from datetime import date
 from io import BytesIO
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
@@ -184,6 +185,17 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert before.exists() and stored().exists() and not inside.exists() and not in_thread.exists()
 
 
+def test_settings_of_overlapping_blocks_neither_wait_for_each_other_nor_linger(spark):
+    name, all_inside = "spark.sql.files.maxRecordsPerFile", Barrier(2, timeout=30)
+
+    def block():
+        with temporary_settings(spark, {name: "1000000000"}):
+            all_inside.wait()
+            return spark.conf.get(name)
+
+    assert together(spark, block, block) == ["1000000000"] * 2 and spark.conf.get(name) == "0"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={"spark.master": "yarn"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
