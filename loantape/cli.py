@@ -5,7 +5,6 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +15,11 @@ from loantape.jobs.classification import build_cmbs_index
 from loantape.jobs.combine import combine_trusts
 from loantape.jobs.download import download_filings
 from loantape.jobs.indexes import build_indexes, download_index_files, update_indexes
-from loantape.jobs.panels import PanelJob
+from loantape.jobs.migration import migrate_panels
+from loantape.jobs.panels import PanelJob, PanelTables
 from loantape.jobs.recleaning import store_cleaned_reports
+from loantape.jobs.repair import store_repaired_panel
+from loantape.jobs.salvage import salvage_filings
 from loantape.operators.downloads import fetch_summary
 from loantape.operators.index import InvalidIndexFile
 from loantape.plans import runs
@@ -39,7 +41,7 @@ from loantape.streaming.alerts import DefaultAlerts
 from loantape.streaming.ingest import SubmissionIngest
 from loantape.streaming.intake import IntakeCounts
 from loantape.streaming.pairing import RecordPairing
-from loantape.streaming.panel import LivePanel
+from loantape.streaming.panel import LivePanel, SubmissionPanel
 from loantape.streaming.readiness import TrustReadiness
 from loantape.streaming.runner import StreamHome
 
@@ -112,8 +114,26 @@ def _panels(spark: SparkSession, args: Namespace) -> None:
     """Job 4: extract and clean the eligible filings into one folder per trust."""
     dictionary = DataDictionary.read(spark, args.dictionary)
     store = TrustStore(spark, args.out, panel_schemas(dictionary))
-    indexes, raw = IndexStore(spark, args.indexes), _raw(spark, args)
-    PanelJob(indexes, raw, dictionary, store, args.waves).build(keep_extracts=args.keep_extracts)
+    indexes = IndexStore(spark, args.indexes)
+    job = PanelJob(_raw(spark, args), dictionary, store, args.waves, indexes=indexes)
+    job.build(keep_extracts=args.keep_extracts)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Bring the per-trust tables up to an edited data dictionary."""
+    stored = PanelTables.open(_raw(spark, args), args.trusts, args.waves)
+    migrate_panels(stored, DataDictionary.read(spark, args.dictionary))
+
+
+def _salvage(spark: SparkSession, args: Namespace) -> None:
+    """Write second panels that also hold the sound loans of the failed filings."""
+    fates = salvage_filings(PanelTables.open(_raw(spark, args), args.trusts), args.out)
+    log.info("Fragments by outcome: %s", dict(fates.groupBy("outcome").count().collect()))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a monthly panel without gaps or impossible values, and a log of every change."""
+    store_repaired_panel(Inputs(spark, args.data_dir).property_months, args.out)
 
 
 def _combine(spark: SparkSession, args: Namespace) -> None:
@@ -177,15 +197,17 @@ def _readiness(home: StreamHome, inputs: Inputs) -> TrustReadiness:
     return job
 
 
-def _ingest_into_panel(home: StreamHome, inputs: Inputs) -> SubmissionIngest:
-    follower = partial(LivePanel(home).add_extracts, inputs.eligible_files)
-    return SubmissionIngest(home, inputs.dictionary, [follower])
+def _submission_panel(home: StreamHome, inputs: Inputs) -> SubmissionPanel:
+    job = SubmissionPanel(home, inputs.dictionary)
+    if not job.is_settled():
+        job.settle(inputs.eligible_files)
+    return job
 
 
 # How each streaming job is set up, and the tables whose streams it reads.
 _STREAMS = {
     "ingest": (lambda home, inputs: SubmissionIngest(home, inputs.dictionary), ["submissions"]),
-    "ingest-panel": (_ingest_into_panel, ["submissions"]),
+    "ingest-panel": (_submission_panel, ["submissions"]),
     "readiness": (_readiness, ["landed_files"]),
     "panel": (lambda home, _: LivePanel(home), ["loan_reports"]),
     "intake": (lambda home, _: IntakeCounts(home), ["loan_reports"]),
@@ -197,7 +219,7 @@ _STREAMS = {
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in <inbox>/<table>."""
     set_up, tables = _STREAMS[args.job]
-    home = StreamHome(spark, args.out, args.every, buckets=args.buckets)
+    home = StreamHome(spark, args.out, args.every, fold_every=args.fold_every)
     job = set_up(home, Inputs(spark, args.data_dir))
     streams = (stream_table(spark, f"{args.inbox}/{t}", t, args.files_per_batch) for t in tables)
     job.start(*streams).awaitTermination()
@@ -229,7 +251,7 @@ _ARGUMENTS = {
     "--fresh": {"action": "store_true", "help": "start over even if the last run was stopped"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--reuse-verdicts": {"action": "store_true", "help": "ask only about new or changed deals"},
-    "--buckets": {"type": int, "help": "hash buckets of the job's tables, fixed by its first run"},
+    "--fold-every": {"type": int, "help": "compact the job's tables after this many batches"},
     "--files-per-batch": {"type": int, "default": 1000},
 }
 
@@ -253,6 +275,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
         _add_quarter,
         ("quarter", "index_files", "dictionary", "out", *_ARCHIVE, *_PACKED),
     ),
+    "migrate": (_migrate, ("trusts", "raw_root", "dictionary", *_PACKED, "--waves")),
+    "salvage": (_salvage, ("trusts", "raw_root", "out", *_PACKED)),
+    "repair": (_repair, ("data_dir", "out")),
     "inventory": (_inventory, ("raw_root", "out")),
     "pack": (_pack, ("raw_root", "out")),
     "pack-tables": (_pack_tables, ("data_dir", "out")),
@@ -260,7 +285,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "query": (_query, ("query", "data_dir", "out")),
     "stream": (
         _stream,
-        ("job", "data_dir", "inbox", "out", "--every", "--files-per-batch", "--buckets"),
+        ("job", "data_dir", "inbox", "out", "--every", "--files-per-batch", "--fold-every"),
     ),
 }
 

@@ -33,6 +33,19 @@ def asset_block(head: Column) -> Column:
     return F.when(head.contains(_OPENING), F.concat(F.lit(_OPENING), inside, F.lit(_CLOSING)))
 
 
+def lone_assets(body: Column) -> Column:
+    """Each text from `<assets>` to the next closing tag, with neither between, as a whole block.
+
+    The search ends with the first asset block, or with the submission if no block is closed.
+    """
+    pieces = F.split(F.substring_index(body, _CLOSING, 1), "<assets>")
+    closed = F.filter(pieces, lambda piece, place: (place > 0) & piece.contains("</assets>"))
+    start, end = F.lit(f"{_OPENING}><assets>"), F.lit(f"</assets>{_CLOSING}")
+    return F.transform(
+        closed, lambda piece: F.concat(start, F.substring_index(piece, "</assets>", 1), end)
+    )
+
+
 def likely_fault(block: Column) -> Column:
     """An excerpt around the first common XML mistake in a block, or an empty string."""
     return F.regexp_extract(block, _COMMON_FAULTS, 0)

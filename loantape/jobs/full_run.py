@@ -58,7 +58,7 @@ class Workspace:
     @property
     def panel_job(self) -> PanelJob:
         """The job that fills the per-trust tables."""
-        return PanelJob(self.indexes, self.raw, self.dictionary, self.trusts, self.waves)
+        return PanelJob(self.raw, self.dictionary, self.trusts, self.waves, indexes=self.indexes)
 
 
 def run_all(lines: DataFrame, archive: Archive, workspace: Workspace, resume: bool = True) -> None:

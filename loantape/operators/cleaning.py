@@ -66,20 +66,19 @@ def aligned_properties(
     return join_hot_keys(properties, loans, [columns.loan, columns.filing], "left_semi")
 
 
-def clean_loans_in_order(reports: DataFrame, columns: ReportColumns = REPORTS) -> DataFrame:
-    """`clean_loans` with `first_seen`, a sort key for where each loan was first reported.
+def standing_in_order(reports: DataFrame, columns: ReportColumns = REPORTS) -> DataFrame:
+    """The standing reports, with whether their amount `is_usual` and with `first_seen`.
 
-    That report may be superseded or rejected, so its place is carried through both checks.
+    That is a sort key for where the loan was first reported, even if that report was superseded.
     """
     order = F.struct(*columns.order)
     periods = reports.groupBy(*columns.key).agg(
         F.max_by(F.struct("*"), order).alias("standing"), F.min(order).alias("first_seen")
     )
     earliest = F.min("first_seen").over(Window.partitionBy(columns.loan))
-    checked = periods.select("standing.*", "first_seen").withColumns(
-        {"first_seen": earliest, "_usual": has_usual_amount(columns)}
+    return periods.select("standing.*", "first_seen").withColumns(
+        {"first_seen": earliest, "is_usual": has_usual_amount(columns)}
     )
-    return checked.where("_usual").drop("_usual")
 
 
 def with_loan_order(

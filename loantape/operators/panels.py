@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loantape.operators import cleaning
 from loantape.operators.skew import last_per_key
+from loantape.sources.dictionary import DataDictionary
 from loantape.sources.scratch import materialize
 
 PANEL = cleaning.ReportColumns(
@@ -42,34 +43,55 @@ def loan_id(cik: Column | str, asset_number: Column | str) -> Column:
     return F.concat(cik, F.lit("-"), asset_number)
 
 
+def require_key_variables(dictionary: DataDictionary) -> None:
+    """Refuse a dictionary under which the panels could not be cleaned, or stored by trust."""
+    for sheet, names in {"loan": {"CIK", *PANEL.key, PANEL.amount}, "property": {"CIK"}}.items():
+        if missing := names - set(dictionary.schema(sheet).names):
+            raise ValueError(f"The {sheet} sheet lacks {', '.join(sorted(missing))}.")
+
+
 def stamped_rows(filings: DataFrame, extracts: DataFrame, sheet: str) -> DataFrame:
     """The uncleaned rows of one sheet, stamped with the index entry that each came from."""
-    identifier = loan_id("CIK", "assetNumber")
-    return (
-        filings.where(F.col("size_bytes") != 0)
-        .join(extracts, "accession")
-        .select(*(F.col(c).alias(name) for name, c in _STAMPS.items()), "entry_no", F.inline(sheet))
-        .withColumns({"loanID": identifier, "propertyID": identifier})
-    )
+    landed = filings.where(F.col("size_bytes") != 0)
+    rows = _stamped(landed.join(extracts, "accession"), F.inline(sheet))
+    return rows.withColumn("propertyID", F.col("loanID"))
 
 
 def filing_outcomes(filings: DataFrame, extracts: DataFrame) -> DataFrame:
     """Add to each filing the `reason` and `detail` of its failure; null if it was parsed."""
-    verdicts = extracts.select("accession", "reason", "detail", F.lit(True).alias("was_read"))
+    return _with_outcome(filings, extracts.select("accession", "reason", "detail"), "left")
+
+
+def loans_or_failure(filings: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Per filing that has an extract, its stamped loan rows, or one row with why it failed."""
+    loans = F.when(F.isnull("reason"), F.col("loan"))
+    joined = _with_outcome(filings, extracts, "inner")
+    rows = _stamped(joined, "reason", "detail", F.inline_outer(loans))
+    return rows.where(F.isnotnull("reason") | F.isnotnull("asset_pos"))
+
+
+def _stamped(filings: DataFrame, *columns: Column | str) -> DataFrame:
+    stamps = (F.col(column).alias(name) for name, column in _STAMPS.items())
+    rows = filings.select(*stamps, "entry_no", *columns)
+    return rows.withColumn("loanID", loan_id("CIK", "assetNumber"))
+
+
+def _with_outcome(filings: DataFrame, extracts: DataFrame, how: str) -> DataFrame:
     is_empty, is_missing = F.col("size_bytes") == 0, F.isnull("was_read")
     no_text = F.when(is_empty, "the file is empty").when(is_missing, "the text is missing")
     outcome = {
         "reason": F.when(no_text.isNull(), F.col("reason")).otherwise("no_asset_block"),
         "detail": F.coalesce(no_text, "detail"),
     }
-    return filings.join(verdicts, "accession", "left").withColumns(outcome).drop("was_read")
+    joined = filings.join(extracts.withColumn("was_read", F.lit(True)), "accession", how)
+    return joined.withColumns(outcome).drop("was_read")
 
 
 def cleaned_tables(
     loans: DataFrame, properties: DataFrame | None, columns: cleaning.ReportColumns
 ) -> dict[str, OrderedRows]:
     """Clean loans and properties, and order both by loan, as first reported, and then by filing."""
-    clean = materialize(cleaning.clean_loans_in_order(loans, columns), "clean-loans")
+    clean = materialize(cleaning.standing_in_order(loans, columns).where("is_usual"), "clean-loans")
     order = ("first_seen", *columns.order)
     tables = {"loan": OrderedRows(clean, order)}
     if properties is not None:

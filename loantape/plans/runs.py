@@ -18,8 +18,10 @@ from loantape.jobs.indexes import append_quarter, build_indexes
 from loantape.jobs.panels import PanelJob
 from loantape.jobs.recleaning import store_cleaned_reports
 from loantape.jobs.refresh import refresh_panels
+from loantape.jobs.repair import store_repaired_panel
+from loantape.jobs.salvage import salvage_filings
 from loantape.operators import deals, index, portfolios
-from loantape.operators.panels import PANEL
+from loantape.operators.panels import PANEL, loan_id
 from loantape.plans.inputs import Inputs
 from loantape.plans.selection import ENTRY_COLUMNS
 from loantape.sources.folders import Folder
@@ -59,7 +61,7 @@ def _prepare(inputs: Inputs, lines: DataFrame, root: str) -> tuple[IndexStore, R
     return indexes, RawStore(Folder(spark, root), inputs.landed)
 
 
-def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: str) -> PanelJob:
+def build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: str) -> PanelJob:
     """Build the per-trust tables from what has landed, without downloading more.
 
     Output that is kept always has all three tables. A trial run builds only those that it names.
@@ -67,13 +69,14 @@ def _build_panels(inputs: Inputs, lines: DataFrame, out_dir: OutDir, *tables: st
     root = _root(inputs.spark, out_dir)
     schemas = panel_schemas(inputs.dictionary, TABLES if out_dir else tables)
     store = TrustStore(inputs.spark, f"{root}/trusts", schemas)
-    job = PanelJob(*_prepare(inputs, lines, root), inputs.dictionary, store)
+    indexes, raw = _prepare(inputs, lines, root)
+    job = PanelJob(raw, inputs.dictionary, store, indexes=indexes)
     job.build()
     return job
 
 
 def _built_table(inputs: Inputs, out_dir: OutDir, table: str) -> DataFrame:
-    job = _build_panels(inputs, inputs.table("index_lines"), out_dir, table, "failed")
+    job = build_panels(inputs, inputs.table("index_lines"), out_dir, table, "failed")
     return job.store.read(table)
 
 
@@ -159,7 +162,7 @@ def _one_quarter_behind(inputs: Inputs, out_dir: OutDir) -> PanelJob:
     """A job whose indexes have the newest quarter, while its tables were built without it."""
     lines = inputs.table("index_lines")
     quarter = index.newest_quarter(lines)
-    job = _build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir, "loan")
+    job = build_panels(inputs, lines.where(index.file_quarter() != quarter), out_dir, "loan")
     append_quarter(lines, quarter, job.indexes)
     build_cmbs_index(job.indexes, inputs.archive, job.indexes, reuse_verdicts=True)
     return job
@@ -178,11 +181,30 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None
 def analysis_tables_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Go from raw submissions to the tables that analyses read, and return their monthly panel."""
     inputs, root = Inputs(spark, data_dir), _root(spark, out_dir)
-    job = _build_panels(inputs, inputs.table("index_lines"), root)
+    job = build_panels(inputs, inputs.table("index_lines"), root)
     export_reports(job.store, f"{root}/reports")
     return Inputs(spark, f"{root}/reports").property_months
 
 
+def failed_filing_salvage(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Recover the sound loans of the failed filings, and return what became of each fragment."""
+    inputs, root = Inputs(spark, data_dir), _root(spark, out_dir)
+    job = build_panels(inputs, inputs.table("index_lines"), root)
+    terms = (*PANEL.period, PANEL.amount, "endingBalanceAmount", "paymentStatusCode")
+    return salvage_filings(job, f"{root}/salvaged").select(
+        *("cik", "entry_no", "accession", "fragment_pos", "outcome"),
+        loan_id("cik", "loan.assetNumber").alias("loanID"),
+        *(f"loan.{name}" for name in terms),
+        *("property.propertyName", "property.valuationAmount"),
+    )
+
+
+def panel_repair(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Close the monthly panel's gaps, replace impossible values, and log every change."""
+    months = Inputs(spark, data_dir).property_months
+    return store_repaired_panel(months, f"{_root(spark, out_dir)}/repaired")
+
+
 def pool_reconciliation(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Total each trust's whole pool over both panels, and store why any report is in neither."""
     inputs, folder = Inputs(spark, data_dir), f"{_root(spark, out_dir)}/pools"

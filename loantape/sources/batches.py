@@ -5,25 +5,16 @@ dead one left in the folder, and so doubles their rows. Here every batch has a f
 which counts only once Spark has marked it `_SUCCESS`. A batch that was cut off is written again.
 """
 
-import re
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loantape.sources import filesystem
 from loantape.sources.tables import empty_table
 
 
-class Part(NamedTuple):
-    """The rows that one batch has for one bucket."""
-
-    batch: int
-    bucket: int
-
-
 class AppendTable:
     """The folders `<folder>/batch_<number>`, read as one table."""
 
@@ -42,18 +33,7 @@ class AppendTable:
         """Whether a batch is stored in full."""
         return filesystem.exists(self._spark, f"{self._path(batch_id)}/_SUCCESS")
 
-    def parts(self, batch_id: int | str = "*") -> list[Part]:
-        """The buckets of one or all batches that were stored in full and by bucket, in order."""
-        stored = set(self.batches())
-        found = (
-            Part(*map(int, re.search(r"batch_(-?\d+)/bucket=(\d+)$", path).groups()))
-            for path in filesystem.matches(self._spark, f"{self._path(batch_id)}/bucket=*")
-        )
-        return sorted(part for part in found if part.batch in stored)
-
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, bucket: Column | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store rows as the next batch, or as the given one unless that is stored already."""
         if batch_id is None:
             batch_id = max(self.batches(), default=-1) + 1
@@ -64,10 +44,7 @@ class AppendTable:
             return
         with suppress(FileExistsError):
             self._own[batch_id] = filesystem.OwnFolder(self._spark, self._path(batch_id))
-        writer = rows.write
-        if bucket is not None:
-            writer = rows.withColumn("bucket", bucket).write.partitionBy("bucket")
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         replacing = marked.mode("overwrite").option("partitionOverwriteMode", "static")
         replacing.parquet(self._path(batch_id))
 
@@ -78,13 +55,7 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are stored."""
-        return self._scan([self._path(b) for b in (self.batches() if batches is None else batches)])
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some buckets of some batches. No other folder is listed."""
-        return self._scan([f"{self._path(batch)}/bucket={bucket}" for batch, bucket in parts])
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """The data dictionary, which declares the columns, order and types of the two panels."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,6 +57,19 @@ class Variable:
         return ~self.is_empty(text) & self.typed(text).isNull()
 
 
+class DictionaryChange(NamedTuple):
+    """A variable of a sheet that was `added`, `dropped` or `retyped`."""
+
+    sheet: str
+    name: str
+    kind: str
+
+    @property
+    def needs_parsing(self) -> bool:
+        """Whether the variable's values can only come from the raw filings."""
+        return self.kind != "dropped" and self.name not in rules.STAMPED_VARIABLES
+
+
 @dataclass(frozen=True)
 class DataDictionary:
     """The variables of the `loan` and the `property` sheet, each in column order."""
@@ -92,6 +106,27 @@ class DataDictionary:
             )
         return cls.from_table(reader.parquet(path))
 
+    @classmethod
+    def from_schemas(cls, loans: T.StructType, properties: T.StructType) -> "DataDictionary":
+        """The dictionary under which two panels were written."""
+        labels = {spark_type: label for label, (spark_type, _) in _TYPES.items()}
+        return cls(
+            {
+                sheet: tuple(Variable(field.name, labels[field.dataType]) for field in schema)
+                for sheet, schema in zip(SHEETS, (loans, properties))
+            }
+        )
+
+    def changes_since(self, earlier: "DataDictionary") -> list[DictionaryChange]:
+        """How this dictionary differs from an earlier one, other than in order."""
+        changes = []
+        for sheet in SHEETS:
+            old, new = ({v.name: v.spark_type for v in d.sheets[sheet]} for d in (earlier, self))
+            for name in (name for name in old | new if old.get(name) != new.get(name)):
+                kind = "added" if name not in old else "retyped" if name in new else "dropped"
+                changes.append(DictionaryChange(sheet, name, kind))
+        return changes
+
     def tags(self, sheet: str) -> list[Variable]:
         """The variables of a sheet that are read from the XML."""
         return [variable for variable in self.sheets[sheet] if not variable.is_stamped]

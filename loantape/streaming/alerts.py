@@ -1,5 +1,7 @@
 """Alert on loans reported 90 days late, and follow the amendments that correct such reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,56 +9,42 @@ from pyspark.sql.streaming import StreamingQuery
 from loantape import rules
 from loantape.operators.cleaning import REPORTS
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import DELETED
+from loantape.streaming.standing import Report, revisions
+
+_ALERTS = """
+    loan_id string, period_end date, report_id bigint, accession string, ending_balance double,
+    default_periods bigint
+"""
 
-_EVIDENCE = "period_end date, report_id bigint, accession string, ending_balance double"
+
+def _earliest_default(standing: Mapping[str, Report]) -> dict[str, tuple[str, int]]:
+    defaults = [report for report in standing.values() if report.mark]
+    if not defaults:
+        return {}
+    earliest = min(defaults, key=lambda report: tuple(map(int, report.mark.split())))
+    return {"alert": (earliest.row, len(defaults))}
 
 
 class DefaultAlerts:
     """One alert per loan that stands reported in default, pointing at its earliest such period.
 
-    The stream's state holds each period's standing report. Only periods that were ever reported in
-    default leave it, so the stored tables stay a small fraction of the panel.
+    A loan's state knows which report stands for each period, but has the values of defaults only.
     """
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._defaults = home.table(
-            "defaults", f"loan_id string, period_begin date, {_EVIDENCE}", REPORTS.key
-        )
-        self._alerts = home.table(
-            "alerts", f"loan_id string, {_EVIDENCE}, default_periods bigint", ["loan_id"]
-        )
+        self._alerts = home.table("alerts", _ALERTS, ["loan_id"])
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
-        in_default = F.col("payment_status").eqNullSafe(rules.DEFAULT_STATUS)
-        report = F.struct(
-            *REPORTS.order, "accession", "ending_balance", (~in_default).alias(DELETED)
-        )
-        periods = (
-            reports.where(F.isnotnull("period_end"))
-            .groupBy(*REPORTS.key)
-            .agg(F.max(report).alias("standing"), F.bool_or(in_default).alias("ever_in_default"))
-            .where("ever_in_default")
-            .select(*REPORTS.key, "standing.*")
-        )
-        return self._home.start(periods, self._revise_alerts)
-
-    def _revise_alerts(self, periods: DataFrame, batch_id: int) -> None:
-        touched = self._defaults.merge(periods, batch_id).select("loan_id")
-        stands = ~F.col(DELETED)
-        evidence = F.struct("period_end", "report_id", "accession", "ending_balance")
-        alerts = (
-            self._defaults.lookup(touched)
-            .groupBy("loan_id")
-            .agg(
-                F.min(F.when(stands, evidence)).alias("earliest"),
-                F.count_if(stands).alias("default_periods"),
-            )
-            .select("loan_id", "earliest.*", "default_periods", F.isnull("earliest").alias(DELETED))
+        dated = reports.where(F.isnotnull("period_end")).select(
+            *REPORTS.key, *REPORTS.order, "accession", "ending_balance", "payment_status"
         )
-        self._alerts.merge(alerts, batch_id)
+        when = F.format_string("%d %d", F.unix_date("period_end"), "report_id")
+        mark = F.when(F.col("payment_status") == rules.DEFAULT_STATUS, when)
+        alerts = revisions(dated, REPORTS, mark, _earliest_default)
+        counted = alerts.withColumnRenamed("support", "default_periods")
+        return self._home.start(counted, self._alerts.merge)
 
     def read(self) -> DataFrame:
         """The alerts that stand now."""

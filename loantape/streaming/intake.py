@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loantape import rules
 from loantape.functions.dates import utc_date
-from loantape.functions.numbers import single_bit, sum_where, weighted_mean
 from loantape.streaming.runner import StreamHome
+from loantape.streaming.standing import last_per_key_and_task
 
 _DAY = ["cik", "stored_day"]
-_BITMAP_KEY = [*_DAY, "lag_days", "is_amended", "word"]
-_BITMAPS = "cik string, stored_day date, lag_days int, is_amended boolean, word bigint, ids bigint"
 _COUNTS = """
     cik string, stored_day date, reports bigint, amended_reports bigint, max_lag_days int,
     mean_lag_days double
@@ -21,42 +19,33 @@ _COUNTS = """
 class IntakeCounts:
     """Counts each report once, however long after its first copy another one arrives.
 
-    The ids seen are kept as bitmaps of 64. Setting a bit twice changes nothing, so copies merge
-    before the shuffle, where `dropDuplicates` would send them all to one task. The consecutive ids
-    of a filing also share a single entry of the state.
+    Spark's state holds the ids seen and each day's totals, and a batch touches only its own.
     """
 
     def __init__(self, home: StreamHome):
         self._home = home
-        self._bitmaps = home.table("bitmaps", _BITMAPS, _BITMAP_KEY, lookup_key=_DAY)
-        self._counts = home.table("counts", _COUNTS, _DAY, lookup_key=_DAY)
+        self._counts = home.table("counts", _COUNTS, _DAY)
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
-        described = reports.withColumn("stored_day", utc_date("stored_at")).withColumns(
-            {
-                "lag_days": F.datediff("stored_day", "date_filed"),
-                "is_amended": F.col("form_type") == rules.AMENDMENT_FORM,
-                "word": F.shiftright("report_id", 6),
-            }
+        described = reports.withColumn("stored_day", utc_date("stored_at")).select(
+            "report_id",
+            *_DAY,
+            F.datediff("stored_day", "date_filed").alias("lag_days"),
+            (F.col("form_type") == rules.AMENDMENT_FORM).alias("is_amended"),
         )
-        ids = F.bit_or(single_bit(F.col("report_id"))).alias("ids")
-        return self._home.start(described.groupBy(*_BITMAP_KEY).agg(ids), self._recount)
-
-    def _recount(self, bitmaps: DataFrame, batch_id: int) -> None:
-        touched = self._bitmaps.merge(bitmaps, batch_id).select(*_DAY)
         counts = (
-            self._bitmaps.lookup(touched)
-            .withColumn("count", F.bit_count("ids").cast("bigint"))
+            last_per_key_and_task(described, ["report_id"], "report_id")
+            .dropDuplicates(["report_id"])
             .groupBy(*_DAY)
             .agg(
-                F.sum("count").alias("reports"),
-                sum_where(F.col("is_amended"), "count").alias("amended_reports"),
+                F.count("*").alias("reports"),
+                F.count_if("is_amended").alias("amended_reports"),
                 F.max("lag_days").alias("max_lag_days"),
-                weighted_mean(F.col("lag_days"), F.col("count")).alias("mean_lag_days"),
+                F.avg("lag_days").alias("mean_lag_days"),
             )
         )
-        self._counts.merge(counts, batch_id)
+        return self._home.start(counts, self._counts.merge)
 
     def read(self) -> DataFrame:
         """The counts and lags per trust and UTC day of storage."""

@@ -1,24 +1,48 @@
-"""Keep the cleaned loan panel current while reports arrive late and out of order."""
+"""Keep the cleaned loan panel current while reports or submissions arrive late and out of order.
 
-from pyspark.sql import DataFrame
+A standing report that fails the amount check stays in its loan's state. It still blocks older
+reports and votes on the amount, and it returns to the panel if the loan's usual amount changes.
+"""
+
+from collections import Counter
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loantape.operators.cleaning import REPORTS, has_usual_amount
-from loantape.operators.panels import stamped_rows
-from loantape.operators.reports import as_reports
-from loantape.operators.skew import last_per_key
+from loantape.functions.numbers import amount_bucket
+from loantape.operators import assets, panels
+from loantape.operators.cleaning import REPORTS, ReportColumns
+from loantape.session import together
+from loantape.sources.batches import AppendTable
+from loantape.sources.dictionary import DataDictionary
+from loantape.sources.extract_store import FILINGS_SCHEMA
+from loantape.sources.scratch import materialized
 from loantape.sources.tables import SCHEMAS
 from loantape.streaming.runner import StreamHome
-from loantape.streaming.tables import DELETED
+from loantape.streaming.standing import Report, revisions
+from loantape.streaming.tables import OPENING_BATCH
 
+_FAILURES = "CIK string, entry_no bigint, accessionNumber string, reason string, detail string"
 
-class LivePanel:
-    """After each batch, the stored panel equals `clean_loans` over all reports seen so far.
 
-    A standing report that fails the amount check is stored as deleted, with its values. It still
-    blocks older reports and votes on the amount, and it returns if the loan's usual amount changes.
-    """
+def _with_usual_amount(standing: Mapping[str, Report]) -> dict[str, tuple[str, int]]:
+    votes = Counter(report.mark for report in standing.values() if report.mark)
+    usual = min(votes, key=lambda amount: (-votes[amount], float(amount)), default="")
+    return {period: (report.row, 0) for period, report in standing.items() if report.mark == usual}
+
+
+def panel_changes(
+    reports: DataFrame, columns: ReportColumns = REPORTS, is_notice: Column | None = None
+) -> DataFrame:
+    """The rows that each batch of a stream adds to, changes in or deletes from `clean_loans`."""
+    return revisions(reports, columns, amount_bucket(columns.amount), _with_usual_amount, is_notice)
+
+
+class LivePanel:
+    """After each batch, the stored panel equals `clean_loans` over all reports seen so far."""
 
     def __init__(self, home: StreamHome):
         self._home = home
@@ -26,29 +50,54 @@ class LivePanel:
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Start on a stream of `loan_reports` rows."""
-        return self._home.start(reports, self.add_batch)
-
-    def add_batch(self, reports: DataFrame, batch_id: int) -> None:
-        """Clean the batch's loans again, and merge the rows whose standing has changed."""
-        if self._panel.has_batch(batch_id):
-            return
-        # An arrival has no verdict yet, so it sorts behind a stored copy of itself.
-        seen = reports.unionByName(self._panel.lookup(reports), allowMissingColumns=True)
-        changes = (
-            last_per_key(seen, REPORTS.key, [*REPORTS.order, DELETED])
-            .withColumns({"was_deleted": F.col(DELETED), DELETED: ~has_usual_amount()})
-            .where(~F.equal_null(DELETED, "was_deleted"))
-        )
-        self._panel.merge(changes, batch_id)
-
-    def add_extracts(self, filings: DataFrame, extracts: DataFrame, batch_id: int) -> None:
-        """`add_batch` for extracted submissions, of which the eligible `filings` count.
-
-        The report ids follow each trust's own order of filings, and are unique within the trust.
-        """
-        loans = stamped_rows(filings, extracts, "loan")
-        self.add_batch(as_reports(loans, "loan_reports", filing_no="entry_no"), batch_id)
+        return self._home.start(panel_changes(reports), self._panel.merge)
 
     def read(self) -> DataFrame:
         """The cleaned panel as it stands."""
         return self._panel.read()
+
+
+class SubmissionPanel:
+    """After each batch, the stored panel is the panel job's over the filings that have arrived.
+
+    Filing order decides, never arrival. An eligible filing that fails goes to `quarantine` whole,
+    and displaces nothing. Each submission is parsed where it is read, and only its rows are joined.
+    """
+
+    def __init__(self, home: StreamHome, dictionary: DataDictionary):
+        panels.require_key_variables(dictionary)
+        self._home = home
+        self._dictionary = dictionary
+        self._eligible = AppendTable(home.spark, f"{home.folder}/eligible", FILINGS_SCHEMA)
+        self._panel = home.table("panel", dictionary.schema("loan").toDDL(), panels.PANEL.key)
+        self.quarantine = AppendTable(home.spark, f"{home.folder}/quarantine", _FAILURES)
+
+    def is_settled(self) -> bool:
+        """Whether the eligible filings have been fixed."""
+        return self._eligible.has_batch(OPENING_BATCH)
+
+    def settle(self, filings: DataFrame) -> None:
+        """Fix the eligible filings, with the `size_bytes` of each. Only the first call counts."""
+        self._eligible.append(filings, OPENING_BATCH)
+
+    def start(self, submissions: DataFrame) -> StreamingQuery:
+        """Start on a stream of `submissions` rows. One without an eligible entry gives nothing."""
+        if not self.is_settled():
+            raise RuntimeError("Call settle() with the eligible filings before the first start.")
+        texts = submissions.select("accession", "body")
+        extracts = assets.extract_submissions(texts, self._dictionary, ["loan"])
+        rows = panels.loans_or_failure(self._eligible.read(), extracts)
+        changes = panel_changes(rows, panels.PANEL, is_notice=F.isnotnull("reason"))
+        return self._home.start(changes, self._store)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        with materialized(changes, "batch-changes") as stored:
+            together(
+                stored.sparkSession,
+                partial(self._panel.merge, stored.where(F.isnull("reason")), batch_id),
+                partial(self.quarantine.append, stored.where(F.isnotnull("reason")), batch_id),
+            )
+
+    def read(self) -> DataFrame:
+        """The cleaned panel as it stands, in the columns of the dictionary's loan sheet."""
+        return self._panel.read()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loantape.session import task_count, temporary_settings
+from loantape.session import temporary_settings
 from loantape.streaming.tables import KeyedTable
 
 # Amendments can come years late, so no watermark is safe and state must not live on the heap.
@@ -25,22 +25,19 @@ class StreamHome:
 
     Without an `interval`, such as "5 minutes", the job works off what has arrived and then ends.
     Started again on the same folder, it goes on where it stopped. `state_partitions` is fixed by
-    the first start, and defaults to the session's number of shuffle partitions. So are the
-    `buckets` of its tables, of which a large history wants more than a batch has keys.
+    the first start, and defaults to the session's number of shuffle partitions. A job that runs
+    for long should fold its tables now and then; see `KeyedTable`.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
-    buckets: int | None = None
-
-    def table(
-        self, name: str, schema: str, key: Sequence[str], lookup_key: Sequence[str] | None = None
-    ) -> KeyedTable:
-        """One of the job's tables."""
-        buckets = self.buckets or self.state_partitions or task_count(self.spark)
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, buckets, lookup_key)
+    fold_every: int | None = None
+
+    def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """One of the job's output tables."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.fold_every)
 
     def start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]

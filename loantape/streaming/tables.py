@@ -1,15 +1,13 @@
-"""A Parquet table that a stream updates by key. A replayed batch changes nothing."""
+"""The output table of a stream that updates rows by key. A replayed batch changes nothing."""
 
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loantape.operators.skew import last_per_key
-from loantape.sources import filesystem
-from loantape.sources.batches import AppendTable, Part
+from loantape.sources.batches import AppendTable
 
 DELETED = "is_deleted"
 
@@ -20,10 +18,9 @@ OPENING_BATCH = -1
 class KeyedTable:
     """A table in which each batch inserts, updates and deletes rows by key.
 
-    Rows lie in `buckets` by a hash of their `lookup_key`, by default the first key column. The
-    number is fixed by the first write. A batch writes only its changes, and a lookup reads only the
-    buckets that it asks about. A bucket with over `snapshot_every` changes is folded into a
-    snapshot on its own. Folders that are no longer read are removed if this object wrote them.
+    A batch only writes its changes, and reads nothing. A reader takes each key's last change. With
+    `fold_every`, that many batches are folded into a snapshot, which keeps reading cheap but costs
+    one pass over the table. Folders that a snapshot replaces are removed if this object wrote them.
     """
 
     def __init__(
@@ -32,78 +29,42 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
-        buckets: int,
-        lookup_key: Sequence[str] | None = None,
-        snapshot_every: int = 10,
+        fold_every: int | None = None,
     ):
-        self._spark = spark
-        self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, batch_id bigint")
-        self._changes = AppendTable(spark, f"{folder}/changes", self._schema)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self._schema)
-        self._buckets_marker = f"{folder}/_buckets"
-        self._stored_buckets = filesystem.read_marker(spark, self._buckets_marker)
-        self._buckets = int(self._stored_buckets or buckets)
+        stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, batch_id bigint")
+        self._changes = AppendTable(spark, f"{folder}/changes", stored)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", stored)
         self._key = key
-        self._lookup_key = list(lookup_key or key[:1])
-        self._snapshot_every = snapshot_every
+        self._fold_every = fold_every
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch's changes have been merged. Batches come in order."""
         return any(batch >= batch_id for batch in self._changes.batches())
 
-    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Apply at most one row per key, and return the changes as stored.
-
-        A row replaces its key's row, or deletes it if it has `is_deleted` set.
-        """
-        if not self._stored_buckets:
-            self._stored_buckets = str(self._buckets)
-            filesystem.write_marker(self._spark, self._buckets_marker, self._stored_buckets)
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply at most one row per key. It replaces its key's row, or with `is_deleted` ends it."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._append(self._changes, changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-        # Folders outlast their snapshot by one batch, so that readers under way can finish.
-        snapshots, later = self._live_parts()
-        self._snapshots.expire_own(keep={part.batch for part in snapshots})
-        self._changes.expire_own(keep={batch_id, *(part.batch for part in later)})
-        counts = Counter(part.bucket for part in later)
-        if due := {bucket for bucket, count in counts.items() if count > self._snapshot_every}:
-            self._append(self._snapshots, self._latest(due), batch_id)
-        return self._changes.read_parts(self._changes.parts(batch_id)).drop("batch_id")
+        self._changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if self._fold_every and batch_id > 0 and batch_id % self._fold_every == 0:
+            self._fold(batch_id)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._latest().where(~F.col(DELETED)).drop(DELETED, "batch_id")
-
-    def lookup(self, matching: DataFrame) -> DataFrame:
-        """The latest rows, deleted ones included, for the values of the lookup key in some rows."""
-        matching = matching.to(StructType([self._schema[name] for name in self._lookup_key]))
-        touched = matching.agg(F.collect_set(self._bucket())).first()[0]
-        return self._latest(set(touched), matching).drop("batch_id")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self._lookup_key), F.lit(self._buckets))
-
-    def _append(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
-        # Spark deals rows out by the same hash, so each bucket gets one task and one file.
-        dealt = rows.to(self._schema).repartition(self._buckets, *self._lookup_key)
-        table.append(dealt, batch_id, self._bucket())
-
-    def _live_parts(self) -> tuple[list[Part], list[Part]]:
-        """Each bucket's last snapshot, and the changes since."""
-        last = {part.bucket: part for part in self._snapshots.parts()}
-        later = [p for p in self._changes.parts() if p.bucket not in last or p > last[p.bucket]]
-        return list(last.values()), later
-
-    def _latest(
-        self, buckets: Collection[int] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        snapshots, later = (
-            [part for part in parts if buckets is None or part.bucket in buckets]
-            for parts in self._live_parts()
-        )
-        rows = self._changes.read_parts(later).union(self._snapshots.read_parts(snapshots))
-        if matching is not None:
-            rows = rows.join(matching, self._lookup_key, "left_semi")
-        return last_per_key(rows, self._key, ["batch_id"])
+        return self._current(*self._live_batches()).drop(DELETED, "batch_id")
+
+    def _fold(self, batch_id: int) -> None:
+        snapshots, later = self._live_batches()
+        self._snapshots.append(self._current(snapshots, later), batch_id)
+        # What was just folded stays until the next time, so that readers under way can finish.
+        self._snapshots.expire_own(keep={*snapshots, batch_id})
+        self._changes.expire_own(keep={*later, batch_id})
+
+    def _live_batches(self) -> tuple[list[int], list[int]]:
+        """The last snapshot, if any, and the changes since."""
+        last = self._snapshots.batches()[-1:]
+        return last, [batch for batch in self._changes.batches() if [batch] > last]
+
+    def _current(self, snapshots: Sequence[int], later: Sequence[int]) -> DataFrame:
+        rows = self._changes.read(later).union(self._snapshots.read(snapshots))
+        return last_per_key(rows, self._key, ["batch_id"]).where(~F.col(DELETED))

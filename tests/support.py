@@ -78,3 +78,10 @@ def exchanged_columns(rows: DataFrame) -> set[str]:
         rows.explain("formatted")
     inputs = re.findall(r"\) \w*Exchange\nInput \[\d+]: (.*)", printed.getvalue())
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def stamps(root: Path, pattern: str) -> dict[Path, int]:
+    """When each of some files was last written. There must be at least one."""
+    found = {path: path.stat().st_mtime_ns for path in root.glob(pattern) if path.is_file()}
+    assert found
+    return found

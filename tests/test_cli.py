@@ -47,8 +47,12 @@ def test_each_job_runs_alone(spark, run, tmp_path):
         "pack @landed @pack",
         "panels @indexes @elsewhere @dictionary @trusts --pack @pack",
         "panels @indexes @landed @dictionary @trusts --keep-extracts --waves 2",
+        "migrate @trusts @landed @dictionary",
+        "salvage @trusts @landed @salvaged",
+        "inventory @landed @reports",
         "combine @trusts @out",
         "export @trusts @reports",
+        "repair @reports @out",
         "query loan_histories @reports @out",
     ):
         assert run(command) == 0
@@ -56,6 +60,8 @@ def test_each_job_runs_alone(spark, run, tmp_path):
     assert loan_numbers(spark, tmp_path / "out") == [("0000000001-7",)]
     assert tuples(histories, "loan_id") == [("0000000001-7",)]
     files = spark.read.parquet(f"{tmp_path}/indexes/index_files.parquet")
+    for table in ("reports/landed_files.parquet", "out/repaired_months.parquet", "salvaged/loan"):
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == 1
     assert tuples(files, "status", "entries") == [("failed", 0), ("fetched", 2)]
 
 

@@ -1,7 +1,6 @@
 """The streaming jobs, stopped and started again after every delivery. The filings are made up."""
 
 from datetime import UTC, date, datetime
-from functools import partial
 from itertools import batched, count
 
 import pyarrow.parquet as pq
@@ -15,12 +14,12 @@ from loantape.streaming.alerts import DefaultAlerts
 from loantape.streaming.ingest import SubmissionIngest
 from loantape.streaming.intake import IntakeCounts
 from loantape.streaming.pairing import RecordPairing
-from loantape.streaming.panel import LivePanel
+from loantape.streaming.panel import LivePanel, SubmissionPanel
 from loantape.streaming.readiness import TrustReadiness
 from loantape.streaming.runner import StreamHome
 from loantape.streaming.tables import KeyedTable
 from tests.builders import arrow_table, asset, body, dictionary, frame, report, write_files
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -38,7 +37,9 @@ def deliver(spark, tmp_path):
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(name, rows), tmp_path / name / f"{next(numbers)}.parquet")
         streams = (stream_table(spark, str(tmp_path / name), name, 1) for name in tables)
-        job.start(*streams).awaitTermination()
+        query = job.start(*streams)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -63,7 +64,7 @@ def crash(deliver, monkeypatch):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], 4, snapshot_every=2)
+    return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], fold_every=2)
 
 
 @pytest.fixture
@@ -75,32 +76,39 @@ def merge(spark, table):
     return run
 
 
-def test_a_keyed_table_takes_each_batch_once_and_whole(spark, tmp_path, table, merge):
+def test_a_keyed_table_takes_each_batch_once_and_whole(tmp_path, merge):
     assert merge(0, (None, 0, False), (1, 1, False)) == [(None, 0), (1, 1)]
-    write_files(tmp_path, {"changes/batch_1/bucket=0/part-0.parquet": "cut off"})
+    write_files(tmp_path, {"changes/batch_1/part-0.parquet": "cut off"})
     assert merge(0, (1, 9, False)) == [(None, 0), (1, 1)]
     assert merge(1, (None, 5, False), (1, 1, True)) == [(None, 5)]
-    assert merge(2, (2, 2, False)) == [(None, 5), (2, 2)]
+    assert merge(2, (2, 2, False)) == merge(2, (2, 9, False)) == [(None, 5), (2, 2)]
     assert merge(3, (1, 3, False), (2, 2, True)) == [(None, 5), (1, 3)]
-    assert tuples(table.lookup(frame(spark, "key int", [(2,), (7,), (None,)]))) == [(2, 2, True)]
-    assert table.lookup(spark.range(1000).toDF("key")).count() == 2
 
 
-def test_only_touched_buckets_are_read_and_folded_and_replaced_folders_go(
-    spark, tmp_path, table, merge
-):
-    def folders(rows):
-        return sorted("/".join(file.split("/")[-4:-2]) for file in rows.inputFiles())
-
+def test_folding_keeps_the_rows_and_lets_replaced_folders_go(tmp_path, table, merge):
     merge(0, *((key, 0, False) for key in range(300)))
-    for batch_id in range(1, 7):
+    for batch_id in range(1, 6):
         current = merge(batch_id, (7, batch_id, False))
-    assert current == [(key, 6 if key == 7 else 0) for key in range(300)]
-    touched = table.lookup(frame(spark, "key int", [(7,)] * 1000))
-    assert folders(touched) == ["changes/batch_6", "snapshots/batch_5"]
-    assert folders(table.read()) == ["changes/batch_0"] * 3 + folders(touched)
+    assert current == [(key, 5 if key == 7 else 0) for key in range(300)]
+    read = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
     stored = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch_*")}
-    assert stored == set(folders(table.read()))
+    assert read == {"snapshots/batch_4", "changes/batch_5"}
+    assert stored - read == {"snapshots/batch_2", "changes/batch_3", "changes/batch_4"}
+
+
+@pytest.mark.parametrize("kind", [LivePanel, DefaultAlerts, IntakeCounts])
+def test_a_batch_touches_only_its_own_state_and_reads_no_earlier_output(
+    spark, tmp_path, home, deliver, kind
+):
+    def defaults(loans, month):
+        return [report(str(loan), month, cik=str(loan), payment_status="3") for loan in loans]
+
+    job = kind(home)
+    deliver(job, loan_reports=[*defaults(range(300), 2), *defaults(range(300), 3)])
+    assert [path.write_text("spoiled") for path in tmp_path.glob("home/*/changes/*/part-*")]
+    progress = deliver(job, loan_reports=defaults([7], 1) * 5000).lastProgress
+    assert {state.numRowsUpdated for state in progress.stateOperators} == {1}
+    assert spark.read.parquet(f"{home.folder}/*/changes/batch_1").count() == 1
 
 
 def test_the_panel_equals_batch_cleaning_after_every_batch(spark, home, deliver, awkward_dir):
@@ -108,8 +116,24 @@ def test_the_panel_equals_batch_cleaning_after_every_batch(spark, home, deliver,
     for rows in batched(pq.read_table(awkward_dir / "loan_reports.parquet").to_pylist(), 900):
         deliver(job, loan_reports=rows)
         seen += rows
-        expected = tuples(clean_loans(frame(spark, "loan_reports", seen)), "report_id")
-        assert tuples(job.read(), "report_id") == expected
+        expected = clean_loans(frame(spark, "loan_reports", seen))
+        assert_same_rows(job.read().toArrow(), expected.toArrow())
+
+
+def test_no_value_changes_on_its_way_through_the_state(spark, home, deliver):
+    extreme = report(
+        report_id=2**63 - 1,
+        trust_name='"\\\n\x00 🏢',
+        servicer_name="",
+        maturity_date=date.max,
+        interest_rate=0.1 + 0.2,
+        ending_balance=float("nan"),
+        realized_loss=float("-inf"),
+        stored_at=datetime(2021, 11, 7, 9, 30, 0, 123_456, UTC),
+    )
+    job = LivePanel(home)
+    deliver(job, loan_reports=[report(report_id=-5), extreme, report(report_id=2**63 - 2)])
+    assert_same_rows(job.read().toArrow(), arrow_table("loan_reports", [extreme]))
 
 
 def test_dropped_rows_return_when_the_usual_amount_changes(home, deliver, crash):
@@ -180,21 +204,32 @@ def test_ingest_quarantines_whole_and_doubles_nothing_after_a_crash(home, delive
     ]
 
 
-def test_ingested_submissions_feed_the_panel_in_any_order(spark, home, deliver, crash):
-    schema = """
-        entry_no bigint, accession string, cik string, date_filed date, size_bytes bigint,
-        trust_name string, prospectus_date date, form_type string
-    """
-    entries = [(n, name, "T", date(2021, 2, 1), 1) for n, name in enumerate(["first", "amendment"])]
-    panel = LivePanel(home)
-    follower = partial(panel.add_extracts, frame(spark, schema, entries))
-    job = SubmissionIngest(home, dictionary(), [follower])
+def test_submissions_count_in_filing_order_however_they_arrive(spark, home, deliver, crash):
     texts = {
-        "amendment": body(asset("1", endingBalanceAmount=2)),
         "first": body(asset("9", endingBalanceAmount=9), asset("1", endingBalanceAmount=1)),
-        "not eligible": body(asset("5")),
+        "amendment": body(asset("1", 2000, endingBalanceAmount=2)),
+        "second": body(asset("1", month=2, endingBalanceAmount=3)),
+        "third": body(asset("1", 2000, month=3, endingBalanceAmount=4)),
+        "failing": body(asset("9"), asset("1", "abc")),
+        "not eligible": body(asset("5", "abc")),
     }
-    rows = [{"accession": accession, "body": text} for accession, text in texts.items()]
-    crash(job, submissions=rows[:1])
-    deliver(job, submissions=rows[1:])
-    assert tuples(panel.read(), "loan_id", "ending_balance") == [("T-1", 2), ("T-9", 9)]
+    entries = [("T", number, name, 1) for number, name in enumerate(list(texts)[:-1])]
+    entries += [("U", 1, "third", 1), ("V", 1, "third", 0)]
+    schema = "cik string, entry_no bigint, accession string, size_bytes bigint"
+    job = SubmissionPanel(home, dictionary())
+    job.settle(frame(spark, schema, entries))
+
+    def arriving(*names):
+        return [{"accession": name, "body": texts[name]} for name in names]
+
+    deliver(job, submissions=arriving("second", "amendment", "not eligible"))
+    assert tuples(job.read(), "loanID", "endingBalanceAmount") == [("T-1", 3)]
+    crash(job, submissions=arriving("failing", "third"))
+    deliver(job, submissions=arriving("first"))
+    assert job.read().schema == dictionary().schema("loan")
+    assert tuples(job.read(), "loanID", "endingBalanceAmount") == [
+        ("T-1", 2), ("T-1", 4), ("T-9", 9), ("U-1", 4)
+    ]
+    assert tuples(job.quarantine.read(), "CIK", "accessionNumber", "reason") == [
+        ("T", "failing", "bad_numeric"), ("V", "third", "no_asset_block")
+    ]
