@@ -1,25 +1,13 @@
-"""How corpus operators use the cluster: code for the tasks, and scratch tables that stay small."""
+"""How corpus operators use the cluster: small batches, and scratch tables that stay small."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache, wraps
-from io import BytesIO
-from pathlib import Path
-from zipfile import ZipFile
+from functools import wraps
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-import loantape
 from loantape.session import temporary_settings
-from loantape.sources.filesystem import TemporaryFolder, full_uri, write_bytes
-from loantape.sources.scratch import (
-    materialize,
-    scratch_path,
-    scratch_scope,
-    shared_folder,
-    stored_at,
-)
+from loantape.sources.scratch import materialize, scratch_path, scratch_scope, stored_at
 
 _LEAN_STORAGE = {
     # Once a table is written, nothing reads the shuffles behind it again.
@@ -31,25 +19,6 @@ _LEAN_STORAGE = {
 }
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, whether or not the executors have it installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    spark, package, archive = SparkSession.active(), Path(loantape.__file__).parent, BytesIO()
-    # A package that is not a folder came from `--py-files`, which the executors have too.
-    if not package.is_dir():
-        return
-    with ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/loantape-tasks.zip"
-    write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(full_uri(spark, path))
-
-
 @contextmanager
 def lean_storage(spark: SparkSession) -> Iterator[None]:
     """Within the block, batches are small, and tables compress well and free their shuffles."""
