@@ -41,9 +41,9 @@ class Recipe:
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and `taken` words.
 
-    A source misses its target by at most half of the document at its cut. A null source is a source
-    of its own, and a null text has size 0. Keys follow from the seed, id and text alone, so reruns
-    agree, and repeated rows are taken or left together.
+    Keys follow from the seed, id and text alone, so reruns agree, and repeated rows are taken or
+    left together. A source misses its target by at most half of the document at its cut, with all
+    its repeats. A null source is a source of its own, and a null text has size 0.
     """
     drawn = store(documents.select(doc_id(), *_drawn(recipe)), "drawn")
     planned = join_hot_keys(drawn, _quotas(drawn, recipe), "source").withColumn("copies", _copies())

@@ -2,6 +2,9 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import groupby
+from math import log
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +29,29 @@ def test_what_full_sources_cannot_give_is_shared_out_again_and_again(spark):
         assert {row.copies for row in own} == copies[source]
 
 
+def test_the_words_taken_equal_a_plain_sort_and_prefix_sum(spark):
+    random = Random(1)
+    rows = [(n, "w " * random.randint(0, 300), f"source {n % 9}") for n in range(400)]
+    table, recipe = documents(spark, rows + rows[:30]), replace(standard_recipe(), scale=1.1)
+    draws = dict(table.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect())
+    plan = plan_mix(table, replace(recipe, quality=F.col("doc_id") % 4 + 1)).collect()
+
+    def key(row) -> float:
+        return -log(((draws[row.doc_id] % 2**64 >> 12) + 0.5) / 2**52) / (row.doc_id % 4 + 1)
+
+    misses = []
+    for source in {row.source for row in plan}:
+        own = sorted((row for row in plan if row.source == source), key=key)
+        epochs, budget = divmod(own[0].target, sum(row.size for row in own))
+        for _, (*repeats,) in groupby(own, key):
+            size = len(rows[repeats[0].doc_id][1].split())
+            is_sampled = budget > size * len(repeats) / 2
+            assert {row.taken for row in repeats} == {(epochs + is_sampled) * size}
+            budget -= size * len(repeats)
+        misses.append(sum(row.taken for row in own) - own[0].target)
+    assert min(misses) < 0 < max(misses)
+
+
 def test_the_sample_prefers_quality_as_exponential_keys_predict(spark):
     rows = spark.range(30_000).selectExpr("id doc_id", "'word' text", "'only' source")
     quality = F.array(F.lit(1.0), F.lit(3.0), F.lit(None))[F.col("doc_id") % 3]

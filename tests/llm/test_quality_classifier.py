@@ -17,6 +17,25 @@ def described(*texts):
     return np.array([statistics((text or "").encode()) for text in texts])
 
 
+def test_the_ten_statistics_worked_out_by_hand():
+    # Nine words of 21 bytes, on two lines. Shares have 10 words or 50 bytes added below the line.
+    found = statistics("Go, go go é 42.\n\ngo go é $!#".encode())
+    assert found._asdict() == pytest.approx(
+        {
+            "words": np.log(10),
+            "word_length": np.log(1 + 71 / 19),
+            "capitals": np.sqrt(1 / 71),
+            "digits": np.sqrt(2 / 71),
+            "symbols": np.sqrt(3 / 71),
+            "pauses": np.sqrt(2 / 71),
+            "repeated_words": np.sqrt(4 / 19),
+            "doubled_words": np.sqrt(2 / 19),
+            "repeated_phrases": np.sqrt(1 / 19),
+            "unfinished_lines": np.sqrt(1 / 12),
+        }
+    )
+
+
 def test_chances_follow_bayes_rule_for_the_shrunken_normal_distributions():
     random = np.random.default_rng(1)
     poor, good, points = (random.normal(n / 99, n / 40, (n, 4)) for n in (30, 70, 50))
