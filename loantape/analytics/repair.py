@@ -65,7 +65,7 @@ def repaired_panel(repaired: DataFrame) -> DataFrame:
 
 
 def repair_log(repaired: DataFrame) -> DataFrame:
-    """One row per changed value: its loan, month and column, both values as text, and the method."""
+    """One row per changed value: loan, month and column, both values as text, and the method."""
     return repaired.select(*_KEY, F.inline("changes"))
 
 

@@ -11,7 +11,7 @@ from loantape.sources.scratch import materialized
 
 
 def store_repaired_panel(months: DataFrame, folder: str) -> DataFrame:
-    """Replace `repaired_months.parquet` and `repair_log.parquet`, and return the first as written."""
+    """Replace the tables `repaired_months` and `repair_log`, and return the first as written."""
     spark = months.sparkSession
     tables = {"repaired_months.parquet": repaired_panel, "repair_log.parquet": repair_log}
     with (

@@ -20,7 +20,7 @@ _FRAGMENT = ["cik", "entry_no", "fragment_pos"]
 
 
 def extract_fragments(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
-    """`extract_submissions` per `accession` and `fragment_pos`, which also serves as `asset_pos`."""
+    """`extract_submissions` per `accession` and `fragment_pos`, which is also the `asset_pos`."""
     pieces = submissions.select("accession", F.posexplode(xml.lone_assets(F.col("body"))))
     position = (F.col("pos") + 1).alias("fragment_pos")
     fragments = pieces.select("accession", position, F.col("col").alias("body"))

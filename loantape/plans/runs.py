@@ -80,24 +80,38 @@ def _built_table(inputs: Inputs, out_dir: OutDir, table: str) -> DataFrame:
     return job.store.read(table)
 
 
+def _as_stored(store: IndexStore) -> DataFrame:
+    entries = store.read(COMPANY_INDEX, numbered=True)
+    return entries.select(*ENTRY_COLUMNS, index.is_asset_entry().alias("in_asset_index"))
+
+
 def index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Store the asset and company indexes, and return the company index in its stored order."""
     store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
     build_indexes(Inputs(spark, data_dir).table("index_lines"), store)
-    entries = store.read(COMPANY_INDEX, numbered=True)
-    return entries.select(*ENTRY_COLUMNS, index.is_asset_entry().alias("in_asset_index"))
+    return _as_stored(store)
+
+
+def _add_newest_quarter_last(lines: DataFrame, store: IndexStore) -> DataFrame:
+    quarter = index.newest_quarter(lines)
+    build_indexes(lines.where(index.file_quarter() != quarter), store)
+    return append_quarter(lines, quarter, store)
 
 
 def index_quarter_append(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Store the indexes without the newest quarter, add it, and return the entries it brings."""
-    lines = Inputs(spark, data_dir).table("index_lines")
-    quarter = index.newest_quarter(lines)
     store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
-    build_indexes(lines.where(index.file_quarter() != quarter), store)
-    added = append_quarter(lines, quarter, store)
+    added = _add_newest_quarter_last(Inputs(spark, data_dir).table("index_lines"), store)
     return added.select(*index.LINE_KEY, *index.FIELDS, "backfilled")
 
 
+def index_merge(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Merge the newest quarter into the stored indexes, and return the company index in order."""
+    store = IndexStore(spark, f"{_root(spark, out_dir)}/indexes")
+    _add_newest_quarter_last(Inputs(spark, data_dir).table("index_lines"), store)
+    return _as_stored(store)
+
+
 def cmbs_index_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Classify the deals of the stored asset index, and return the CMBS index as written."""
     inputs, folder = Inputs(spark, data_dir), f"{_root(spark, out_dir)}/indexes"
@@ -178,6 +192,21 @@ def quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: OutDir = None
     )
 
 
+def live_trusts(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
+    """Each trust's loan rows by the published list of files, before and after a refresh."""
+    job = _one_quarter_behind(Inputs(spark, data_dir), out_dir)
+
+    def listed(name: str) -> DataFrame:
+        counts = job.store.files("loan").groupBy("cik").agg(F.sum("row_count").alias(name))
+        return materialize(counts, "listed-rows")
+
+    before = listed("old_rows")
+    refresh_panels(job)
+    status = F.when(F.isnull("old_rows"), "added").when(F.isnull("new_rows"), "dropped")
+    both = before.join(listed("new_rows"), "cik", "full")
+    return both.withColumn("status", status.otherwise("stays")).fillna(0)
+
+
 def analysis_tables_build(spark: SparkSession, data_dir: str, out_dir: OutDir = None) -> DataFrame:
     """Go from raw submissions to the tables that analyses read, and return their monthly panel."""
     inputs, root = Inputs(spark, data_dir), _root(spark, out_dir)

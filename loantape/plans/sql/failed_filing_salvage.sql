@@ -18,7 +18,8 @@ WITH pieces AS MATERIALIZED (
            loan['originalLoanAmount'].amount AS originalLoanAmount,
            loan['endingBalanceAmount'].amount AS endingBalanceAmount,
            loan['paymentStatusCode'].text AS paymentStatusCode,
-           site['propertyName'].text AS propertyName, site['valuationAmount'].amount AS valuationAmount
+           site['propertyName'].text AS propertyName,
+           site['valuationAmount'].amount AS valuationAmount
     FROM failed_filings f
     JOIN landed_files USING (file_path)
     JOIN pieces ON filing = f.accession

@@ -1,6 +1,7 @@
 -- Each deal's verdict, and the markers in the filing that it rests on.
 SELECT cik, company_name, accession,
-       CASE WHEN is_cmbs THEN 'cmbs' WHEN available THEN 'not_cmbs' ELSE 'unavailable' END AS outcome,
+       CASE WHEN is_cmbs THEN 'cmbs' WHEN available THEN 'not_cmbs' ELSE 'unavailable' END
+           AS outcome,
        strlen(body) AS size_bytes,
        if(available, coalesce(array_to_string(list_filter(
            ['<NumberProperties>', '<propertyName>', '<propertyAddress>'],

@@ -26,7 +26,8 @@ WITH calendar AS (
                       ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 ), filled AS (
     SELECT *,
-           if(b.n > a.n, a.owed + (b.owed - a.owed) * (n - a.n) / (b.n - a.n), a.owed) AS new_balance
+           if(b.n > a.n, a.owed + (b.owed - a.owed) * (n - a.n) / (b.n - a.n), a.owed)
+               AS new_balance
     FROM carried
 )
 SELECT loan_id, report_month, last_cik AS cik, reported, new_balance AS ending_balance,

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.functions.filings import accession_of, index_order

@@ -42,7 +42,7 @@ class KeyedTable:
         return any(batch >= batch_id for batch in self._changes.batches())
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply at most one row per key. It replaces its key's row, or with `is_deleted` ends it."""
+        """Apply at most one row per key. It replaces the key's row or, if `is_deleted`, ends it."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)

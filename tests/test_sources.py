@@ -14,10 +14,10 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from loantape.jobs.indexes import build_indexes, download_index_files
+from loantape.jobs.indexes import append_quarter, build_indexes, download_index_files
 from loantape.operators import index
 from loantape.session import temporary_settings, together
-from loantape.sources import file_tasks, scratch
+from loantape.sources import file_tasks, index_store, scratch
 from loantape.sources.archive import WebArchive
 from loantape.sources.batches import AppendTable
 from loantape.sources.folders import Folder
@@ -54,6 +54,28 @@ def test_the_csv_index_keeps_order_zeros_quotes_and_unicode(spark, tmp_path):
     ]
 
 
+def test_a_late_quarter_is_merged_into_all_copies_and_only_its_entries_are_sorted(
+    spark, tmp_path, monkeypatch
+):
+    def quarter(month):
+        days = ["", f"2021-0{month}-01", "2021-01-01"]
+        return HEADER + [entry(n % 5, f"{month}-{n}", days[n % 3]) for n in range(30)]
+
+    def records(folder):
+        parts = sorted(tmp_path.glob(f"{folder}/*.csv/part-*"))
+        return [line for part in parts for line in part.read_text().splitlines()[1:]]
+
+    files = {f"2021Q{n}_form.idx": quarter(3 * n) for n in (1, 2, 3)}
+    lines = frame(spark, "index_lines", index_rows(files))
+    whole, merged = (IndexStore(spark, str(tmp_path / name)) for name in ("whole", "merged"))
+    build_indexes(lines, whole)
+    build_indexes(lines.where("source_file != '2021Q2_form.idx'"), merged)
+    sort, counts = index_store._sorted, []
+    monkeypatch.setattr(index_store, "_sorted", lambda e: counts.append(e.count()) or sort(e))
+    append_quarter(lines, "2021Q2", merged)
+    assert records("merged") == records("whole") and (len(records("whole")), counts) == (180, [30])
+
+
 def test_the_calendar_ends_with_the_last_completed_quarter(spark):
     start = date(2016, 11, 23)
     quarters = tuples(index.quarter_calendar(spark, start, date(2026, 4, 8)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.functions.filings import accession_of
+from loantape.jobs.panels import PanelTables
 from loantape.operators import assets
 from loantape.session import temporary_settings
 from loantape.sources import pack as packs
@@ -17,6 +18,7 @@ from loantape.sources.archive import TableArchive
 from loantape.sources.folders import Folder
 from loantape.sources.outputs import IncompleteOutput
 from loantape.sources.pack import FilingPack
+from loantape.sources.panel_store import TrustStore, panel_schemas
 from loantape.sources.raw_store import PackedFiles, RawStore
 from loantape.sources.scratch import stored_at
 from loantape.sources.texts import TextTable, in_turn
@@ -122,6 +124,21 @@ def test_a_pack_opens_only_the_years_that_are_asked_for(spark, pack):
     assert tuples(found, "has_marker") == [(False,), (True,)]
 
 
+def test_a_refresh_reads_only_the_year_of_its_new_filings(spark, tmp_path, pack):
+    def landed(*numbers):
+        return wanting(spark, numbers).selectExpr("*", "1 size_bytes", "true is_packed")
+
+    raw = RawStore(Folder(spark, str(tmp_path)), PackedFiles(pack.listing(), pack))
+    store = TrustStore(spark, str(tmp_path / "trusts"), panel_schemas(dictionary(), ["failed"]))
+    tables = PanelTables(raw, dictionary(), store)
+    tables.extract_all(landed(1, 301, 601))
+    spoil(Path(pack.folder).glob("*/texts/year=2[012]/part-*"))
+    tables.extract_new(landed(1, 301, 601, 901))
+    assert tuples(tables.records.extracts(), "accession") == [
+        (accession(number),) for number in (1, 301, 601, 901)
+    ]
+
+
 def test_classifying_from_a_pack_reads_no_text(spark, pack):
     def scanned(markers):
         plan = final_plan(TableArchive(pack).inspect(wanting(spark, [1, 902]), markers))
