@@ -201,7 +201,8 @@ class FilingPack:
         if not count and files.isEmpty() and self.exists():
             return
         spread = min(core_count(self.spark), size // _LEAST_BUCKET_BYTES + 1)
-        buckets = max(spread, ceil(size / BUCKET_BYTES), ceil(count / BUCKET_FILINGS))
+        needed = max(spread, ceil(size / BUCKET_BYTES), ceil(count / BUCKET_FILINGS))
+        buckets = min(needed, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         number = len(filesystem.matches(self.spark, f"{self.folder}/batch_*"))
         folder = filesystem.qualified(self.spark, f"{self.folder}/batch_{number:06d}")
         batch = _Batch(self.spark, folder, uuid4().hex, buckets, self.markers)

@@ -10,11 +10,12 @@ from functools import partial
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loantape.operators.skew import join_hot_keys
 from loantape.session import core_count
 from loantape.sources import parquet_tasks
 from loantape.sources.ordered import file_order
@@ -30,21 +31,27 @@ def stored_files(scan: DataFrame, *constant: str) -> DataFrame:
     return scan.groupBy(*constant, *file).agg(F.count("*").alias("row_count"))
 
 
-def concatenated(files: DataFrame, order: Sequence[str], schema: StructType) -> DataFrame:
+def concatenated(
+    files: DataFrame, block: Column, order: Sequence[str], schema: StructType
+) -> DataFrame:
     """The rows of files that are listed by `uri` and `row_count`, one file after the other.
 
-    The row counts cut the result into parts of equal length, across and within files. A column
-    of the schema that `files` has too is not read, but has that value throughout the file.
+    The row counts cut the result into parts of equal length, across and within files. They are
+    summed up by `block`, which must cut the order into ranges of moderate size. A column of the
+    schema that `files` has too is not read, but has that value throughout the file.
     """
     total = files.agg(F.sum("row_count")).first()[0] or 1
     size = min(max(ceil(total / core_count(files.sparkSession)), MIN_PART_ROWS), MAX_PART_ROWS)
-    # Only one short row per file passes through this window.
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    files = files.withColumn("_block", block)
+    blocks = files.groupBy("_block").agg(F.sum("row_count").alias("row_count"))
+    offsets = blocks.select("_block", _rows_before(Window.orderBy("_block")).alias("_offset"))
+    in_block = _rows_before(Window.partitionBy("_block").orderBy(*order))
     start, part = F.col("_start"), F.col("_part")
     parts = F.expr(f"sequence(_start div {size}, (_start + row_count - 1) div {size})")
     constant = [name for name in schema.names if name in files.columns]
     return (
-        files.withColumn("_start", F.sum("row_count").over(so_far) - F.col("row_count"))
+        join_hot_keys(files, offsets, "_block")
+        .withColumn("_start", F.col("_offset") + in_block)
         .withColumn("_part", F.explode(parts))
         .repartitionById(ceil(total / size), part.cast("int"))
         .sortWithinPartitions(start)
@@ -55,7 +62,7 @@ def concatenated(files: DataFrame, order: Sequence[str], schema: StructType) ->
 
 def in_stored_order(scan: DataFrame) -> DataFrame:
     """The rows of a Parquet table in the order in which they were written."""
-    return concatenated(stored_files(scan), ["place"], scan.schema)
+    return concatenated(stored_files(scan), F.col("place.task"), ["place"], scan.schema)
 
 
 def merged(
@@ -82,5 +89,10 @@ def merged(
     return numbers.mapInArrow(task, table.schema)
 
 
+def _rows_before(files: WindowSpec) -> Column:
+    so_far = files.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("row_count").over(so_far) - F.col("row_count")
+
+
 def _place() -> Column:
     return F.struct(*file_order("_metadata.file_name"))
