@@ -1,79 +1,51 @@
-"""Tests that every pair of close lines passes, for lines that their segments cannot tell apart.
+"""Tests that every pair of close lines passes, at a few bit operations. Built-in functions only.
 
-All look at the `characters` of the whole line. Built-in functions only.
+Every run of one, two or three neighboring characters flips a bit in a row of bits. An edit takes
+away and adds only a few runs, so the rows of close lines differ in few bits.
 """
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.functions.numbers import single_bit
-from loantape.llm.rows import let
+from loantape.llm import code_points
 
-SKETCH_WORDS = 4
-WIDE_SKETCH_WORDS = 8
+# Per row of bits, the length of its runs and its 64-bit words. The narrow rows serve short lines.
+ROWS = ((3, 14), (2, 1), (2, 1), (1, 1))
 
-# With more edits, most lines share an empty strand and only the `wide_sketch` tells them apart.
-FEW_EDITS = 3
 
-
-def characters(line: Column | str) -> Column:
-    """A line as an array of code points."""
-    return F.transform(F.array_remove(F.split(line, ""), ""), lambda sign: F.ascii(sign))
-
-
-def strands(signs: Column, max_edits: Column | int) -> Column:
-    """Hashes of which two close lines share at least one, and lines with other words rarely any.
-
-    A strand is what is left of a line when only one class of characters is kept. An edit changes
-    two strands at most, so with one class more than twice the edits, some strand stays as it was.
-    """
-    classes = 2 * max_edits + 1
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(classes - 1)),
-        lambda kept: F.xxhash64(kept, F.filter(signs, lambda sign: sign % classes == kept)),
+def sketches(lines: DataFrame) -> DataFrame:
+    """Per `line_id`, a `sketch` with the line's length and its rows of bits."""
+    hashes = {f"run_{n}": F.xxhash64(code_points.part("codes", F.col("place"), n)) for n, _ in ROWS}
+    bits = (
+        F.pmod(F.shiftright(f"run_{run}", 8 * row), 64 * words).alias(f"bit_{row}")
+        for row, (run, words) in enumerate(ROWS)
+    )
+    flips = (
+        lines.select("line_id", code_points.of("line").alias("codes"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), code_points.count("codes"))))
+        .withColumns(hashes)
+        .select("line_id", "place", *bits)
     )
 
+    def word(row: int, number: int) -> Column:
+        bit = F.col(f"bit_{row}")
+        own = F.when(F.shiftright(bit, 6) == number, single_bit(bit)).otherwise(0)
+        return F.bit_xor(own).alias(f"word_{row}_{number}")
 
-def sketch(signs: Column) -> Column:
-    """A few 64-bit words, in each of which every two neighboring characters flip one bit."""
-
-    def word(pairs: Column, number: int) -> Column:
-        def flipped(bits: Column, pair: Column) -> Column:
-            return bits.bitwiseXOR(single_bit(F.shiftright(pair, 6 * number)))
-
-        return F.aggregate(pairs, F.lit(0).cast("long"), flipped)
-
-    padded = F.array_prepend(signs, F.lit(-1))
-    hashed = F.zip_with(padded, signs, lambda before, sign: F.xxhash64(before, sign))
-    return let(hashed, lambda pairs: F.array(*(word(pairs, n) for n in range(SKETCH_WORDS))))
-
-
-def may_be_close(one: Column, other: Column, max_edits: Column | int) -> Column:
-    """Whether two sketches allow it. An edit takes away two pairs of neighbors and adds two."""
-    flips = (F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(SKETCH_WORDS))
-    return reduce(and_, (count <= 4 * max_edits for count in flips))
-
-
-def wide_sketch(signs: Column) -> Column:
-    """One long row of bits, in which every three neighboring characters flip one."""
-
-    def bit(sign: Column, i: Column) -> Column:
-        triple = F.hash(F.get(signs, i - 2), F.get(signs, i - 1), sign)
-        return F.pmod(triple, 64 * WIDE_SKETCH_WORDS)
-
-    def word(bits: Column, number: int) -> Column:
-        own = F.filter(bits, lambda n: F.shiftright(n, 6) == number)
-        none = F.lit(0).cast("long")
-        return F.aggregate(own, none, lambda flipped, n: flipped.bitwiseXOR(single_bit(n)))
-
-    numbers = range(WIDE_SKETCH_WORDS)
-    return let(F.transform(signs, bit), lambda bits: F.array(*(word(bits, n) for n in numbers)))
+    words = (word(row, number) for row, (_, count) in enumerate(ROWS) for number in range(count))
+    sketch = F.struct(F.max("place").alias("length"), *words)
+    return flips.groupBy("line_id").agg(sketch.alias("sketch"))
 
 
-def may_be_loosely_close(one: Column, other: Column, max_edits: Column | int) -> Column:
-    """Whether two wide sketches allow it. An edit takes away three triples and adds three."""
-    flips = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(WIDE_SKETCH_WORDS))
-    return flips <= 6 * max_edits
+def may_be_close(one: Column, other: Column, edits: Column | int) -> Column:
+    """Whether two sketches allow it. An edit that changes the length changes one run less."""
+    gap, tests = F.abs(one["length"] - other["length"]), []
+    for row, (run, count) in enumerate(ROWS):
+        words = (f"word_{row}_{number}" for number in range(count))
+        flips = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
+        tests.append(flips + gap <= 2 * run * edits)
+    return reduce(and_, tests, gap <= edits)

@@ -2,7 +2,11 @@
 
 This follows Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances"
 (2003). Only the diagonals within the threshold matter. One integer holds where the distance rises
-along a column of that band and another where it falls, so a column costs a few bit operations.
+along a column of that band and another where it falls, so a column costs one lookup of a match
+mask and a few bit operations.
+
+A line is measured against several others at once, a block of columns at a time. Its masks for a
+block are built once for all of them, and not at all where each is equal to it or beyond reach.
 """
 
 from collections.abc import Callable
@@ -11,36 +15,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loantape.llm import code_points
-from loantape.llm.rows import let
 
 # The band and the carry of an addition must fit a signed 64-bit integer.
 MAX_EDITS = 30
 
-# Spark's own distance is compiled, but its time grows with the square of the length.
-LONG_CORE = 4000
 
+def distances_within(line: Column, others: Column, max_edits: int) -> Column:
+    """The Levenshtein distances, in code points, from a line to an array of others.
 
-def edit_distance_within(left: Column, right: Column, max_edits: int) -> Column:
-    """The Levenshtein distance of two strings in code points, or null if it exceeds `max_edits`."""
+    Each of those is a struct of its `text` and the edits `allowed`, which are `max_edits` at most.
+    A distance beyond that is null.
+    """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"The threshold must be from 0 to {MAX_EDITS} edits.")
-    cores = let(F.array(code_points.of(left), code_points.of(right)), _cores)
-    return let(cores, lambda both: _banded(both[0], both[1], max_edits))
+
+    def measured(rows: Column) -> Column:
+        cores = F.transform(others, lambda other: _core(rows, other))
+        return _let(cores, lambda known: _banded(rows, known, max_edits))
+
+    return _let(code_points.of(line), measured)
 
 
-def distance_if_allowed(left: Column, right: Column, allowed: Column, max_edits: int) -> Column:
-    """`edit_distance_within` for a threshold per row, which may be `max_edits` at most."""
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once. A fold over nothing is the cheapest such form."""
+    return F.aggregate(F.array(), value, lambda known, _: known, body)
 
-    def measure(both: Column) -> Column:
-        # The blank keeps a leading U+FEFF from being read as a byte order mark.
-        blank = code_points.of(F.lit(" "))
-        texts = (F.decode(F.concat(blank, both[n]), "UTF-32") for n in range(2))
-        plain = F.call_function("levenshtein", *texts, allowed)
-        is_long = code_points.count(both[0]) > LONG_CORE
-        return F.when(is_long, _banded(both[0], both[1], max_edits)).otherwise(plain)
 
-    cores = let(F.array(code_points.of(left), code_points.of(right)), _cores)
-    return let(let(cores, measure), lambda found: F.when(found.between(0, allowed), found))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
@@ -53,69 +55,119 @@ def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0)), F.lit(0), extend)
 
 
-def _cores(both: Column) -> Column:
-    """Two strings of code points without their common start and end, which cost no edit."""
-    shorter = F.least(code_points.count(both[0]), code_points.count(both[1]))
+def _core(rows: Column, other: Column) -> Column:
+    """Another line's `columns`, and the `head` up to which they equal the rows.
 
-    def start_alike(n: Column) -> Column:
-        return F.startswith(both[0], code_points.part(both[1], 0, n))
+    What both have in common at the start and at the end costs no edit. That end is cut off.
+    """
 
-    def end_alike(n: Column) -> Column:
-        return F.endswith(both[0], code_points.part(both[1], code_points.count(both[1]) - n, n))
+    def trimmed(columns: Column) -> Column:
+        height, width = code_points.count(rows), code_points.count(columns)
 
-    def between(head: Column, tail: Column) -> Column:
-        return F.transform(
-            both, lambda one: code_points.part(one, head, code_points.count(one) - head - tail)
-        )
+        def start_alike(n: Column) -> Column:
+            return F.startswith(rows, code_points.part(columns, 0, n))
 
-    def after(head: Column) -> Column:
-        return let(_longest(shorter - head, end_alike), lambda tail: between(head, tail))
+        def end_alike(n: Column) -> Column:
+            return F.endswith(rows, code_points.part(columns, width - n, n))
 
-    return let(_longest(shorter, start_alike), after)
+        def after(head: Column) -> Column:
+            tail = _longest(F.least(height, width) - head, end_alike)
+            kept = code_points.part(columns, 0, width - tail)
+            return _struct(columns=kept, head=head, gap=height - width, allowed=other.allowed)
 
+        return _let(_longest(F.least(height, width), start_alike), after)
 
-def _banded(rows: Column, columns: Column, limit: int) -> Column:
-    """Bit `b` of column `j` stands for row `j + b - limit`, so each bit follows one diagonal."""
-    band, above = 2 ** (2 * limit + 1) - 1, 2**limit - 1
-    width = code_points.count(columns)
-    gap = code_points.count(rows) - width
+    return _let(code_points.of(other.text), trimmed)
+
+
+def _sign(codes: Column, place: Column) -> Column:
+    """A code point as an integer. On four bytes this hash is a permutation, and so exact."""
+    return F.hash(code_points.part(codes, place, 1))
+
+
+def _match_masks(rows: Column, first: Column) -> Column:
+    """A map from each sign among the 64 rows from `first` on to the bits of its places."""
+
+    def entry(bit: Column) -> Column:
+        # Rows before the start or behind the end cannot change the result, whatever they match.
+        return F.shiftleft(_sign(rows, F.abs(first + bit)).cast("long"), 6) + bit
+
+    def with_bit(mask: Column, place: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def by_sign(entries: Column, signs: Column, distinct: Column) -> Column:
+        def mask(sign: Column, number: Column) -> Column:
+            following = F.coalesce(F.array_position(signs, F.get(distinct, number + 1)), F.lit(65))
+            run = F.sequence(F.array_position(signs, sign) - 1, following - 2)
+            places = F.transform(run, lambda n: entries[n].bitwiseAND(63).cast("int"))
+            return F.aggregate(places, F.lit(0).cast("long"), with_bit)
 
-    def state(rises: Column, falls: Column, distance: Column) -> Column:
-        fields = {"rises": rises, "falls": falls, "distance": distance}
-        return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
+        return F.map_from_arrays(distinct, F.transform(distinct, mask))
+
+    def grouped(entries: Column) -> Column:
+        signs = F.transform(entries, lambda one: F.shiftright(one, 6).cast("int"))
+        return _let(signs, lambda s: _let(F.array_distinct(s), lambda d: by_sign(entries, s, d)))
+
+    return _let(F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(63)), entry)), grouped)
+
+
+def _next_column(old: Column, matches: Column, diagonal: Column, band: int) -> Column:
+    """Bit `b` of column `j` stands for row `j + b - limit`, so each bit follows one diagonal."""
 
     def neither(one: Column, other: Column) -> Column:
         return one.bitwiseOR(other).bitwiseXOR(band)
 
-    def is_match(i: Column, j: Column) -> Column:
-        return (i >= 0) & (code_points.part(rows, i, 1) == code_points.part(columns, j, 1))
+    def free_steps(equal: Column) -> Column:
+        carried = (equal.bitwiseAND(old.rises) + old.rises).bitwiseXOR(old.rises)
+        return carried.bitwiseOR(equal).bitwiseOR(old.falls).bitwiseAND(band)
 
-    def advance(old: Column, j: Column) -> Column:
-        matches = sum(
-            F.when(is_match(j + bit - limit, j), 2**bit).otherwise(0).cast("long")
-            for bit in range(2 * limit + 1)
+    def stepped(free: Column) -> Column:
+        grows, below = old.falls.bitwiseOR(neither(free, old.rises)), F.shiftright(free, 1)
+        return _struct(
+            rises=free.bitwiseAND(old.rises).bitwiseOR(neither(below, grows)),
+            falls=below.bitwiseAND(grows),
+            distance=old.distance + 1 - F.getbit(free, diagonal),
         )
 
-        def free_steps(equal: Column) -> Column:
-            carried = (equal.bitwiseAND(old.rises) + old.rises).bitwiseXOR(old.rises)
-            return carried.bitwiseOR(equal).bitwiseOR(old.falls).bitwiseAND(band)
+    return _let(_let(matches, free_steps), stepped)
+
+
+def _banded(rows: Column, cores: Column, limit: int) -> Column:
+    # The bands of a block's columns cover 64 rows together.
+    band, above, block = 2 ** (2 * limit + 1) - 1, 2**limit - 1, 64 - 2 * limit
+    rises, falls, no_match = (F.lit(bits).cast("long") for bits in (band - above, above, 0))
+
+    def next_block(states: Column, start: Column) -> Column:
+        def is_open(state: Column, core: Column) -> Column:
+            # The distance on the last cell's diagonal never falls again.
+            differs = (start + block > core.head) & (start < code_points.count(core.columns))
+            return (state.distance <= core.allowed) & differs
+
+        def advanced(masks: Column, state: Column, core: Column) -> Column:
+            def step(old: Column, n: Column) -> Column:
+                mask = F.coalesce(masks[_sign(core.columns, start + n)], no_match)
+                matches = F.call_function("shiftrightunsigned", mask, n)
+                return _next_column(old, matches, limit + core.gap, band)
+
+            count = F.least(code_points.count(core.columns) - start, F.lit(block))
+            after = F.aggregate(F.sequence(F.lit(0), count - 1), state, step)
+            return F.when(is_open(state, core), after).otherwise(state)
+
+        every = _let(
+            _match_masks(rows, start - limit),
+            lambda masks: F.zip_with(states, cores, lambda one, core: advanced(masks, one, core)),
+        )
+        return F.when(F.array_max(F.zip_with(states, cores, is_open)), every).otherwise(states)
 
-        def next_state(free: Column) -> Column:
-            grows = old.falls.bitwiseOR(neither(free, old.rises))
-            below = F.shiftright(free, 1)
-            return state(
-                free.bitwiseAND(old.rises).bitwiseOR(neither(below, grows)),
-                below.bitwiseAND(grows),
-                old.distance + 1 - F.getbit(free, limit + gap),
-            )
+    def within(state: Column, core: Column) -> Column:
+        return F.when(state.distance <= core.allowed, state.distance)
 
-        # The distance on the last cell's diagonal never falls again.
-        is_open = (old.distance <= limit) & (j < width)
-        return F.when(is_open, let(let(matches, free_steps), next_state)).otherwise(old)
+    def first_column(core: Column) -> Column:
+        return _struct(rises=rises, falls=falls, distance=F.abs(core.gap))
 
     return F.aggregate(
-        F.sequence(F.lit(0), width),
-        state(F.lit(band - above), F.lit(above), F.abs(gap)),
-        advance,
-        lambda last: F.when(last.distance <= limit, last.distance.cast("int")),
+        F.sequence(F.lit(0), code_points.count(rows) + limit, F.lit(block)),
+        F.transform(cores, first_column),
+        next_block,
+        lambda states: F.zip_with(states, cores, within),
     )

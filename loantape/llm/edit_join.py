@@ -1,4 +1,4 @@
-"""Find all pairs of lines within a few edits of each other. Built-in functions only.
+"""Find for each line an earlier one within a few edits of it. Built-in functions only.
 
 This follows Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011). A line is
 cut into one segment more than there may be edits, so a close line holds one of them unchanged and
@@ -6,8 +6,10 @@ near its old place. Lines of about the same length form a class and are cut at t
 segments are indexed under their class and number. Each line probes the indexes of its own and the
 shorter classes with the substrings that could match.
 
-Lines from one template all share a segment. Such a crowd is thinned by the `crowd_filters`.
-The lines that stay together even then are compared in tiles, at a few bit operations per pair.
+One match settles a line. So it first meets only the earliest line of each of its keys. If it stays
+unsettled, it meets growing shares of the others, and in the end all. A crowd of near copies thus
+costs about one comparison per line, and no match is missed. Lines that share a segment without
+being close are told apart by their sketches, in tiles, before any text is fetched.
 """
 
 from dataclasses import dataclass
@@ -16,18 +18,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantape.llm import code_points, crowd_filters
-from loantape.llm.edit_distance import MAX_EDITS, distance_if_allowed
+from loantape.llm import crowd_filters
+from loantape.llm.edit_distance import distances_within
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 from loantape.operators.pairs import tiled_join
 from loantape.operators.skew import join_hot_keys
+from loantape.session import task_count, temporary_settings
 
-# A segment that more lines share, such as a stock opening, no longer makes them candidates alone.
-CROWD = 16
+# Each pass takes this many times as many lines of a key as the one before.
+GROWTH = 32
+# About this many candidates of a line share its match masks.
+BATCH = 64
 
-# The low bits of a key say how many edits the lines indexed under it may have.
-_EDIT_BITS = MAX_EDITS.bit_length()
+_PAIR = ["line_id", "other_line_id"]
+# The probes need no sorting where each partition of the index turns out to be this small.
+_HASH_JOIN_IF_SMALL = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -53,76 +59,76 @@ class _Allowance:
 
 
 @stored_result
-def similar_lines(lines: DataFrame, max_edits: int, chars_per_edit: int = 0) -> DataFrame:
-    """Every pair of lines within `max_edits` code points, once, with its `distance`.
+def earlier_matches(lines: DataFrame, max_edits: int, chars_per_edit: int = 0) -> DataFrame:
+    """Each `line_id` within `max_edits` code points of a smaller one: `other_line_id`, `distance`.
 
-    The shorter line of a pair must also have `chars_per_edit` code points for each edit.
-
-    `lines` is a stored table with a unique `line_id` and a `line` that is not null. Its other
-    columns are returned in the structs `left` and `right`, of which `left` has the smaller id.
+    Only one such line is named. The shorter of the two must also have `chars_per_edit` code points
+    for each edit. `lines` is a stored table with a unique `line_id` and a `line` that is not null.
     """
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"The threshold must be from 0 to {MAX_EDITS} edits.")
     if chars_per_edit < 0:
         raise ValueError("The characters per edit may not be negative.")
     allowance = _Allowance(max_edits, chars_per_edit)
-    # With many edits the probes outweigh the text, so only a few segments' are on disk at a time.
-    waves = max(max_edits // 2, 1)
-    numbers = (range(wave, max_edits + 1, waves) for wave in range(waves))
-    shared = (store(_shared_segments(lines, allowance, some), "segments") for some in numbers)
-    members = reduce(DataFrame.union, shared)
-    others = F.struct(*(name for name in lines.columns if name != "line")).alias("columns")
-    # The members grow with the corpus, so the plan does not count on their fitting a broadcast.
-    listed = lines.select("line_id", "line", others).join(members.hint("merge"), "line_id", "semi")
+    distances = distances_within(F.col("line"), F.col("others"), max_edits)
+    askers, members = _meetings(lines, allowance)
+    involved = askers.select(F.explode(F.array("line_id", "first_id")).alias("line_id")).distinct()
+    # These grow with the corpus, so the plan does not count on their fitting a broadcast.
+    listed = lines.select("line_id", "line").join(involved.hint("merge"), "line_id", "semi")
     suspects = store(listed, "suspects")
-    candidates = (
-        store(_candidates(members, suspects), "candidates")
-        .join(suspects.toDF("line_id", "line", "left"), "line_id")
-        .join(suspects.toDF("other_line_id", "other_line", "right"), "other_line_id")
-    )
-    allowed = allowance.edits(F.least(F.length("line"), F.length("other_line")))
-    distance = distance_if_allowed(F.col("line"), F.col("other_line"), allowed, max_edits)
-    verified = computed_once(candidates, ["left", "right"], distance=distance)
-    return verified.where(F.col("distance").isNotNull())
-
-
-def _key(edits: Column, *parts: Column) -> Column:
-    return F.shiftleft(F.xxhash64(*parts), _EDIT_BITS).bitwiseOR(edits.cast("long"))
-
-
-def _key_edits() -> Column:
-    return F.col("key").bitwiseAND(2**_EDIT_BITS - 1).cast("int")
+    sketches = store(crowd_filters.sketches(suspects), "sketches")
+
+    tried = store(_first_candidates(askers, sketches, allowance), "candidates")
+    matches, taken = _verified(tried, suspects, distances), 0
+    while True:
+        askers = askers.where(F.col("has_more") & (F.col("size") > taken))
+        askers = store(askers.join(matches, "line_id", "left_anti"), "unsettled")
+        if askers.isEmpty():
+            return matches
+        more = max(taken, 1) * GROWTH
+        pairs = _further_candidates(askers, members, range(taken, more), sketches, allowance)
+        pairs = store(pairs.join(tried, _PAIR, "left_anti"), "candidates")
+        matches = matches.union(_verified(pairs, suspects, distances))
+        tried, taken = tried.union(pairs), more
 
 
 def _keys(lines: DataFrame, allowance: _Allowance, numbers: range, reach: int) -> DataFrame:
     """Each line's `key`s for some segment numbers, of which its own segment's `is_indexed`.
 
-    The other line may be up to `reach` shorter, and its segment as far shifted. It is enough to
-    find the first unchanged segment with no more edits before it than segments, which leaves no
-    more edits after it than segments. Both bound the shift further.
+    The other line may be up to `reach` shorter. Half of the segments are counted from each end of
+    a line. It is enough to find an unchanged one with no more edits between it and its end than
+    there are segments, which bounds how far it can have shifted inward or outward.
     """
-    shorter, base, edits = F.col("shorter"), F.col("base"), F.col("edits")
-    number, start, end, shift = F.col("number"), F.col("start"), F.col("end"), F.col("shift")
-    length = code_points.count("codes")
+    length, shorter, base, edits = map(F.col, ("length", "shorter", "base", "edits"))
+    number, start, width, least, shift = map(F.col, ("number", "start", "width", "least", "shift"))
     other = length - shorter
     # Each class is probed once, from the nearest of its lengths.
     is_nearest = (shorter == 0) | (allowance.length_class(other + 1) != base)
-    before, after = F.least(number, F.lit(reach)), edits - number
-    least, most = F.greatest(-before, shorter - after), F.least(before, length - base + after)
-    cuts = (F.floor(base.cast("long") * n / (edits + 1)).cast("int") for n in (number, number + 1))
-    part = code_points.part("codes", F.greatest(start + shift, F.lit(0)), end - start)
+    is_left, depth = 2 * number <= edits, F.least(number, edits - number)
+    inward = F.least(depth, F.lit(reach))
+    outward = F.least(inward, edits - depth - shorter)
+    cut, next_cut = (F.floor(base.cast("long") * n / (edits + 1)) for n in (number, number + 1))
+    segment = {
+        "start": (cut + F.when(is_left, 0).otherwise(length - base)).cast("int"),
+        "width": (next_cut - cut).cast("int"),
+        "least": -F.when(is_left, outward).otherwise(inward),
+        "most": F.when(is_left, inward).otherwise(outward),
+    }
+    # Spark finds a character by walking there, so the shifts are cut from a short window.
+    skipped = F.greatest(start + least, F.lit(0))
+    window = F.substring("line", skipped + 1, width + F.col("most") - least)
+    part = F.substring("window", start + shift - skipped + 1, width)
     return (
-        lines.select("line_id", code_points.of("line").alias("codes"))
+        lines.select("line_id", "line", F.length("line").alias("length"))
         .withColumn("shorter", F.explode(F.lit(list(range(reach + 1)))))
         .withColumns({"base": allowance.length_class(other), "edits": allowance.edits(other)})
         .where((other >= 0) & (shorter <= edits) & is_nearest)
         .withColumn("number", F.explode(F.lit(list(numbers))))
         .where(number <= edits)
-        .withColumns(dict(zip(("start", "end"), cuts)))
-        .withColumn("shift", F.explode(F.sequence(least, most)))
+        .withColumns(segment)
+        .withColumn("window", window)
+        .withColumn("shift", F.explode(F.sequence("least", "most")))
         .select(
             "line_id",
-            _key(edits, base, number, part).alias("key"),
+            F.xxhash64(base, number, part).alias("key"),
             ((shorter == 0) & (shift == 0)).alias("is_indexed"),
         )
     )
@@ -141,8 +147,7 @@ def _shared_segments(lines: DataFrame, allowance: _Allowance, numbers: range) ->
     first = F.struct(F.col("first_id").alias("line_id"), F.lit(True).alias("is_indexed"))
     return (
         _keys(lines, allowance, numbers, reach=allowance.max_edits)
-        # The index has each key once and is far smaller than the probes, which need no sorting.
-        .join(index.hint("shuffle_hash"), "key")
+        .join(index, "key")
         .where(F.col("line_id") != F.col("first_id"))
         .select("key", F.inline(F.array(F.struct("line_id", "is_indexed"), first)))
         .groupBy("key", "line_id")
@@ -150,51 +155,76 @@ def _shared_segments(lines: DataFrame, allowance: _Allowance, numbers: range) ->
     )
 
 
-def _with_sizes(members: DataFrame) -> DataFrame:
-    """Add each key's `size` in the index and its `other_size` in probes, unless it pairs nobody."""
-    sizes = members.groupBy("key").agg(
-        F.count_if("is_indexed").alias("size"), F.count("*").alias("other_size")
-    )
-    return join_hot_keys(members, sizes.where("size > 0 AND other_size > 1"), "key")
-
-
-def _candidates(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The pairs of a line and one that it finds in the index, less those that a crowd rules out."""
-    sized = store(_with_sizes(members), "sized")
-    crowds = store(_thinned(sized.where(F.col("size") > CROWD), suspects), "crowds")
-    others = sized.where(F.col("size") <= CROWD)
-    buckets = others.unionByName(_with_sizes(crowds), allowMissingColumns=True)
-    indexed = buckets.where("is_indexed").drop("is_indexed")
-    probes = buckets.withColumnsRenamed({"line_id": "other_line_id", "sketch": "other_sketch"})
-    one, other = F.col("line_id"), F.col("other_line_id")
-    pair = (F.col("sketch"), F.col("other_sketch"), _key_edits())
-    is_possible = F.when(
-        _key_edits() <= crowd_filters.FEW_EDITS, crowd_filters.may_be_close(*pair)
-    ).otherwise(crowd_filters.may_be_loosely_close(*pair))
-    return (
-        tiled_join(indexed, probes, ["key"], "line_id", "size")
-        # Two lines with the same segment find each other, and each finds itself.
-        .where(~F.col("is_indexed") | (one < other))
-        .where(F.isnull("sketch") | is_possible)
-        .select(F.least(one, other).alias("line_id"), F.greatest(one, other).alias("other_line_id"))
-        .distinct()
-    )
-
+def _meetings(lines: DataFrame, allowance: _Allowance) -> tuple[DataFrame, DataFrame]:
+    """The lines that ask a `key` for an earlier member, and the members of all keys.
 
-def _thinned(crowded: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Add the lines' sketches, and split each key that allows few edits by their strands."""
-    crowded, line = crowded.withColumn("edits", _key_edits()), ["line_id", "edits"]
-    lines = suspects.join(crowded.select(line).distinct(), "line_id")
-    spelled = computed_once(lines, line, signs=crowd_filters.characters("line"))
-    signs, edits = F.col("signs"), F.col("edits")
-    few = edits <= crowd_filters.FEW_EDITS
-    described = computed_once(
-        spelled,
-        line,
-        strands=F.when(few, crowd_filters.strands(signs, edits)).otherwise(F.lit([0])),
-        sketch=F.when(few, crowd_filters.sketch(signs)).otherwise(crowd_filters.wide_sketch(signs)),
+    An asker knows the key's `size` and `first_id`, and whether it `has_more` earlier members.
+    """
+    # With many edits the probes outweigh the text, so only a few segments' are on disk at a time.
+    segments, waves = allowance.max_edits + 1, allowance.max_edits // 3 + 1
+    parts = (_shared_segments(lines, allowance, range(n, segments, waves)) for n in range(waves))
+    with temporary_settings(lines.sparkSession, _HASH_JOIN_IF_SMALL):
+        shared = reduce(DataFrame.union, (store(part, "segments") for part in parts))
+    # Two mere probes need not meet. They are members of a twin key, which only the indexed ask.
+    key, twin, is_indexed = F.col("key"), F.bitwise_not("key"), F.col("is_indexed")
+    members = shared.select(F.when(is_indexed, key).otherwise(twin).alias("key"), "line_id")
+    asked = F.when(is_indexed, F.array(key, twin)).otherwise(F.array(key))
+    keys = members.groupBy("key").agg(F.count("*"), F.min("line_id"), F.max("line_id"))
+    keys = keys.toDF("key", "size", "first_id", "last")
+    has_more = (F.col("size") > 2) | ((F.col("size") == 2) & (F.col("last") < F.col("line_id")))
+    askers = join_hot_keys(shared.select(F.explode(asked).alias("key"), "line_id"), keys, "key")
+    later = askers.where("first_id < line_id").withColumn("has_more", has_more).drop("last")
+    return store(later, "askers"), members
+
+
+def _plausible(pairs: DataFrame, allowance: _Allowance) -> DataFrame:
+    """The pairs that their sketches do not rule out, with the edits `allowed`."""
+    allowed = allowance.edits(F.least("sketch.length", "other_sketch.length"))
+    passes = crowd_filters.may_be_close(F.col("sketch"), F.col("other_sketch"), allowed)
+    return pairs.where(passes).select(*_PAIR, allowed.alias("allowed"))
+
+
+def _first_candidates(askers: DataFrame, sketches: DataFrame, allowance: _Allowance) -> DataFrame:
+    pairs = askers.select("line_id", F.col("first_id").alias("other_line_id")).distinct()
+    others = sketches.toDF("other_line_id", "other_sketch")
+    return _plausible(pairs.join(sketches, "line_id").join(others, "other_line_id"), allowance)
+
+
+def _further_candidates(
+    askers: DataFrame, members: DataFrame, lots: range, sketches: DataFrame, allowance: _Allowance
+) -> DataFrame:
+    """Pair askers with the earlier members whose lot, drawn below their key's size, is in range."""
+    counts = askers.groupBy("key", "size").count()
+    keys = store(counts.toDF("key", "members", "size"), "open-keys")
+    keys = keys.withColumn("other_size", F.least("members", F.lit(lots.stop)))
+    lot = F.pmod(F.xxhash64("line_id", "key"), "members")
+    drawn = members.join(keys, "key").where(lot.between(lots.start, lots.stop - 1))
+    asking, answering = (
+        rows.select("key", "line_id", "size", "other_size").join(sketches, "line_id")
+        for rows in (askers.drop("size").join(keys, "key"), drawn)
+    )
+    others = answering.withColumnsRenamed({"line_id": "other_line_id", "sketch": "other_sketch"})
+    pairs = tiled_join(asking, others, ["key"], "line_id", "size").where("other_line_id < line_id")
+    return _plausible(pairs, allowance).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, distances: Column) -> DataFrame:
+    """Of each line's candidates that are really close, the earliest."""
+    batches = pairs.groupBy("line_id").agg(F.ceil(F.count("*") / BATCH).alias("batches"))
+    batch = F.pmod(F.xxhash64("other_line_id"), "batches").alias("batch")
+    gathered = (
+        join_hot_keys(pairs, batches, "line_id")
+        .join(lines.toDF("other_line_id", "text"), "other_line_id")
+        .groupBy("line_id", batch)
+        .agg(F.collect_list(F.struct("other_line_id", "text", "allowed")).alias("others"))
+        .join(lines, "line_id")
+        # The work is far greater than its bytes suggest, so it is dealt out anew to all tasks.
+        .repartition(task_count(pairs.sparkSession), F.xxhash64("line_id", "batch"))
     )
-    keys = F.transform("strands", lambda strand: _key(edits, F.col("key"), strand))
-    return crowded.join(described, line).select(
-        F.explode_outer(keys).alias("key"), "line_id", "is_indexed", "sketch"
+    measured = computed_once(
+        gathered, ["line_id"], other_line_id=F.col("others.other_line_id"), distance=distances
     )
+    close = F.filter(F.arrays_zip("other_line_id", "distance"), lambda one: one.distance >= 0)
+    matches = measured.select("line_id", F.array_min(close).alias("match")).dropna()
+    earliest = matches.groupBy("line_id").agg(F.min("match").alias("match"))
+    return store(earliest.select("line_id", "match.*"), "matches")

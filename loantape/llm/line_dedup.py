@@ -5,8 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantape.llm.edit_join import similar_lines
-from loantape.llm.rows import DOCUMENT, WORD, doc_order, text_hash, unwrapped, whole_text, wrapped
+from loantape.llm.edit_join import earlier_matches
+from loantape.llm.rows import (
+    DOCUMENT,
+    LAST_ID,
+    WORD,
+    doc_order,
+    text_hash,
+    unwrapped,
+    whole_text,
+    wrapped,
+)
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 
@@ -31,35 +40,35 @@ def remove_repeated_lines(
 
     The earlier line may be in the same document, and may be removed itself. Lines without a word
     always stay. Lines are compared after `normalize`, but stay as they were written. Every row is
-    returned, with these counts:
+    returned, with these columns:
 
     - `n_lines`: its lines with a word.
     - `n_copies`: those removed as equal to an earlier line.
     - `n_near_copies`: those removed as only close to an earlier line.
-    - `n_links`: the distinct earlier lines that these are close to, summed over them.
+    - `near_copies`: for each of these, its `line_no` from 0, one earlier line that it is close to
+      as `of_doc_id` and `of_line_no`, and their `distance`.
 
     A null text becomes the empty one. Rows equal in id and text do not remove each other's lines.
     """
     new_lines = _new_lines(documents, max_edits, chars_per_edit, normalize or (lambda line: line))
     rows = wrapped(documents, doc_order(), text_hash()).join(new_lines, DOCUMENT, "left")
-    none = F.array().cast("array<int>")
     rows = computed_once(
         rows,
         ["row"],
         lines=F.split(whole_text("row.text"), "\n"),
-        new=F.coalesce("new", none),
-        linked=F.coalesce("linked", none),
+        new=F.coalesce("new", F.array()),
+        near=F.sort_array(F.coalesce("near", F.array())),
     )
     blank = F.array_compact(F.transform("lines", lambda line, i: F.when(~line.rlike(WORD), i)))
     rows = computed_once(rows, rows.columns, blank=blank)
-    staying = F.sort_array(F.concat("blank", F.array_except("new", "linked")))
+    staying = F.sort_array(F.concat("blank", F.array_except("new", "near.line_no")))
     worded = (F.size("lines") - F.size("blank")).cast("long")
     results = {
         "text": F.concat_ws("\n", F.transform(staying, lambda i: F.col("lines")[i])),
         "n_lines": worded,
         "n_copies": worded - F.size("new"),
-        "n_near_copies": F.size(F.array_distinct("linked")).cast("long"),
-        "n_links": F.size("linked").cast("long"),
+        "n_near_copies": F.size("near").cast("long"),
+        "near_copies": F.col("near"),
     }
     return unwrapped(rows.withColumns(results), *results)
 
@@ -68,7 +77,7 @@ def remove_repeated_lines(
 def _new_lines(
     documents: DataFrame, max_edits: int, chars_per_edit: int, normalize: Normalizer
 ) -> DataFrame:
-    """Per document, the numbers of the lines that are `new` there, and once per link the `linked`.
+    """Per document, the numbers of its `new` lines, and the `near` copies among these.
 
     Copies of a line are reduced to its first place before the join sees them.
     """
@@ -79,19 +88,24 @@ def _new_lines(
         lines.where(F.col("line").rlike(WORD))
         .groupBy(normalize(F.col("line")).alias("line"))
         .agg(F.min(F.struct(*DOCUMENT, "line_no")).alias("place"))
+        .orderBy("place")
         .withColumn("line_id", F.monotonically_increasing_id()),
         "lines",
     )
-    links = similar_lines(distinct, max_edits, chars_per_edit)
-    later = links.select(F.greatest("left.place", "right.place"))
-    marks = distinct.select("place", F.lit(True).alias("is_new")).union(
-        later.withColumn("is_new", F.lit(False))
+    places = distinct.select("line_id", "place")
+    originals = places.toDF("other_line_id", "original")
+    matches = earlier_matches(distinct, max_edits, chars_per_edit).join(originals, "other_line_id")
+    near_copy = F.struct(
+        "place.line_no",
+        F.nullif("original.doc_order", F.lit(LAST_ID)).alias("of_doc_id"),
+        F.col("original.line_no").alias("of_line_no"),
+        "distance",
     )
     return (
-        marks.select("place.*", "is_new")
-        .groupBy(*DOCUMENT)
+        places.join(matches, "line_id", "left")
+        .groupBy(*(f"place.{name}" for name in DOCUMENT))
         .agg(
-            F.collect_list(F.when(F.col("is_new"), F.col("line_no"))).alias("new"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("line_no"))).alias("linked"),
+            F.collect_list("place.line_no").alias("new"),
+            F.collect_list(F.when(F.isnotnull("distance"), near_copy)).alias("near"),
         )
     )

@@ -7,14 +7,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from loantape.llm import crowd_filters
-from loantape.llm.edit_distance import edit_distance_within
-from loantape.llm.edit_join import CROWD, similar_lines
+from loantape.llm import crowd_filters, edit_join
+from loantape.llm.edit_distance import distances_within
+from loantape.llm.edit_join import earlier_matches
 from loantape.llm.line_dedup import remove_repeated_lines, without_numbers
 from loantape.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm.brute_force import is_within, levenshtein
 from tests.llm.samples import documents, prose
+from tests.support import tuples
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -24,82 +25,119 @@ def edited(random: Random, text: str, edits: int) -> str:
     return text
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 5])
+def stored_lines(spark, texts):
+    return materialize(frame(spark, "line_id bigint, line string", enumerate(texts)), "lines")
+
+
+def assert_each_line_has_one_of_its_matches(found, close_pairs):
+    """`close_pairs` are all earlier ids, later ids and distances within the threshold."""
+    matches = tuples(found, "line_id", "other_line_id", "distance")
+    assert [match[0] for match in matches] == sorted({later for _, later, _ in close_pairs})
+    assert {(earlier, later, n) for later, earlier, n in matches} <= set(close_pairs)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2, 5, 16, 30])
 def test_the_banded_distance_equals_the_full_table(spark, limit):
-    random = Random(limit)
-    texts = ["".join(random.choices("ab🏢", k=random.choice([0, 1, 3, 9, 70]))) for _ in range(600)]
-    pairs = [(text, edited(random, text, random.randint(0, limit + 3))) for text in texts]
-    distance = edit_distance_within(F.col("a"), F.col("b"), limit)
-    for a, b, found in frame(spark, "a string, b string", pairs).select("*", distance).collect():
-        assert found == (exact if (exact := levenshtein(a, b)) <= limit else None), (a, b)
+    random, sizes = Random(limit), [0, 1, 3, 9, 31, 32, 33, 64, 70, 140]
+    texts = ["".join(random.choices("ab🏢\ufeff\0", k=random.choice(sizes))) for _ in range(150)]
+    rows = [
+        (text, edited(random, text, random.randint(0, 2 * limit + 3)), allowed)
+        for text in texts
+        for allowed in (limit, limit, limit, limit // 2)
+    ]
+    pairs = frame(spark, "line string, text string, allowed int", rows)
+    lines = pairs.groupBy("line").agg(F.collect_list(F.struct("text", "allowed")).alias("others"))
+    distances = distances_within(F.col("line"), F.col("others"), limit)
+    for line, others, found in lines.select("*", distances).collect():
+        exact = ((levenshtein(line, text), allowed) for text, allowed in others)
+        assert found == [n if n <= allowed else None for n, allowed in exact], line
 
 
-def test_the_crowd_filters_pass_all_close_pairs_and_few_others(spark):
+def test_the_sketches_pass_all_close_pairs_and_few_others(spark):
     random = Random(7)
     texts = [prose(n, 1)[: random.choice([0, 1, 2, 5, 80])] for n in range(500)]
-    pairs = [(text, edited(random, text, 2), True) for text in texts]
-    pairs += [(prose(n)[:5] + t, t + prose(n)[-5:], False) for n, t in enumerate(texts, 500)]
-    one, other = map(crowd_filters.characters, "ab")
-    passes = F.arrays_overlap(*(crowd_filters.strands(signs, 2) for signs in (one, other)))
-    passes &= crowd_filters.may_be_close(crowd_filters.sketch(one), crowd_filters.sketch(other), 2)
-    rows = frame(spark, "a string, b string, is_close boolean", pairs)
-    passed = dict(rows.groupBy("is_close").agg(F.count_if(passes)).collect())
+    pairs = [(text, edited(random, text, 2)) for text in texts]
+    pairs += [(prose(n)[:5] + t, t + prose(n)[-5:]) for n, t in enumerate(texts, 500)]
+    sketched = crowd_filters.sketches(stored_lines(spark, [one for pair in pairs for one in pair]))
+    both = sketched.groupBy(F.expr("line_id div 2 AS n")).agg(F.collect_list("sketch").alias("s"))
+    passes = crowd_filters.may_be_close(F.col("s")[0], F.col("s")[1], 2)
+    passed = dict(both.groupBy(F.col("n") < 500).agg(F.count_if(passes)).collect())
     assert passed[True] == 500 and passed[False] < 25
 
 
 @pytest.mark.parametrize("limit", [1, 3])
-def test_the_join_finds_exactly_the_close_pairs_also_in_a_crowd(spark, limit):
+def test_the_join_settles_exactly_the_close_lines_also_in_a_crowd(spark, limit):
     random = Random(limit)
-    stems = ["", "ab", "abab🏢ba", *["a stock opening, an end"] * CROWD, prose(1, 1)[:30]]
+    stems = ["", "ab", "abab🏢ba", *["a stock opening, an end"] * 16, prose(1, 1)[:30]]
     texts = sorted({edited(random, stem, n % 5) for stem in stems for n in range(14)})
-    lines = materialize(frame(spark, "line_id bigint, line string", enumerate(texts)), "lines")
+    random.shuffle(texts)
     distances = ((i, j, levenshtein(a, b)) for (i, a), (j, b) in combinations(enumerate(texts), 2))
-    found = similar_lines(lines, limit).select("left.line_id", "right.line_id", "distance")
-    assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= limit]
+    found = earlier_matches(stored_lines(spark, texts), limit)
+    assert_each_line_has_one_of_its_matches(found, [pair for pair in distances if pair[2] <= limit])
 
 
-def test_the_join_finds_exactly_the_close_pairs_when_edits_grow_with_length(spark):
+def test_the_join_settles_exactly_the_close_lines_when_edits_grow_with_length(spark):
     # Made up for the test: lines at the borders of the length classes, damaged up to the threshold.
     random = Random(3)
     sizes = [5, 11, 12, 24, 37, 48, 59, 85, 120, 191, 194, 224, 257]
-    stems = [prose(size)[:size] for size in [*sizes, *[48, 59] * (CROWD // 2)]]
+    stems = [prose(size)[:size] for size in [*sizes, *[48, 59] * 8]]
     texts = {edited(random, s, len(s) // 12 + more) for s in stems for more in (-3, -2, 0, 1, 2, 3)}
     for stem in stems:
         for n in (0, min(len(stem) // 12, 16), min(len(stem) // 12, 16) + 1):
             texts |= {"🏢" * n + stem, stem + "é" * n, stem[n:]}
     texts = sorted(texts)
-    lines = materialize(frame(spark, "line_id bigint, line string", enumerate(texts)), "lines")
-    found = similar_lines(lines, 16, chars_per_edit=12)
-    assert sorted(found.select("left.line_id", "right.line_id", "distance").collect()) == [
+    random.shuffle(texts)
+    close_pairs = [
         (i, j, levenshtein(a, b))
         for (i, a), (j, b) in combinations(enumerate(texts), 2)
         if is_within(a, b, min(len(a) // 12, len(b) // 12, 16))
     ]
+    found = earlier_matches(stored_lines(spark, texts), 16, chars_per_edit=12)
+    assert_each_line_has_one_of_its_matches(found, close_pairs)
+
+
+def test_the_candidates_grow_about_linearly_with_the_variants_of_one_line(spark, monkeypatch):
+    def variants(seed: int, count: int) -> list[str]:
+        random, words = Random(seed), prose(seed, 3).split()
+        places = (random.randrange(len(words)) for _ in range(count - 1))
+        changed = ([*words[:n], f"{random.getrandbits(32):x}", *words[n + 1 :]] for n in places)
+        return list(map(" ".join, [words, *changed]))
+
+    def counting(pairs, *arguments):
+        verified.update(dict(pairs.groupBy(F.col("line_id") < 5000).count().collect()))
+        return verify(pairs, *arguments)
+
+    verify, verified = edit_join._verified, Counter()
+    monkeypatch.setattr(edit_join, "_verified", counting)
+    lines = stored_lines(spark, variants(1, 5000) + variants(2, 20_000))
+    assert earlier_matches(lines, 16, chars_per_edit=12).count() == 25_000 - 2
+    assert verified[False] < 6 * verified[True] < 6 * 4 * 5000
 
 
 def test_lines_go_if_they_are_close_to_any_earlier_line(spark):
     long = prose(1, 2000).replace("\n", " ")
     cases = [
-        (1, "Sign up now\n\nSign up now\nThe end", "Sign up now\n\nThe end", 3, 1, 0, 0),
-        (2, "Sign up nöw!!\nSign up now!\n \t", "Sign up nöw!!\n \t", 2, 0, 1, 2),
-        (3, "Sign up now!??", "", 1, 0, 1, 1),
-        *[(4, "A repeated row\nThe end", "A repeated row", 2, 1, 0, 0)] * 2,
-        (4, "Its id's other text", "Its id's other text", 1, 0, 0, 0),
-        (None, "Yields to any id\nOnly here", "Only here", 2, 1, 0, 0),
-        (2**40, "Yields to any id", "Yields to any id", 1, 0, 0, 0),
-        (5, None, "", 0, 0, 0, 0),
-        (6, "", "", 0, 0, 0, 0),
-        (7, long, long, 1, 0, 0, 0),
-        (8, f"#{long[1:]}#", "", 1, 0, 1, 1),
+        (1, "Sign up now\n\nSign up now\nThe end", "Sign up now\n\nThe end", 3, 1, 0, []),
+        (2, "Sign up nöw!!\nSign up now!\n \t", "Sign up nöw!!\n \t", 2, 0, 1, [(1, 1, 0, 1)]),
+        (3, "Sign up now!??", "", 1, 0, 1, [(0, 2, 1, 2)]),
+        *[(4, "A repeated row\nThe end", "A repeated row", 2, 1, 0, [])] * 2,
+        (4, "Its id's other text", "Its id's other text", 1, 0, 0, []),
+        (None, "Yields to any id\nOnly here", "Only here", 2, 1, 0, []),
+        (2**40, "Yields to any id", "Yields to any id", 1, 0, 0, []),
+        (5, None, "", 0, 0, 0, []),
+        (6, "", "", 0, 0, 0, []),
+        (7, long, long, 1, 0, 0, []),
+        (8, f"#{long[1:]}#", "", 1, 0, 1, [(0, 7, 0, 2)]),
     ]
     cleaned = remove_repeated_lines(documents(spark, (case[:2] for case in cases)))
-    counts = ("n_lines", "n_copies", "n_near_copies", "n_links")
-    found = Counter(map(tuple, cleaned.select("doc_id", "text", *counts, "lines").collect()))
-    assert found == Counter((doc_id, *rest, "extra") for doc_id, _, *rest in cases)
+    counts = ("n_lines", "n_copies", "n_near_copies", "near_copies")
+    rows = cleaned.select("lines", "doc_id", "text", *counts).collect()
+    found = Counter((*row[:-1], *map(tuple, row.near_copies)) for row in rows)
+    assert found == Counter(("extra", doc_id, *rest, *near) for doc_id, _, *rest, near in cases)
 
 
 def test_a_crowd_of_numbered_lines_becomes_one_line_if_numbers_are_ignored(spark):
     pages = spark.range(50_000).selectExpr("id doc_id", "'Page ' || (id + 7) || ' of many' text")
     cleaned = remove_repeated_lines(pages, normalize=without_numbers)
-    totals = cleaned.groupBy("text", "n_copies", "n_links").count().collect()
+    totals = cleaned.groupBy("text", "n_copies", "n_near_copies").count().collect()
     assert sorted(totals) == [("", 1, 0, 49_999), ("Page 7 of many", 0, 0, 1)]
