@@ -28,6 +28,15 @@ BOILERPLATE = (
     "terms of use", "use cookies", "uses cookies",
 )
 
+# What else a notice has and prose lacks: marks, names of licenses, links, and words for a visitor.
+NOTICE_SIGNS = (
+    "©", "(c)", "copyright",
+    "license", "licence", "apache", "bsd", "cc by", "creative commons", "gpl", "mit",
+    "http", "https", "www",
+    "by continuing", "by using", "our site", "our website", "this site", "this website",
+    "you accept", "you agree", "your browser", "your experience",
+)
+
 _SENTENCE_END = r"[.!?…]['\"”’»)\]]*(\s|$)|[。！？؟।]"
 _NOISE = rf"{SYMBOL}+|[!?]{{2,}}"
 _MENU_SEPARATOR = r"\s[|>»›•·/]\s"
@@ -48,8 +57,10 @@ class Rules:
     # A line is navigation if it is a menu item, or has this many separators per word.
     menu_items: Sequence[str] = MENU_ITEMS
     min_separators_per_word: float = 0.2
-    # A line is boilerplate if it holds such a phrase and is too short to be about it.
+    # A short line is boilerplate if it has such a phrase and a further sign, or little else.
     boilerplate: Sequence[str] = BOILERPLATE
+    notice_signs: Sequence[str] = NOTICE_SIGNS
+    min_boilerplate_percent: int = 40
     max_boilerplate_words: int = 30
     # A document fails if it is short or repetitive, or if the removed lines held too many words.
     min_words: int = 20
@@ -121,6 +132,14 @@ def _counted(line: Column) -> Column:
     return F.struct(line.alias("text"), _count(line, WORD).alias("words"))
 
 
+def _is_notice(text: Column, rules: Rules) -> Column:
+    phrase = f"(?iu){_any_of(rules.boilerplate)}"
+    has_sign = text.rlike(rf"(?iu)(?<!\p{{L}})(?:{_any_of(rules.notice_signs)})(?!\p{{L}})")
+    covered = F.length(text) - F.length(F.regexp_replace(text, phrase, ""))
+    is_bare = 100 * covered >= rules.min_boilerplate_percent * F.length(text).cast("long")
+    return text.rlike(phrase) & (has_sign | is_bare)
+
+
 def _fault(line: Column, rules: Rules) -> Column:
     """The first rule that a line breaks, or null."""
     text, words = line.text, line.words
@@ -128,9 +147,7 @@ def _fault(line: Column, rules: Rules) -> Column:
         F.lit(2), rules.min_separators_per_word * words
     )
     is_menu_item = text.rlike(rf"(?iu)^\P{{L}}*+(?:{_any_of(rules.menu_items)})\P{{L}}*$")
-    is_notice = (words <= rules.max_boilerplate_words) & text.rlike(
-        f"(?iu){_any_of(rules.boilerplate)}"
-    )
+    is_notice = (words <= rules.max_boilerplate_words) & _is_notice(text, rules)
     is_noisy = _count(text, _NOISE) > F.greatest(F.lit(1), rules.max_noise_per_word * words)
     return (
         F.when(words == 0, None)

@@ -99,9 +99,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, what the line rules take from it, and whether it is kept."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return apply_rules(documents).drop("text", "clean_text")
+    """Each document's measures, whether it is kept, and the size and digest of its cleaned text."""
+    judged = apply_rules(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = {
+        "clean_chars": F.length("clean_text").cast("long"),
+        "clean_sha256": F.sha2("clean_text", 256),
+    }
+    return judged.withColumns(cleaned).drop("text", "clean_text")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:

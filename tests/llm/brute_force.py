@@ -13,6 +13,8 @@ from os.path import commonprefix
 
 from xxhash import xxh64_intdigest
 
+from loantape.llm.quality_rules import BOILERPLATE, MENU_ITEMS, NOTICE_SIGNS
+
 Document = tuple[int | None, str | None]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -46,6 +48,30 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
     )
 
 
+def line_fault(line: str) -> str | None:
+    count, folded = len(words(line)), line.lower()
+    letters = [place for place, sign in enumerate(folded) if sign.isalpha()] or [0]
+    separators = len(re.findall(r"(?a)\s[|>»›•·/]\s", line))
+    if separators >= max(2, 0.2 * count) or folded[letters[0] : letters[-1] + 1] in MENU_ITEMS:
+        return "navigation"
+    covered = sum(len(phrase) * folded.count(phrase) for phrase in BOILERPLATE)
+    signs = (rf"(?<![^\W\d_]){re.escape(sign)}(?![^\W\d_])" for sign in NOTICE_SIGNS)
+    if covered and count <= 30:
+        if 100 * covered >= 40 * len(line) or any(re.search(sign, folded) for sign in signs):
+            return "boilerplate"
+    ends = any(word.rstrip("'\"”’»)]").endswith(tuple(".!?…")) for word in words(line))
+    noise = len(re.findall(r"[#*$%&|<>]+|[!?]{2,}", line))
+    if count and (noise > max(1, 0.3 * count) or not (ends or set(line) & set("。！？؟।"))):
+        return "punctuation"
+    return None
+
+
+def cleaned_by_rules(text: str | None) -> tuple[bool, str]:
+    """Whether a document is kept, and its text without the faulty lines."""
+    clean = "\n".join(line for line in (text or "").split("\n") if not line_fault(line))
+    return not text_measures(text)[-1] and 2 * len(words(clean)) >= len(words(text)), clean
+
+
 def simhash(text: str | None) -> int:
     found = words(lowered(text))
     shingles = [found[i : i + 3] for i in range(max(len(found) - 2, bool(found)))]

@@ -4,7 +4,7 @@ import re
 
 from loantape.llm.quality_rules import Rules, apply_rules, clean_documents
 from loantape.sources.scratch import materialize
-from tests.llm.brute_force import text_measures
+from tests.llm.brute_force import cleaned_by_rules, text_measures
 from tests.llm.samples import ODD, SCHEMA, documents, prose, spam
 from tests.support import final_plan, tuples
 
@@ -40,6 +40,26 @@ def test_each_rule_removes_its_lines_and_spares_prose_that_mentions_the_same(spa
     assert judged == [(f"{body}\n{about}", True, 2, 1, 2, 20)]
 
 
+def test_a_stock_phrase_alone_does_not_make_a_notice(spark):
+    sentences = [
+        "The drug was released under the supervision of a doctor.",
+        "Bakers use cookies and cream in this recipe.",
+        "Pilots must be licensed under a scheme to which they submit.",
+    ]
+    notices = [
+        "This file is released under the MIT License.",
+        "We use cookies to improve your experience.",
+        "Copyright 2020 Example Holdings and its many partners. All rights reserved.",
+        "More is said in the terms of use at https://example.org/terms.",
+        "Please enable JavaScript to continue.",
+    ]
+    rows = [*ODD, *enumerate([*sentences, *notices, spam(1)])]
+    judged = apply_rules(documents(spark, rows)).select("text", "kept", "clean_text").collect()
+    assert all((kept, clean) == cleaned_by_rules(text) for text, kept, clean in judged)
+    cleaned = {text: clean for text, _, clean in judged}
+    assert [cleaned[text] for text in sentences + notices] == sentences + [""] * len(notices)
+
+
 def test_a_document_may_lose_just_its_allowed_share(spark):
     good = f"{numbers(30)}."
     rows = [(1, f"{good}\n{numbers(10, 50)}"), (2, f"{good}\n{numbers(11, 50)}"), (3, spam(3))]

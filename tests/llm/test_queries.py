@@ -142,6 +142,13 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, sample, tmp_pat
     assert right[1] >= 0.98 and right[0] >= 0.9
 
 
+def test_the_cleaned_texts_and_verdicts_equal_brute_force(spark, sample, texts):
+    verdicts = ((doc_id, *brute_force.cleaned_by_rules(text)) for doc_id, text in texts)
+    expected = [(n, kept, len(t), sha256(t.encode()).hexdigest()) for n, kept, t in verdicts]
+    judged = queries.quality_rules(spark, str(sample))
+    assert tuples(judged, "doc_id", "kept", "clean_chars", "clean_sha256") == expected
+
+
 def test_the_rules_keep_good_documents_and_reject_poor_ones(spark, sample):
     labels = pq.read_table(sample / "labels.parquet").to_pandas()
     judged = labels.merge(queries.quality_rules(spark, str(sample)).toPandas())
