@@ -3,8 +3,6 @@
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from loantape.llm import ragged
 
@@ -28,7 +26,10 @@ class MergeTable:
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         left, right, self._merged_ids = np.array(ids, np.int32).reshape(-1, 3).T
-        self._pairs, self._no_rank = pa.array(_pair_codes(left, right)), len(ids)
+        # Sorted once for bisection. The last code is above all pairs, and stands for no merge.
+        codes = np.append(_pair_codes(left, right), np.iinfo(np.int64).max)
+        self._pairs, ranks = np.unique(codes, return_index=True)
+        self._ranks, self._no_rank = ranks.astype(np.int32), len(ids)
 
         hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
         signs = [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
@@ -74,8 +75,9 @@ class MergeTable:
         return symbols[survives], ragged.bounds_of(survives)[bounds]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = pc.index_in(_pair_codes(left, right), self._pairs)
-        return found.fill_null(self._no_rank).to_numpy()
+        codes = _pair_codes(left, right)
+        places = np.searchsorted(self._pairs, codes)
+        return np.where(self._pairs[places] == codes, self._ranks[places], self._no_rank)
 
 
 def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import batched
 from random import Random
+from string import ascii_lowercase
+from time import thread_time
 
 import pyarrow as pa
 import pytest
@@ -39,6 +41,12 @@ def test_characters_from_all_over_unicode_are_split_as_the_library_does(count, l
     assert count(texts) == list(map(library, texts))
 
 
+@pytest.mark.parametrize("letters, seconds", [(10_000, 1), (200_000, 15)])
+def test_one_very_long_word_is_counted_right_and_without_stalling(count, library, letters, seconds):
+    word, start = "".join(Random(letters).choices(ascii_lowercase, k=letters)), thread_time()
+    assert count([word]) == [library(word)] and thread_time() - start < seconds
+
+
 def test_odd_rows_are_counted_whole(spark, library):
     counted = count_tokens(documents(spark, ODD), tokenizer_file(BYTES))
     found = Counter(map(tuple, counted.select("doc_id", "n_tokens", "row").collect()))
