@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantape.functions.filings import has_cmbs_marker, index_order
+from loantape import rules
+from loantape.functions.filings import index_order
 from loantape.functions.numbers import logistic
 from loantape.functions.text import words
 from loantape.models.folds import fold_of
@@ -23,8 +24,8 @@ def labeled_names(entries: DataFrame, archive: Archive) -> DataFrame:
         F.max_by("company_name", F.when(F.isnotnull("company_name"), order)).alias("company_name"),
         *(F.max_by(name, order).alias(name) for name in ("file_name", "accession")),
     )
-    labeled = archive.inspect(filers.where(F.isnotnull("company_name")), "is_cmbs", has_cmbs_marker)
-    return labeled.where(F.isnotnull("is_cmbs")).select("cik", "company_name", "is_cmbs")
+    labeled = archive.inspect(filers.where(F.isnotnull("company_name")), rules.CMBS_MARKERS)
+    return labeled.select("cik", "company_name", F.col("has_marker").alias("is_cmbs")).dropna()
 
 
 def _terms(name: str) -> Column:
