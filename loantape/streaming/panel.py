@@ -30,7 +30,7 @@ _FAILURES = "CIK string, entry_no bigint, accessionNumber string, reason string,
 
 def _with_usual_amount(standing: Mapping[str, Report]) -> dict[str, tuple[str, int]]:
     votes = Counter(report.mark for report in standing.values() if report.mark)
-    usual = min(votes, key=lambda amount: (-votes[amount], float(amount)), default="")
+    usual = min(votes, key=lambda amount: (-votes[amount], float(amount)), default=None)
     return {period: (report.row, 0) for period, report in standing.items() if report.mark == usual}
 
 

@@ -1,8 +1,8 @@
 """Keep each loan's standing reports in Spark's state store, and emit what an arrival changes.
 
 A loan's state has one entry per reporting period, so a batch reads the history of its own loans
-and of no other. Spark packs each report into a few strings and unpacks what comes out. Python only
-compares those strings, and so cannot alter a value.
+and of no other. Spark packs each report into a line of text and unpacks what comes out. Python only
+compares such lines, and so cannot alter a value.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -21,8 +21,9 @@ from loantape.operators.cleaning import ReportColumns
 from loantape.sources.shipping import ship_package
 from loantape.streaming.tables import DELETED
 
-_STATE = "periods array<string>, ranks array<string>, marks array<string>, rows array<string>"
-_OUTPUT = f"row string, support bigint, {DELETED} boolean"
+# Each column costs Python time for every loan, so the fields travel as one line. JSON has no tabs.
+_TAB = "\t"
+_LOAN, _NOTICE = "loan ", "notice "
 
 # Dates and times pass through JSON as numbers, which no format or time zone can change.
 _AS_NUMBER = {
@@ -32,11 +33,11 @@ _AS_NUMBER = {
 
 
 class Report(NamedTuple):
-    """A period's standing report: its place in filing order, its `mark` and its packed row."""
+    """A period's standing report: its place in filing order, and any `mark` and packed row."""
 
     rank: str
-    mark: str | None
-    row: str | None
+    mark: str
+    row: str
 
 
 # From a loan's reports by period, the rows to show under keys of their own, each with a number.
@@ -58,19 +59,22 @@ def revisions(
     """
     ship_package(reports.sparkSession)
     row, is_notice = _packed(reports.schema), F.lit(False) if is_notice is None else is_notice
-    entries = reports.select(
-        F.col(columns.loan).alias("loan"),
-        F.when(is_notice, F.sha2(row, 256)).otherwise("").alias("notice"),
-        _packed(reports.select(*columns.period).schema).alias("period"),
-        F.concat(*(_sortable(reports.schema[name]) for name in columns.order)).alias("rank"),
-        mark.cast("string").alias("mark"),
-        F.when(is_notice | mark.isNotNull(), row).alias("row"),
-    )
+    notice = F.concat(F.lit(_NOTICE), F.sha2(row, 256))
+    key = F.when(is_notice, notice).otherwise(F.concat_ws("", F.lit(_LOAN), columns.loan))
+    period = _packed(reports.select(*columns.period).schema)
+    rank = F.concat(*(_sortable(reports.schema[name]) for name in columns.order))
+    fields = F.array(period, rank, mark.cast("string"), F.when(is_notice | mark.isNotNull(), row))
+    lines = reports.select(key, period, F.array_join(fields, _TAB, ""))
     revised = (
-        last_per_key_and_task(entries, ["loan", "notice", "period"], "rank")
-        .groupBy("loan", "notice")
+        last_per_key_and_task(lines.toDF("key", "period", "line"), ["key", "period"], "line")
+        .drop("period")
+        .groupBy("key")
         .applyInPandasWithState(
-            partial(_revise, view), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
+            partial(_revise, view),
+            outputStructType="line string",
+            stateStructType="lines array<string>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
     return _unpacked(revised, reports.schema)
@@ -93,26 +97,30 @@ def last_per_key_and_task(rows: DataFrame, key: Sequence[str], order: str) -> Da
 
 
 def _revise(
-    view: View, key: tuple[str, str], chunks: Iterable[pd.DataFrame], state: GroupState
+    view: View, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrivals = (entry[2:] for chunk in chunks for entry in chunk.to_numpy().tolist())
-    if key[1]:
-        changes = [(row, 0, False) for *_, row in arrivals][:1]
+    arrivals = _reports(line for chunk in chunks for line in chunk["line"].tolist())
+    if key[0].startswith(_NOTICE):
+        changes = {(report.row, 0, False) for _, report in arrivals}
     else:
         changes = _changes(view, arrivals, state)
     if changes:
-        yield pd.DataFrame(changes, columns=["row", "support", DELETED])
+        yield pd.Series([_TAB.join(map(str, change)) for change in changes]).to_frame("line")
+
 
+def _reports(lines: Iterable[str]) -> Iterator[tuple[str, Report]]:
+    return ((period, Report(*rest)) for period, *rest in (line.split(_TAB) for line in lines))
 
-def _changes(view: View, arrivals: Iterable[Sequence[str]], state: GroupState) -> list[tuple]:
-    known = {period: Report(*rest) for period, *rest in zip(*state.getOption or ())}
+
+def _changes(view: View, arrivals: Iterable[tuple[str, Report]], state: GroupState) -> list[tuple]:
+    known = dict(_reports(state.get[0] if state.exists else ()))
     standing = dict(known)
-    for period, rank, mark, row in arrivals:
-        if period not in standing or standing[period].rank < rank:
-            standing[period] = Report(rank, mark, row)
+    for period, report in arrivals:
+        if period not in standing or standing[period].rank < report.rank:
+            standing[period] = report
     if standing == known:
         return []
-    state.update((list(standing), *map(list, zip(*standing.values()))))
+    state.update(([_TAB.join((period, *report)) for period, report in standing.items()],))
     before, after = view(known), view(standing)
     return [
         *((*shown, False) for key, shown in after.items() if before.get(key) != shown),
@@ -138,5 +146,7 @@ def _packed(schema: StructType) -> Column:
 def _unpacked(revised: DataFrame, schema: StructType) -> DataFrame:
     packed = ", ".join(f"_{n} {_as_number(field)[0]}" for n, field in enumerate(schema))
     values = (_as_number(f)[2](f"row._{n}").alias(f.name) for n, f in enumerate(schema))
-    parsed = revised.withColumn("row", F.from_json("row", packed, {"mode": "FAILFAST"}))
-    return parsed.select(*values, "support", DELETED)
+    row, support, is_deleted = (F.split_part("line", F.lit(_TAB), F.lit(n)) for n in (1, 2, 3))
+    return revised.withColumn("row", F.from_json(row, packed, {"mode": "FAILFAST"})).select(
+        *values, support.cast("bigint").alias("support"), is_deleted.cast("boolean").alias(DELETED)
+    )
