@@ -41,8 +41,7 @@ class TableArchive:
         return in_turn(self.texts.waves(requests), folder.write)
 
     def inspect(self, requests: DataFrame, markers: Sequence[str]) -> DataFrame:
-        requests = materialize(requests, "requests")
-        return requests.join(self.texts.marked(requests, markers), "accession", "left")
+        return self.texts.marked(requests, markers)
 
 
 @dataclass(frozen=True)

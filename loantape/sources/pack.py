@@ -173,8 +173,10 @@ class FilingPack:
         return reduce(DataFrame.union, parts, empty_table(self.spark, schema))
 
     def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
+        wanted = materialize(wanted, "wanted-markers")
         filings = self.contents(markers).where(F.col("year").isin(_years(wanted)))
-        return filings.select("accession", (F.size("markers") > 0).alias("has_marker"))
+        flags = filings.select("accession", (F.size("markers") > 0).alias("has_marker"))
+        return wanted.join(flags, "accession", "left")
 
     def waves(self, wanted: DataFrame) -> list[DataFrame]:
         filings = self.contents().where(F.col("year").isin(_years(wanted)))

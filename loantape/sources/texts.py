@@ -1,8 +1,9 @@
 """Pick filings out of a table of texts. The keys travel to the texts, and no text is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from math import ceil
 from typing import Protocol
 
@@ -32,7 +33,7 @@ class Texts(Protocol):
         """
 
     def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
-        """At least each wanted `accession` that has a text, once, and whether it `has_marker`."""
+        """All wanted rows, and whether their text `has_marker`; null if they have none."""
 
 
 def text_schema(wanted: DataFrame) -> StructType:
@@ -59,30 +60,49 @@ class TextTable:
     table: DataFrame
 
     def waves(self, wanted: DataFrame) -> list[DataFrame]:
-        located = wanted.join(self.table.select("accession", _file().alias("_file")), "accession")
-        keys = stored_at(
+        waves = [
+            _attached(keys, _sliced(texts.dropna()))
+            for keys, texts in self._shares(self._located(wanted, "inner"))
+        ]
+        return waves or [empty_table(wanted.sparkSession, text_schema(wanted))]
+
+    def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
+        def tested(rows: DataFrame) -> DataFrame:
+            found = F.when(F.isnotnull("body"), has_cmbs_marker(F.col("body"), markers))
+            return rows.select(*wanted.columns, found.alias("has_marker"))
+
+        located = self._located(wanted, "left")
+        absent = tested(located.where(F.isnull("_file")).to(text_schema(wanted)))
+        waves = list(starmap(_attached, self._shares(located)))
+        return in_turn(waves, tested).union(absent) if waves else absent
+
+    def _located(self, wanted: DataFrame, how: str) -> DataFrame:
+        """The wanted rows by the `_file` of their text, stored in files that each fit a wave."""
+        places = self.table.select("accession", _file().alias("_file"))
+        located = wanted.join(places, "accession", how).select(*wanted.columns, "_file")
+        return stored_at(
             located.hint("rebalance", "_file").sortWithinPartitions("_file"),
             scratch_path(wanted.sparkSession, "wanted-texts"),
             maxRecordsPerFile=WAVE_KEYS,
         )
+
+    def _shares(self, located: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Per wave, its wanted rows and the scan of the files that hold their texts."""
+        keys = located.dropna(subset="_file")
         # Only names of files are collected, which the scans have listed on the driver already.
         key_files = keys.groupBy(_file().alias("name")).agg(
             F.count("*").alias("size"), F.collect_set("_file").alias("text_files")
         )
-        waves = [self._wave(keys, some) for some in _filling_waves(key_files.collect())]
-        return waves or [empty_table(wanted.sparkSession, text_schema(wanted))]
+        for wave in _filling_waves(key_files.collect()):
+            text_files = sorted({name for file in wave for name in file.text_files})
+            yield (
+                keys.where(_file().isin([file.name for file in wave])).drop("_file"),
+                self.table.where(_file().isin(text_files)).select("accession", "body"),
+            )
 
-    def marked(self, wanted: DataFrame, markers: Sequence[str]) -> DataFrame:
-        found = has_cmbs_marker(F.col("body"), markers).alias("has_marker")
-        waves = self.waves(wanted.select("accession").distinct())
-        return in_turn(waves, lambda texts: texts.select("accession", found))
-
-    def _wave(self, keys: DataFrame, key_files: Sequence[Row]) -> DataFrame:
-        own_keys = keys.where(_file().isin([file.name for file in key_files])).drop("_file")
-        text_files = sorted({name for file in key_files for name in file.text_files})
-        texts = self.table.where(_file().isin(text_files)).select("accession", "body").dropna()
-        joined = _sliced(texts).join(F.broadcast(own_keys), "accession")
-        return joined.select(*own_keys.columns, "body")
+
+def _attached(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(F.broadcast(keys), "accession").select(*keys.columns, "body")
 
 
 def _file() -> Column:

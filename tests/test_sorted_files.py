@@ -84,7 +84,7 @@ def test_trust_folders_are_strung_together_without_moving_or_sampling_a_row(spar
     read = store.read_in_order("loan")
     assert list(map(tuple, read.collect())) == rows and store.read("loan").count() == len(rows)
     assert "rangepartitioning" not in final_plan(read) and "payload" not in exchanged_columns(read)
-    assert store.files("loan").agg(F.max("file_no") > 1, F.sum("row_count")).first() == (True, 3000)
+    assert store.files("loan").agg(F.count("*") > 6, F.sum("row_count")).first() == (True, 3000)
 
 
 def test_a_trust_leaves_and_rejoins_the_list_of_live_files(spark, tmp_path):
