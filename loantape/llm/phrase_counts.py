@@ -37,6 +37,8 @@ SHARD_WORDS = 1_000_000
 BITS_PER_PASS = 8
 
 _CODES_PER_ROW = 2048
+# A sort is fast as long as its first column tells most rows apart.
+_WORD = ["word", "lang"]
 _BLOCKS = pa.schema(
     {"block": pa.int64(), "place": pa.int64()}
     | {"lang": pa.string(), "word": pa.binary(), "count": pa.int64()}
@@ -67,7 +69,7 @@ def count_phrases(documents: DataFrame, min_count: int, max_words: int) -> Phras
     blocks = store(texts.mapInArrow(_encode_blocks, from_arrow_schema(_BLOCKS)), "blocks")
 
     spellings = blocks.where(F.isnotnull("count")).drop("codes")
-    counted = spellings.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    counted = spellings.groupBy(*_WORD).agg(F.sum("count").alias("count"))
     frequent = store(counted.where(F.col("count") >= min_count), "frequent-words")
     words = store(number_as_stored(frequent, [], "word_id"), "vocabulary")
     size, total = (figure or 1 for figure in words.agg(F.count("*"), F.sum("count")).first())
@@ -91,7 +93,7 @@ def count_phrases(documents: DataFrame, min_count: int, max_words: int) -> Phras
     schema = from_arrow_schema(_FILTERS)
     filters = (
         by_block(blocks.where(F.isnotnull("codes")), "codes")
-        .cogroup(by_block(spellings.join(words, ["lang", "word"]), "word_id"))
+        .cogroup(by_block(spellings.join(words, _WORD), "word_id"))
         .applyInArrow(partial(_count_block, max_words, id_bits, passes[0]), schema)
     )
     for bits, more_bits in zip(passes, passes[1:]):

@@ -79,15 +79,17 @@ class KeyCodec:
 
 def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> Counts:
     """Count equal keys, or add up the `counts` of keys that come as a few sorted runs."""
-    # The stable sort finds such runs and merges them.
-    order = np.argsort(keys[0], stable=counts is not None)
-    bounds = ragged.run_bounds(*keys[:, order])
-    leading = keys[0, order[bounds[:-1]]]
-    if (leading[1:] == leading[:-1]).any():
-        order = np.lexsort(keys[::-1])
-        bounds = ragged.run_bounds(*keys[:, order])
-    totals = np.diff(bounds) if counts is None else ragged.sums(counts[order], bounds)
-    return Counts(keys[:, order[bounds[:-1]]], totals)
+
+    def summed(order: np.ndarray) -> Counts:
+        ordered = keys.take(order, axis=1)
+        bounds = ragged.run_bounds(*ordered)
+        totals = np.diff(bounds) if counts is None else ragged.sums(counts[order], bounds)
+        return Counts(ordered.take(bounds[:-1], axis=1), totals)
+
+    # The stable sort finds such runs and merges them. The first lane nearly always decides.
+    counted = summed(np.argsort(keys[0], stable=counts is not None))
+    is_decided = (counted.keys[0, 1:] != counted.keys[0, :-1]).all()
+    return counted if is_decided else summed(np.lexsort(keys[::-1]))
 
 
 @dataclass(frozen=True)
