@@ -6,10 +6,10 @@ near its old place. Lines of about the same length form a class and are cut at t
 segments are indexed under their class and number. Each line probes the indexes of its own and the
 shorter classes with the substrings that could match.
 
-One match settles a line. So it first meets only the earliest line of each of its keys. If it stays
-unsettled, it meets growing shares of the others, and in the end all. A crowd of near copies thus
-costs about one comparison per line, and no match is missed. Lines that share a segment without
-being close are told apart by their sketches, in tiles, before any text is fetched.
+One match settles a line. So it first meets only the earliest line of all its keys. If it stays
+unsettled, it meets each key's earliest and growing shares of the others, and in the end all. A
+crowd of near copies thus costs about one comparison per line, and no match is missed. Lines that
+share a segment without being close are told apart by their sketches before any text is fetched.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from loantape.llm.edit_distance import distances_within
 from loantape.llm.runtime import store, stored_result
 from loantape.operators.barrier import computed_once
 from loantape.operators.pairs import tiled_join
-from loantape.operators.skew import join_hot_keys
+from loantape.operators.skew import first_per_key, join_hot_keys
 from loantape.session import task_count, temporary_settings
 
 # Each pass takes this many times as many lines of a key as the one before.
@@ -76,18 +76,23 @@ def earlier_matches(lines: DataFrame, max_edits: int, chars_per_edit: int = 0) -
     suspects = store(listed, "suspects")
     sketches = store(crowd_filters.sketches(suspects), "sketches")
 
-    tried = store(_first_candidates(askers, sketches, allowance), "candidates")
-    matches, taken = _verified(tried, suspects, distances), 0
+    firsts = store(_first_candidates(askers, sketches, allowance), "candidates")
+    tried = store(first_per_key(firsts, ["line_id"], ["other_line_id"]), "candidates")
+    matches = _verified(tried, suspects, distances)
+
+    def unsettled(rows: DataFrame) -> DataFrame:
+        return rows.join(matches, "line_id", "left_anti")
+
+    askers, lots = store(unsettled(askers.where("has_more")), "unsettled"), range(GROWTH)
     while True:
-        askers = askers.where(F.col("has_more") & (F.col("size") > taken))
-        askers = store(askers.join(matches, "line_id", "left_anti"), "unsettled")
+        pairs = _further_candidates(askers, members, lots, sketches, allowance)
+        pairs = pairs.union(unsettled(firsts)).distinct().join(tried, _PAIR, "left_anti")
+        pairs = store(pairs, "candidates")
+        matches, tried = matches.union(_verified(pairs, suspects, distances)), tried.union(pairs)
+        askers = store(unsettled(askers.where(F.col("size") > lots.stop)), "unsettled")
         if askers.isEmpty():
             return matches
-        more = max(taken, 1) * GROWTH
-        pairs = _further_candidates(askers, members, range(taken, more), sketches, allowance)
-        pairs = store(pairs.join(tried, _PAIR, "left_anti"), "candidates")
-        matches = matches.union(_verified(pairs, suspects, distances))
-        tried, taken = tried.union(pairs), more
+        lots = range(lots.stop, lots.stop * GROWTH)
 
 
 def _keys(lines: DataFrame, allowance: _Allowance, numbers: range, reach: int) -> DataFrame:
@@ -205,7 +210,7 @@ def _further_candidates(
     )
     others = answering.withColumnsRenamed({"line_id": "other_line_id", "sketch": "other_sketch"})
     pairs = tiled_join(asking, others, ["key"], "line_id", "size").where("other_line_id < line_id")
-    return _plausible(pairs, allowance).distinct()
+    return _plausible(pairs, allowance)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, distances: Column) -> DataFrame:
