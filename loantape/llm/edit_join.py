@@ -70,7 +70,7 @@ def earlier_matches(lines: DataFrame, max_edits: int, chars_per_edit: int = 0) -
     allowance = _Allowance(max_edits, chars_per_edit)
     distances = distances_within(F.col("line"), F.col("others"), max_edits)
     askers, members = _meetings(lines, allowance)
-    involved = askers.select(F.explode(F.array("line_id", "first_id")).alias("line_id")).distinct()
+    involved = members.select("line_id").distinct()
     # These grow with the corpus, so the plan does not count on their fitting a broadcast.
     listed = lines.select("line_id", "line").join(involved.hint("merge"), "line_id", "semi")
     suspects = store(listed, "suspects")

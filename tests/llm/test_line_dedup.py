@@ -96,6 +96,11 @@ def test_the_join_settles_exactly_the_close_lines_when_edits_grow_with_length(sp
     assert_each_line_has_one_of_its_matches(found, close_pairs)
 
 
+def test_a_short_line_finds_a_longer_one_that_is_not_the_first_to_probe_its_segment(spark):
+    lines = stored_lines(spark, ["abcQRSTU", "abcdeXfg", "abcdefg"])
+    assert tuples(earlier_matches(lines, 1)) == [(2, 1, 1)]
+
+
 def test_the_candidates_grow_about_linearly_with_the_variants_of_one_line(spark, monkeypatch):
     def variants(seed: int, count: int) -> list[str]:
         random, words = Random(seed), prose(seed, 3).split()
