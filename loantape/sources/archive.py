@@ -12,7 +12,8 @@ from loantape.functions.filings import archive_url, has_cmbs_marker
 from loantape.sources import file_tasks
 from loantape.sources.folders import Folder
 from loantape.sources.scratch import materialize
-from loantape.sources.texts import Texts, in_turn
+from loantape.sources.texts import Texts
+from loantape.sources.waves import in_turn
 
 # The address shown in manifests when the archive is a table and has none of its own.
 PLACEHOLDER_URL = "https://archive.example"

@@ -11,7 +11,8 @@ from loantape.sources.folders import Folder
 from loantape.sources.pack import FilingPack
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import empty_table, read_table
-from loantape.sources.texts import Texts, TextTable, in_turn
+from loantape.sources.texts import Texts, TextTable
+from loantape.sources.waves import in_turn
 
 _LISTING_SCHEMA = "file_path string, size_bytes bigint, is_packed boolean"
 

@@ -1,20 +1,20 @@
 """Pick filings out of a table of texts. The keys travel to the texts, and no text is shuffled."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
 from math import ceil
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from loantape.functions.filings import has_cmbs_marker
 from loantape.session import core_count
-from loantape.sources.scratch import materialize, scratch_path, stored_at
 from loantape.sources.tables import empty_table
+from loantape.sources.waves import Located, file_path, in_turn
 
 # No wave has more of the short wanted rows, which makes some 200 MB at the most.
 WAVE_KEYS = 1_000_000
@@ -41,13 +41,6 @@ def text_schema(wanted: DataFrame) -> StructType:
     return wanted.schema.toNullable().add("body", StringType())
 
 
-def in_turn(waves: Sequence[DataFrame], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What `work` makes of all waves. Each result is stored before the next wave starts."""
-    *earlier, last = waves
-    results = [materialize(work(wave), "wave") for wave in earlier]
-    return reduce(DataFrame.union, results, work(last))
-
-
 @dataclass(frozen=True)
 class TextTable:
     """`Texts` in any stored table of `accession` and `body`, however its rows are laid out.
@@ -72,54 +65,24 @@ class TextTable:
             return rows.select(*wanted.columns, found.alias("has_marker"))
 
         located = self._located(wanted, "left")
-        absent = tested(located.where(F.isnull("_file")).to(text_schema(wanted)))
+        absent = tested(located.rows.where(F.isnull("_file")).to(text_schema(wanted)))
         waves = list(starmap(_attached, self._shares(located)))
         return in_turn(waves, tested).union(absent) if waves else absent
 
-    def _located(self, wanted: DataFrame, how: str) -> DataFrame:
-        """The wanted rows by the `_file` of their text, stored in files that each fit a wave."""
-        places = self.table.select("accession", _file().alias("_file"))
-        located = wanted.join(places, "accession", how).select(*wanted.columns, "_file")
-        return stored_at(
-            located.hint("rebalance", "_file").sortWithinPartitions("_file"),
-            scratch_path(wanted.sparkSession, "wanted-texts"),
-            maxRecordsPerFile=WAVE_KEYS,
-        )
-
-    def _shares(self, located: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Per wave, its wanted rows and the scan of the files that hold their texts."""
-        keys = located.dropna(subset="_file")
-        # Only names of files are collected, which the scans have listed on the driver already.
-        key_files = keys.groupBy(_file().alias("name")).agg(
-            F.count("*").alias("size"), F.collect_set("_file").alias("text_files")
-        )
-        for wave in _filling_waves(key_files.collect()):
-            text_files = sorted({name for file in wave for name in file.text_files})
-            yield (
-                keys.where(_file().isin([file.name for file in wave])).drop("_file"),
-                self.table.where(_file().isin(text_files)).select("accession", "body"),
-            )
+    def _located(self, wanted: DataFrame, how: str) -> Located:
+        """The wanted rows, each with the `_file` of its text."""
+        located = wanted.join(self.table.select("accession", file_path()), "accession", how)
+        return Located.store(located.select(*wanted.columns, "_file"), WAVE_KEYS)
+
+    def _shares(self, located: Located) -> Iterator[tuple[DataFrame, DataFrame]]:
+        for keys, texts in located.shares(self.table):
+            yield keys.drop("_file"), texts.select("accession", "body")
 
 
 def _attached(keys: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(keys), "accession").select(*keys.columns, "body")
 
 
-def _file() -> Column:
-    return F.col("_metadata.file_path")
-
-
-def _filling_waves(key_files: Sequence[Row]) -> list[list[Row]]:
-    waves, room = [], 0
-    for file in sorted(key_files):
-        if file.size > room:
-            waves.append([])
-            room = WAVE_KEYS
-        waves[-1].append(file)
-        room -= file.size
-    return waves
-
-
 def _sliced(texts: DataFrame) -> DataFrame:
     """Let several tasks each take a slice of a split, if there are fewer splits than cores."""
     splits = max(texts.rdd.getNumPartitions(), 1)

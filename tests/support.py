@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -85,3 +86,8 @@ def stamps(root: Path, pattern: str) -> dict[Path, int]:
     found = {path: path.stat().st_mtime_ns for path in root.glob(pattern) if path.is_file()}
     assert found
     return found
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable, so that a job which opens one fails."""
+    assert [path.write_bytes(b"x" * path.stat().st_size) for path in files]

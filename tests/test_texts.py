@@ -21,9 +21,10 @@ from loantape.sources.pack import FilingPack
 from loantape.sources.panel_store import TrustStore, panel_schemas
 from loantape.sources.raw_store import PackedFiles, RawStore
 from loantape.sources.scratch import stored_at
-from loantape.sources.texts import TextTable, in_turn
+from loantape.sources.texts import TextTable
+from loantape.sources.waves import in_turn
 from tests.builders import dictionary, frame, write_files
-from tests.support import exchanged_columns, final_plan, tuples
+from tests.support import exchanged_columns, final_plan, spoil, tuples
 
 FILINGS = 1200
 
@@ -42,11 +43,6 @@ def wanting(spark, numbers):
     return frame(spark, "file_path string, accession string", rows)
 
 
-def spoil(files) -> None:
-    """Make files unreadable, so that a job which opens one fails."""
-    assert [path.write_bytes(b"x" * path.stat().st_size) for path in files]
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     rows = [(accession(number), text(number)) for number in range(FILINGS)]
