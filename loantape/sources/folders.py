@@ -19,14 +19,14 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 class Folder:
     """Files under one root, named by their relative `file_path`. Executors do all the work.
 
-    An object store is listed through `pages`, which need naming only if `pages_of` lacks them.
+    Remote storage is listed through `pages`, which need naming only if `pages_of` lacks them.
     """
 
     def __init__(self, spark: SparkSession, root: str, pages: Pages | None = None):
         self.spark = spark
         self.root = root
         self._uri = filesystem.full_uri(spark, root)
-        self._pages = pages or pages_of(self._uri)
+        self._pages = pages or pages_of(spark, self._uri)
         self._tasks = core_count(spark)
 
     def has(self, path: str) -> bool:
@@ -35,13 +35,20 @@ class Folder:
 
     def listing(self, subfolder: str = "") -> DataFrame:
         """`file_path` and `size_bytes` of all files under a subfolder, empty ones included."""
+        one_row = self.spark.range(1, numPartitions=1)
+        return self._under(one_row.select(F.lit(subfolder).alias("path")))
+
+    def listing_of(self, subfolders: DataFrame) -> DataFrame:
+        """`listing` for each `path`, of which none lies in another. No other folder is touched."""
+        return self._under(subfolders.select("path").repartition(self._tasks, "path").distinct())
+
+    def _under(self, subfolders: DataFrame) -> DataFrame:
         if self._pages:
-            return paged_listing(self.spark, self._pages, f"{subfolder}/".lstrip("/"))
-        start = self.spark.range(1, numPartitions=1).select(
-            F.lit(subfolder).alias("path"), F.lit(True).alias("is_folder")
-        )
+            prefix = F.ltrim(F.concat("path", F.lit("/")), F.lit("/"))
+            return paged_listing(self._pages, subfolders.select(prefix.alias("prefix")))
         found = (
-            start.mapInArrow(partial(file_tasks.list_folders, self._uri, False), _LISTING)
+            subfolders.withColumn("is_folder", F.lit(True))
+            .mapInArrow(partial(file_tasks.list_folders, self._uri, False), _LISTING)
             .repartition(self._tasks, "path")
             .mapInArrow(partial(file_tasks.list_folders, self._uri, True), _LISTING)
         )

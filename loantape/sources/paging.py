@@ -1,20 +1,26 @@
-"""List an object store page by page, in ranges of keys that split as they turn out to be large.
+"""List remote storage page by page, in ranges of keys that split as they turn out to be large.
 
-An object store has no folders. It serves the keys after any given one, in order and a page at a
-time. A task follows its range for a few pages. If the range goes on, the rest is cut wherever a
-digit or letter of the last key next changes, and Spark deals out the pieces in the next pass. So
-the files of one filer are listed by many tasks, and none holds more than a page.
+An object store serves the keys after any given one, in order and a page at a time, and HDFS does
+the same within a folder. A task follows its range for a few pages. If the range goes on, the rest
+is cut wherever a digit or letter of the last key next changes. Spark deals out those pieces, and
+any subfolders, in the next pass. So the files of one filer are listed by many tasks, and none holds
+more than a page.
 """
 
+import json
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from http import HTTPStatus
 from importlib import import_module
 from itertools import pairwise
 from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase, digits
-from urllib.parse import unquote, urlsplit
+from urllib.error import HTTPError
+from urllib.parse import quote, unquote, urlencode, urlsplit
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,14 +35,17 @@ from loantape.sources.scratch import materialize_and_measure
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Given a prefix and a path, the next paths with that prefix and their sizes. Empty at the end.
-Pages = Callable[[str, str], list[tuple[str, int]]]
+# Where storage has real folders, a subfolder stands for all that is in it, and has no size.
+Pages = Callable[[str, str], Sequence[tuple[str, int | None]]]
+
+# The web addresses of the HDFS name nodes, separated by commas.
+NAME_NODES_SETTING = "spark.loantape.webhdfs.urls"
 
 PAGES_PER_RANGE = 10
 
 _PAGE_KEYS = 1000
-_FINDINGS = pa.schema(
-    {"file_path": pa.string(), "size_bytes": pa.int64(), "after": pa.string(), "until": pa.string()}
-)
+_RANGE = dict.fromkeys(("prefix", "after", "until"), pa.string())
+_FINDINGS = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()} | _RANGE)
 
 
 @dataclass(frozen=True)
@@ -79,47 +88,93 @@ class GcsPages:
         return [(blob.name.removeprefix(self.root), blob.size) for blob in later]
 
 
-def pages_of(uri: str) -> Pages | None:
-    """The `Pages` under a URI, or None if it is not in an object store."""
+@dataclass(frozen=True)
+class HdfsPages:
+    """`Pages` of the folders under `root`, over WebHDFS from the first name node that is active."""
+
+    name_nodes: Sequence[str]
+    root: str
+    user: str
+
+    def __call__(self, prefix: str, after: str) -> list[tuple[str, int | None]]:
+        query = {"op": "LISTSTATUS_BATCH", "user.name": self.user}
+        if after != prefix:
+            query["startAfter"] = after.removeprefix(prefix)
+        request = f"webhdfs/v1/{quote(self.root + prefix)}?{urlencode(query)}"
+        return [
+            (prefix + entry["pathSuffix"], entry["length"] if entry["type"] == "FILE" else None)
+            for entry in self._entries(request)
+            # A file that is asked for its entries gives itself, without a name.
+            if entry["pathSuffix"]
+        ]
+
+    def _entries(self, request: str) -> list[dict]:
+        def ask(name_node: str) -> list[dict]:
+            try:
+                with urlopen(f"{name_node.rstrip('/')}/{request}", timeout=60) as answer:
+                    listing = json.load(answer)["DirectoryListing"]["partialListing"]
+            except HTTPError as error:
+                if error.code == HTTPStatus.NOT_FOUND:
+                    return []
+                raise
+            return listing["FileStatuses"]["FileStatus"]
+
+        *others, last = self.name_nodes
+        for name_node in others:
+            with suppress(OSError):
+                return ask(name_node)
+        return ask(last)
+
+
+def pages_of(spark: SparkSession, uri: str) -> Pages | None:
+    """The `Pages` under a URI, or None if its storage is not known to serve any."""
     scheme, bucket, path, *_ = urlsplit(uri)
+    root = f"{unquote(path).strip('/')}/".lstrip("/")
+    if scheme == "hdfs" and (urls := spark.conf.get(NAME_NODES_SETTING, None)):
+        return HdfsPages(urls.replace(",", " ").split(), root, spark.sparkContext.sparkUser())
     kind = {"s3": S3Pages, "s3a": S3Pages, "s3n": S3Pages, "gs": GcsPages}.get(scheme)
-    return kind and kind(bucket, f"{unquote(path).strip('/')}/".lstrip("/"))
+    return kind and kind(bucket, root)
 
 
-def paged_listing(spark: SparkSession, pages: Pages, prefix: str) -> DataFrame:
-    """`file_path` and `size_bytes` of all files whose path starts with a prefix."""
-    task = partial(list_ranges, pages, prefix, PAGES_PER_RANGE)
-    ranges = spark.range(1).select(F.lit(prefix).alias("after"), F.lit(None).alias("until"))
-    count, listed = 1, []
+def paged_listing(pages: Pages, prefixes: DataFrame) -> DataFrame:
+    """`file_path` and `size_bytes` of the files under each `prefix`. None may include another."""
+    task, tasks = partial(list_ranges, pages, PAGES_PER_RANGE), task_count(prefixes.sparkSession)
+    ranges = prefixes.select("prefix", "prefix", F.lit(None).cast("string")).toDF(*_RANGE)
+    count, listed = tasks, []
     while count:
-        dealt = ranges.repartition(min(count, task_count(spark)), "after")
+        dealt = ranges.repartition(min(count, tasks), "after")
         found = dealt.mapInArrow(task, from_arrow_schema(_FINDINGS))
         found, count = materialize_and_measure(found, "listing", F.count("after"))
         listed.append(found.select("file_path", "size_bytes").dropna())
-        ranges = found.select("after", "until").dropna(subset="after")
+        ranges = found.select(*_RANGE).dropna(subset="after")
     return reduce(DataFrame.union, listed)
 
 
 def list_ranges(
-    pages: Pages, prefix: str, max_pages: int, batches: Iterable[pa.RecordBatch]
+    pages: Pages, max_pages: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each range by its first files, and by smaller ranges for any rest.
+    """Replace each range by its first files, and by further ranges for subfolders and any rest.
 
-    A range starts behind `after`, and ends with `until` or, if that is null, with the last key.
+    A range starts behind `after`, and ends with `until` or, if that is null, with its `prefix`.
     """
 
-    def findings(after: str, until: str | None) -> Iterator[list[dict]]:
+    def entry(key: str, size: int | None) -> dict:
+        if size is None:
+            return {"prefix": f"{key}/", "after": f"{key}/"}
+        return {"file_path": key, "size_bytes": size}
+
+    def findings(prefix: str, after: str, until: str | None) -> Iterator[list[dict]]:
         first = None
         for _ in range(max_pages):
             page = pages(prefix, after)
             own = [file for file in page if until is None or file[0] <= until]
-            yield [{"file_path": key, "size_bytes": n} for key, n in own if not key.endswith("/")]
+            yield [entry(key, size) for key, size in own if not key.endswith("/")]
             if not page or len(own) < len(page):
                 return
             first, after = first or page[0][0], page[-1][0]
         cuts = _cuts(after, range(len(prefix), len(commonprefix([first, after])) + 1))
         ends = [after, *(cut for cut in cuts if until is None or cut < until), until]
-        yield [{"after": start, "until": end} for start, end in pairwise(ends)]
+        yield [{"prefix": prefix, "after": start, "until": end} for start, end in pairwise(ends)]
 
     for batch in batches:
         for keys in batch.to_pylist():

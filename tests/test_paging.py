@@ -1,17 +1,24 @@
-"""Listing an object store in ranges of keys. The stores and their keys are made up."""
+"""Listing remote storage in ranges of keys. The stores and their keys are made up."""
 
+import json
 import sys
 from bisect import bisect_right
+from collections import defaultdict
+from io import BytesIO
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loantape.session import temporary_settings
 from loantape.sources import paging
 from loantape.sources.folders import Folder
 from loantape.sources.inventory import raw_inventory
+from tests.builders import frame
 from tests.support import tuples
 
 
@@ -25,24 +32,42 @@ def store_of(keys, page_keys: int):
     return pages
 
 
+def folders_of(keys, page_keys: int):
+    entries = defaultdict(set)
+    for key in keys:
+        path, size = key, len(key) % 2
+        while path:
+            folder, slash, _ = path.rpartition("/")
+            entries[folder + slash].add((path, size))
+            path, size = folder, None
+    ordered = {prefix: sorted(own) for prefix, own in entries.items()}
+
+    def pages(prefix: str, after: str) -> list[tuple[str, int | None]]:
+        own = ordered.get(prefix, [])
+        return own[bisect_right(own, after, key=lambda entry: entry[0]) :][:page_keys]
+
+    return pages
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.sets(st.text("019azAZ/-é🏢", min_size=1, max_size=5), max_size=60), st.integers(1, 4))
 def test_ranges_of_any_keys_split_without_losing_or_doubling_one(names, page_keys):
     keys = [f"raw/{name}" for name in names]
     pages = store_of([*keys, "raw", "raw/", "raw0"], page_keys)
-    ranges, listed = [{"after": "raw/", "until": None}], []
+    ranges, listed = [{"prefix": "raw/", "after": "raw/", "until": None}], []
     while ranges:
-        batches = paging.list_ranges(pages, "raw/", 2, [pa.RecordBatch.from_pylist(ranges)])
+        batches = paging.list_ranges(pages, 2, [pa.RecordBatch.from_pylist(ranges)])
         found = pa.Table.from_batches(batches)
         listed += found["file_path"].drop_null().to_pylist()
-        ranges = found.filter(found["after"].is_valid()).select(["after", "until"]).to_pylist()
+        ranges = found.filter(found["after"].is_valid()).select(list(ranges[0])).to_pylist()
     assert sorted(listed) == sorted(key for key in keys if not key.endswith("/"))
 
 
-def test_the_files_of_one_huge_filer_are_listed_by_many_tasks_in_few_passes(spark, tmp_path):
+@pytest.mark.parametrize("storage", [store_of, folders_of])
+def test_one_huge_filer_is_listed_by_many_tasks_in_few_passes(spark, tmp_path, storage):
     huge = [f"raw/0000000500/0000000500-{20 + n % 3}-{n:06}.txt" for n in range(20_000)]
     keys = [*huge, *(f"raw/{n:010}/a{'b' * (n % 2)}.txt" for n in range(3000)), "raw/notes"]
-    files = raw_inventory(Folder(spark, str(tmp_path), store_of([*keys, "zzz"], 50)))
+    files = raw_inventory(Folder(spark, str(tmp_path), storage([*keys, "zzz"], 50)))
     assert tuples(files, "file_path", "size_bytes") == [(key, len(key) % 2) for key in sorted(keys)]
     kinds = dict(files.groupBy("kind").count().collect())
     assert kinds == {"filing": 21_500, "empty": 1500, "stray": 1}
@@ -52,7 +77,42 @@ def test_the_files_of_one_huge_filer_are_listed_by_many_tasks_in_few_passes(spar
     assert len(passes) <= 8 and by_task.agg(F.max("count")).first()[0] < len(huge) / 4
 
 
-def test_s3_is_asked_for_the_keys_after_a_path_until_a_page_has_any(monkeypatch):
+@pytest.mark.parametrize("storage", [store_of, folders_of])
+def test_only_the_chosen_subfolders_are_listed(spark, tmp_path, storage):
+    keys = ["raw/1/a", "raw/1/deep/b", "raw/10/c", "raw/2/d", "top"]
+    folder = Folder(spark, str(tmp_path), storage(keys, 2))
+    chosen = frame(spark, "path string", [("raw/1",), ("raw/1",), ("raw/2",), ("raw/absent",)])
+    assert tuples(folder.listing_of(chosen), "file_path") == [(keys[n],) for n in (0, 1, 3)]
+    assert tuples(folder.listing(), "file_path") == [(key,) for key in keys]
+
+
+def test_hdfs_is_asked_at_its_active_name_node_for_the_entries_after_a_name(spark, monkeypatch):
+    entries = [("b", "FILE", 3), ("c", "DIRECTORY", 0), ("", "FILE", 9)]
+    statuses = [dict(zip(("pathSuffix", "type", "length"), entry)) for entry in entries]
+    page = {"DirectoryListing": {"partialListing": {"FileStatuses": {"FileStatus": statuses}}}}
+    asked = []
+
+    def urlopen(url, timeout):
+        asked.append(url)
+        for sign, code in (("standby", 403), ("absent", 404), ("locked", 403)):
+            if sign in url:
+                raise HTTPError(url, code, sign, None, None)
+        return BytesIO(json.dumps(page).encode())
+
+    monkeypatch.setattr(paging, "urlopen", urlopen)
+    urls = "http://standby.example, http://active.example/"
+    with temporary_settings(spark, {paging.NAME_NODES_SETTING: urls}):
+        pages = paging.pages_of(spark, "hdfs://example/my%20data")
+    assert pages("raw/", "raw/a&") == [("raw/b", 3), ("raw/c", None)]
+    path, query = asked[-1].split("?")
+    assert path == "http://active.example/webhdfs/v1/my%20data/raw/"
+    assert {"op=LISTSTATUS_BATCH", "startAfter=a%26"} < set(query.split("&"))
+    assert pages("absent/", "absent/") == [] and "startAfter" not in asked[-1]
+    with pytest.raises(HTTPError, match="locked"):
+        pages("locked/", "locked/")
+
+
+def test_s3_is_asked_for_the_keys_after_a_path_until_a_page_has_any(spark, monkeypatch):
     asked = []
 
     def paginate(**request):
@@ -63,15 +123,15 @@ def test_s3_is_asked_for_the_keys_after_a_path_until_a_page_has_any(monkeypatch)
 
     client = SimpleNamespace(get_paginator=lambda name: SimpleNamespace(paginate=paginate))
     monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda service: client))
-    assert paging.pages_of("s3a://example/my%20data")("raw/", "raw/a") == [("raw/b", 3)]
+    assert paging.pages_of(spark, "s3a://example/my%20data")("raw/", "raw/a") == [("raw/b", 3)]
     assert asked == [{"Bucket": "example", "Prefix": "my data/raw/", "StartAfter": "my data/raw/a"}]
 
 
-def test_gcs_starts_at_the_given_key_which_is_then_left_out(monkeypatch):
+def test_gcs_starts_at_the_given_key_which_is_then_left_out(spark, monkeypatch):
     def list_blobs(bucket, prefix, start_offset, max_results):
         return [SimpleNamespace(name=name, size=0) for name in (start_offset, f"{prefix}b")]
 
     storage = SimpleNamespace(Client=lambda: SimpleNamespace(list_blobs=list_blobs))
     monkeypatch.setitem(sys.modules, "google.cloud.storage", storage)
-    assert paging.pages_of("gs://example/")("raw/", "raw/a") == [("raw/b", 0)]
-    assert paging.pages_of("hdfs://example/data") is paging.pages_of("file:/data") is None
+    assert paging.pages_of(spark, "gs://example/")("raw/", "raw/a") == [("raw/b", 0)]
+    assert not any(paging.pages_of(spark, uri) for uri in ("hdfs://example/data", "file:/data"))
