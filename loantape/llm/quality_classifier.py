@@ -152,6 +152,15 @@ def score_documents(documents: DataFrame, labels: DataFrame, **regularization: f
     return _scored(documents.select(doc_id(), describe()), labels, regularization)
 
 
+def with_scores(documents: DataFrame, labels: DataFrame, **regularization: float) -> DataFrame:
+    """All rows and columns with their `score`, by which a mix can prefer the better documents.
+
+    It replaces any column of that name. No text is shuffled.
+    """
+    rows = wrapped(documents, doc_id(), describe())
+    return unwrapped(_scored(rows, labels, regularization), "score")
+
+
 def keep_good_documents(
     documents: DataFrame, labels: DataFrame, threshold: float = 0.5, **regularization: float
 ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from loantape.llm.quality_classifier import Moments, QualityModel, score_documents
+from loantape.llm.mixing import Recipe, mix_documents
+from loantape.llm.quality_classifier import Moments, QualityModel, score_documents, with_scores
 from loantape.llm.text_statistics import statistics
 from tests.builders import frame
 from tests.llm.samples import ODD, documents, prose, spam
@@ -74,3 +76,12 @@ def test_every_row_is_scored_by_a_fit_to_the_usable_labels(spark):
         wanted = sorted(score for row, score in zip(rows, expected) if row[0] == doc_id)
         assert sorted(r.score for r in scores if r.doc_id == doc_id) == pytest.approx(wanted)
     assert all(0 <= row.score <= 1 for row in scores)
+
+
+def test_a_mix_that_is_weighed_by_the_scores_takes_the_good_documents_first(spark):
+    rows = [(n, spam(n) if n % 2 else prose(n), "web") for n in range(100)]
+    labels = frame(spark, "doc_id bigint, quality int", [(n, 1 - n % 2) for n in range(30)])
+    scored = with_scores(documents(spark, rows), labels)
+    assert scored.count() == len(rows) and scored.columns.count("score") == 1
+    mixed = mix_documents(scored, Recipe(F.lit(1), F.col("score"), scale=0.4)).collect()
+    assert [row.doc_id % 2 for row in mixed] == [0] * 40
