@@ -19,7 +19,8 @@ from loantape.sources.pack import FilingPack
 from loantape.sources.raw_store import PackedFiles
 from loantape.sources.scratch import materialize
 from loantape.sources.tables import read_table
-from loantape.sources.texts import Texts, TextTable, in_turn, spread
+from loantape.sources.texts import Texts, TextTable, spread
+from loantape.sources.waves import in_turn
 
 
 @dataclass
