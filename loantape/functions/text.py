@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\r"
 
+# In the names of partition folders: what stands for no value, and the characters that are escaped.
+_NO_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
+
 
 def stripped(text: Column) -> Column:
     """Remove outer spaces, tabs and carriage returns. Null if nothing is left."""
@@ -43,3 +47,19 @@ def path_in_uri(path: Column | str) -> Column:
     """The inverse of `path_from_uri`."""
     escaped = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
     return F.replace(escaped, F.lit("%2F"), F.lit("/"))
+
+
+def partition_name(value: Column | str) -> Column:
+    """A string as it is written in the name of its partition's folder."""
+
+    def escaped(sign: Column) -> Column:
+        code = F.concat(F.lit("%"), F.hex(sign))
+        return F.when(sign.rlike(_ESCAPED_IN_PARTITIONS), code).otherwise(sign)
+
+    name = F.array_join(F.transform(F.split(value, ""), escaped), "")
+    return F.when(F.length(value) > 0, name).otherwise(_NO_PARTITION_VALUE)
+
+
+def partition_value(name: Column) -> Column:
+    """The inverse of `partition_name`, in which the empty string has become null."""
+    return F.when(name != _NO_PARTITION_VALUE, path_from_uri(name))

@@ -14,7 +14,7 @@ def combine_trusts(trusts: TrustStore, combined: CombinedStore) -> None:
 
     The trusts' files are sorted already, so they are only strung together by their row counts.
     """
-    combined.write({name: trusts.read_in_order(name) for name in trusts.schemas})
+    combined.write({name: trusts.read(name) for name in trusts.schemas})
 
 
 def row_positions(combined: CombinedStore) -> DataFrame:

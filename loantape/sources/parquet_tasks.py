@@ -1,4 +1,4 @@
-"""What executors do for `sorted_files`: stream pieces of Parquet files, and merge two streams."""
+"""What executors do for `sorted_files`: count, stream and merge the rows of Parquet files."""
 
 import sys
 from bisect import bisect_left, bisect_right
@@ -65,13 +65,25 @@ def _read(uri: str, columns: Sequence[str], first: int = 0, end: float = inf) ->
             position = following
 
 
+def count_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the `row_count` of each `uri`, from its footer."""
+
+    def count(uri: str) -> int:
+        with open_file(uri) as stream:
+            return pq.read_metadata(stream).num_rows
+
+    for batch in batches:
+        counts = pa.array(map(count, batch["uri"].to_pylist()), pa.int64())
+        yield batch.append_column("row_count", counts)
+
+
 def read_pieces(schema: pa.Schema, size: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each `uri` by those of its rows that are among the `size` from `_first` on."""
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         uri, first = piece.pop("uri"), piece.pop("_first")
         for rows in _read(uri, [n for n in schema.names if n not in piece], first, first + size):
-            for name, value in piece.items():
-                scalar = pa.scalar(value, schema.field(name).type)
+            for name in set(schema.names) - set(rows.column_names):
+                scalar = pa.scalar(piece.get(name), schema.field(name).type)
                 rows = rows.append_column(name, pa.repeat(scalar, len(rows)))
             yield rows.select(schema.names).cast(schema)
 

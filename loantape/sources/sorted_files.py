@@ -25,10 +25,15 @@ MIN_PART_ROWS = 10_000
 MAX_PART_ROWS = 2_000_000
 
 
-def stored_files(scan: DataFrame, *constant: str) -> DataFrame:
-    """Per file with rows: constant columns, `uri`, its `place` in its folder and `row_count`."""
+def stored_files(scan: DataFrame) -> DataFrame:
+    """Per file with rows: its `uri`, its `place` in its folder and its `row_count`."""
     file = F.col("_metadata.file_path").alias("uri"), _place().alias("place")
-    return scan.groupBy(*constant, *file).agg(F.count("*").alias("row_count"))
+    return scan.groupBy(*file).agg(F.count("*").alias("row_count"))
+
+
+def with_row_counts(files: DataFrame) -> DataFrame:
+    """Add the `row_count` of the Parquet file at each `uri`. Only footers are read."""
+    return files.mapInArrow(parquet_tasks.count_rows, f"{files.schema.toDDL()}, row_count bigint")
 
 
 def concatenated(
@@ -38,7 +43,8 @@ def concatenated(
 
     The row counts cut the result into parts of equal length, across and within files. They are
     summed up by `block`, which must cut the order into ranges of moderate size. A column of the
-    schema that `files` has too is not read, but has that value throughout the file.
+    schema that `files` has too is not read, but has that value throughout the file. One that a
+    file lacks is null.
     """
     total = files.agg(F.sum("row_count")).first()[0] or 1
     size = min(max(ceil(total / core_count(files.sparkSession)), MIN_PART_ROWS), MAX_PART_ROWS)

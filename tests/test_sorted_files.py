@@ -16,7 +16,7 @@ from loantape.sources import parquet_tasks, sorted_files
 from loantape.sources.panel_store import TrustStore
 from loantape.sources.scratch import scratch_path, stored_at
 from tests.builders import frame
-from tests.support import exchanged_columns, final_plan, tuples
+from tests.support import exchanged_columns, final_plan, spoil, tuples
 
 SCHEMA = "cik string, day date, payload bigint"
 
@@ -76,13 +76,21 @@ def test_a_table_is_read_in_order_in_parts_of_equal_length(spark):
     assert list(map(tuple, read.collect())) == rows and part_sizes(read) == [700] * 4 + [200]
 
 
+def scan_of_listed_files(store: TrustStore):
+    paths = [f"{store.folder}/{file.file_path}" for file in store.files("loan").collect()]
+    scan = store.spark.read.schema(SCHEMA).option("basePath", f"{store.folder}/loan").load(paths)
+    return scan.to(store.schemas["loan"])
+
+
 def test_trust_folders_are_strung_together_without_moving_or_sampling_a_row(spark, tmp_path):
     rows = sorted(some_rows(2, 3000), key=lambda row: ((row[0] or "").encode(), row[2]))
     store = TrustStore(spark, str(tmp_path / "all trusts"), {"loan": StructType.fromDDL(SCHEMA)})
     with store.writing():
         store.replace("loan", frame(spark, SCHEMA, rows[::-1]), ["payload"])
-    read = store.read_in_order("loan")
-    assert list(map(tuple, read.collect())) == rows and store.read("loan").count() == len(rows)
+    read = store.read("loan")
+    assert list(map(tuple, read.collect())) == rows
+    assert tuples(read) == tuples(scan_of_listed_files(store))
+    assert store.read("loan", keyed=True).first() == (*rows[0], None, None)
     assert "rangepartitioning" not in final_plan(read) and "payload" not in exchanged_columns(read)
     assert store.files("loan").agg(F.count("*") > 6, F.sum("row_count")).first() == (True, 3000)
 
@@ -94,7 +102,7 @@ def test_a_trust_leaves_and_rejoins_the_list_of_live_files(spark, tmp_path):
         with store.writing():
             changed = frame(spark, "cik string", trusts)
             store.merge("loan", frame(spark, SCHEMA, rows), ["payload"], changed)
-        assert tuples(store.read("loan")) == tuples(store.read_in_order("loan"))
+        assert tuples(store.read("loan")) == tuples(scan_of_listed_files(store))
         return tuples(store.read("loan"), "cik", "payload")
 
     with store.writing():
@@ -102,3 +110,21 @@ def test_a_trust_leaves_and_rejoins_the_list_of_live_files(spark, tmp_path):
     assert merge("ab", ("b", None, 1)) == [("b", 1), ("c", 0)]
     assert merge("c") == [("b", 1)]
     assert merge("a", ("a", None, 2)) == [("a", 2), ("b", 1)]
+
+
+def test_changing_some_trusts_opens_no_file_of_another(spark, tmp_path):
+    ciks = [None, "0000000007", "é🏢", "".join(map(chr, [1, 9, *range(31, 66), *range(90, 128)]))]
+    changed = frame(spark, "cik string", [(cik,) for cik in ciks])
+    store = TrustStore(spark, str(tmp_path), {"loan": StructType.fromDDL(SCHEMA)})
+
+    def rows(payload: int, *more: str):
+        return frame(spark, SCHEMA, [(cik, None, payload) for cik in (*ciks, *more)])
+
+    with store.writing():
+        store.replace("loan", rows(0, "other"), ["payload"])
+    spoil(tmp_path.glob("loan/cik=other/part-*"))
+    assert tuples(store.read("loan", trusts=changed)) == tuples(rows(0))
+    with store.writing():
+        store.merge("loan", rows(1), ["payload"], changed)
+    assert tuples(store.read("loan", trusts=changed)) == tuples(rows(1))
+    assert tuples(store.files("loan"), "cik") == tuples(rows(0, "other"), "cik")
