@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantape.operators.skew import first_per_key
+from loantape.sources.waves import addressable, file_path, row_index, rows_at
 
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` sees it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,8 +66,11 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
 def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose `doc_id` and `text_hash` are listed in `kept`, each once.
 
-    The texts are shuffled once, after each task has dropped its own repeats of a row.
+    No text is shuffled: the keys are matched to places in the stored table, and those go to its
+    scan. Of rows that repeat each other, the first stored one stays.
     """
-    rows = wrapped(documents, doc_order(), text_hash(), doc_id())
-    once = first_per_key(rows, DOCUMENT, [F.asc_nulls_last("doc_id")])
-    return unwrapped(once.join(kept.select(doc_order(), "text_hash"), DOCUMENT, "left_semi"))
+    rows = addressable(wrapped(documents, doc_order(), text_hash(), doc_id()))
+    places = rows.select(*DOCUMENT, "doc_id", file_path(), row_index())
+    once = first_per_key(places, DOCUMENT, [F.asc_nulls_last("doc_id"), "_file", "_row"])
+    listed = once.join(kept.select(doc_order(), "text_hash"), DOCUMENT, "left_semi")
+    return unwrapped(rows_at(rows.select("row"), listed))
