@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantape.jobs.panels import PanelTables
+from loantape.session import exact_case
 from loantape.sources.dictionary import SHEETS, DataDictionary, DictionaryChange
 from loantape.sources.outputs import IncompleteOutput
 from loantape.sources.panel_store import panel_schemas
@@ -38,9 +39,10 @@ def migrate_panels(old: PanelTables, dictionary: DataDictionary) -> PanelTables:
     with scratch_scope(store.spark):
         filings = old.records.filings()
         kept = _unaffected(old, changes).to(new.records.extract_schema)
-        fresh = new.extract(filings.join(kept, "accession", "left_anti"))
-        # Stored first, because they come from the very table that they replace.
-        extracts = materialize(kept.unionByName(fresh), "migrated-extracts")
+        with exact_case():
+            fresh = new.extract(filings.join(kept, "accession", "left_anti"))
+            # Stored first, because they come from the very table that they replace.
+            extracts = materialize(kept.unionByName(fresh), "migrated-extracts")
         with store.writing():
             new.records.replace_extracts(extracts)
             new.write_tables(filings)
