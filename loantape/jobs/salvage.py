@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from loantape.jobs.panels import PanelTables
 from loantape.operators import salvage
-from loantape.operators.panels import OrderedRows
+from loantape.operators.panels import PANEL, OrderedRows
 from loantape.session import together
 from loantape.sources import filesystem
 from loantape.sources.outputs import write_parquet
@@ -38,7 +38,8 @@ def salvage_filings(ordinary: PanelTables, folder: str) -> DataFrame:
         "prop": dictionary.schema("property").add(salvage.SALVAGED, "boolean"),
         "failed": StructType.fromDDL(_QUARANTINE),
     }
-    store, failures = TrustStore(spark, folder, schemas), ordinary.store.read("failed")
+    store = TrustStore(spark, folder, schemas)
+    failures = ordinary.store.read("failed", columns=["cik", "entry_no"])
     with scratch_scope(spark):
         filings = ordinary.records.filings()
         failed = materialize(filings.join(failures, ["cik", "entry_no"], "left_semi"), "failed")
@@ -46,7 +47,8 @@ def salvage_filings(ordinary: PanelTables, folder: str) -> DataFrame:
         fragments = materialize(ordinary.raw.parsed(failed, cut), "fragments")
         extracts = ordinary.records.extracts()
         tables, standing = salvage.salvaged_tables(filings, extracts, failed, fragments)
-        fates = salvage.fragment_outcomes(failed, fragments, standing, ordinary.store.read("loan"))
+        covered = ordinary.store.read("loan", columns=PANEL.key)
+        fates = salvage.fragment_outcomes(failed, fragments, standing, covered)
         with store.writing():
             fates = write_parquet(fates, f"{folder}/fragments.parquet")
             unsound = fates.where(F.isnotnull("reason"))

@@ -128,3 +128,12 @@ def test_changing_some_trusts_opens_no_file_of_another(spark, tmp_path):
         store.merge("loan", rows(1), ["payload"], changed)
     assert tuples(store.read("loan", trusts=changed)) == tuples(rows(1))
     assert tuples(store.files("loan"), "cik") == tuples(rows(0, "other"), "cik")
+
+
+@pytest.mark.parametrize("columns", [["payload", "cik"], ["day"], ["cik"]])
+def test_only_the_named_columns_of_the_trusts_are_read(spark, tmp_path, columns):
+    rows = frame(spark, SCHEMA, some_rows(3, 50))
+    store = TrustStore(spark, str(tmp_path), {"loan": StructType.fromDDL(SCHEMA)})
+    with store.writing():
+        store.replace("loan", rows, ["payload"])
+    assert tuples(store.read("loan", columns=columns)) == tuples(rows, *columns)
