@@ -6,6 +6,7 @@ from itertools import batched
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,6 +131,16 @@ def test_changing_some_trusts_opens_no_file_of_another(spark, tmp_path):
     assert tuples(store.files("loan"), "cik") == tuples(rows(0, "other"), "cik")
 
 
+def test_small_files_reach_spark_in_shared_batches(tmp_path):
+    uris = [(tmp_path / f"{number}.parquet").as_uri() for number in range(50)]
+    for number, uri in enumerate(uris):
+        pq.write_table(pa.table({"payload": [2 * number, 2 * number + 1]}), uri)
+    pieces = pa.record_batch({"uri": uris, "_first": [0] * 50})
+    batches = list(parquet_tasks.read_pieces(pa.schema({"payload": pa.int64()}), 100, [pieces]))
+    assert list(map(len, batches)) == [64, 36]
+    assert pa.Table.from_batches(batches)["payload"].to_pylist() == list(range(100))
+
+
 @pytest.mark.parametrize("columns", [["payload", "cik"], ["day"], ["cik"]])
 def test_only_the_named_columns_of_the_trusts_are_read(spark, tmp_path, columns):
     rows = frame(spark, SCHEMA, some_rows(3, 50))
