@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loantape.operators.skew import join_hot_keys
 from loantape.plans import cleaning, extraction, performance
 from loantape.session import temporary_settings
-from tests.support import final_plan
+from tests.support import exchanged_columns, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,8 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark):
     with temporary_settings(spark, as_if_large):
         joined = join_hot_keys(rows, rows.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
+
+
+def test_property_rows_are_aligned_without_being_shuffled(spark, tables):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "largest_tenant" not in exchanged_columns(cleaning.clean_properties(spark, tables))
