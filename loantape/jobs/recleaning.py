@@ -23,7 +23,7 @@ def store_cleaned_reports(data_dir: str, store: TrustStore) -> None:
     )
     loans = read_table(spark, data_dir, "loan_reports").drop("stored_at")
     with scratch_scope(spark), store.writing():
-        clean = cleaned_tables(loans, properties, REPORTS)
+        clean = cleaned_tables(loans, properties, REPORTS, stored=True)
         together(
             spark,
             partial(store.replace, "loan", clean["loan"].rows, clean["loan"].order),
