@@ -77,7 +77,7 @@ def revisions(
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    return _unpacked(revised, reports.schema)
+    return _unpacked(revised.where(F.col("line") != ""), reports.schema)
 
 
 def last_per_key_and_task(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -104,8 +104,8 @@ def _revise(
         changes = {(report.row, 0, False) for _, report in arrivals}
     else:
         changes = _changes(view, arrivals, state)
-    if changes:
-        yield pd.Series([_TAB.join(map(str, change)) for change in changes]).to_frame("line")
+    # Spark holds the states in Python until a batch of lines is full, so no loan stays silent.
+    yield pd.Series([_TAB.join(map(str, change)) for change in changes] or [""]).to_frame("line")
 
 
 def _reports(lines: Iterable[str]) -> Iterator[tuple[str, Report]]:
