@@ -14,6 +14,7 @@ from loantape.operators import cleaning
 from loantape.operators.folding import FILING
 from loantape.operators.panels import PANEL, loan_id
 from loantape.operators.skew import join_hot_keys
+from loantape.sources.waves import rows_with_keys
 
 PANEL_CLASSES = ("in_portfolio_panel", "in_single_panel")
 CLASSES = (*PANEL_CLASSES, "superseded", "without_property", "bad_amount")
@@ -34,7 +35,7 @@ def _flat(loans: DataFrame) -> DataFrame:
 
 def portfolio_loans(folded: DataFrame) -> DataFrame:
     """All reports of the folded loans that are portfolio loans."""
-    return join_hot_keys(folded, _portfolio_ids(folded), _LOAN, "left_semi")
+    return rows_with_keys(folded, _portfolio_ids(folded), _LOAN)
 
 
 def portfolio_panel(loans: DataFrame, listings: DataFrame) -> DataFrame:
