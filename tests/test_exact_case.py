@@ -1,7 +1,8 @@
 """Storing parsed XML without the pass that hides miscased tags. The filings are made up."""
 
-from loantape.operators import assets
-from loantape.session import exact_case, is_case_sensitive, temporary_settings
+from loantape.operators import assets, folding
+from loantape.plans.inputs import Inputs
+from loantape.session import exact_case, in_exact_case, is_case_sensitive, temporary_settings
 from loantape.sources.scratch import materialize
 from tests.builders import asset, body, dictionary, frame
 from tests.support import final_plan, tuples
@@ -22,3 +23,13 @@ def test_miscased_tags_are_ignored_without_an_extra_pass_or_a_changed_session(sp
     with exact_case():
         lean = assets.extract_submissions(materialize(texts, "texts"), dictionary())
     assert "RLIKE(block" in final_plan(usual) and "RLIKE(block" not in final_plan(lean)
+
+
+def test_the_assets_of_portfolios_are_read_in_exact_case(spark, awkward_dir, monkeypatch):
+    def watched(*arguments):
+        modes.add(in_exact_case())
+        return read_assets(*arguments)
+
+    read_assets, modes = folding.read_assets, set()
+    monkeypatch.setattr(folding, "read_assets", watched)
+    assert not Inputs(spark, str(awkward_dir)).asset_records.isEmpty() and modes == {True}
