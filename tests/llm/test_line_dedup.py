@@ -15,7 +15,7 @@ from loantape.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm.brute_force import is_within, levenshtein
 from tests.llm.samples import documents, prose
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -101,6 +101,30 @@ def test_a_short_line_finds_a_longer_one_that_is_not_the_first_to_probe_its_segm
     assert tuples(earlier_matches(lines, 1)) == [(2, 1, 1)]
 
 
+def test_probes_are_cut_from_windows_that_are_shuffled_once(spark, monkeypatch):
+    def watched(rows, label):
+        if label == "segments":
+            plans.append(final_plan(rows))
+        return store(rows, label)
+
+    store, plans = edit_join.store, []
+    monkeypatch.setattr(edit_join, "store", watched)
+    lines = stored_lines(spark, ["a stock opening, an end", "a stock opening, an énd"])
+    assert tuples(earlier_matches(lines, 2)) == [(1, 0, 1)]
+    (plan,) = plans
+    assert "ReusedExchange" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("size", [8, 50])
+def test_the_same_lines_meet_however_the_index_is_sliced(spark, monkeypatch, size):
+    random = Random(size)
+    texts = sorted({edited(random, prose(n % 9)[:90], n % 7) for n in range(120)})
+    lines, allowance = stored_lines(spark, texts), edit_join._Allowance(8, 0)
+    whole = [tuples(rows) for rows in edit_join._meetings(lines, allowance)]
+    monkeypatch.setattr(edit_join, "SLICE", size)
+    assert all(whole) and [tuples(rows) for rows in edit_join._meetings(lines, allowance)] == whole
+
+
 def test_the_candidates_grow_about_linearly_with_the_variants_of_one_line(spark, monkeypatch):
     def variants(seed: int, count: int) -> list[str]:
         random, words = Random(seed), prose(seed, 3).split()
