@@ -5,11 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from loantape.operators import assets
-from loantape.plans import runs
+from loantape.plans import extraction, runs
 from loantape.session import core_count
 
 
-@pytest.mark.parametrize("query", [runs.loan_panel_build])
+@pytest.mark.parametrize("query", [runs.loan_panel_build, extraction.portfolio_property_panel])
 def test_parsing_gets_several_splits_per_core(spark, awkward_dir, tmp_path, monkeypatch, query):
     def splits() -> int:
         return spark.read.parquet(str(tmp_path)).rdd.getNumPartitions()
