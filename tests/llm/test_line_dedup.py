@@ -143,6 +143,39 @@ def test_the_candidates_grow_about_linearly_with_the_variants_of_one_line(spark,
     assert verified[False] < 6 * verified[True] < 6 * 4 * 5000
 
 
+def test_lines_that_share_many_segments_are_paired_once_in_all_passes(spark, monkeypatch):
+    def watched(*arguments):
+        pairs = materialize(further(*arguments), "pairs")
+        passes.append(tuples(pairs, "line_id", "other_line_id"))
+        return pairs
+
+    # Made up for the test: damaged copies of one line, mostly just too far from each other.
+    random = Random(5)
+    texts = sorted({edited(random, prose(5)[:60], 4) for _ in range(60)})
+    random.shuffle(texts)
+    further, passes = edit_join._further_candidates, []
+    monkeypatch.setattr(edit_join, "_further_candidates", watched)
+    monkeypatch.setattr(edit_join, "GROWTH", 6)
+    found = earlier_matches(stored_lines(spark, texts), 5)
+    distances = ((i, j, levenshtein(a, b)) for (i, a), (j, b) in combinations(enumerate(texts), 2))
+    assert_each_line_has_one_of_its_matches(found, [pair for pair in distances if pair[2] <= 5])
+    assert len(passes) > 1 and all(passes)
+    assert set(Counter(pair for pairs in passes for pair in pairs).values()) == {1}
+
+
+def test_neighboring_windows_travel_as_one_piece(spark, monkeypatch):
+    def watched(*arguments):
+        rows = deal(*arguments)
+        sent.append(rows.count())
+        return rows
+
+    deal, sent = edit_join._dealt, []
+    monkeypatch.setattr(edit_join, "_dealt", watched)
+    lines = stored_lines(spark, [prose(n, 100)[: 100 + 10 * n] for n in range(200)])
+    edit_join._meetings(lines, edit_join._Allowance(2, 0))
+    assert sent == [200]
+
+
 def test_lines_go_if_they_are_close_to_any_earlier_line(spark):
     long = prose(1, 2000).replace("\n", " ")
     cases = [
