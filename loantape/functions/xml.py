Drop declared tags before parsing in undeclared_tags

Symptom: undeclared_tags spent 3,721 CPU seconds per GB to report a handful of tag names.
Evidence: The parsing stage took 61 of 63 CPU s on the large input. Every element got a second one carrying its name, and all were parsed, though declared tags cannot show in the result.
Fix: Remove plain, well-formed children that their own sheet declares before parsing, keeping a loan marker, and skip texts without any property element. All else goes through the parser as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 949 -> 456 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 83 -> 34 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5010 -> 2036 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 240 -> 98 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 954 -> 484 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 82 -> 37 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,7 +1,7 @@
 """Find the asset block in a submission and read it with Spark's XML parser."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -17,6 +17,13 @@ CHILD_NAMES = "child-names"
 _NOT_A_TAG = r"<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>"
 _TAG_NAME = r"[^\s/<>!?]++"
 
+_PLAIN_NAME = "[A-Za-z_][A-Za-z0-9_]*"
+_PLAIN_SIGNS = re.escape("".join(sign for sign in map(chr, range(32, 127)) if sign not in "<>&-"))
+# Text that is well formed wherever it stands. Two dashes in a row would not be, in a comment.
+_PLAIN_TEXT = f"[{_PLAIN_SIGNS}]*(?:(?:-(?!-)|&amp;)[{_PLAIN_SIGNS}]*)*+"
+_GAP = r"[ \t\r\n]*"
+_CDATA = r"(?s:<!\[CDATA\[.*?]]>)"
+
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#\w+);)[^<]{0,40}"
 # A value that holds a bare ampersand, or is closed by another tag than the one that opened it.
 _COMMON_FAULTS = rf"<(\w++)>[^<&]*+(?:{_BARE_AMPERSAND}|</(?!\1>)\w*>)"
@@ -46,6 +53,23 @@ def lone_assets(body: Column) -> Column:
     )
 
 
+def without_children(
+    text: Column, parent: str, names: Iterable[str], keep_one_of: Iterable[str] = ()
+) -> Column:
+    """Spare the parser the children of each `parent` that have one of the names and a plain value.
+
+    Of those named in `keep_one_of`, at least one stays. So do all that follow a comment, a child
+    with attributes or the like. The text stays exactly as well formed as it was.
+    """
+    kept = set(names) & set(keep_one_of)
+    run = f"(?:{_plain_leaf(set(names) - kept, 'a')}|(?<kept>{_plain_leaf(kept, 'b')}))*+"
+    sibling = _GAP + _element(f"(?:{_element()}[^<>]*)*+")
+    next_parent = rf"(?:[^<]*(?:<(?!{parent}>|!\[)|{_CDATA}))*+[^<]*<{parent}>"
+    # Each match ends among a parent's children, so an element that follows is one of them too.
+    before = rf"\G(?<before>(?!\A){sibling}|{next_parent})"
+    return F.regexp_replace(text, before + run, "${before}${kept}")
+
+
 def likely_fault(block: Column) -> Column:
     """An excerpt around the first common XML mistake in a block, or an empty string."""
     return F.regexp_extract(block, _COMMON_FAULTS, 0)
@@ -104,6 +128,18 @@ def _skipping(tag: str) -> str:
     return rf"(?s)\G[^<]*+(?:(?:{tag}|{_NOT_A_TAG})[^<]*)*+"
 
 
+def _element(children: str = "") -> str:
+    """A pattern for any element without attributes."""
+    return f"<{_PLAIN_NAME}(?:/>|>[^<>]*{children}</{_PLAIN_NAME}>)"
+
+
+def _plain_leaf(names: set[str], group: str) -> str:
+    """A pattern for a well-formed element that holds only text. `group` captures its name."""
+    plain = {name for name in names if re.fullmatch(f"(?!{_OPENING})<{_PLAIN_NAME}", f"<{name}")}
+    name = _any_of(plain) if plain else "(?!)"
+    return rf"{_GAP}<(?<{group}>{name})(?:>{_PLAIN_TEXT}</\k<{group}>>|/>)"
+
+
 def _any_of(names: set[str]) -> str:
     """A pattern for any of the names, grouped by first letter so that few are tried per tag."""
     groups = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loantape import rules
 from loantape.functions.dates import utc_date
-from loantape.functions.xml import CHILD_NAMES
+from loantape.functions.xml import CHILD_NAMES, without_children
 from loantape.operators import assets
 from loantape.sources.dictionary import DataDictionary
 
@@ -56,10 +56,15 @@ def dictionary_conformance(submissions: DataFrame, dictionary: DataDictionary) -
 
 def undeclared_tags(submissions: DataFrame, dictionary: DataDictionary) -> DataFrame:
     """The tags of loans and their properties that the dictionary lacks, and who uses them."""
-    loans = assets.asset_records(submissions, [CHILD_NAMES], [CHILD_NAMES]).where("is_loan")
+    declared = {sheet: {v.name for v in own} for sheet, own in dictionary.sheets.items()}
+    # Declared tags cannot show in the result, so only those that make an asset a loan are parsed.
+    body = without_children(F.col("body"), "property", declared["property"])
+    body = without_children(body, "assets", declared["loan"] - {"property"}, rules.LOAN_MARKER_TAGS)
+    thinned = submissions.where(F.col("body").contains("<property")).withColumn("body", body)
+    loans = assets.asset_records(thinned, [CHILD_NAMES], [CHILD_NAMES]).where("is_loan")
 
     def undeclared(sheet: str, names: Column, *expected: str) -> Column:
-        known = [*expected, *(variable.name for variable in dictionary.sheets[sheet])]
+        known = [*expected, *sorted(declared[sheet])]
         unknown = F.filter(names, lambda name: ~name.isin(known))
         return F.struct(F.lit(sheet).alias("sheet"), unknown.alias("names"))
 
